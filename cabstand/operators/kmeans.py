@@ -31,7 +31,8 @@ def rough_centres(
         array_to_vector(F.array(*axes)).alias("features"),
         (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
     )
-    model = KMeans(k=k, weightCol="weight", maxIter=50, tol=0.005, seed=1).fit(vectors)
+    # The block solver fails when there are fewer distinct points than centres.
+    model = KMeans(k=k, weightCol="weight", solver="row", maxIter=50, tol=0.005, seed=1).fit(vectors)
     return [tuple(map(float, centre)) for centre in model.clusterCenters()]
 
 
