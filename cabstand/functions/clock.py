@@ -22,14 +22,15 @@ TIMES_OF_DAY = {"morning": (6, 11), "afternoon": (12, 16), "evening": (17, 21)}
 NIGHT = "night"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_DAYS_OF_HISTORY = 1_000_000
 
 
 def epoch_second(time: str) -> Column:
     """Whole seconds from 1970-01-01 00:00 to the time in the named column, its fraction cut off."""
-    # `unix_timestamp` cuts towards zero, which is one second late for a fraction before 1970.
-    second = f"unix_timestamp(`{time}`)"
-    too_late = f"`{time}` < {_EPOCH} AND extract(SECOND FROM `{time}`) > second(`{time}`)"
-    return F.expr(f"{second} - if({too_late}, 1, 0)")
+    # `unix_timestamp` cuts towards zero, so a time before 1970 is moved past it to be cut down.
+    moved = f"`{time}` + INTERVAL {_DAYS_OF_HISTORY} DAYS"
+    early = f"unix_timestamp({moved}) - {_DAYS_OF_HISTORY * DAY_SECONDS}"
+    return F.expr(f"if(`{time}` < {_EPOCH}, {early}, unix_timestamp(`{time}`))")
 
 
 def epoch_hour(time: str) -> Column:

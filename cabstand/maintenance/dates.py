@@ -27,4 +27,5 @@ def refresh_dates(table: StoredTable, trips: DataFrame, is_new: Column) -> list[
 
 
 def is_on_dates(date: Column, dates: list[str]) -> Column:
-    return date.isin([F.lit(text).cast("date") for text in dates])
+    """Whether `date` is one of the partitions named in `dates`."""
+    return date.isin(dates)

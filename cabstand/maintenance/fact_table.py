@@ -77,7 +77,7 @@ class FactTable:
         table remembers each later lookup, so relabelling to the same one again does nothing.
         """
         self._table.recover()
-        version = next(n for n in itertools.count(1) if not self._table.has_applied(f"lookup-{n}"))
+        version = next(n for n in itertools.count(1) if f"lookup-{n}" not in self._table.changes)
         old = self._read_lookup(version - 1) if version > 1 else built_with
         changed = materialize(_changed_ids(old, zones))
         if changed.isEmpty():

@@ -1,14 +1,16 @@
-"""Reports that absorb one new file at a time, without reading older trips again.
+"""Reports that absorb new files without reading older trips again.
 
 Beside each report lie its totals: the counts and sums behind every row, including those of groups
-still too small to show. A file's totals are added to them, and the report rows of the partitions
-that changed are derived anew.
+still too small to show. A merge has two halves. The new files' totals are added, exactly once and
+together with a note of the files' names. Then the report rows of the partitions that changed are
+derived anew, which a later run repeats if this one stops in between.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Collection
+import uuid
+from collections.abc import Collection, Sequence
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +30,8 @@ from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.sources.deliveries import delivered_rows, file_names, first_editions
 from cabstand.trips.fact import build_fact
 
+_START = "start"
+
 
 class StoredReport:
     """A report and its totals in a folder.
@@ -43,48 +47,72 @@ class StoredReport:
         totals = self._totals_of(no_rows(spark, FACT), initial=True)
         self._totals = StoredTable(spark, f"{path}_totals", totals.schema, self._partitioning())
         self._rows = StoredTable(spark, path, self._derive(totals).schema, self._partitioning())
-        self._merged = Ledger(spark, f"{path}/_merged")
-        self._milestones = Ledger(spark, f"{path}/_milestones")
+        self._published = Ledger(spark, f"{path}/_published")
 
     def start(self, trips: DataFrame, zones: DataFrame) -> None:
         """Store the report for the first files, unless that has been done."""
-        if "started" in self._milestones:
+        if _START in self._published:
             return
         self._totals.overwrite(self._totals_of(build_fact(trips, zones), initial=True))
         self._rows.overwrite(self._derive(self._totals.read()))
-        for name in file_names(trips):
-            self._merged.record(name)
-        self._milestones.record("started")
-
-    def merge(self, source_file: str, fact: DataFrame) -> None:
-        """Add the fact rows of one file. A file that has been merged before changes nothing."""
-        if "started" not in self._milestones:
-            raise InputError(f"{self.report.name} has not been started in {self._rows.path}")
-        if source_file in self._merged:
-            return
+        self._published.record(_START, files=file_names(trips))
+
+    def merge(self, files: Sequence[str], trips: DataFrame, zones: DataFrame) -> list[str]:
+        """Add the named files' rows of `trips`. Returns the files that had not been merged yet."""
+        merged = self._merged_files()
+        unseen = [name for name in files if name not in merged]
+        if not unseen:
+            return []
+        fact = build_fact(trips.where(F.col("source_file").isin(unseen)), zones)
         with cached(self._totals_of(fact, initial=False)) as added:
-            touched = self._totals.partitions_of(added)
             self._totals.update(
-                source_file, touched, lambda stored: self.report.add_up(stored.unionByName(added))
+                f"merge-{uuid.uuid4().hex}",
+                self._totals.partitions_of(added),
+                lambda stored: self.report.add_up(stored.unionByName(added)),
+                files=unseen,
             )
-        if touched:
-            self._rows.overwrite_partitions(self._rows_after_change(touched))
-        self._merged.record(source_file)
+        self._publish_changes()
+        return unseen
 
     def catch_up(
-        self, deliveries: DataFrame, landed_trips: DataFrame, zones: DataFrame
+        self,
+        deliveries: DataFrame,
+        landed_trips: DataFrame,
+        zones: DataFrame,
+        files_per_merge: int = 50,
     ) -> list[str]:
-        """Merge each newly delivered file in order of arrival, and return their names."""
-        merged = set(self._merged.keys())
-        pending = [d for d in first_editions(deliveries) if d.source_file not in merged]
-        for delivery in pending:
-            rows = delivered_rows(landed_trips, [delivery])
-            self.merge(delivery.source_file, build_fact(rows, zones))
+        """Merge the newly delivered files in order of arrival, and return their names.
+
+        Totals add up in any grouping, so a backlog goes in `files_per_merge` at a time: one scan
+        and one rewrite for them all. A stop loses the work of at most one such group.
+        """
+        merged = self._merged_files()
+        pending = [first for first in first_editions(deliveries) if first.source_file not in merged]
+        for position in range(0, len(pending), files_per_merge):
+            group = pending[position : position + files_per_merge]
+            names = [delivery.source_file for delivery in group]
+            self.merge(names, delivered_rows(landed_trips, group), zones)
         return [delivery.source_file for delivery in pending]
 
     def read(self) -> DataFrame:
         return self.report.in_order(self._rows.read())
 
+    def _merged_files(self) -> set[str]:
+        """The files in the report, after finishing any merge that an earlier run left half done."""
+        if _START not in self._published:
+            raise InputError(f"{self.report.name} has not been started in {self._rows.path}")
+        self._totals.recover()
+        self._publish_changes()
+        notes = map(self._published.facts, self._published.keys())
+        return {name for note in notes for name in note["files"]}
+
+    def _publish_changes(self) -> None:
+        for change in set(self._totals.changes.keys()).difference(self._published.keys()):
+            note = self._totals.changes.facts(change)
+            if note["partitions"]:
+                self._rows.overwrite_partitions(self._rows_after_change(note["partitions"]))
+            self._published.record(change, files=note["files"])
+
     def _partitioning(self) -> Partitioning:
         return Partitioning.by_month("pickup_date")
 
@@ -108,7 +136,10 @@ class StoredReport:
 
     def _actions(self) -> dict[str, Column]:
         initial = F.col("initial_trips")
-        return {"inserted": initial < self.report.min_trips, "updated": F.col("trip_count") > initial}
+        return {
+            "inserted": initial < self.report.min_trips,
+            "updated": F.col("trip_count") > initial,
+        }
 
 
 class StoredHourlyStats(StoredReport):

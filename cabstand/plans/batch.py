@@ -82,18 +82,20 @@ class BatchJob:
     def _complete(self, number: int, fingerprint: str) -> RunStatus:
         trips = read_trip_files(self.spark, *self.settings.trips)
         zones = read_zone_file(self.spark, self.settings.zones)
-        # Counting first also finds an unreadable input while the old tables are still intact.
-        counts = count_rows(trips, zones, self.settings.limits).first().asDict()
-        log.info("run %d: %s", number, counts)
-
         notes = self._notes(number)
         if _STARTED not in notes:
-            notes.record(_STARTED, inputs=fingerprint)
-        fact = build_fact(trips, zones, self.settings.limits)
-        for table in self.warehouse.publish_in_steps(fact, skip=set(notes.keys())):
+            # Counting first also finds an unreadable input while the old tables are still intact.
+            counts = count_rows(trips, zones, self.settings.limits).first().asDict()
+            log.info("run %d: %s", number, counts)
+            notes.record(_STARTED, inputs=fingerprint, row_counts=counts)
+
+        def note_table(table: str) -> None:
             notes.record(table)
             log.info("run %d: stored %s", number, table)
-        notes.record(_FINISHED, **counts)
+
+        fact = build_fact(trips, zones, self.settings.limits)
+        self.warehouse.publish(fact, skip=notes.keys(), on_stored=note_table)
+        notes.record(_FINISHED, **notes.facts(_STARTED)["row_counts"])
         return self.status()
 
     def _fingerprint(self) -> str:

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Set
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import or_zero
+from cabstand.parallel import run_together
 from cabstand.quality.reconciliation import reconcile
 from cabstand.reports.definition import Report
 from cabstand.reports.standard import STANDARD_REPORTS
@@ -27,24 +28,28 @@ class Warehouse:
     store: TableStore
     names: Mapping[str, str] = field(default_factory=dict)
 
-    def publish(self, fact: DataFrame) -> list[str]:
-        """Overwrite all five tables."""
-        return list(self.publish_in_steps(fact))
+    def publish(
+        self,
+        fact: DataFrame,
+        skip: Collection[str] = (),
+        on_stored: Callable[[str], None] = lambda table: None,
+    ) -> None:
+        """Overwrite the tables that are not in `skip`, and tell `on_stored` of each when done.
 
-    def publish_in_steps(self, fact: DataFrame, skip: Set[str] = frozenset()) -> Iterator[str]:
-        """Overwrite the tables that are not in `skip`, yielding each one's name once it is stored.
-
-        The reports are derived from the fact table as stored. Each reads only its own columns,
-        nothing has to be cached, and all agree with it even if the job stops in between.
+        The reports are derived, side by side, from the fact table as stored. Each reads only its
+        own columns, nothing has to be cached, and all agree with it even across a restart.
         """
         if FACT_TABLE not in skip:
             self.store.write(fact, self._stored_name(FACT_TABLE), partition_by=[FACT_PARTITION])
-            yield FACT_TABLE
+            on_stored(FACT_TABLE)
         stored = self.fact()
-        for report in STANDARD_REPORTS:
-            if report.name not in skip:
-                self.store.write(report.build(stored), self._stored_name(report.name))
-                yield report.name
+
+        def publish_report(report: Report) -> None:
+            self.store.write(report.build(stored), self._stored_name(report.name))
+            on_stored(report.name)
+
+        missing = [report for report in STANDARD_REPORTS if report.name not in skip]
+        run_together(self.store.spark, (partial(publish_report, report) for report in missing))
 
     def fact(self) -> DataFrame:
         """The declared columns of the stored fact table."""

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.logic import first_label
 from cabstand.operators.joins import lookup_join
+from cabstand.parallel import run_together
 from cabstand.schema import PICKUP
 from cabstand.sinks.stores import TableStore
 from cabstand.sources.deliveries import is_complete, is_trip_file
@@ -53,6 +56,7 @@ def run_gate(
     labels = verdicts.select("delivery_id", "source_file", "verdict")
     judged = lookup_join(landed_trips, labels, ["delivery_id"], spread_by=[PICKUP])
     passed = F.col("verdict") == "passed"
-    store.write(judged.where(passed).drop("verdict"), RELEASED_TABLE)
-    store.write(judged.where(~passed), HELD_TABLE, partition_by=["verdict"])
+    release = partial(store.write, judged.where(passed).drop("verdict"), RELEASED_TABLE)
+    hold = partial(store.write, judged.where(~passed), HELD_TABLE, partition_by=["verdict"])
+    run_together(store.spark, [release, hold])
     return verdicts

@@ -6,6 +6,7 @@ All of it lies in the folder that the cluster names in `spark.checkpoint.dir`.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,12 +14,33 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.errors import SettingsError
-from cabstand.files import Files
+from cabstand.files import Files, literal_pattern
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The folder of this process within each shared folder, and the `Files` object that made it.
-_run_folders: dict[str, tuple[Files, str]] = {}
+
+class _Space:
+    """One folder within each shared folder in use, made when it is first needed."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, tuple[Files, str]] = {}
+        self._lock = threading.Lock()
+
+    def folder(self, spark: SparkSession) -> str:
+        with self._lock:
+            shared = shared_folder(spark)
+            if shared not in self._folders:
+                files = Files(spark)
+                self._folders[shared] = files, files.make_folder(shared, "cabstand")
+            return self._folders[shared][1]
+
+    def discard(self) -> None:
+        for files, folder in self._folders.values():
+            files.discard_folder(folder)
+
+
+# The space of the whole process, then that of each open `scratch_space` block.
+_spaces = [_Space()]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,18 +57,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the working space."""
-    shared = shared_folder(spark)
-    if shared not in _run_folders:
-        files = Files(spark)
-        _run_folders[shared] = files, files.make_folder(shared, "cabstand")
-    return f"{_run_folders[shared][1]}/{label}-{uuid.uuid4().hex}"
+    return f"{_spaces[-1].folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def clear_scratch() -> None:
-    """Remove the working space of this process. Frames that read from it become unusable."""
-    while _run_folders:
-        _, (files, folder) = _run_folders.popitem()
-        files.discard_folder(folder)
+@contextmanager
+def scratch_space() -> Iterator[None]:
+    """Give the process a new working space for the length of the block, and remove it afterwards.
+
+    Frames made inside may read from that space, so collect or store results before leaving.
+    """
+    _spaces.append(_Space())
+    try:
+        yield
+    finally:
+        _spaces.pop().discard()
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -58,7 +82,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(literal_pattern(path))
 
 
 @contextmanager

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from cabstand.sinks.stores import partitioned_writer
 
 Revision = Callable[[DataFrame], DataFrame]
 
+SMALL_FILE_BYTES = 4 * 1024**2
+
 
 class Partitioning(NamedTuple):
     """The name of a table's partition column, and its value for a row. The value is never null.
@@ -39,7 +42,7 @@ class Partitioning(NamedTuple):
     @classmethod
     def single(cls) -> Partitioning:
         """For a table that every change touches throughout. The partition holds many files."""
-        return cls("part", F.lit(0))
+        return cls("part", F.lit(0), arrives_grouped=True)
 
 
 class StoredTable:
@@ -47,6 +50,7 @@ class StoredTable:
 
     Any Parquet reader can use the folder: the bookkeeping lies in `_changes`, which readers skip.
     Partitions are named by their values as text, as `partitions_of` returns them.
+    `changes` has a note for each finished update, with its `partitions` and the caller's facts.
     """
 
     def __init__(
@@ -59,7 +63,7 @@ class StoredTable:
         self._columns = [quoted(name) for name in schema.names]
         self._files = Files(spark)
         self._pending = Ledger(spark, f"{path}/_changes/pending")
-        self._applied = Ledger(spark, f"{path}/_changes/applied")
+        self.changes = Ledger(spark, f"{path}/_changes/applied")
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or only the given partitions, without even listing the others."""
@@ -86,10 +90,9 @@ class StoredTable:
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append", "static")
 
-    def has_applied(self, change: str) -> bool:
-        return change in self._applied
-
-    def update(self, change: str, partitions: Collection[str], revise: Revision) -> None:
+    def update(
+        self, change: str, partitions: Collection[str], revise: Revision, **facts: Any
+    ) -> None:
         """Replace the given partitions by `revise` of their present rows.
 
         The new rows are first stored aside and noted as pending; only then is the table touched.
@@ -97,17 +100,35 @@ class StoredTable:
         `recover`. A `change` whose name has been applied before does nothing.
         """
         self.recover()
-        if self.has_applied(change):
+        if change in self.changes:
             return
         if not partitions:
-            self._applied.record(change, partitions=[])
+            self.changes.record(change, partitions=[], **facts)
             return
         staging = self._files.make_folder(f"{self.path}/_changes", "rows")
         revise(self.read(partitions)).select(*self._columns).write.mode("append").parquet(staging)
-        self._pending.record(change, partitions=list(partitions), rows=staging.rsplit("/", 1)[-1])
+        staged = staging.rsplit("/", 1)[-1]
+        self._pending.record(change, partitions=list(partitions), rows=staged, **facts)
         self._finish(change)
         self._files.discard_folder(staging)
 
+    def compact(self, max_small_files: int = 8) -> list[str]:
+        """Rewrite the partitions that appends have left with many small files, and return them."""
+        self.recover()
+        if not self._files.children(self.path):
+            return []
+        listing = self.spark.read.format("binaryFile").load(literal_pattern(self.path))
+        crowded = (
+            listing.where(F.col("length") < SMALL_FILE_BYTES)
+            .groupBy(F.col(self._partitioning.name).cast("string").alias("value"))
+            .count()
+            .where(F.col("count") > max_small_files)
+        )
+        partitions = sorted(row.value for row in crowded.collect())
+        if partitions:
+            self.update(f"compaction-{uuid.uuid4().hex}", partitions, lambda rows: rows)
+        return partitions
+
     def recover(self) -> None:
         """Finish the update that an earlier run left pending, if there is one."""
         for change in self._pending.keys():
@@ -122,7 +143,7 @@ class StoredTable:
         for emptied in set(note["partitions"]).difference(self.partitions_of(rows)):
             nothing = no_rows(self.spark, self.schema).drop(self._partitioning.name)
             nothing.write.mode("overwrite").parquet(self._folder_of(emptied))
-        self._pending.hand_over(change, self._applied)
+        self._pending.hand_over(change, self.changes)
 
     def _folder_of(self, value: str) -> str:
         return f"{self.path}/{self._partitioning.name}={value}"

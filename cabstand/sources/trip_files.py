@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,14 @@ from pyspark.sql.types import StructType
 from cabstand import schema
 from cabstand.errors import InputError
 from cabstand.files import Entry, Files, literal_pattern
+from cabstand.parallel import run_together
 
-_FOOTER_READERS = 16
+
+class _Layout(NamedTuple):
+    """The columns of a match as stored, and how many levels below it its data files lie."""
+
+    columns: StructType
+    nesting: int
 
 
 def list_trip_files(spark: SparkSession, *patterns: str) -> list[Entry]:
@@ -41,30 +47,35 @@ def read_trip_files(spark: SparkSession, *patterns: str) -> DataFrame:
     Undeclared columns pass through and are null for the files that lack them. A file without a
     required column is refused, by name, before any row is read.
     """
-    entries = list_trip_files(spark, *patterns)
-    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-        layouts = pool.map(lambda e: spark.read.parquet(literal_pattern(e.path)).schema, entries)
-    groups: dict[tuple[StructType, int], list[str]] = defaultdict(list)
-    for entry, layout in zip(entries, layouts):
-        schema.require_columns(layout.names, schema.REQUIRED_TRIP_COLUMNS, entry.path)
-        groups[layout, _depth(entry.path)].append(literal_pattern(entry.path))
-    scans = [_scan(spark, paths, layout, depth) for (layout, depth), paths in groups.items()]
+    paths = [entry.path for entry in list_trip_files(spark, *patterns)]
+    layouts = run_together(spark, (partial(_layout_of, spark, path) for path in paths))
+    groups: dict[_Layout, list[str]] = defaultdict(list)
+    for path, layout in zip(paths, layouts):
+        groups[layout].append(path)
+    scans = [_scan(spark, group, layout) for layout, group in groups.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: StructType, depth: int) -> DataFrame:
-    rows = spark.read.schema(layout).parquet(*paths)
-    if "source_file" not in map(str.lower, layout.names):
-        rows = rows.withColumn("source_file", _path_segment(depth))
-    return schema.conform(rows, schema.TRIPS, paths[0], schema.REQUIRED_TRIP_COLUMNS)
+def name_in_path(levels_up: int = 0) -> Column:
+    """The name of the file that a row is read from, or of the folder `levels_up` above it."""
+    tail = F.substring_index("_metadata.file_path", "/", -1 - levels_up)
+    encoded = F.substring_index(tail, "/", 1)
+    # A plus sign in a path is itself, but `url_decode` reads it as a space.
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+
+
+def _layout_of(spark: SparkSession, path: str) -> _Layout:
+    rows = spark.read.parquet(literal_pattern(path))
+    return _Layout(rows.schema, _depth(rows.inputFiles()[0]) - _depth(path))
 
 
 def _depth(path: str) -> int:
     return sum(1 for segment in path.split("/") if segment)
 
 
-def _path_segment(depth: int) -> Column:
-    """The name at the given depth in the URI of the row's file."""
-    encoded = F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth - 1}}}([^/]+)", 1)
-    # A plus sign in a path is itself, but `url_decode` reads it as a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+    rows = spark.read.schema(layout.columns).parquet(*map(literal_pattern, paths))
+    if "source_file" not in map(str.lower, layout.columns.names):
+        rows = rows.withColumn("source_file", name_in_path(layout.nesting))
+    return schema.conform(rows, schema.TRIPS, paths[0], schema.REQUIRED_TRIP_COLUMNS)

@@ -5,14 +5,16 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.schema import TRIPS
+from cabstand.sources.trip_files import name_in_path
 
 
 def file_stream(
-    spark: SparkSession, folder: str, layout: StructType = TRIPS, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, layout: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land anywhere below `folder`, oldest first, in a declared schema."""
     reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
@@ -21,6 +23,12 @@ def file_stream(
     return reader.parquet(folder)
 
 
+def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """A `file_stream` of trips. Rows without a `source_file` take the name of their file."""
+    trips = file_stream(spark, folder, TRIPS, files_per_batch)
+    return trips.withColumn("source_file", F.coalesce("source_file", name_in_path()))
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder, and resumes from there."""
 

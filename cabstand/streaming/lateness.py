@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabstand.files import Files
+from cabstand.files import Files, literal_pattern
 from cabstand.functions.logic import first_label, holds
+from cabstand.parallel import run_together
 from cabstand.schema import LANDED_TRIPS, PICKUP, no_rows
 from cabstand.sinks.ledger import Ledger
 from cabstand.sources.dataset import Dataset
@@ -20,10 +22,10 @@ from cabstand.trips.rules import is_valid
 ALLOWED_LATENESS = timedelta(days=7)
 TIMINGS = ("on_time", "late", "future", "invalid")
 
-_COUNTS = [f"{timing}_rows" for timing in TIMINGS]
+# What is noted of a delivery: the latest believable pickup before and after it, and its counts.
 _NOTE = ", ".join(
-    ["delivery_id bigint", "cutoff timestamp_ntz", "next_cutoff timestamp_ntz"]
-    + [f"{count} bigint" for count in _COUNTS]
+    ["delivery_id bigint", "latest_before timestamp_ntz", "latest_after timestamp_ntz"]
+    + [f"{timing}_rows bigint" for timing in TIMINGS]
 )
 
 
@@ -42,23 +44,26 @@ class LatenessRouter(StreamJob):
         super().__init__(spark, folder)
         self._landing = Dataset(spark, landing)
         self._routed = Ledger(spark, f"{folder}/routed_deliveries")
-        self._cutoff: datetime | None = None
+        self._latest: datetime | None = None
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._cutoff = self._routed.to_frame(_NOTE).agg(F.max("next_cutoff")).first()[0]
+        self._latest = self._routed.to_frame(_NOTE).agg(F.max("latest_after")).first()[0]
         notices = stream.where(is_complete()).select(*ARRIVAL_ORDER)
         return notices.writeStream.foreachBatch(self._route_batch)
 
     def read(self) -> DataFrame:
         """Per delivery: the cutoff that applied to it, and its number of rows of each timing."""
-        return self._routed.to_frame(_NOTE).drop("next_cutoff")
+        cutoff = (F.col("latest_before") - ALLOWED_LATENESS).alias("cutoff")
+        counts = [f"{timing}_rows" for timing in TIMINGS]
+        return self._routed.to_frame(_NOTE).select("delivery_id", cutoff, *counts)
 
     def trips(self, timing: str) -> DataFrame:
         """The live table ('on_time') or one of the side tables ('late', 'future')."""
         path = f"{self.folder}/trips/timing={timing}"
         if not Files(self.spark).exists(path):
             return no_rows(self.spark, LANDED_TRIPS)
-        return self.spark.read.schema(LANDED_TRIPS).parquet(path).select(*LANDED_TRIPS.names)
+        stored = self.spark.read.schema(LANDED_TRIPS).parquet(literal_pattern(path))
+        return stored.select(*LANDED_TRIPS.names)
 
     def _route_batch(self, notices: DataFrame, batch_id: int) -> None:
         for arrived_at, delivery_id in sorted(notices.collect()):
@@ -66,34 +71,33 @@ class LatenessRouter(StreamJob):
                 self._route(delivery_id, arrived_at)
 
     def _route(self, delivery_id: int, arrived_at: datetime) -> None:
-        pickup, timing = F.col(PICKUP), F.col("timing")
+        pickup, timing, latest = F.col(PICKUP), F.col("timing"), _wall_clock(self._latest)
         timings = {
             "invalid": ~holds(is_valid()),
             "future": pickup > _wall_clock(arrived_at),
-            "late": pickup < _wall_clock(self._cutoff),
+            "late": pickup < latest - ALLOWED_LATENESS,
         }
         delivered = self._landing.landed_trips().where(F.col("delivery_id") == delivery_id)
         rows = delivered.withColumn("timing", first_label(timings, "on_time"))
-
-        # A delivery has its own partition in each table, so routing it again doubles nothing.
-        writer = rows.where(timing != "invalid").write.partitionBy("timing", "delivery_id")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(f"{self.folder}/trips")
-
-        tallies = rows.groupBy("timing").agg(F.count("*"), F.max(PICKUP)).collect()
-        counts, next_cutoff = dict.fromkeys(_COUNTS, 0), self._cutoff
-        for name, count, latest in tallies:
-            counts[f"{name}_rows"] = count
-            if name == "on_time":
-                next_cutoff = max(latest - ALLOWED_LATENESS, next_cutoff or datetime.min)
+        tally = rows.agg(
+            F.greatest(latest, F.max(F.when(timing == "on_time", pickup))).alias("latest"),
+            *(F.count_if(timing == name).alias(name) for name in TIMINGS),
+        )
+        found, _ = run_together(self.spark, [tally.first, partial(self._store, rows)])
         self._routed.record(
             str(delivery_id),
             delivery_id=delivery_id,
-            cutoff=_as_text(self._cutoff),
-            next_cutoff=_as_text(next_cutoff),
-            **counts,
+            latest_before=_as_text(self._latest),
+            latest_after=_as_text(found.latest),
+            **{f"{name}_rows": found[name] for name in TIMINGS},
         )
-        self._cutoff = next_cutoff
+        self._latest = found.latest
+
+    def _store(self, rows: DataFrame) -> None:
+        """A delivery has its own partition in each table, so storing it again doubles nothing."""
+        writer = rows.where(is_valid()).write.partitionBy("timing", "delivery_id")
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(f"{self.folder}/trips")
 
 
 def _as_text(time: datetime | None) -> str | None:

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from cabstand.operators.joins import null_safe_join
+from cabstand.parallel import run_together
 from cabstand.schema import FACT, METER_RECORD, PICKUP, RIDE
-from cabstand.scratch import cached
 from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.streaming.job import StreamJob
 from cabstand.trips import rules
 from cabstand.trips.fact import FACT_PARTITION, FACT_TABLE, build_fact
 
+BATCHES_PER_COMPACTION = 20
+
 _BILLING = StructType([METER_RECORD[name] for name in (*RIDE, "fare_amount")])
 
 
@@ -31,8 +34,10 @@ class LiveFact(StreamJob):
         self._table = StoredTable(spark, f"{folder}/{FACT_TABLE}", FACT, by_date)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = build_fact(stream, self._zones).writeStream.format("parquet")
-        return writer.partitionBy(FACT_PARTITION).option("path", self._table.path)
+        # Without the rebalance, every task would write a small file for each late date it meets.
+        fact = build_fact(stream, self._zones).hint("rebalance", FACT_PARTITION)
+        writer = fact.writeStream.format("parquet").partitionBy(FACT_PARTITION)
+        return writer.option("path", self._table.path)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -58,6 +63,7 @@ class DistinctRecords(StreamJob):
         return self._table.read()
 
     def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
+        _tidy(self._table, batch_id)
         seen = self._table.read(self._table.partitions_of(batch))
         self._table.append(batch.distinct().subtract(seen))
 
@@ -65,9 +71,9 @@ class DistinctRecords(StreamJob):
 class RefundMatches(StreamJob):
     """Announces a ride once both its charge and a refund of the whole fare have arrived.
 
-    Both sides are remembered in tables. After a batch is added to them, its dates are matched and
-    whatever has not been announced yet is appended. A replay may remember a row twice, which
-    changes no match.
+    Both sides are remembered in tables. A batch's charges are matched with the refunds of their
+    months, and older charges are read only for the dates of its refunds. Whatever has not been
+    announced yet is appended. A replay may remember a row twice, which changes no match.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -86,11 +92,29 @@ class RefundMatches(StreamJob):
         return self._matches.read()
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            dates, months = self._charges.partitions_of(batch), self._refunds.partitions_of(batch)
-            self._charges.append(batch.where(~rules.is_refund()))
-            self._refunds.append(batch.where(rules.is_refund()))
-        reversed_fares = self._refunds.read(months).withColumn("fare_amount", -F.col("fare_amount"))
-        charges = self._charges.read(dates).distinct()
-        refunded = null_safe_join(charges, reversed_fares.distinct(), _BILLING.names, "left_semi")
-        self._matches.append(refunded.subtract(self._matches.read(months)))
+        for table in (self._charges, self._refunds, self._matches):
+            _tidy(table, batch_id)
+        new_charges, new_refunds = batch.where(~rules.is_refund()), batch.where(rules.is_refund())
+        months = self._refunds.partitions_of(batch)
+        charges = self._charges.read(self._charges.partitions_of(new_refunds)).union(new_charges)
+        refunds = self._refunds.read(months).union(new_refunds)
+        reversed_fares = refunds.withColumn("fare_amount", -F.col("fare_amount"))
+        refunded = charges.distinct().intersect(reversed_fares.distinct())
+        unannounced = refunded.subtract(self._matches.read(months))
+        # The reads above have listed their files, so none of these writes affects another.
+        run_together(
+            self.spark,
+            [
+                partial(self._matches.append, unannounced),
+                partial(self._charges.append, new_charges),
+                partial(self._refunds.append, new_refunds),
+            ],
+        )
+
+
+def _tidy(table: StoredTable, batch_id: int) -> None:
+    """Merge a table's small files now and then, and finish such a merger that was cut short."""
+    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+        table.compact()
+    else:
+        table.recover()
