@@ -48,41 +48,44 @@ def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     repeated, until the two agree at every node. The state is two numbers per node; the set of
     reachable pairs is never built.
     """
+    links = (
+        edges.select(F.lit(True), "source", "target")
+        .union(edges.select(F.lit(False), "target", "source"))
+        .union(nodes.select(F.explode(F.lit([True, False])), "node", "node"))
+        .toDF("forward", *EDGE)
+    )
     while True:
-        least = _least_in_reach(nodes, edges)
+        links = materialize(links)
+        least = _least_in_reach(links)
         if least.where(F.col("label.upstream") != F.col("label.downstream")).isEmpty():
             return least.select("node", F.col("label.upstream").alias("label"))
-        alike = _label_ends(edges, least).where(F.col("source_label") == F.col("target_label"))
-        edges = materialize(alike.select(*EDGE))
+        alike = _label_ends(links, least).where(F.col("source_label") == F.col("target_label"))
+        links = alike.select(*links.columns)
 
 
-def _least_in_reach(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each node's `label`: the least node `upstream` of it and the least `downstream`."""
-    forward, least = F.col("forward"), F.col("least")
-    both_ways = F.explode(F.lit([True, False])).alias("forward")
-    known = nodes.select(both_ways, "node", F.col("node").alias("least"))
-    links = (
-        edges.select(F.lit(True), "source", "target")
-        .union(edges.select(F.lit(False), "target", "source"))
-        .union(known)
-        .toDF("forward", "node", "next")
-    )
+def _least_in_reach(links: DataFrame) -> DataFrame:
+    """Each node's `label`: the least node `upstream` of it and the least `downstream`.
+
+    What a node knows so far is also a link from that least node to itself. News travels along
+    these shortcuts as well, so a long chain takes far fewer hops than it has nodes.
+    """
+    forward, least, source = F.col("forward"), F.col("least"), F.col("source")
+    arrival = (forward, F.col("target").alias("source"))
+    knew = F.min(F.when(source == F.col("target"), least)).alias("knew")
+    known, ways = links.groupBy(*arrival).agg(F.min(source).alias("least")), links
     while True:
-        before = known
         for _ in range(_HOPS_PER_CHECK):
-            known = (
-                links.join(known, ["forward", "node"])
-                .groupBy("forward", F.col("next").alias("node"))
-                .agg(F.min(least).alias("least"))
-            )
+            told = ways.join(known.hint("shuffle_hash"), ["forward", "source"])
+            known = told.groupBy(*arrival).agg(F.min(least).alias("least"), knew)
         known = materialize(known)
-        if known.subtract(before).isEmpty():
+        if known.where(least < F.col("knew")).isEmpty():
             break
+        ways = links.union(known.select(forward, least, source))
     label = F.struct(
         F.min(F.when(forward, least)).alias("upstream"),
         F.min(F.when(~forward, least)).alias("downstream"),
     )
-    return known.groupBy("node").agg(label.alias("label"))
+    return known.groupBy(source.alias("node")).agg(label.alias("label"))
 
 
 def _label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -6,55 +6,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.errors import ConvergenceError
-from cabstand.graph.flows import EDGE, zone_totals
-from cabstand.operators.joins import null_safe_join
+from cabstand.graph.flows import zone_totals
 from cabstand.scratch import materialize
 
 _STEPS_PER_CHECK = 8
 
-# Without a pause at the hub, a walk among mostly dead ends would swing instead of settling.
-_HUB_PAUSE = 0.3
-
 
 def pagerank(
     flows: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_steps: int = 400
 ) -> DataFrame:
     """Each zone's pickups, dropoffs and PageRank `score`, with routes weighted by their trips.
 
-    Random jumps are routed through an extra hub node. A step is then one join and one sum, with
-    no global total to fetch in between, and leaving the hub out at the end gives the usual scores.
-    The walk stops when eight steps change no score by more than `tolerance` of itself.
+    Random jumps give every zone the same amount, which affects only the scale of the result. It
+    can therefore stay fixed between checks, and a step needs no global total. The walk stops when
+    the steps between two checks change no score by more than `tolerance` of itself.
     """
     zones = materialize(zone_totals(flows))
-    size = zones.count()
+    size, trips = zones.agg(F.count("*"), F.sum("dropoffs")).first()
     if size == 0:
         return zones.withColumn("score", F.lit(0.0))
-    moves = materialize(_moves(flows, zones, size, damping))
-    visits = zones.select(F.col("locationid").alias("source"), F.lit(1 / size).alias("visits"))
+    moves = materialize(_moves(flows, zones, damping))
+
+    score = F.col("score")
+    jumping = F.when(F.col("pickups") > 0, 1 - damping).otherwise(1.0) * score
+    change = F.abs(F.col("before") / score - 1)
+    jump = (1 - damping) / size
+    ranked = zones.withColumn("score", jump + damping * F.col("dropoffs") / trips)
     for _ in range(0, max_steps, _STEPS_PER_CHECK):
-        before = visits.withColumnRenamed("visits", "before")
-        for _ in range(_STEPS_PER_CHECK):
-            visits = (
-                null_safe_join(moves, visits, ["source"])
-                .groupBy(F.col("target").alias("source"))
-                .agg(F.sum(F.col("visits") * F.col("chance")).alias("visits"))
-            )
-        visits = materialize(visits)
-        change = F.max(F.abs(F.col("before") / F.col("visits") - 1))
-        largest_change, total = visits.join(before, "source").agg(change, F.sum("visits")).first()
-        if largest_change <= tolerance:
-            scores = visits.select("source", F.col("visits") / total).toDF("locationid", "score")
-            return zones.join(scores, "locationid")
+        before = ranked.select(*zones.columns, score.alias("before"))
+        ranked = materialize(_walk(ranked, moves, jump).join(before, "locationid"))
+        largest, total, jump = ranked.agg(F.max(change), F.sum(score), F.avg(jumping)).first()
+        if largest <= tolerance:
+            return ranked.select(*zones.columns, (score / total).alias("score"))
     raise ConvergenceError(f"PageRank has not settled after {max_steps} steps")
 
 
-def _moves(flows: DataFrame, zones: DataFrame, size: int, damping: float) -> DataFrame:
-    """The `chance` of each step from `source` to `target`. The hub is the null id."""
-    hub, zone = F.lit(None).cast("long"), F.col("locationid")
-    along_trips = flows.join(zones, F.col("source") == zone).select(
-        *EDGE, (damping * F.col("trips") / F.col("pickups")).alias("chance")
+def _moves(flows: DataFrame, zones: DataFrame, damping: float) -> DataFrame:
+    """The `chance` of following a trip from `locationid` to `target`.
+
+    Each zone also has a move to itself with no chance, so that one without dropoffs keeps its row.
+    """
+    along_trips = flows.join(zones, F.col("source") == F.col("locationid")).select(
+        "locationid", "target", (damping * F.col("trips") / F.col("pickups")).alias("chance")
     )
-    to_hub = zones.select(zone, hub, F.when(F.col("pickups") > 0, 1 - damping).otherwise(1.0))
-    from_hub = zones.select(hub, zone, F.lit((1 - _HUB_PAUSE) / size))
-    pause = zones.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(_HUB_PAUSE))
-    return along_trips.union(to_hub).union(from_hub).union(pause)
+    return along_trips.union(zones.select("locationid", "locationid", F.lit(0.0)))
+
+
+def _walk(ranked: DataFrame, moves: DataFrame, jump: float) -> DataFrame:
+    """The scores some steps on.
+
+    Each sum leaves the scores partitioned as the next join needs them, and all joins share one
+    shuffle of the moves, so a step costs a single shuffle.
+    """
+    scores = ranked.select("locationid", "score")
+    arriving = (jump + F.sum(F.col("score") * F.col("chance"))).alias("score")
+    target = F.col("target").alias("locationid")
+    for _ in range(_STEPS_PER_CHECK):
+        scores = moves.join(scores.hint("shuffle_hash"), "locationid").groupBy(target).agg(arriving)
+    return scores

@@ -12,6 +12,10 @@ from cabstand.trips.features import duration_seconds
 
 _PAIR = ("from_id", "to_id")
 
+# A chain's `cost` holds its seconds in the high bits and its legs in these low ones. Costs then add
+# and compare as plain numbers, which Spark aggregates by hashing; a struct would have to be sorted.
+_LEG_BITS = 24
+
 
 def reliable_legs(valid: DataFrame, min_trips: int = 5) -> DataFrame:
     """Routes between different zones with at least `min_trips`, and their median `seconds`."""
@@ -21,45 +25,48 @@ def reliable_legs(valid: DataFrame, min_trips: int = 5) -> DataFrame:
     return medians.where(F.col("trips") >= min_trips).drop("trips").toDF(*_PAIR, "seconds")
 
 
-def fastest_paths(legs: DataFrame) -> DataFrame:
+def fastest_paths(legs: DataFrame, doubling_budget: int = 20_000_000) -> DataFrame:
     """For each connected pair: the least `total_seconds`, and the fewest `legs` that achieve it.
 
-    The length covered doubles at each pass. A best chain of more than n legs begins with a best
-    chain of exactly n, so only those are extended, and once there are none the search is over.
+    A best chain of more than n legs begins with a best chain of exactly n. Only those are
+    extended, and once there are none the search is over. They are extended by one leg, or, where
+    that gives at most `doubling_budget` candidates, by every known chain, which doubles n. The
+    result is exact either way: the first suits a wide graph and the second a long, thin one.
     """
-    seconds = F.col("seconds")
+    seconds, cost = F.col("seconds").cast("long"), F.col("cost")
     best = materialize(
         legs.select(
             *_PAIR,
-            seconds.alias("total_seconds"),
-            F.lit(1).alias("legs"),
+            (F.shiftleft(seconds, _LEG_BITS) + 1).alias("cost"),
             seconds.alias("direct_seconds"),
         )
     )
+    single_legs, destinations = best, best.select("to_id").distinct().count()
+    length = (cost % 2**_LEG_BITS).cast("int")
     covered = 1
-    while not (longest := best.where(F.col("legs") == covered)).isEmpty():
+    while frontier_size := (frontier := best.where(length == covered)).count():
+        doubling = frontier_size * destinations <= doubling_budget
+        longer = _chain(frontier, best if doubling else single_legs)
         best = materialize(
-            best.unionByName(_chain(longest, best), allowMissingColumns=True)
+            best.unionByName(longer, allowMissingColumns=True)
             .groupBy(*_PAIR)
-            .agg(
-                F.min(F.struct("total_seconds", "legs")).alias("best"),
-                F.min("direct_seconds").alias("direct_seconds"),
-            )
-            .select(*_PAIR, "best.*", "direct_seconds")
+            .agg(F.min(cost).alias("cost"), F.min("direct_seconds").alias("direct_seconds"))
         )
-        covered *= 2
-    return best
+        covered += covered if doubling else 1
+    total_seconds = F.shiftright(cost, _LEG_BITS).alias("total_seconds")
+    return best.select(*_PAIR, total_seconds, length.alias("legs"), "direct_seconds")
 
 
 def _chain(first: DataFrame, then: DataFrame) -> DataFrame:
-    lengths = ("total_seconds", "legs")
+    """The cheapest way to join each pair by a chain of `first` and then one of `then`."""
+    onward = then.select(*_PAIR, "cost").toDF("via", "to_id", "onward_cost")
+    # The join yields far more rows than it reads, so its tasks must not be sized by its input.
+    tasks = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        first.alias("first")
-        .join(then.alias("then"), F.col("first.to_id") == F.col("then.from_id"))
-        .select(
-            "first.from_id",
-            "then.to_id",
-            *((F.col(f"first.{name}") + F.col(f"then.{name}")).alias(name) for name in lengths),
-        )
+        first.select("from_id", F.col("to_id").alias("via"), "cost")
+        .repartition(tasks, "from_id")
+        .join(onward, "via")
         .where(F.col("from_id") != F.col("to_id"))
+        .groupBy(*_PAIR)
+        .agg(F.min(F.col("cost") + F.col("onward_cost")).alias("cost"))
     )

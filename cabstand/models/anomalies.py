@@ -7,15 +7,17 @@ trips that are alike in what should determine it.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.logic import first_label
 from cabstand.functions.numbers import or_zero
 from cabstand.operators.joins import lookup_join
 from cabstand.operators.quantiles import histogram, median_and_spread
-from cabstand.schema import CHARGES, PICKUP, RIDE, ROUTE
+from cabstand.schema import PICKUP, RIDE, ROUTE
 from cabstand.scratch import materialize
 from cabstand.trips.zones import in_both_roles
 
@@ -26,28 +28,27 @@ _STEPS_PER_UNIT = 100
 _MAX_UNITS = 20
 _MIN_SPREAD_STEPS = 5
 
+_DISTANCE_BANDS_PER_LOG = 8
+_FEES = ("extra", "tolls_amount", "congestion_surcharge", "airport_fee")
+_FEES_PER_UNIT = 20
+_BOROUGHS = ("pickup_borough", "dropoff_borough")
 
-class Aspect(NamedTuple):
-    """A measure on a logarithmic scale, and the columns that define peers, closest peers first."""
 
-    name: str
-    value: Column
-    peer_groups: tuple[tuple[str, ...], ...]
+class Peers(NamedTuple):
+    """The columns in which a trip's peers agree, and fewer to fall back on if it has few peers."""
 
+    close: tuple[str, ...]
+    wide: tuple[str, ...] = ()
 
-def aspects() -> list[Aspect]:
-    fare = F.col("fare_amount")
-    fees = sum(or_zero(name) for name in CHARGES if name not in ("fare_amount", "tip_amount"))
-    unexplained = F.col("total_amount") - fare - or_zero("tip_amount") - fees
-    boroughs = ("pickup_borough", "dropoff_borough")
-    return [
-        Aspect("distance", F.log("trip_distance"), (ROUTE, boroughs)),
-        Aspect("speed", F.log("speed_mph"), (("distance_band", "is_weekend", "time_of_day"), ())),
-        Aspect("fare", F.log(fare), (("distance_band", "ratecodeid"), ("distance_band",))),
-        Aspect("tip", F.asinh(F.col("tip_amount") / fare), (("payment_type",),)),
-        Aspect("fees", F.asinh(fees / 20), (boroughs,)),
-        Aspect("total", F.asinh(unexplained / fare), (("vendorid",),)),
-    ]
+
+ASPECTS = {
+    "distance": Peers(ROUTE, _BOROUGHS),
+    "speed": Peers(("distance_band", "is_weekend", "pickup_hour"), ("distance_band",)),
+    "fare": Peers(("distance_band", "ratecodeid"), ("distance_band",)),
+    "tip": Peers(("payment_type",)),
+    "fees": Peers(ROUTE, _BOROUGHS),
+    "total": Peers(("vendorid",)),
+}
 
 
 def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
@@ -58,72 +59,94 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     aspects outweigh a single extreme one. The trips are scanned twice: for the peers' histograms,
     and to be scored.
     """
-    boroughs = materialize(zones.groupBy("locationid").agg(F.min("borough").alias("borough")))
-    measured = aspects()
-    trips = in_both_roles(valid, boroughs).withColumn(
-        "distance_band", F.floor(F.log("trip_distance") * 8)
-    )
-    comparisons = {
-        f"{aspect.name}_{level}": (aspect, columns)
-        for aspect in measured
-        for level, columns in enumerate(aspect.peer_groups)
-    }
-    trips = trips.withColumns(
-        {f"{aspect.name}_steps": _in_steps(aspect.value) for aspect in measured}
-        | {f"{name}_peers": _peer_key(columns) for name, (_, columns) in comparisons.items()}
+    trips = _measure(valid)
+    norms = materialize(_norms(trips, zones))
+    for number, aspect in enumerate(ASPECTS):
+        columns = [F.col(name).alias(f"{aspect}_{name}") for name in ("peers", "median", "spread")]
+        norm = norms.where(F.col("aspect") == number).select(*columns)
+        trips = lookup_join(trips, norm, [f"{aspect}_peers"], "left", [PICKUP])
+
+    deviations = {f"{aspect}_deviation": _deviation(aspect) for aspect in ASPECTS}
+    sizes = {aspect: F.abs(f"{aspect}_deviation") for aspect in ASPECTS}
+    largest = F.col("largest_deviation")
+    reasons = {aspect: (size == largest) & (size > 0) for aspect, size in sizes.items()}
+    score = F.log(math.prod(1 + size * size for size in sizes.values()))
+    return (
+        trips.withColumns(deviations)
+        .withColumn("largest_deviation", F.greatest(*sizes.values()))
+        .select(
+            *RIDE,
+            "trip_distance",
+            "fare_amount",
+            "total_amount",
+            score.alias("anomaly_score"),
+            first_label(reasons, "none").alias("main_reason"),
+            *deviations,
+        )
     )
 
-    norms = _norms(trips, {name: aspect.name for name, (aspect, _) in comparisons.items()})
-    for name in comparisons:
-        norm = norms.where(F.col("comparison") == name).select("peers", F.struct("median", "spread"))
-        key = f"{name}_peers"
-        trips = lookup_join(trips, norm.toDF(key, f"{name}_norm"), [key], "left", [PICKUP])
-
-    deviations = {f"{aspect.name}_deviation": _deviation(aspect) for aspect in measured}
-    score = sum(F.log1p(F.col(name) * F.col(name)) for name in deviations)
-    largest = F.greatest(*map(F.abs, deviations))
-    reason = F.coalesce(
-        *(F.when(F.abs(f"{aspect.name}_deviation") == largest, aspect.name) for aspect in measured)
-    )
-    return trips.withColumns(deviations).select(
-        *RIDE,
-        "trip_distance",
-        "fare_amount",
-        "total_amount",
-        score.alias("anomaly_score"),
-        F.when(largest > 0, reason).alias("main_reason"),
-        *deviations,
+
+def _measure(valid: DataFrame) -> DataFrame:
+    """Add each aspect's value as `<aspect>_steps`, and its close peers as `<aspect>_peers`."""
+    fare, tip = F.col("fare_amount"), F.col("tip_amount")
+    fees = sum(map(or_zero, _FEES))
+    values = {
+        "distance": F.log("trip_distance"),
+        "speed": F.log("speed_mph"),
+        "fare": F.log(fare),
+        "tip": F.try_divide(tip, fare),
+        "fees": fees / _FEES_PER_UNIT,
+        "total": F.try_divide(F.col("total_amount") - fare - or_zero(tip) - fees, fare),
+    }
+    return (
+        valid.withColumns(values)
+        .withColumn("distance_band", F.floor(F.col("distance") * _DISTANCE_BANDS_PER_LOG))
+        .withColumns({f"{aspect}_steps": _in_steps(F.col(aspect)) for aspect in ASPECTS})
+        .withColumns({f"{aspect}_peers": _key(peers.close) for aspect, peers in ASPECTS.items()})
     )
 
 
 def _in_steps(value: Column) -> Column:
     """Null stays null. NaN, which sorts above every number, becomes the greatest value."""
-    bounded = F.greatest(F.least(value, F.lit(_MAX_UNITS)), F.lit(-_MAX_UNITS))
-    return F.when(value.isNotNull(), F.rint(bounded * _STEPS_PER_UNIT).cast("int"))
+    bounded = F.when(value > _MAX_UNITS, _MAX_UNITS).when(value < -_MAX_UNITS, -_MAX_UNITS)
+    return F.floor(bounded.otherwise(value) * _STEPS_PER_UNIT + 0.5)
 
 
-def _peer_key(columns: tuple[str, ...]) -> Column:
+def _key(columns: tuple[str, ...]) -> Column:
     # The hash skips nulls, so the flags keep (null, x) apart from (x, null).
     return F.xxhash64(F.lit(0), *columns, *map(F.isnull, columns))
 
 
-def _norms(trips: DataFrame, aspect_of: dict[str, str]) -> DataFrame:
-    """The `median` and `spread` of each `comparison` within each large enough group of `peers`."""
+def _norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per `aspect` and close `peers`: their `median` and `spread`, or else their wide peers'."""
+    boroughs = zones.groupBy("locationid").agg(F.xxhash64(F.min("borough")).alias("borough"))
     observations = [
         F.struct(
-            F.lit(name).alias("comparison"),
-            F.col(f"{name}_peers").alias("peers"),
+            F.lit(number).alias("aspect"),
+            _key(peers.wide).alias("wide"),
+            F.col(f"{aspect}_peers").alias("peers"),
             F.col(f"{aspect}_steps").alias("steps"),
         )
-        for name, aspect in aspect_of.items()
+        for number, (aspect, peers) in enumerate(ASPECTS.items())
     ]
-    keys = ["comparison", "peers"]
-    known = trips.select(F.inline(F.array(*observations))).where(F.isnotnull("steps"))
-    norms = median_and_spread(histogram(known, keys, F.col("steps")), keys, count_as="trips")
-    return materialize(norms.where(F.col("trips") >= MIN_PEERS))
+    observed = in_both_roles(trips, materialize(boroughs)).select(F.inline(F.array(*observations)))
+    wide_keys = ["aspect", "wide"]
+    close_keys = [*wide_keys, "peers"]
+    close = materialize(histogram(observed.dropna(subset=["steps"]), close_keys, F.col("steps")))
+    wide = close.groupBy(*wide_keys, "value").agg(F.sum("frequency").alias("frequency"))
+
+    def norm(counted: DataFrame, keys: list[str], name: str) -> DataFrame:
+        reliable = F.when(F.col("trips") >= MIN_PEERS, F.struct("median", "spread"))
+        return median_and_spread(counted, keys, "trips").select(*keys, reliable.alias(name))
+
+    return (
+        norm(close, close_keys, "close_norm")
+        .join(norm(wide, wide_keys, "wide_norm"), wide_keys)
+        .withColumn("norm", F.coalesce("close_norm", "wide_norm"))
+        .select("aspect", "peers", "norm.*")
+    )
 
 
-def _deviation(aspect: Aspect) -> Column:
-    norm = F.coalesce(*(f"{aspect.name}_{level}_norm" for level in range(len(aspect.peer_groups))))
-    spread = F.greatest(norm["spread"], F.lit(_MIN_SPREAD_STEPS))
-    return or_zero((F.col(f"{aspect.name}_steps") - norm["median"]) / spread)
+def _deviation(aspect: str) -> Column:
+    spread = F.greatest(f"{aspect}_spread", F.lit(_MIN_SPREAD_STEPS))
+    return or_zero((F.col(f"{aspect}_steps") - F.col(f"{aspect}_median")) / spread)

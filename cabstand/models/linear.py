@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.numbers import or_zero
 from cabstand.operators.joins import lookup_join
+from cabstand.parallel import run_together
 from cabstand.scratch import materialize
 
 # A level's mean is pulled towards the overall mean as if by this many ordinary trips.
@@ -47,10 +49,9 @@ def fit_linear(
     if overall is None:
         return None
     effect = F.sum((label - overall) * weight) / (F.sum(weight) + PRIOR_TRIPS)
-    effects = {
-        name: materialize(cells.groupBy(name).agg(effect.alias(f"{name}_effect")))
-        for name in categories
-    }
+    levels = [cells.groupBy(name).agg(effect.alias(f"{name}_effect")) for name in categories]
+    stored = run_together(cells.sparkSession, (partial(materialize, table) for table in levels))
+    effects = dict(zip(categories, stored))
     inputs = [*numbers, *(f"{name}_effect" for name in categories)]
     features = array_to_vector(F.array(*inputs)).alias("features")
     examples = _with_effects(cells, effects).select(features, label, weight)
