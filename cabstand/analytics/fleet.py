@@ -38,6 +38,11 @@ def _count_ends() -> list[Column]:
     return [F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs")]
 
 
+def _ends_per_second(valid: DataFrame) -> DataFrame:
+    second = clock.epoch_second("time").alias("second")
+    return _trip_ends(valid).groupBy("locationid", second).agg(*_count_ends())
+
+
 def net_flow(valid: DataFrame) -> DataFrame:
     """Dropoffs minus pickups per zone for all 24 hours of weekdays and weekends, and its sum."""
     day = ("locationid", "is_weekend")
@@ -64,6 +69,30 @@ def net_flow(valid: DataFrame) -> DataFrame:
     )
 
 
+def cab_shortfall(valid: DataFrame) -> DataFrame:
+    """Per zone and date: the fewest `empty_arrivals` with which every pickup finds a cab.
+
+    A zone starts the day without cabs, and a cab that drops off can pick up in the same second.
+    The net flow understates this need: a zone that empties every morning and fills every evening
+    nets to zero. `cabs_left` are those standing there at midnight.
+    """
+    day = ("locationid", "service_date")
+    date = F.date_from_unix_date(F.floor(F.col("second") / DAY_SECONDS).cast("int"))
+    so_far = Window.partitionBy(*day).orderBy("second")
+    return (
+        _ends_per_second(valid)
+        .withColumn("service_date", date)
+        .withColumn("deficit", F.sum(F.col("pickups") - F.col("dropoffs")).over(so_far))
+        .groupBy(*day)
+        .agg(
+            F.sum("pickups").alias("pickups"),
+            F.sum("dropoffs").alias("dropoffs"),
+            F.greatest(F.max("deficit"), F.lit(0)).alias("empty_arrivals"),
+        )
+        .withColumn("cabs_left", F.col("empty_arrivals") + F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def concurrency(valid: DataFrame) -> DataFrame:
     """Per clock hour: the trips under way, their occupied seconds, and the peak and its time.
 
@@ -110,14 +139,9 @@ def wait_for_next_pickup(valid: DataFrame, max_wait_seconds: int = HOUR_SECONDS)
         not_earlier = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return {"wait": F.min(F.when(F.col("pickups") > 0, second)).over(not_earlier) - second}
 
-    seconds = (
-        _trip_ends(valid)
-        .groupBy("locationid", clock.epoch_second("time").alias("second"))
-        .agg(*_count_ends())
-    )
     # Time runs backwards here: a frame that only grows is linear, one that shrinks is quadratic.
     waits = over_neighbours(
-        seconds,
+        _ends_per_second(valid),
         next_pickup,
         keys=["locationid"],
         position=-second,

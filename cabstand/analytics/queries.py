@@ -40,6 +40,11 @@ def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.net_flow(read_valid_trips(spark, data_dir))
 
 
+def zone_cab_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cabs that must drive to each zone empty each day, so that every pickup finds one."""
+    return fleet.cab_shortfall(read_valid_trips(spark, data_dir))
+
+
 def concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied cab time and the peak number of trips under way, for each hour."""
     return fleet.concurrency(read_valid_trips(spark, data_dir))
@@ -90,6 +95,11 @@ def congestion_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_times.congestion(read_valid_trips(spark, data_dir))
 
 
+def daily_slowdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much slower each date's trips were than like trips on other dates."""
+    return travel_times.daily_slowdown(read_valid_trips(spark, data_dir))
+
+
 def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose fare is far from the usual fare of their route."""
     return pricing.fare_outliers(read_valid_trips(spark, data_dir))

@@ -37,12 +37,7 @@ def congestion(valid: DataFrame, min_night_trips: int = 5) -> DataFrame:
 
     night_pace = at_night("minutes") / at_night("miles")
     return (
-        valid.groupBy(*ROUTE, "is_weekend", "pickup_hour", "time_of_day")
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("trip_duration_min").alias("minutes"),
-            F.sum("trip_distance").alias("miles"),
-        )
+        _driving_totals(valid, *ROUTE, "is_weekend", "pickup_hour", "time_of_day")
         .withColumns({"night_trips": at_night("trips"), "night_pace": night_pace})
         .where(F.col("night_trips") >= min_night_trips)
         .groupBy("is_weekend", "pickup_hour")
@@ -53,3 +48,38 @@ def congestion(valid: DataFrame, min_night_trips: int = 5) -> DataFrame:
         )
         .withColumn("delay_ratio", F.try_divide("actual_minutes", "free_minutes"))
     )
+
+
+def daily_slowdown(valid: DataFrame, min_other_trips: int = 10) -> DataFrame:
+    """Per date: minutes driven against those that like trips need on all other dates.
+
+    Like trips share the pickup zone, the weekend flag and the time of day, so a `slowdown` well
+    above 1 points to weather or closures and not to a different mix of trips. Trips with fewer
+    than `min_other_trips` to compare with are left out.
+    """
+    kind = ("pulocationid", "is_weekend", "time_of_day")
+
+    def on_other_dates(name: str) -> Column:
+        return F.sum(name).over(Window.partitionBy(*kind)) - F.col(name)
+
+    usual_pace = F.try_divide(on_other_dates("minutes"), on_other_dates("miles"))
+    return (
+        _driving_totals(valid, *kind, "pickup_date")
+        .withColumns({"other_trips": on_other_dates("trips"), "usual_pace": usual_pace})
+        .where(F.col("other_trips") >= min_other_trips)
+        .groupBy("pickup_date")
+        .agg(
+            F.sum("trips").alias("trip_count"),
+            F.sum("minutes").alias("actual_minutes"),
+            F.sum(F.col("miles") * F.col("usual_pace")).alias("usual_minutes"),
+        )
+        .withColumn("slowdown", F.try_divide("actual_minutes", "usual_minutes"))
+    )
+
+
+def _driving_totals(valid: DataFrame, *keys: str) -> DataFrame:
+    return valid.groupBy(*keys).agg(
+        F.count("*").alias("trips"),
+        F.sum("trip_duration_min").alias("minutes"),
+        F.sum("trip_distance").alias("miles"),
+    )

@@ -23,6 +23,11 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return tariffs.fit_tariffs(read_valid_trips(spark, data_dir))
 
 
+def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date on which each rate code's prices stepped up or down, and by how much."""
+    return tariffs.tariff_changes(read_valid_trips(spark, data_dir))
+
+
 def duration_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Predicted durations of the newest file's trips, from a model of the earlier files."""
     training, test = _split_off_newest_file(spark, data_dir)

@@ -1,15 +1,24 @@
-"""Recover each rate code's tariff from the fares that were charged."""
+"""Recover each rate code's tariff, and the day it changed, from the fares that were charged."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.operators.joins import lookup_join
+from cabstand.operators.quantiles import exact_quantiles, histogram
+from cabstand.schema import PICKUP
+from cabstand.scratch import materialize
+
 # Variance under this fraction of a column's mean square is rounding error, not variation.
 _NEGLIGIBLE = 1e-12
 
+# Price levels are counted in thousandths up to ten times the tariff, which bounds each histogram.
+_LEVEL_STEPS = 1000
+_MAX_LEVEL = 10
+
 
 def fit_tariffs(
     valid: DataFrame, by: Sequence[str] = ("ratecodeid",), min_trips: int = 50
@@ -29,7 +38,7 @@ def fit_tariffs(
         *(F.covar_pop(columns[a], columns[b]).alias(f"{a}_{b}") for a, b in pairs),
     )
 
-    def slope(covariance, variance, name):
+    def slope(covariance: Column, variance: Column, name: str) -> Column:
         mean_square = F.col(f"var_{name}") + F.col(f"avg_{name}") ** 2
         return F.when(variance > _NEGLIGIBLE * mean_square, covariance / variance).otherwise(0.0)
 
@@ -51,3 +60,62 @@ def fit_tariffs(
         .withColumn("rmse", F.sqrt(F.greatest(unexplained, F.lit(0.0))))
         .select(*by, "trip_count", "avg_fare", "base_fare", "per_mile", "per_minute", "rmse")
     )
+
+
+def tariff_changes(valid: DataFrame, min_days: int = 7, min_explained: float = 0.5) -> DataFrame:
+    """The date on which each rate code's prices stepped up or down, if they did.
+
+    The date is the one that best splits the daily price levels in two, with at least `min_days`
+    on either side. It is reported if that step accounts for `min_explained` of their variance.
+    """
+    by_date = Window.partitionBy("ratecodeid").orderBy("pickup_date")
+    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    trips, level = F.col("trips"), F.col("level")
+    sides = {}
+    for name, amount in {"days": F.lit(1), "trips": trips, "weight": trips * level}.items():
+        sides[f"{name}_before"] = F.sum(amount).over(earlier)
+        sides[f"{name}_after"] = F.sum(amount).over(whole) - F.sum(amount).over(earlier)
+
+    trips_before, trips_after = F.col("trips_before"), F.col("trips_after")
+    all_trips = trips_before + trips_after
+    before = F.try_divide("weight_before", trips_before)
+    after = F.try_divide("weight_after", trips_after)
+    variation = F.col("squares") - (F.col("weight_before") + F.col("weight_after")) ** 2 / all_trips
+    step = (after - before) ** 2 * trips_before * trips_after / all_trips
+    explained = F.when(variation > _NEGLIGIBLE * F.col("squares"), step / variation)
+    best_first = Window.partitionBy("ratecodeid").orderBy(F.desc("explained_share"), "changed_on")
+    return (
+        daily_price_levels(valid)
+        .withColumns({**sides, "squares": F.sum(trips * level * level).over(whole)})
+        .where((F.col("days_before") >= min_days) & (F.col("days_after") >= min_days))
+        .select(
+            "ratecodeid",
+            F.col("pickup_date").alias("changed_on"),
+            trips_before,
+            trips_after,
+            F.try_divide(after, before).alias("price_ratio"),
+            explained.alias("explained_share"),
+        )
+        .withColumn("place", F.row_number().over(best_first))
+        .where((F.col("place") == 1) & (F.col("explained_share") >= min_explained))
+        .drop("place")
+    )
+
+
+def daily_price_levels(valid: DataFrame) -> DataFrame:
+    """Per known rate code and date: its `trips`, and its median fare as a `level` of the tariff.
+
+    Dividing by the tariff takes out the mix of short and long trips; the median ignores typos.
+    """
+    tariffs = materialize(fit_tariffs(valid))
+    by_tariff = (
+        F.col("base_fare")
+        + F.col("per_mile") * F.col("trip_distance")
+        + F.col("per_minute") * F.col("trip_duration_min")
+    )
+    level = F.least(F.try_divide("fare_amount", by_tariff), F.lit(_MAX_LEVEL))
+    priced = lookup_join(valid, tariffs, ["ratecodeid"], spread_by=[PICKUP]).where(by_tariff > 0)
+    keys = ["ratecodeid", "pickup_date"]
+    counted = histogram(priced, keys, F.rint(level * _LEVEL_STEPS) / _LEVEL_STEPS)
+    return exact_quantiles(counted, keys, {"level": 50}, count_as="trips")

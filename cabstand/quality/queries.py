@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans.warehouse import Warehouse
-from cabstand.quality import audit, billing, editions, gate, outages, profiles, rejections
+from cabstand.quality import audit, billing, editions, gate, outages, profiles, rejections, repairs
 from cabstand.sinks.stores import output_store
 from cabstand.sources.dataset import Dataset
 from cabstand.trips.inputs import read_fact, read_valid_trips
@@ -28,6 +28,11 @@ def rejected_trips(spark: SparkSession, data_dir: str, output: str | None = None
     return rejections.quarantine(Dataset(spark, data_dir).trips(), output_store(spark, output))
 
 
+def repaired_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected records that become valid with their route's usual distance or party size."""
+    return repairs.repair_trips(Dataset(spark, data_dir).trips())
+
+
 def rule_failures_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each rule costs, per file and vendor."""
     return rejections.failures_by_file(Dataset(spark, data_dir).trips())
