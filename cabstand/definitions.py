@@ -8,13 +8,22 @@ from __future__ import annotations
 
 import re
 from importlib import resources
+from importlib.resources.abc import Traversable
 
 
 def definition(name: str) -> str:
     """The SQL of `<package>/<name>`, over views named after the tables of a data folder."""
-    return expand(resources.files("cabstand").joinpath(f"{name}.sql").read_text("utf-8"))
+    return expand(_file_of(name).read_text("utf-8"))
+
+
+def has_definition(name: str) -> bool:
+    return _file_of(name).is_file()
 
 
 def expand(sql: str) -> str:
     """Replace each `{{package/name}}` by that definition, as a subquery."""
     return re.sub(r"\{\{(\w+/\w+)\}\}", lambda used: f"(\n{definition(used[1])})", sql)
+
+
+def _file_of(name: str) -> Traversable:
+    return resources.files("cabstand").joinpath(f"{name}.sql")

@@ -2,11 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+Arguments = ParamSpec("Arguments")
+Built = TypeVar("Built")
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
+    """Keep a large expression for the life of the Spark context.
+
+    Each node of an expression costs several calls into the JVM, which for the trip rules and
+    features is longer than a small batch takes to run.
+    """
+
+    @lru_cache(maxsize=16)
+    def in_context(context: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def reuse(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
+        return in_context(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return reuse

@@ -8,13 +8,16 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.errors import ConvergenceError
 
 Point = tuple[float, ...]
 
+# With more axes than this, a distance spelled out term by term is too much code to compile.
+_MAX_UNROLLED_AXES = 6
+
 
 class Cluster(NamedTuple):
     centre: Point
@@ -32,8 +35,8 @@ def rough_centres(
         (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
     )
     # The block solver fails when there are fewer distinct points than centres.
-    model = KMeans(k=k, weightCol="weight", solver="row", maxIter=50, tol=0.005, seed=1).fit(vectors)
-    return [tuple(map(float, centre)) for centre in model.clusterCenters()]
+    kmeans = KMeans(k=k, weightCol="weight", solver="row", maxIter=50, tol=0.005, seed=1)
+    return [tuple(map(float, centre)) for centre in kmeans.fit(vectors).clusterCenters()]
 
 
 def settle(
@@ -70,17 +73,21 @@ def with_nearest_centre(
     points: DataFrame, axes: Sequence[str], centres: Sequence[Point]
 ) -> DataFrame:
     """Add `cluster`, the position of the nearest centre (the first on ties), and its `distance`."""
-
-    def squared_distance(centre: Point) -> str:
-        return " + ".join(f"power(`{axis}` - ({at!r}D), 2)" for axis, at in zip(axes, centre))
-
-    squares = F.array(*(F.expr(squared_distance(centre)) for centre in centres))
+    squares = F.array(*(_squared_distance(axes, centre) for centre in centres))
     least = F.array_min("_squares")
-    return (
-        points.withColumn("_squares", squares.cast("array<double>"))
-        .withColumns({"cluster": F.array_position("_squares", least) - 1, "distance": F.sqrt(least)})
-        .drop("_squares")
-    )
+    nearest = {"cluster": F.array_position("_squares", least) - 1, "distance": F.sqrt(least)}
+    measured = points.withColumn("_squares", squares.cast("array<double>"))
+    return measured.withColumns(nearest).drop("_squares")
+
+
+def _squared_distance(axes: Sequence[str], centre: Point) -> Column:
+    columns, values = [f"`{axis}`" for axis in axes], [f"({at!r}D)" for at in centre]
+    if len(axes) <= _MAX_UNROLLED_AXES:
+        gaps = [f"({column} - {value})" for column, value in zip(columns, values)]
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    arrays = f"array({', '.join(columns)}), array({', '.join(values)})"
+    squares = f"zip_with({arrays}, (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
 def _summarise(assigned: DataFrame, axes: Sequence[str]) -> DataFrame:

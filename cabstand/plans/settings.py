@@ -10,7 +10,13 @@ from pyspark.sql import SparkSession
 
 from cabstand.errors import SettingsError
 from cabstand.plans.warehouse import TABLES
-from cabstand.sinks.stores import CatalogStore, ConnectorStore, FolderStore, TableStore
+from cabstand.sinks.stores import (
+    CatalogStore,
+    ConnectorStore,
+    FolderStore,
+    TableStore,
+    require_table_name,
+)
 from cabstand.trips.rules import DEFAULT_LIMITS, Limits
 
 STORES = {"folder": FolderStore, "catalog": CatalogStore, "connector": ConnectorStore}
@@ -44,6 +50,8 @@ class BatchSettings:
         needed = _REQUIRED if self.store == "folder" else (*_REQUIRED, "run_log")
         _refuse_unknown([self.store], STORES, "store")
         _refuse_unknown(self.tables, TABLES, "table")
+        for name in self.tables.values():
+            require_table_name(name)
         missing = [name for name in needed if not getattr(self, name)]
         if missing:
             raise SettingsError(f"missing settings: {', '.join(missing)}")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +18,12 @@ from cabstand.scratch import scratch_path
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
 
+def require_table_name(name: str) -> None:
+    """Refuse a name such as '' or '../x', with which an overwrite would hit more than a table."""
+    if not re.fullmatch(r"[^\W_][\w-]*", name):
+        raise SettingsError(f"{name!r} is not a table name; use letters, digits, '_' and '-'")
+
+
 def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that gives each partition a few files of a good size.
 
@@ -45,6 +52,7 @@ class TableStore(ABC):
         If the table exists, 'overwrite' replaces all of it, 'append' adds to it, 'ignore' does
         nothing and 'error' raises Spark's `AnalysisException` and leaves it intact.
         """
+        require_table_name(name)
         if mode not in SAVE_MODES:
             raise SettingsError(f"the save mode is one of {', '.join(SAVE_MODES)}, not {mode!r}")
         writer = self._writer(rows, partition_by)
@@ -52,7 +60,8 @@ class TableStore(ABC):
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. `schema` restores column order and types, and lets the table be empty."""
-        table = self._load(self.spark.read.format(self.format).options(**self.options), name, schema)
+        reader = self.spark.read.format(self.format).options(**self.options)
+        table = self._load(reader, name, schema)
         return table if schema is None else table.select(*map(quoted, schema.names))
 
     def replace(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -6,6 +6,8 @@ from collections import defaultdict
 from functools import partial, reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -44,8 +46,8 @@ def read_trip_files(spark: SparkSession, *patterns: str) -> DataFrame:
     grows with the number of layouts, not of files.
 
     `source_file` is the name of the match, unless the rows already carry that column.
-    Undeclared columns pass through and are null for the files that lack them. A file without a
-    required column is refused, by name, before any row is read.
+    Undeclared columns pass through and are null for the files that lack them. A file that is cut
+    off or lacks a required column is refused, by name, before any row is read.
     """
     paths = [entry.path for entry in list_trip_files(spark, *patterns)]
     layouts = run_together(spark, (partial(_layout_of, spark, path) for path in paths))
@@ -66,7 +68,10 @@ def name_in_path(levels_up: int = 0) -> Column:
 
 
 def _layout_of(spark: SparkSession, path: str) -> _Layout:
-    rows = spark.read.parquet(literal_pattern(path))
+    try:
+        rows = spark.read.parquet(literal_pattern(path))
+    except (PySparkException, Py4JJavaError) as error:
+        raise InputError(f"{path} cannot be read as Parquet; was its download cut off?") from error
     return _Layout(rows.schema, _depth(rows.inputFiles()[0]) - _depth(path))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions import clock
+from cabstand.functions import built_once, clock
 from cabstand.functions.numbers import or_zero, ratio_or_zero
 from cabstand.schema import DROPOFF, PICKUP
 
@@ -35,30 +35,36 @@ def rounded_tip_percentage() -> Column:
 
 def with_calendar(trips: DataFrame) -> DataFrame:
     """Add the pickup's calendar parts, weekend flag and time of day."""
-    return trips.withColumns(
-        {
-            "pickup_date": F.to_date(PICKUP),
-            "pickup_hour": F.hour(PICKUP),
-            "pickup_day_of_week": F.dayofweek(PICKUP),
-            "pickup_month": F.month(PICKUP),
-            "pickup_year": F.year(PICKUP),
-            "is_weekend": clock.weekend_flag(PICKUP),
-            "time_of_day": clock.time_of_day(PICKUP),
-        }
-    )
+    return trips.withColumns(_calendar())
 
 
 def with_metrics(trips: DataFrame) -> DataFrame:
     """Add duration, speed, unit costs, the total with tip and tolls, and the tip percentage."""
+    return trips.withColumns(_metrics())
+
+
+@built_once
+def _calendar() -> dict[str, Column]:
+    return {
+        "pickup_date": F.to_date(PICKUP),
+        "pickup_hour": F.hour(PICKUP),
+        "pickup_day_of_week": F.dayofweek(PICKUP),
+        "pickup_month": F.month(PICKUP),
+        "pickup_year": F.year(PICKUP),
+        "is_weekend": clock.weekend_flag(PICKUP),
+        "time_of_day": clock.time_of_day(PICKUP),
+    }
+
+
+@built_once
+def _metrics() -> dict[str, Column]:
     minutes = duration_minutes()
     paid = F.col("fare_amount") + or_zero("tip_amount") + or_zero("tolls_amount")
-    return trips.withColumns(
-        {
-            "trip_duration_min": minutes,
-            "speed_mph": speed_mph(),
-            "cost_per_mile": ratio_or_zero("fare_amount", "trip_distance"),
-            "cost_per_minute": ratio_or_zero("fare_amount", minutes),
-            "total_amount_with_tip": paid,
-            "tip_percentage": tip_percentage(),
-        }
-    )
+    return {
+        "trip_duration_min": minutes,
+        "speed_mph": speed_mph(),
+        "cost_per_mile": ratio_or_zero("fare_amount", "trip_distance"),
+        "cost_per_minute": ratio_or_zero("fare_amount", minutes),
+        "total_amount_with_tip": paid,
+        "tip_percentage": tip_percentage(),
+    }

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions import built_once
 from cabstand.functions.logic import all_of, holds
 from cabstand.schema import DROPOFF, PICKUP, ROUTE
 from cabstand.trips import features
@@ -51,10 +52,12 @@ def caps(limits: Limits = DEFAULT_LIMITS) -> dict[str, Column]:
     }
 
 
+@built_once
 def is_clean(limits: Limits = DEFAULT_LIMITS) -> Column:
     return all_of(record_rules(limits).values())
 
 
+@built_once
 def is_within_caps(limits: Limits = DEFAULT_LIMITS) -> Column:
     return all_of(caps(limits).values())
 

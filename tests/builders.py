@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from cabstand import schema
 from cabstand.schema import DROPOFF, PICKUP
+from cabstand.trips.fact import build_fact, valid_trips
 
 TUESDAY_NOON = datetime(2023, 3, 7, 12)
 ZONE_HEADER = '"LocationID","Borough","Zone","service_zone"'
@@ -54,7 +55,7 @@ def trip(at: datetime | str = TUESDAY_NOON, seconds: float = 720, **changes) ->
     return record | changes
 
 
-def delivery(delivery_id: int, source_file: str, arrived_at: str, status: str = "complete") -> tuple:
+def delivery(delivery_id: int, source_file: str, arrived_at: str, status="complete") -> tuple:
     return delivery_id, source_file, datetime.fromisoformat(arrived_at), status
 
 
@@ -71,6 +72,19 @@ def zones_frame(spark, rows=ZONE_ROWS):
     return frame(spark, rows, schema.ZONES)
 
 
+def valid_frame(spark, rows):
+    return valid_trips(frame(spark, rows))
+
+
+def fact_frame(spark, rows, zones=ZONE_ROWS):
+    return build_fact(frame(spark, rows), zones_frame(spark, zones))
+
+
+def write_zone_csv(path: Path, rows=ZONE_ROWS) -> str:
+    path.write_text("\n".join([ZONE_HEADER, *(",".join(map(str, row)) for row in rows)]))
+    return str(path)
+
+
 def write_file(path: Path, rows, layout: StructType = schema.TRIPS) -> str:
     path.parent.mkdir(parents=True, exist_ok=True)
     # Without statistics, no reader can skip a NaN for lying outside a column's recorded range.

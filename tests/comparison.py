@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import io
 import math
+from bisect import bisect_left, bisect_right
 from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from cabstand.definitions import definition
 
@@ -57,7 +59,23 @@ def _same_value(got, wanted) -> bool:
 def rows_of(frame, *columns: str) -> list[tuple]:
     """A frame's rows as sorted tuples, nulls first."""
     chosen = frame.select(*columns) if columns else frame
-    return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
+    rows = map(tuple, chosen.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def partition_sizes(frame) -> list[int]:
+    """The number of rows in each non-empty partition."""
+    placed = frame.select(F.spark_partition_id().alias("partition"))
+    return [size for _, size in placed.groupBy("partition").count().collect()]
+
+
+def assert_at_rank(value: float, values, fraction: float, slack: float) -> None:
+    """`value` is one of `values`, within `slack` positions of a fraction of them. NaN is last."""
+    found, *others = (math.inf if math.isnan(number) else number for number in (value, *values))
+    ordered = sorted(others)
+    first, last = bisect_left(ordered, found) + 1, bisect_right(ordered, found)
+    wanted = math.ceil(fraction * len(ordered))
+    assert first <= last and first - slack <= wanted <= last + slack
 
 
 def plan_of(frame) -> str:

@@ -1,4 +1,4 @@
-"""A made-up data folder that is small but has every kind of dirt, much of it deliberate corruption."""
+"""A small data folder with every kind of dirt. All of it, corrupt lines included, is made up."""
 
 from __future__ import annotations
 
