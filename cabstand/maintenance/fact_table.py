@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.errors import InputError
 from cabstand.files import Files, literal_pattern
 from cabstand.functions.logic import all_of
 from cabstand.operators.copies import thin_copies
@@ -52,7 +53,7 @@ class FactTable:
         An edition replaces all of its file's rows, so older editions can be skipped and all
         files go in together: a date is rewritten once, however many deliveries touch it.
         """
-        self._table.recover()
+        self._open_for_change()
         applied = set(self._backfilled.keys())
         editions = [d for d in newest_editions(deliveries) if str(d.delivery_id) not in applied]
         if not editions:
@@ -76,7 +77,7 @@ class FactTable:
         the lookup tells a trip that it repeated from a record that the meter sent twice. The
         table remembers each later lookup, so relabelling to the same one again does nothing.
         """
-        self._table.recover()
+        self._open_for_change()
         version = next(n for n in itertools.count(1) if f"lookup-{n}" not in self._table.changes)
         old = self._read_lookup(version - 1) if version > 1 else built_with
         changed = materialize(_changed_ids(old, zones))
@@ -93,6 +94,11 @@ class FactTable:
         )
         return dates
 
+    def _open_for_change(self) -> None:
+        if not Files(self._spark).exists(self._path):
+            raise InputError(f"there is no fact table at {self._path}")
+        self._table.recover()
+
     def _lookup_path(self, version: int) -> str:
         return f"{self._path}/_lookups/{version}"
 

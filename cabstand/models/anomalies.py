@@ -43,8 +43,8 @@ class Peers(NamedTuple):
 
 ASPECTS = {
     "distance": Peers(ROUTE, _BOROUGHS),
-    "speed": Peers(("distance_band", "is_weekend", "pickup_hour"), ("distance_band",)),
-    "fare": Peers(("distance_band", "ratecodeid"), ("distance_band",)),
+    "speed": Peers(("distance_band", "is_weekend", "pickup_hour")),
+    "fare": Peers(("distance_band", "ratecodeid")),
     "tip": Peers(("payment_type",)),
     "fees": Peers(ROUTE, _BOROUGHS),
     "total": Peers(("vendorid",)),
@@ -93,7 +93,8 @@ def _measure(valid: DataFrame) -> DataFrame:
     values = {
         "distance": F.log("trip_distance"),
         "speed": F.log("speed_mph"),
-        "fare": F.log(fare),
+        # The base fare counts as a mile, which makes short and long trips roughly comparable.
+        "fare": F.log(F.try_divide(fare, F.col("trip_distance") + 1)),
         "tip": F.try_divide(tip, fare),
         "fees": fees / _FEES_PER_UNIT,
         "total": F.try_divide(F.col("total_amount") - fare - or_zero(tip) - fees, fare),

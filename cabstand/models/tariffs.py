@@ -15,9 +15,9 @@ from cabstand.scratch import materialize
 # Variance under this fraction of a column's mean square is rounding error, not variation.
 _NEGLIGIBLE = 1e-12
 
-# Price levels are counted in thousandths up to ten times the tariff, which bounds each histogram.
+# A fare under half or over twice its tariff is a fault. The rest are counted in thousandths of it.
+_USUAL_LEVELS = (0.5, 2.0)
 _LEVEL_STEPS = 1000
-_MAX_LEVEL = 10
 
 
 def fit_tariffs(
@@ -106,16 +106,24 @@ def tariff_changes(valid: DataFrame, min_days: int = 7, min_explained: float = 0
 def daily_price_levels(valid: DataFrame) -> DataFrame:
     """Per known rate code and date: its `trips`, and its median fare as a `level` of the tariff.
 
-    Dividing by the tariff takes out the mix of short and long trips; the median ignores typos.
+    Dividing by the tariff takes out the mix of short and long trips. Faulty fares would tilt a
+    least-squares tariff and let that mix back in, so it is fitted a second time without them.
     """
-    tariffs = materialize(fit_tariffs(valid))
+    usual = _near_tariff(valid, fit_tariffs(valid))
+    priced = _near_tariff(valid, fit_tariffs(usual))
+    keys = ["ratecodeid", "pickup_date"]
+    counted = histogram(priced, keys, F.rint(F.col("level") * _LEVEL_STEPS) / _LEVEL_STEPS)
+    return exact_quantiles(counted, keys, {"level": 50}, count_as="trips")
+
+
+def _near_tariff(valid: DataFrame, tariffs: DataFrame) -> DataFrame:
     by_tariff = (
         F.col("base_fare")
         + F.col("per_mile") * F.col("trip_distance")
         + F.col("per_minute") * F.col("trip_duration_min")
     )
-    level = F.least(F.try_divide("fare_amount", by_tariff), F.lit(_MAX_LEVEL))
-    priced = lookup_join(valid, tariffs, ["ratecodeid"], spread_by=[PICKUP]).where(by_tariff > 0)
-    keys = ["ratecodeid", "pickup_date"]
-    counted = histogram(priced, keys, F.rint(level * _LEVEL_STEPS) / _LEVEL_STEPS)
-    return exact_quantiles(counted, keys, {"level": 50}, count_as="trips")
+    return (
+        lookup_join(valid, materialize(tariffs), ["ratecodeid"], spread_by=[PICKUP])
+        .withColumn("level", F.try_divide("fare_amount", by_tariff))
+        .where(F.col("level").between(*_USUAL_LEVELS))
+    )

@@ -1,20 +1,12 @@
-"""A trial of a store's save modes, worth running before a job is pointed at a new format."""
+"""Writing as a query over a data folder."""
 
 from __future__ import annotations
 
-from functools import partial, reduce
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import or_zero
-from cabstand.parallel import run_together
-from cabstand.sinks.stores import SAVE_MODES, FolderStore, TableStore, output_folder
+from cabstand.sinks.modes import try_save_modes
+from cabstand.sinks.stores import FolderStore, output_folder
 from cabstand.sources.dataset import Dataset
-from cabstand.sources.deliveries import is_in_newest_file
-
-_REFUSALS = ("PATH_ALREADY_EXISTS", "TABLE_OR_VIEW_ALREADY_EXISTS")
 
 
 def sink_table_modes(
@@ -23,35 +15,3 @@ def sink_table_modes(
     """Write the newest file to a table of the older ones under each save mode; say what is left."""
     store = FolderStore(spark, output_folder(spark, output), format)
     return try_save_modes(Dataset(spark, data_dir).trips(), store)
-
-
-def try_save_modes(trips: DataFrame, store: TableStore) -> DataFrame:
-    """Per save mode: whether the second write was refused, and what the table then holds."""
-    newest = is_in_newest_file(trips)
-    trial = partial(_try_save_mode, store, trips.where(~newest), trips.where(newest))
-    outcomes = run_together(store.spark, (partial(trial, mode) for mode in SAVE_MODES))
-    return reduce(DataFrame.union, outcomes)
-
-
-def _try_save_mode(store: TableStore, earlier: DataFrame, last: DataFrame, mode: str) -> DataFrame:
-    name = f"trips_{mode}"
-    store.write(earlier, name)
-    refused = _is_refused(store, last, name, mode)
-    files = store.read(name, earlier.schema).groupBy("source_file").count()
-    return files.agg(
-        F.lit(mode).alias("save_mode"),
-        F.lit(refused).alias("refused"),
-        or_zero(F.sum("count")).alias("row_count"),
-        F.count("source_file").alias("source_files"),
-        F.max("source_file").alias("newest_file"),
-    )
-
-
-def _is_refused(store: TableStore, rows: DataFrame, name: str, mode: str) -> bool:
-    try:
-        store.write(rows, name, mode)
-    except AnalysisException as error:
-        if error.getCondition() not in _REFUSALS:
-            raise
-        return True
-    return False

@@ -5,10 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cabstand import schema
+from cabstand.errors import InputError
+from cabstand.files import literal_pattern
 
 
 @dataclass(frozen=True)
@@ -43,4 +46,8 @@ class Dataset:
         self, table: str, declared: StructType, required: Iterable[str] | None = None
     ) -> DataFrame:
         path = f"{self.folder}/{table}.parquet"
-        return schema.conform(self.spark.read.parquet(path), declared, path, required)
+        try:
+            rows = self.spark.read.parquet(literal_pattern(path))
+        except AnalysisException as error:
+            raise InputError(f"there is no Parquet table at {path}") from error
+        return schema.conform(rows, declared, path, required)
