@@ -1,19 +1,17 @@
 """Score each trip for how unusual it is among its peers.
 
 A trip can pass every fixed rule and still be wrong: nine miles on a two-mile route, or the fare
-of an airport run for a ride round the block. Each aspect of a trip is therefore compared with
+of an airport run for a ride of two blocks. Each aspect of a trip is therefore compared with
 trips that are alike in what should determine it.
 """
 
 from __future__ import annotations
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.logic import first_label
 from cabstand.functions.numbers import or_zero
 from cabstand.operators.joins import lookup_join
 from cabstand.operators.quantiles import histogram, median_and_spread
@@ -27,28 +25,28 @@ MIN_PEERS = 20
 _STEPS_PER_UNIT = 100
 _MAX_UNITS = 20
 _MIN_SPREAD_STEPS = 5
+_NORM = ("median", "spread")
 
 _DISTANCE_BANDS_PER_LOG = 8
 _FEES = ("extra", "tolls_amount", "congestion_surcharge", "airport_fee")
 _FEES_PER_UNIT = 20
-_BOROUGHS = ("pickup_borough", "dropoff_borough")
 
 
 class Peers(NamedTuple):
     """The columns in which a trip's peers agree, and fewer to fall back on if it has few peers."""
 
+    aspects: tuple[str, ...]
     close: tuple[str, ...]
     wide: tuple[str, ...] = ()
 
 
-ASPECTS = {
-    "distance": Peers(ROUTE, _BOROUGHS),
-    "speed": Peers(("distance_band", "is_weekend", "pickup_hour")),
-    "fare": Peers(("distance_band", "ratecodeid")),
-    "tip": Peers(("payment_type",)),
-    "fees": Peers(ROUTE, _BOROUGHS),
-    "total": Peers(("vendorid",)),
+PEERS = {
+    "route_peers": Peers(("distance", "fees"), ROUTE, ("pickup_borough", "dropoff_borough")),
+    "traffic_peers": Peers(("speed",), ("distance_band", "is_weekend", "pickup_hour")),
+    "tariff_peers": Peers(("fare",), ("distance_band", "ratecodeid")),
+    "payment_peers": Peers(("tip", "total"), ("payment_type", "vendorid")),
 }
+ASPECTS = tuple(aspect for peers in PEERS.values() for aspect in peers.aspects)
 
 
 def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
@@ -61,33 +59,35 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """
     trips = _measure(valid)
     norms = materialize(_norms(trips, zones))
-    for number, aspect in enumerate(ASPECTS):
-        columns = [F.col(name).alias(f"{aspect}_{name}") for name in ("peers", "median", "spread")]
-        norm = norms.where(F.col("aspect") == number).select(*columns)
-        trips = lookup_join(trips, norm, [f"{aspect}_peers"], "left", [PICKUP])
-
-    deviations = {f"{aspect}_deviation": _deviation(aspect) for aspect in ASPECTS}
-    sizes = {aspect: F.abs(f"{aspect}_deviation") for aspect in ASPECTS}
-    largest = F.col("largest_deviation")
-    reasons = {aspect: (size == largest) & (size > 0) for aspect, size in sizes.items()}
-    score = F.log(math.prod(1 + size * size for size in sizes.values()))
+    for key, peers in PEERS.items():
+        names = [f"{aspect}_{measure}" for aspect in peers.aspects for measure in _NORM]
+        own = norms.select(F.col("peers").alias(key), *names).dropna("all", subset=names)
+        trips = lookup_join(trips, own, [key], "left", [PICKUP])
+
+    # Higher-order functions keep these steps out of the joins' generated method, which would
+    # otherwise grow past the size that the JVM compiles.
+    deviations = F.transform(F.array(*map(_deviation, ASPECTS)), or_zero)
+    squares = F.transform("deviations", lambda deviation: deviation * deviation)
+    product = F.aggregate("squares", F.lit(1.0), lambda so_far, square: so_far * (1 + square))
+    largest = F.array_max("squares")
+    reason = F.lit(list(ASPECTS))[F.array_position("squares", largest) - 1]
     return (
-        trips.withColumns(deviations)
-        .withColumn("largest_deviation", F.greatest(*sizes.values()))
+        trips.withColumn("deviations", deviations)
+        .withColumn("squares", squares)
         .select(
             *RIDE,
             "trip_distance",
             "fare_amount",
             "total_amount",
-            score.alias("anomaly_score"),
-            first_label(reasons, "none").alias("main_reason"),
-            *deviations,
+            F.log(product).alias("anomaly_score"),
+            F.when(largest > 0, reason).alias("main_reason"),
+            *(F.get("deviations", n).alias(f"{name}_deviation") for n, name in enumerate(ASPECTS)),
         )
     )
 
 
 def _measure(valid: DataFrame) -> DataFrame:
-    """Add each aspect's value as `<aspect>_steps`, and its close peers as `<aspect>_peers`."""
+    """Add each aspect's value as `<aspect>_steps`, and a key for each kind of close `PEERS`."""
     fare, tip = F.col("fare_amount"), F.col("tip_amount")
     fees = sum(map(or_zero, _FEES))
     values = {
@@ -103,7 +103,7 @@ def _measure(valid: DataFrame) -> DataFrame:
         valid.withColumns(values)
         .withColumn("distance_band", F.floor(F.col("distance") * _DISTANCE_BANDS_PER_LOG))
         .withColumns({f"{aspect}_steps": _in_steps(F.col(aspect)) for aspect in ASPECTS})
-        .withColumns({f"{aspect}_peers": _key(peers.close) for aspect, peers in ASPECTS.items()})
+        .withColumns({key: _key(peers.close) for key, peers in PEERS.items()})
     )
 
 
@@ -119,35 +119,42 @@ def _key(columns: tuple[str, ...]) -> Column:
 
 
 def _norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per `aspect` and close `peers`: their `median` and `spread`, or else their wide peers'."""
+    """Per key of close `peers`: each aspect's median and spread, or else their wide peers'."""
     boroughs = zones.groupBy("locationid").agg(F.xxhash64(F.min("borough")).alias("borough"))
     observations = [
         F.struct(
-            F.lit(number).alias("aspect"),
+            F.lit(ASPECTS.index(aspect)).alias("aspect"),
             _key(peers.wide).alias("wide"),
-            F.col(f"{aspect}_peers").alias("peers"),
+            F.col(key).alias("peers"),
             F.col(f"{aspect}_steps").alias("steps"),
         )
-        for number, (aspect, peers) in enumerate(ASPECTS.items())
+        for key, peers in PEERS.items()
+        for aspect in peers.aspects
     ]
     observed = in_both_roles(trips, materialize(boroughs)).select(F.inline(F.array(*observations)))
     wide_keys = ["aspect", "wide"]
     close_keys = [*wide_keys, "peers"]
     close = materialize(histogram(observed.dropna(subset=["steps"]), close_keys, F.col("steps")))
     wide = close.groupBy(*wide_keys, "value").agg(F.sum("frequency").alias("frequency"))
-
-    def norm(counted: DataFrame, keys: list[str], name: str) -> DataFrame:
-        reliable = F.when(F.col("trips") >= MIN_PEERS, F.struct("median", "spread"))
-        return median_and_spread(counted, keys, "trips").select(*keys, reliable.alias(name))
-
+    norm = F.coalesce("close_norm", "wide_norm")
+    side_by_side = [
+        F.max(F.when(F.col("aspect") == number, norm[measure])).alias(f"{aspect}_{measure}")
+        for number, aspect in enumerate(ASPECTS)
+        for measure in _NORM
+    ]
     return (
-        norm(close, close_keys, "close_norm")
-        .join(norm(wide, wide_keys, "wide_norm"), wide_keys)
-        .withColumn("norm", F.coalesce("close_norm", "wide_norm"))
-        .select("aspect", "peers", "norm.*")
+        _reliable_norm(close, close_keys, "close_norm")
+        .join(_reliable_norm(wide, wide_keys, "wide_norm"), wide_keys)
+        .groupBy("peers")
+        .agg(*side_by_side)
     )
 
 
+def _reliable_norm(counted: DataFrame, keys: list[str], name: str) -> DataFrame:
+    reliable = F.when(F.col("trips") >= MIN_PEERS, F.struct(*_NORM))
+    return median_and_spread(counted, keys, "trips").select(*keys, reliable.alias(name))
+
+
 def _deviation(aspect: str) -> Column:
     spread = F.greatest(f"{aspect}_spread", F.lit(_MIN_SPREAD_STEPS))
-    return or_zero((F.col(f"{aspect}_steps") - F.col(f"{aspect}_median")) / spread)
+    return (F.col(f"{aspect}_steps") - F.col(f"{aspect}_median")) / spread

@@ -52,7 +52,8 @@ class DurationModel:
     def predict(self, valid: DataFrame) -> DataFrame:
         """Each trip's inputs, `actual_minutes` and `predicted_minutes`."""
         minutes = F.exp(F.col("score") + F.col("log_miles"))
-        believable = F.least(F.greatest(minutes, F.lit(1 / 60)), F.lit(DEFAULT_LIMITS.duration_minutes))
+        shortest, longest = F.lit(1 / 60), F.lit(DEFAULT_LIMITS.duration_minutes)
+        believable = F.least(F.greatest(minutes, shortest), longest)
         return self.log_pace.apply(_with_inputs(valid)).select(
             PICKUP,
             *ROUTE,

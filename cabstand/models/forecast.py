@@ -1,4 +1,13 @@
-"""Forecast each zone's hourly pickups for a week."""
+"""Forecast each zone's hourly pickups for a week.
+
+The model takes all trips before the start, recent weeks weighing more, and works in three steps:
+
+1. A crowd after a one-off event is damped, or it would be expected again every week.
+2. A zone begins with its share of the city's weekly rhythm, which is corrected by its own hours of
+   the day and then of the week as far as its counts bear out. Quiet zones thus borrow the city's
+   pattern and busy ones keep their own.
+3. The result is scaled by the zone's growth, which a long average lags behind.
+"""
 
 from __future__ import annotations
 
@@ -12,25 +21,32 @@ from cabstand.functions.numbers import or_zero, ratio_or_zero
 from cabstand.scratch import materialize
 
 BASELINE_WEEKS = 4
-HALF_LIFE_WEEKS = 8
 
-_WEEK_HOURS = 7 * 24
+# The half-lives, in weeks, of the mean that gives the pattern and of the one that shows growth.
+HALF_LIVES = {"long": 8, "short": 2}
+
+# The short mean lags too, by about half as much as it is ahead of the long one.
+_GROWTH_EXPONENT = 1.5
+
+# An hour counts for at most twice, plus five, what the same hour has reached in three weeks.
+_WEEKS_TO_CONFIRM = 3
+_CROWD_FACTOR, _CROWD_MARGIN = 2, 5
 
-# The weighted trips it takes for a zone's own pattern to count as much as the broader one.
+# The trips it takes for a zone's own figure to count as much as the broader one.
 _PRIOR_TRIPS_FOR_HOUR_OF_DAY = 5
 _PRIOR_TRIPS_FOR_HOUR_OF_WEEK = 50
+_PRIOR_TRIPS_FOR_GROWTH = 50
+
+_WEEK_HOURS = 7 * 24
+_CELL = ["pulocationid", "day", "hour"]
 
 
 def forecast_week(valid: DataFrame, start: date) -> DataFrame:
     """For each zone with history and each hour from `start`: actual, baseline and forecast trips.
 
-    The baseline is the mean of the same hour in the last four weeks. The forecast uses all trips
-    before `start`, recent weeks weighing more. It begins as the zone's share of the city's weekly
-    rhythm, and is corrected by the zone's own hours of the day and then of the week as far as
-    its counts bear out. Quiet zones thus borrow the city's pattern and busy ones keep their own.
+    The baseline is the mean of the same hour in the last four weeks.
     """
     day = F.datediff("pickup_date", F.lit(start))
-    week, trips = F.col("week"), F.col("trips")
     counts = materialize(
         valid.where(day < 7)
         .groupBy(
@@ -41,31 +57,12 @@ def forecast_week(valid: DataFrame, start: date) -> DataFrame:
         )
         .agg(F.count("*").alias("trips"))
     )
-    history = counts.where(week < 0)
-    recency = F.pow(2.0, week / HALF_LIFE_WEEKS)
-    seen = counts.groupBy("pulocationid", "day", "hour").agg(
-        F.sum(F.when(week == 0, trips)).alias("actual_trips"),
-        F.sum(F.when(week.between(-BASELINE_WEEKS, -1), trips)).alias("recent"),
-        F.sum(F.when(week < 0, trips * recency)).alias("weighted"),
-    )
-    service_days = (
-        history.select("week", "day").distinct().groupBy("day").agg(F.sum(recency).alias("days"))
-    )
-    grid = (
-        _week_of_hours(history.select("pulocationid").distinct(), start)
-        .join(seen, ["pulocationid", "day", "hour"], "left")
-        .fillna(0, ["actual_trips", "recent", "weighted"])
-    )
-    return (
-        _with_smoothed_counts(materialize(grid))
-        .join(service_days, "day", "left")
-        .select(
-            "pulocationid",
-            "hour_start",
-            "actual_trips",
-            (F.col("recent") / BASELINE_WEEKS).alias("baseline_trips"),
-            ratio_or_zero("smoothed", "days").alias("forecast_trips"),
-        )
+    return _with_smoothed_counts(materialize(_cells(counts, start))).select(
+        "pulocationid",
+        "hour_start",
+        "actual_trips",
+        (F.col("recent") / BASELINE_WEEKS).alias("baseline_trips"),
+        (ratio_or_zero("smoothed", "long_days") * _growth()).alias("forecast_trips"),
     )
 
 
@@ -82,9 +79,50 @@ def errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def _cells(counts: DataFrame, start: date) -> DataFrame:
+    """Every hour of the week for every zone with history, with its sums over the weeks.
+
+    For each of the `HALF_LIVES` these are the weighted trips, and the weighted days on which the
+    city had any trip, so that a day missing from the data does not count as a quiet one.
+    """
+    week, trips = F.col("week"), F.col("trips")
+    history = counts.where(week < 0)
+    weights = {span: F.when(week < 0, F.pow(2.0, week / half)) for span, half in HALF_LIVES.items()}
+    days = [F.sum(weight).alias(f"{span}_days") for span, weight in weights.items()]
+    served = history.select("week", "day").distinct()
+    service = materialize(served.groupBy("day").agg(F.count("*").alias("weeks"), *days))
+    sums = {
+        "actual_trips": F.when(week == 0, trips),
+        "recent": F.when(week.between(-BASELINE_WEEKS, -1), trips),
+        **{f"{span}_trips": F.col("regular") * weight for span, weight in weights.items()},
+    }
+    seen = (
+        counts.join(service, "day", "left")
+        .withColumn("regular", _without_crowds())
+        .groupBy(*_CELL)
+        .agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
+    )
+    return (
+        _week_of_hours(history.select("pulocationid").distinct(), start)
+        .join(seen, _CELL, "left")
+        .fillna(0, list(sums))
+        .join(service, "day", "left")
+    )
+
+
+def _without_crowds() -> Column:
+    """A past hour's `trips`, damped if they are far above what its cell has seen in other weeks."""
+    past = F.when(F.col("week") < 0, F.col("trips"))
+    busiest_first = Window.partitionBy(*_CELL).orderBy(past.desc())
+    all_weeks = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    confirmed = or_zero(F.nth_value(past, _WEEKS_TO_CONFIRM).over(all_weeks))
+    ceiling = F.when(F.col("weeks") >= _WEEKS_TO_CONFIRM, _CROWD_FACTOR * confirmed + _CROWD_MARGIN)
+    return F.least("trips", ceiling)
+
+
 def _week_of_hours(zones: DataFrame, start: date) -> DataFrame:
-    offset = F.col("offset")
-    return zones.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1)))).select(
+    offset, offsets = F.col("offset"), F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
+    return zones.withColumn("offset", F.explode(offsets)).select(
         "pulocationid",
         from_epoch_hour(F.unix_date(F.lit(start)) * 24 + offset).alias("hour_start"),
         F.floor(offset / 24).alias("day"),
@@ -92,25 +130,38 @@ def _week_of_hours(zones: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _with_smoothed_counts(grid: DataFrame) -> DataFrame:
-    """Add `smoothed`: each cell's weighted count, shrunk towards the broader patterns."""
-    city = grid.groupBy("day", "hour").agg(F.sum("weighted").alias("city"))
+def _with_smoothed_counts(cells: DataFrame) -> DataFrame:
+    """Add `smoothed`: each cell's weighted trips, shrunk towards the broader patterns."""
+    weighted, smoothed = F.col("long_trips"), F.col("smoothed")
+    city = cells.groupBy("day", "hour").agg(F.sum(weighted).alias("city"))
     zone = Window.partitionBy("pulocationid")
     like_hours = Window.partitionBy("pulocationid", weekend_flag("hour_start"), "hour")
-    weighted, smoothed = F.col("weighted"), F.col("smoothed")
-
-    def corrected(observed: Column, expected: Column, prior: float) -> Column:
-        return smoothed * (observed + prior) / (expected + prior)
-
     zone_share = ratio_or_zero(F.sum(weighted).over(zone), F.sum("city").over(zone))
-    by_hour_of_day = corrected(
+    for_hour_of_day = _cautious_ratio(
         F.sum(weighted).over(like_hours),
         F.sum(smoothed).over(like_hours),
         _PRIOR_TRIPS_FOR_HOUR_OF_DAY,
     )
+    for_hour_of_week = _cautious_ratio(weighted, smoothed, _PRIOR_TRIPS_FOR_HOUR_OF_WEEK)
     return (
-        grid.join(city, ["day", "hour"])
+        cells.join(city, ["day", "hour"])
         .withColumn("smoothed", zone_share * F.col("city"))
-        .withColumn("smoothed", by_hour_of_day)
-        .withColumn("smoothed", corrected(weighted, smoothed, _PRIOR_TRIPS_FOR_HOUR_OF_WEEK))
+        .withColumn("smoothed", smoothed * for_hour_of_day)
+        .withColumn("smoothed", smoothed * for_hour_of_week)
     )
+
+
+def _growth() -> Column:
+    """A zone's trips in the coming week, as a multiple of their long mean."""
+
+    def per_week(span: str) -> Column:
+        per_hour = ratio_or_zero(f"{span}_trips", f"{span}_days")
+        return F.sum(per_hour).over(Window.partitionBy("pulocationid"))
+
+    lately = _cautious_ratio(per_week("short"), per_week("long"), _PRIOR_TRIPS_FOR_GROWTH)
+    return lately**_GROWTH_EXPONENT
+
+
+def _cautious_ratio(observed: Column, expected: Column, prior_trips: float) -> Column:
+    """Observed over expected trips, pulled towards 1 where both are few."""
+    return (observed + prior_trips) / (expected + prior_trips)

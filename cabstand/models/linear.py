@@ -42,7 +42,7 @@ class LinearScore:
 def fit_linear(
     cells: DataFrame, numbers: Sequence[str], categories: Sequence[str], estimator: Estimator
 ) -> LinearScore | None:
-    """Fit an MLlib linear `estimator` to cells with a mean `label` and a `weight`, if there are any."""
+    """Fit an MLlib linear `estimator` to cells of a mean `label` and a `weight`; None if empty."""
     cells = materialize(cells)
     label, weight = F.col("label"), F.col("weight")
     overall = cells.agg(F.sum(label * weight) / F.sum(weight)).first()[0]

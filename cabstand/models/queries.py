@@ -1,4 +1,4 @@
-"""Models over a data folder. Those that are tested store their result and its scores in `output`."""
+"""Models over a data folder. The tested ones store their result and its scores in `output`."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duration_model(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def tip_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The chance of a 20% tip on the newest file's card trips, from a model of the earlier files."""
+    """The chance of a 20% tip on the newest file's card trips, learnt from the earlier files."""
     training, test = map(tips.card_trips, _split_off_newest_file(spark, data_dir))
     predictions = tips.TipModel.fit(training).predict(test)
     return _publish(predictions, "tip_predictions", tips.quality, output)

@@ -43,7 +43,8 @@ class TipModel:
     @classmethod
     def fit(cls, cards: DataFrame) -> TipModel:
         cell = F.floor(F.col("log_fare") * _FARE_CELLS_PER_LOG).alias("fare_cell")
-        cells = cards.groupBy(*_CATEGORIES, "is_weekend", cell, F.col("generous").alias("label")).agg(
+        label = F.col("generous").alias("label")
+        cells = cards.groupBy(*_CATEGORIES, "is_weekend", cell, label).agg(
             F.avg("log_fare").alias("log_fare"), F.count("*").alias("weight")
         )
         regression = LogisticRegression(family="binomial", regParam=1e-4, tol=1e-5)

@@ -125,6 +125,14 @@ def test_a_forecast_ignores_the_week_that_it_predicts(spark):
     assert busy == (1, TUESDAY_NOON, 90, 3.0, pytest.approx(3.0))
 
 
+def test_a_one_off_crowd_is_not_expected_again_but_a_weekly_one_is(spark):
+    weekly = [trip(TUESDAY_NOON - timedelta(weeks=back)) for back in range(1, 7)] * 300
+    once = [trip(TUESDAY_NOON - timedelta(weeks=5), pulocationid=7)] * 300
+    week = forecast.forecast_week(valid_frame(spark, weekly + once), date(2023, 3, 6))
+    expected = dict(rows_of(week.where("forecast_trips > 0"), "pulocationid", "forecast_trips"))
+    assert expected[1] == pytest.approx(300) and expected[7] < 1
+
+
 def test_each_zone_is_nearest_to_its_own_clusters_centre(spark, data_dir):
     valid = valid_table(data_dir)
     counts = pd.crosstab(valid.pulocationid, valid.pickup_hour)
