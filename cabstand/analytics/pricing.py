@@ -32,7 +32,8 @@ def fare_outliers(
     usual = materialize(
         median_and_spread(histogram(valid, ROUTE, fare), ROUTE, count_as="trips")
         .where(F.col("trips") >= min_trips)
-        .select(*ROUTE, F.col("median").alias("median_cents"), F.col("spread").alias("spread_cents"))
+        .withColumnsRenamed({"median": "median_cents", "spread": "spread_cents"})
+        .drop("trips")
     )
     excess = fare - F.col("median_cents")
     trips = valid.select(*RIDE, "trip_distance", "fare_amount")

@@ -10,7 +10,8 @@ SELECT today.*,
        coalesce(week_ago.trip_count, 0) AS trips_week_before
 FROM days AS today
 LEFT JOIN days AS week_ago
-       ON week_ago.pulocationid = today.pulocationid AND week_ago.pickup_date = today.pickup_date - 7
+       ON week_ago.pulocationid = today.pulocationid
+      AND week_ago.pickup_date = today.pickup_date - 7
 WINDOW last_week AS (
     PARTITION BY today.pulocationid ORDER BY today.pickup_date
     RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW

@@ -16,7 +16,7 @@ from cabstand.scratch import cached
 
 
 def add_commands(add: AddParser) -> None:
-    for command in (run, resume, status, reconcile):
+    for command in (run, resume, status, reconcile, refresh):
         parser = add_command(add, command.__name__, command)
         parser.add_argument("--settings", type=Path, help="a TOML file; options win over it")
         parser.add_argument("--trips", action="append", help="a glob pattern of trip files")
@@ -53,6 +53,11 @@ def reconcile(arguments: Namespace) -> None:
         raise CheckError(f"reports that do not add up: {', '.join(faulty)}")
 
 
+def refresh(arguments: Namespace) -> None:
+    """Derive the four reports anew from the stored fact table, as after a backfill."""
+    _job(arguments).warehouse.publish_reports(on_stored=lambda table: print(f"stored {table}"))
+
+
 def _job(arguments: Namespace) -> BatchJob:
     values = _read_settings(arguments.settings) if arguments.settings else {}
     properties = values.pop("spark", {})

@@ -20,8 +20,8 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("data_dir", help="the data folder")
     add_pairs(parser, "--set", "a parameter of the query, such as month=3 or output=FOLDER")
     outcome = parser.add_mutually_exclusive_group()
-    outcome.add_argument("--show", type=int, default=20, metavar="ROWS", help="print the first rows")
-    outcome.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    outcome.add_argument("--show", type=int, default=20, metavar="ROWS", help="print so many rows")
+    outcome.add_argument("--save", metavar="FOLDER", help="write all rows to a new Parquet folder")
     outcome.add_argument("--explain", action="store_true", help="print the plan of the result")
 
 

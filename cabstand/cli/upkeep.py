@@ -6,7 +6,7 @@ from argparse import Namespace
 
 from cabstand.cli.arguments import AddParser, add_command, session_for
 from cabstand.maintenance.fact_table import FactTable
-from cabstand.plans.ingest import ingest
+from cabstand.plans.ingest import RawTable, ingest
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.deliveries import Delivery
 from cabstand.sources.zone_csv import read_zone_file
@@ -21,6 +21,10 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("landing", help=_LANDING)
     parser.add_argument("raw_table", help="the folder of the raw table")
 
+    parser = add_command(add, "ingest-files", load_files)
+    parser.add_argument("landing", help="a folder of Parquet trip files")
+    parser.add_argument("raw_table", help="the folder of the raw table")
+
     parser = add_command(add, "backfill", backfill)
     parser.add_argument("landing", help=_LANDING)
     parser.add_argument("fact_table", help=_FACT_TABLE)
@@ -37,6 +41,12 @@ def load(arguments: Namespace) -> None:
     _report("loaded", ingest(session_for(arguments), arguments.landing, arguments.raw_table))
 
 
+def load_files(arguments: Namespace) -> None:
+    """Load each new and whole trip file of a folder into the raw table, once."""
+    names = RawTable(session_for(arguments), arguments.raw_table).load_files(arguments.landing)
+    print(f"loaded {len(names)} files", *names, sep="\n  ")
+
+
 def backfill(arguments: Namespace) -> None:
     """Bring the fact table to the newest edition of every delivered file."""
     spark = session_for(arguments)

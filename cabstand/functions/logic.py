@@ -14,10 +14,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
-
-
 def holds(condition: Column) -> Column:
     """The condition with null read as false, so that it can be negated and counted."""
     return F.coalesce(condition, F.lit(False))

@@ -69,7 +69,7 @@ def _undirected_links(flows: DataFrame) -> DataFrame:
 
 
 def _by_borough(nodes: DataFrame, zones: DataFrame) -> DataFrame:
-    boroughs = zones.groupBy(F.col("locationid").alias("node")).agg(F.min("borough").alias("borough"))
+    boroughs = zones.groupBy("locationid").agg(F.min("borough")).toDF("node", "borough")
     placed = nodes.join(boroughs, "node", "left")
     homes = placed.groupBy("borough").agg(F.min("node").alias("home"))
     return null_safe_join(placed, homes, ["borough"])
@@ -142,7 +142,8 @@ class _Search(NamedTuple):
             .groupBy("home")
             .agg(F.max(F.struct("gain", "other"))["other"].alias("other"))
         )
-        pair = [F.greatest("home", "other").alias("home"), F.least("home", "other").alias("new_home")]
+        both = ("home", "other")
+        pair = [F.greatest(*both).alias("home"), F.least(*both).alias("new_home")]
         mergers = materialize(matches.groupBy(*pair).count().where(F.col("count") == 2))
         if mergers.isEmpty():
             return None

@@ -2,7 +2,9 @@ WITH newest AS (
     SELECT source_file, delivery_id
     FROM deliveries
     WHERE status = 'complete' AND source_file GLOB 'yellow_tripdata_*.parquet'
-    QUALIFY row_number() OVER (PARTITION BY source_file ORDER BY arrived_at DESC, delivery_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY source_file ORDER BY arrived_at DESC, delivery_id DESC
+    ) = 1
 ),
 current_rows AS (
     SELECT * FROM trips ANTI JOIN newest USING (source_file)

@@ -48,8 +48,8 @@ def salted_join(
     """Like `lookup_join`, but no machine holds the whole lookup and no task a whole hot key.
 
     A hot key is split in proportion to its share of the rows, and only the lookup rows of hot
-    keys are repeated. A row's part is a hash of its input partition, which separates even
-    identical rows, and of the `spread_by` columns. Both are the same when a task is retried.
+    keys are repeated. A row's part follows from its input partition, which separates even
+    identical rows, and from the `spread_by` columns. Both are the same when a task is retried.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
@@ -59,7 +59,8 @@ def salted_join(
         hot = F.broadcast(hot_keys(rows, keys))
         rows, lookup = (null_safe_join(side, hot, keys, "left") for side in (rows, lookup))
     salts = F.coalesce("_salts", F.lit(1))
-    rows = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *spread_by), salts))
+    part = F.hash(*keys, *spread_by).cast("long") + F.spark_partition_id()
+    rows = rows.withColumn("_salt", F.pmod(part, salts))
     lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     joined = _join(rows.drop("_salts"), lookup.drop("_salts").hint("merge"), [*keys, "_salt"], how)
     return joined.drop("_salt")

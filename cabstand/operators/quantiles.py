@@ -33,7 +33,7 @@ def exact_quantiles(
 
 
 def median_and_spread(counted: DataFrame, keys: Sequence[str], count_as: str) -> DataFrame:
-    """Per group of a `histogram`: its size, lower `median` and median absolute deviation `spread`."""
+    """Per group of a `histogram`: its size, lower `median` and `spread`, the median deviation."""
     median = _value_at(50).over(Window.partitionBy(*keys))
     deviations = (
         _with_positions(counted, keys)

@@ -6,22 +6,36 @@ run stops between the two, the next one writes the same partition again, so noth
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.files import Files, literal_pattern
+from cabstand.parallel import run_together
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.sources.dataset import Dataset
-from cabstand.sources.deliveries import Delivery, delivered_rows, file_names, first_editions
+from cabstand.sources.deliveries import (
+    TRIP_FILE_PATTERN,
+    Delivery,
+    delivered_rows,
+    file_names,
+    first_editions,
+)
+from cabstand.sources.trip_files import fault_of, read_trip_files
+
+log = logging.getLogger(__name__)
 
 
 class RawTable:
     """Uncleaned trip records, partitioned by `source_file`."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         by_file = Partitioning("source_file", F.col("source_file"), arrives_grouped=True)
         self._table = StoredTable(spark, path, TRIPS, by_file)
         self._loaded = Ledger(spark, f"{path}/_loaded")
@@ -45,6 +59,26 @@ class RawTable:
         self._store(delivered_rows(landed_trips, unseen), origins)
         return unseen
 
+    def load_files(self, landing: str) -> list[str]:
+        """Append the unseen trip files of a folder that has no delivery log; return their names.
+
+        A file that is cut off or lacks a column is logged and left for a later run.
+        """
+        known = set(self._loaded.keys())
+        landed = Files(self._spark).matching(f"{literal_pattern(landing)}/{TRIP_FILE_PATTERN}")
+        unseen = [entry for entry in landed if entry.name not in known]
+        checks = (partial(fault_of, self._spark, entry.path) for entry in unseen)
+        sound = {}
+        for entry, fault in zip(unseen, run_together(self._spark, checks)):
+            if fault:
+                log.warning("not loaded: %s", fault)
+            else:
+                sound[entry.name] = literal_pattern(entry.path)
+        if sound:
+            rows = read_trip_files(self._spark, *sound.values(), keep_stored_names=False)
+            self._store(rows, dict.fromkeys(sound))
+        return list(sound)
+
     def inventory(self) -> DataFrame:
         """Per loaded file: the delivery that brought it, its stored rows and their pickup range."""
         stored = self.read().groupBy("source_file")

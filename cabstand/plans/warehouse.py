@@ -20,6 +20,12 @@ from cabstand.trips.fact import FACT_PARTITION, FACT_TABLE
 
 TABLES = (FACT_TABLE, *(report.name for report in STANDARD_REPORTS))
 
+Listener = Callable[[str], None]
+
+
+def _ignore(table: str) -> None:
+    """The listener of a caller that keeps no record."""
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,19 +35,20 @@ class Warehouse:
     names: Mapping[str, str] = field(default_factory=dict)
 
     def publish(
-        self,
-        fact: DataFrame,
-        skip: Collection[str] = (),
-        on_stored: Callable[[str], None] = lambda table: None,
+        self, fact: DataFrame, skip: Collection[str] = (), on_stored: Listener = _ignore
     ) -> None:
-        """Overwrite the tables that are not in `skip`, and tell `on_stored` of each when done.
-
-        The reports are derived, side by side, from the fact table as stored. Each reads only its
-        own columns, nothing has to be cached, and all agree with it even across a restart.
-        """
+        """Overwrite the tables that are not in `skip`, and tell `on_stored` of each when done."""
         if FACT_TABLE not in skip:
             self.store.write(fact, self._stored_name(FACT_TABLE), partition_by=[FACT_PARTITION])
             on_stored(FACT_TABLE)
+        self.publish_reports(skip, on_stored)
+
+    def publish_reports(self, skip: Collection[str] = (), on_stored: Listener = _ignore) -> None:
+        """Derive the reports, side by side, from the fact table as stored.
+
+        Each reads only its own columns, nothing has to be cached, and all agree with the fact
+        table even across a restart.
+        """
         stored = self.fact()
 
         def publish_report(report: Report) -> None:

@@ -1 +1 @@
-"""Checks on records, files and stored tables: what was lost, doubled, changed or does not add up."""
+"""Checks on records, files and tables: what was lost, doubled, changed or does not add up."""

@@ -34,7 +34,7 @@ def one_record_per_ride(trips: DataFrame) -> DataFrame:
 
 
 def charges_and_refunds(trips: DataFrame) -> DataFrame:
-    """Per ride and fare: how many valid trips charged it, and how many refunds return it in full."""
+    """Per ride and fare: the valid trips that charged it and the refunds that return it all."""
     refund = rules.is_refund()
     return (
         trips.where(refund | rules.is_valid())

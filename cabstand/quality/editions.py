@@ -24,7 +24,8 @@ def diff_editions(trips: DataFrame, deliveries: DataFrame, landed_trips: DataFra
     from_trips = pairs.where(older.isNull()).select("source_file", "newer")
     as_older = pairs.select(older.alias("delivery_id"), "newer")
     as_newer = pairs.select(F.col("newer").alias("delivery_id"), "newer")
-    landed = lookup_join(landed_trips, as_older.union(as_newer), ["delivery_id"], spread_by=[PICKUP])
+    roles = as_older.union(as_newer)
+    landed = lookup_join(landed_trips, roles, ["delivery_id"], spread_by=[PICKUP])
     first = lookup_join(trips, from_trips, ["source_file"], spread_by=[PICKUP])
 
     record = ["newer", *METER_RECORD.names]
@@ -44,8 +45,8 @@ def diff_editions(trips: DataFrame, deliveries: DataFrame, landed_trips: DataFra
         )
         .where("differs")
     )
-    named = lookup_join(changes, pairs.select("newer", "source_file"), ["newer"], spread_by=[PICKUP])
-    return named.select(
+    names = pairs.select("newer", "source_file")
+    return lookup_join(changes, names, ["newer"], spread_by=[PICKUP]).select(
         F.col("newer").alias("delivery_id"),
         "source_file",
         *RIDE,

@@ -1,4 +1,4 @@
-"""The Spark session for command-line runs. Library functions use whatever session they are given."""
+"""The Spark session for command-line runs. Library functions use the session they are given."""
 
 from __future__ import annotations
 

@@ -37,7 +37,9 @@ def list_trip_files(spark: SparkSession, *patterns: str) -> list[Entry]:
     return sorted(found)
 
 
-def read_trip_files(spark: SparkSession, *patterns: str) -> DataFrame:
+def read_trip_files(
+    spark: SparkSession, *patterns: str, keep_stored_names: bool = True
+) -> DataFrame:
     """All rows of the Parquet files that match the patterns, in the declared trip schema.
 
     A match is a single file or a folder of parts that share a schema. One scan cannot read a
@@ -45,19 +47,28 @@ def read_trip_files(spark: SparkSession, *patterns: str) -> DataFrame:
     their physical schema and each group is scanned and cast on its own. The plan therefore
     grows with the number of layouts, not of files.
 
-    `source_file` is the name of the match, unless the rows already carry that column.
-    Undeclared columns pass through and are null for the files that lack them. A file that is cut
-    off or lacks a required column is refused, by name, before any row is read.
+    `source_file` is the name of the match, but with `keep_stored_names` rows that already carry
+    that column keep it. Undeclared columns pass through and are null for the files that lack
+    them. A file that is cut off or lacks a required column is refused before any row is read.
     """
     paths = [entry.path for entry in list_trip_files(spark, *patterns)]
     layouts = run_together(spark, (partial(_layout_of, spark, path) for path in paths))
     groups: dict[_Layout, list[str]] = defaultdict(list)
     for path, layout in zip(paths, layouts):
         groups[layout].append(path)
-    scans = [_scan(spark, group, layout) for layout, group in groups.items()]
+    scans = [_scan(spark, group, layout, keep_stored_names) for layout, group in groups.items()]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), scans)
 
 
+def fault_of(spark: SparkSession, path: str) -> str | None:
+    """Why `read_trip_files` would refuse a file, or None if it would not."""
+    try:
+        _layout_of(spark, path)
+    except InputError as error:
+        return str(error)
+    return None
+
+
 def name_in_path(levels_up: int = 0) -> Column:
     """The name of the file that a row is read from, or of the folder `levels_up` above it."""
     tail = F.substring_index("_metadata.file_path", "/", -1 - levels_up)
@@ -72,6 +83,7 @@ def _layout_of(spark: SparkSession, path: str) -> _Layout:
         rows = spark.read.parquet(literal_pattern(path))
     except (PySparkException, Py4JJavaError) as error:
         raise InputError(f"{path} cannot be read as Parquet; was its download cut off?") from error
+    schema.require_columns(rows.columns, schema.REQUIRED_TRIP_COLUMNS, path)
     return _Layout(rows.schema, _depth(rows.inputFiles()[0]) - _depth(path))
 
 
@@ -79,8 +91,8 @@ def _depth(path: str) -> int:
     return sum(1 for segment in path.split("/") if segment)
 
 
-def _scan(spark: SparkSession, paths: list[str], layout: _Layout) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], layout: _Layout, keep_names: bool) -> DataFrame:
     rows = spark.read.schema(layout.columns).parquet(*map(literal_pattern, paths))
-    if "source_file" not in map(str.lower, layout.columns.names):
+    if not (keep_names and "source_file" in map(str.lower, layout.columns.names)):
         rows = rows.withColumn("source_file", name_in_path(layout.nesting))
     return schema.conform(rows, schema.TRIPS, paths[0], schema.REQUIRED_TRIP_COLUMNS)

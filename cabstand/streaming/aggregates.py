@@ -90,7 +90,8 @@ class LiveBoroughDemand(LiveReport):
     window, slide = "60 minutes", "15 minutes"
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
-        self._boroughs = zones.select("locationid", "borough").toDF("pulocationid", "pickup_borough")
+        boroughs = zones.select("locationid", "borough")
+        self._boroughs = boroughs.toDF("pulocationid", "pickup_borough")
         super().__init__(spark, folder)
 
     def _aggregate(self, trips: DataFrame) -> DataFrame:

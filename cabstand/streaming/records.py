@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cabstand.parallel import run_together
 from cabstand.schema import FACT, METER_RECORD, PICKUP, RIDE
+from cabstand.scratch import cached
 from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.streaming.job import StreamJob
 from cabstand.trips import rules
@@ -86,30 +87,30 @@ class RefundMatches(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         dated_refund = rules.is_refund() & F.isnotnull(PICKUP)
         billings = stream.where(rules.is_valid() | dated_refund).select(*_BILLING.names)
-        return billings.writeStream.foreachBatch(self._match)
+        return billings.writeStream.foreachBatch(self._take_batch)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _match(self, batch: DataFrame, batch_id: int) -> None:
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         for table in (self._charges, self._refunds, self._matches):
             _tidy(table, batch_id)
-        new_charges, new_refunds = batch.where(~rules.is_refund()), batch.where(rules.is_refund())
-        months = self._refunds.partitions_of(batch)
+        with cached(batch.distinct()) as billings:
+            charges, refunds = billings.where(~rules.is_refund()), billings.where(rules.is_refund())
+            # The matches have listed the files that they read, so no write here affects another.
+            appends = [
+                partial(self._matches.append, self._new_matches(charges, refunds)),
+                partial(self._charges.append, charges),
+                partial(self._refunds.append, refunds),
+            ]
+            run_together(self.spark, appends)
+
+    def _new_matches(self, new_charges: DataFrame, new_refunds: DataFrame) -> DataFrame:
+        months = self._refunds.partitions_of(new_charges.union(new_refunds))
         charges = self._charges.read(self._charges.partitions_of(new_refunds)).union(new_charges)
         refunds = self._refunds.read(months).union(new_refunds)
-        reversed_fares = refunds.withColumn("fare_amount", -F.col("fare_amount"))
-        refunded = charges.distinct().intersect(reversed_fares.distinct())
-        unannounced = refunded.subtract(self._matches.read(months))
-        # The reads above have listed their files, so none of these writes affects another.
-        run_together(
-            self.spark,
-            [
-                partial(self._matches.append, unannounced),
-                partial(self._charges.append, new_charges),
-                partial(self._refunds.append, new_refunds),
-            ],
-        )
+        refunded = charges.intersect(refunds.withColumn("fare_amount", -F.col("fare_amount")))
+        return refunded.subtract(self._matches.read(months))
 
 
 def _tidy(table: StoredTable, batch_id: int) -> None:

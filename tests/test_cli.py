@@ -72,6 +72,8 @@ def test_a_batch_run_and_the_upkeep_of_its_tables(spark, cabstand, properties, t
     assert "rewrote 1 dates" in cabstand("relabel", fact, "--built-with", zones, "--zones", renamed)
     assert rows_of(spark.read.parquet(str(fact)), "pickup_zone") == [("Quays",)] * 2
     assert "do not add up: hourly_stats" in cabstand("reconcile", *job, status=1)
+    cabstand("refresh", *job)
+    assert "false" not in cabstand("reconcile", *job)
 
 
 def test_missing_or_unreadable_settings_are_explained(cabstand, tmp_path):

@@ -85,7 +85,7 @@ def test_fastest_paths_of_odd_trips(spark, odd, odd_durations):
 
 
 @pytest.mark.parametrize(("ring", "budget"), [(40, 10**6), (9, 0)], ids=["doubling", "leg by leg"])
-def test_fastest_paths_round_a_ring_with_slow_and_equal_shortcuts(spark, ring, budget):
+def test_fastest_paths_on_a_ring_with_slow_and_equal_shortcuts(spark, ring, budget):
     legs = dict.fromkeys(pairwise([*range(ring), 0]), 60) | {(0, 3): 180, (1, 7): 999, (-1, 0): 5}
     found = paths.fastest_paths(edge_frame(spark, legs, ("from_id", "to_id", "seconds")), budget)
     assert rows_of(found) == floyd_warshall(legs)

@@ -4,7 +4,16 @@ import pytest
 
 from cabstand.plans.ingest import RawTable, ingest
 from cabstand.sinks.ledger import Ledger
-from tests.builders import data_files, delivery, file_name, trip, write_data_folder
+from cabstand.sources.trip_files import read_trip_files
+from tests.builders import (
+    LANDED_AS_STORED,
+    data_files,
+    delivery,
+    file_name,
+    trip,
+    write_data_folder,
+    write_file,
+)
 from tests.comparison import rows_of
 from tests.stops import stopping
 
@@ -54,3 +63,16 @@ def test_a_load_stopped_between_files_resumes_without_doubling(spark, landing, r
         ingest(spark, landing, raw)
     assert ingest(spark, landing, raw) == [(4, AUGUST)]
     assert stored_fares(spark, raw) == LOADED
+
+
+def test_plain_files_load_once_and_a_cut_off_one_waits_until_it_is_whole(spark, raw, tmp_path):
+    write_file(tmp_path / JULY, [trip(fare_amount=2.0)] * 2)
+    write_file(tmp_path / "meter_check.parquet", [trip()])
+    # The start of a download, made up for the test.
+    (tmp_path / AUGUST).write_bytes(b"PAR1" + bytes(40))
+    assert RawTable(spark, raw).load_files(str(tmp_path)) == [JULY]
+
+    write_file(tmp_path / AUGUST, [trip(fare_amount=4.0)], LANDED_AS_STORED)
+    assert RawTable(spark, raw).load_files(str(tmp_path)) == [AUGUST]
+    assert RawTable(spark, raw).load_files(str(tmp_path)) == []
+    assert rows_of(read_trip_files(spark, raw), "source_file", "fare_amount") == LOADED

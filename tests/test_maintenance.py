@@ -69,7 +69,8 @@ def test_a_stopped_backfill_ends_as_if_built_from_the_newest_editions(spark, tmp
 def test_relabelling_undoes_repeats_from_the_lookup_but_keeps_true_copies(spark, tmp_path):
     old = [*ZONE_ROWS, ZONE_ROWS[0], (2, "Uplands", None, "Airports")]
     new = [(1, "Harbour", "Quays", "Core"), ZONE_ROWS[1], (3, "Marsh", "Reeds", "Outer")]
-    rows = [trip(), trip(), trip(dolocationid=3), trip("2023-03-01", pulocationid=8, dolocationid=8)]
+    elsewhere = trip("2023-03-01", pulocationid=8, dolocationid=8)
+    rows = [trip(), trip(), trip(dolocationid=3), elsewhere]
     trips = frame(spark, rows).withColumn("booking_fee", F.lit(2.0))
     old, new, path = zones_frame(spark, old), zones_frame(spark, new), str(tmp_path)
     FactTable(spark, path).create(trips, old)

@@ -44,6 +44,14 @@ def test_an_overwrite_leaves_no_old_partition(spark, store, setting):
     assert_same_rows(store.replace(new, "vendors", ["vendorid"]), new)
 
 
+def test_a_hot_partition_is_written_by_many_tasks_and_a_quiet_one_by_one(spark, tmp_path, setting):
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    copies = spark.range(400_000, numPartitions=8).selectExpr("sign(id % 999) AS day", "7 AS fare")
+    FolderStore(spark, str(tmp_path)).write(copies, "days", partition_by=["day"])
+    assert len(data_files(tmp_path / "days" / "day=0.0")) == 1
+    assert len(data_files(tmp_path / "days" / "day=1.0")) == 8
+
+
 def test_a_connector_is_given_the_table_its_options_and_the_mode(spark, tmp_path):
     receipt = tmp_path / "receipt.json"
 

@@ -46,7 +46,9 @@ def test_route_counts_over_each_span_are_near_the_truth(spark, data_dir, valid):
 
 def test_a_full_sketch_stays_bounded_and_ignores_copies(spark):
     many = spark.range(200_000, numPartitions=4).selectExpr(
-        "DATE '2023-03-07' AS pickup_date", "id % 1000 AS pulocationid", "id div 1000 AS dolocationid"
+        "DATE '2023-03-07' AS pickup_date",
+        "id % 1000 AS pulocationid",
+        "id div 1000 AS dolocationid",
     )
     measures = F.theta_sketch_estimate("routes"), F.length("routes")
     estimate, size = routes.daily_route_sketches(many).select(*measures).first()

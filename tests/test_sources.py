@@ -90,7 +90,8 @@ def test_zone_names_survive_a_csv_file(spark, tmp_path):
 
 def test_zone_columns_bind_by_the_header(spark, tmp_path):
     (tmp_path / "zones.csv").write_text("Zone,LocationID,Borough\r\nDocks,1,Harbour\r\n")
-    assert rows_of(read_zone_file(spark, f"{tmp_path}/zones.csv")) == [(1, "Harbour", "Docks", None)]
+    zones = read_zone_file(spark, f"{tmp_path}/zones.csv")
+    assert rows_of(zones) == [(1, "Harbour", "Docks", None)]
     (tmp_path / "short.csv").write_text("Zone,LocationID\nDocks,1\n")
     with pytest.raises(InputError, match="borough"):
         read_zone_file(spark, f"{tmp_path}/short.csv")
