@@ -7,6 +7,7 @@ and sets the rest aside.
 
 from __future__ import annotations
 
+import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,9 +27,9 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# A bare empty field always reads as null. Naming a null marker that no text uses, here a Unicode
-# noncharacter, keeps a quoted empty field an empty string.
-_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "\uffff", "mode": "FAILFAST"}
+# A bare empty field always reads as null. Naming a null marker that no text can match keeps a
+# quoted empty field an empty string.
+_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long the line.
 _TEXT_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'

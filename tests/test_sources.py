@@ -81,7 +81,8 @@ def test_undeclared_columns_pass_through_whatever_their_name(spark):
 
 
 def test_zone_names_survive_a_csv_file(spark, tmp_path):
-    names = ['"', '""', "\\", '\\"', ",", " ", "\t", "a\r\nb", "a\rb", "\r", "\n", "#", "null", "駅"]
+    names = ['"', '""', "\\", '\\"', ",", " ", "\t", "a\r\nb", "a\rb", "\r", "\n", "#", "null"]
+    names += ["駅", "\ufeff", "\uffff", "a\0b"]
     rows = [*odd_city.ZONES, (None,) * 4, *((7, name, name, name) for name in names)]
     zones = zones_frame(spark, rows)
     write_zone_file(zones, f"{tmp_path}/zones")
