@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from cabstand.functions.logic import first_label
 from cabstand.functions.numbers import cents
 from cabstand.operators.joins import lookup_join
-from cabstand.operators.quantiles import histogram, median_and_spread
-from cabstand.operators.windows import share_of, with_running_totals
+from cabstand.operators.quantiles import cut_points, histogram, median_and_spread
+from cabstand.operators.windows import share_of
 from cabstand.schema import PICKUP, RIDE, ROUTE
 from cabstand.scratch import materialize
 from cabstand.trips.features import rounded_tip_percentage
 
 TIP_BAND_LIMITS = (10, 20, 30)
 
-# Valid distances are under 200 miles, so there are at most 20,000 blocks.
-_DISTANCE_BLOCKS_PER_MILE = 100
-
 
 def fare_outliers(
     valid: DataFrame, min_trips: int = 10, spreads: float = 5, min_spread_cents: int = 100
@@ -61,27 +58,24 @@ def tip_bands(valid: DataFrame) -> DataFrame:
 def costs_by_distance_decile(valid: DataFrame) -> DataFrame:
     """Unit prices for each exact tenth of the trips by distance. Equal distances share a decile.
 
-    `ntile` would sort all trips in one task. Here they are counted per distance, and a blocked
-    running total ranks the distances.
+    `ntile` would sort all trips in one task. Here they are summed per distance in one scan, and
+    the nine distances that end a decile are searched for among those sums.
     """
     summed = ("fare_amount", "cost_per_mile", "cost_per_minute")
     distances = materialize(
-        valid.groupBy("trip_distance").agg(
-            F.count("*").alias("trips"), *(F.sum(name).alias(name) for name in summed)
+        valid.groupBy(F.col("trip_distance").alias("value")).agg(
+            F.count("*").alias("frequency"), *(F.sum(name).alias(name) for name in summed)
         )
     )
-    block = F.floor(F.col("trip_distance") * _DISTANCE_BLOCKS_PER_MILE)
-    ranked = with_running_totals(
-        distances, ["trips", "fare_amount"], order="trip_distance", block=block
-    )
-    trips, fares = F.sum("trips"), F.sum("fare_amount")
-    decile = F.expr("1 + (10 * trips_before) div trips_overall").cast("int")
-    return ranked.groupBy(decile.alias("decile")).agg(
+    distance, trips, fares = F.col("value"), F.sum("frequency"), F.sum("fare_amount")
+    decile = sum(((distance > cut).cast("int") for cut in cut_points(distances, 10)), F.lit(1))
+    all_fares = distances.agg(fares).first()[0]
+    return distances.groupBy(decile.alias("decile")).agg(
         trips.alias("trip_count"),
-        F.min("trip_distance").alias("min_distance"),
-        F.max("trip_distance").alias("max_distance"),
+        F.min(distance).alias("min_distance"),
+        F.max(distance).alias("max_distance"),
         (F.sum("cost_per_mile") / trips).alias("avg_cost_per_mile"),
         (F.sum("cost_per_minute") / trips).alias("avg_cost_per_minute"),
-        (fares / F.sum(F.col("trip_distance") * F.col("trips"))).alias("fare_per_mile"),
-        (fares / F.first("fare_amount_overall")).alias("revenue_share"),
+        (fares / F.sum(distance * F.col("frequency"))).alias("fare_per_mile"),
+        (fares / F.lit(all_fares)).alias("revenue_share"),
     )

@@ -48,8 +48,8 @@ def cluster_zones(valid: DataFrame, k: int = 5, min_trips: int = 20) -> DataFram
 def segment_trips(valid: DataFrame, k: int = 6, tolerance: float = 0.02) -> DataFrame:
     """Divide the trips into `k` segments by the logarithms of their distance, minutes and fare.
 
-    The many steps of k-means run on a fine grid of weighted cells, which does not grow with the
-    trips. The centres are then settled on the trips themselves, which as a rule takes one pass.
+    Starting centres come from a fine grid of weighted cells, which does not grow with the trips.
+    They are then settled on all the trips themselves, which as a rule takes one pass.
     """
     points = valid.select(*(F.log(axis).alias(axis) for axis in _SEGMENT_AXES))
     cell = [F.floor(F.col(axis) * _SEGMENT_CELLS_PER_LOG) for axis in _SEGMENT_AXES]

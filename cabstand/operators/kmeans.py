@@ -18,6 +18,8 @@ Point = tuple[float, ...]
 # With more axes than this, a distance spelled out term by term is too much code to compile.
 _MAX_UNROLLED_AXES = 6
 
+_STARTING_POINTS = 50_000
+
 
 class Cluster(NamedTuple):
     centre: Point
@@ -25,20 +27,30 @@ class Cluster(NamedTuple):
 
 
 def rough_centres(
-    points: DataFrame, axes: Sequence[str], k: int, weight: str | None = None
+    points: DataFrame, axes: Sequence[str], k: int, weight: str | None = None, seed: int = 1
 ) -> list[Point]:
     """Up to `k` centres from MLlib's k-means, as a start for `settle`."""
     if points.isEmpty():
         return []
-    vectors = points.select(
-        array_to_vector(F.array(*axes)).alias("features"),
-        (F.col(weight) if weight else F.lit(1.0)).alias("weight"),
-    )
+    if weight:
+        points = _in_proportion(points, axes, weight)
+    vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
     # The block solver fails when there are fewer distinct points than centres.
-    kmeans = KMeans(k=k, weightCol="weight", solver="row", maxIter=50, tol=0.005, seed=1)
+    kmeans = KMeans(k=k, solver="row", maxIter=50, tol=0.005, seed=seed)
     return [tuple(map(float, centre)) for centre in kmeans.fit(vectors).clusterCenters()]
 
 
+def _in_proportion(points: DataFrame, axes: Sequence[str], weight: str) -> DataFrame:
+    """About `_STARTING_POINTS` rows, in which each point recurs in proportion to its weight.
+
+    MLlib ignores weights when it picks its first centres, and would spend them on rare outliers.
+    """
+    share = F.col(weight) / points.agg(F.sum(weight)).first()[0]
+    rounding = F.pmod(F.xxhash64(*axes), F.lit(2**30)) / 2**30
+    copies = F.floor(share * _STARTING_POINTS + rounding).cast("int")
+    return points.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+
+
 def settle(
     points: DataFrame,
     axes: Sequence[str],

@@ -8,6 +8,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SEARCH_BUCKETS = 2**15
+
 
 def histogram(frame: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
     """One row per group and distinct `value`, with its `frequency`."""
@@ -57,6 +59,37 @@ def _value_at(percent: int) -> Column:
     return F.min(F.when(reached, F.col("value")))
 
 
+def cut_points(counted: DataFrame, parts: int) -> list[float]:
+    """The values at positions ceil(k * n / `parts`), 0 < k < `parts`, of an ungrouped `histogram`.
+
+    The values must be finite, but any number of them may be distinct. Nothing is sorted: the range
+    is counted in a fixed number of buckets, and only a bucket with a cut in it is looked into.
+    """
+    size, low, high = counted.agg(F.sum("frequency"), F.min("value"), F.max("value")).first()
+    if size is None:
+        return []
+    positions = [(k * size + parts - 1) // parts for k in range(1, parts)]
+    return _values_at(counted, positions, low, high)
+
+
+def _values_at(counted: DataFrame, positions: list[int], low: float, high: float) -> list[float]:
+    """The values at ascending `positions`, counted from 1, among those from `low` to `high`."""
+    if low == high:
+        return [low] * len(positions)
+    value = F.col("value")
+    buckets = (
+        counted.where(value.between(low, high))
+        .groupBy(F.floor((value - low) / (high - low) * _SEARCH_BUCKETS))
+        .agg(F.sum("frequency"), F.min(value), F.max(value))
+    )
+    found, before = [], 0
+    for _, size, least, greatest in sorted(buckets.collect()):
+        if inside := [at - before for at in positions if before < at <= before + size]:
+            found += _values_at(counted, inside, least, greatest)
+        before += size
+    return found
+
+
 def approx_median(name: str, accuracy: int = 10_000) -> Column:
     """Aggregate: a non-null value within n / `accuracy` positions of the middle, NaN sorting last.
 

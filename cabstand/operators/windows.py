@@ -60,24 +60,18 @@ def over_trailing_days(
 def with_running_totals(
     frame: DataFrame, counts: Sequence[str], *, order: str, block: Column
 ) -> DataFrame:
-    """For each column of `counts`, add its sum over all earlier rows and its sum over all rows.
+    """For each column of `counts`, add `<name>_before`: its sum over all earlier rows.
 
-    The new columns are `<name>_before` and `<name>_overall`. `order` must be unique, and `block`
-    must not fall as `order` rises. Rows are summed within their block; only one row per block
-    passes through a single task, so `block` should have a bounded number of values.
-    `frame` is read twice.
+    `order` must be unique, and `block` must not fall as `order` rises. Rows are summed within
+    their block; only one row per block passes through a single task, so `block` should have a
+    bounded number of values. `frame` is read twice.
     """
     blocked = frame.withColumn("_block", block)
     by_block = Window.orderBy("_block")
-    all_blocks = by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = (
         blocked.groupBy("_block")
         .agg(*(F.sum(name).alias(name) for name in counts))
-        .select(
-            "_block",
-            *(_sum_before(name, by_block).alias(f"{name}_before") for name in counts),
-            *(F.sum(name).over(all_blocks).alias(f"{name}_overall") for name in counts),
-        )
+        .select("_block", *(_sum_before(name, by_block).alias(f"{name}_before") for name in counts))
     )
     in_block = Window.partitionBy("_block").orderBy(order)
     totals = {

@@ -14,9 +14,10 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabstand.errors import CheckError, InputError
-from cabstand.files import Files
+from cabstand.files import Files, literal_pattern
 from cabstand.plans.settings import BatchSettings
 from cabstand.plans.warehouse import TABLES, Warehouse
 from cabstand.quality.audit import count_rows
@@ -104,8 +105,10 @@ class BatchJob:
         if not zones:
             raise InputError(f"there is no zone lookup at {self.settings.zones}")
         entries = list_trip_files(self.spark, *self.settings.trips) + zones
-        parts = [self._files.children(e.path) if e.is_folder else [e] for e in entries]
-        described = json.dumps([asdict(self.settings), parts], sort_keys=True)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        listing = reader.load([literal_pattern(entry.path) for entry in entries])
+        inputs = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        described = json.dumps([asdict(self.settings), inputs], sort_keys=True)
         return hashlib.sha256(described.encode()).hexdigest()
 
     def _last_number(self) -> int:

@@ -80,8 +80,7 @@ def test_blocked_running_totals_equal_one_long_sum(spark):
     amounts = random.Random(2).choices(range(9), k=50)
     numbers = columns(spark, at=range(50), n=amounts)
     totals = windows.with_running_totals(numbers, ["n"], order="at", block=F.floor(F.col("at") / 7))
-    expected = [(at, before, sum(amounts)) for at, before in enumerate([0, *accumulate(amounts)])]
-    assert rows_of(totals, "at", "n_before", "n_overall") == expected[:-1]
+    assert rows_of(totals, "at", "n_before") == list(enumerate([0, *accumulate(amounts[:-1])]))
 
 
 def test_quantiles_and_spread_equal_those_of_a_sorted_list(spark):
@@ -101,6 +100,14 @@ def test_quantiles_and_spread_equal_those_of_a_sorted_list(spark):
     ]
 
 
+def test_cut_points_are_exact_among_values_closer_than_any_bucket(spark):
+    crowded = [1 + step * 1e-13 for step in range(40)]
+    values = sorted([5e-324, 1e-323, *crowded, 1.00001, *[2.0] * 30, 7.0, 199.0])
+    counted = quantiles.histogram(columns(spark, x=values), [], F.col("x"))
+    expected = [values[math.ceil(k * len(values) / 4) - 1] for k in (1, 2, 3)]
+    assert quantiles.cut_points(counted, 4) == expected
+
+
 def test_the_approximate_median_sorts_nan_last(spark):
     groups = [
         [4.0, 1.0, 3.0, 2.0],
@@ -128,6 +135,13 @@ def test_kmeans_splits_clusters_until_there_are_k_or_one_per_point(spark):
     assert clusters == [((0, 0), 2), ((1, 0), 1), ((10, -5), 1)]
 
 
+def test_kmeans_does_not_spend_its_centres_on_rare_outliers(spark):
+    rare = [float(at) for at in range(100, 300)]
+    points = columns(spark, x=[0.0, 5.0, 10.0, *rare], trips=[10**9] * 3 + [1] * len(rare))
+    centres = sorted(x for (x,) in kmeans.rough_centres(points, ["x"], 3, weight="trips"))
+    assert centres == pytest.approx([0, 5, 10], abs=0.1)
+
+
 def test_kmeans_does_not_pass_off_unsettled_centres(spark):
     with pytest.raises(ConvergenceError):
         kmeans.settle(columns(spark, x=[0.0, 1.0]), ["x"], [(9.0,)], 1, tolerance=0.1, max_steps=1)
