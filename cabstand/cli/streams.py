@@ -8,7 +8,12 @@ from cabstand.cli.arguments import AddParser, add_command, session_for
 from cabstand.errors import SettingsError
 from cabstand.schema import DELIVERIES
 from cabstand.sources.zone_csv import read_zone_file
-from cabstand.streaming.aggregates import LiveBoroughDemand, LiveHourlyStats, LiveTopRoutes
+from cabstand.streaming.aggregates import (
+    LiveBoroughDemand,
+    LiveHourlyStats,
+    LiveReport,
+    LiveTopRoutes,
+)
 from cabstand.streaming.job import file_stream, trip_stream
 from cabstand.streaming.lateness import LatenessRouter
 from cabstand.streaming.records import DistinctRecords, LiveFact, RefundMatches
@@ -27,6 +32,10 @@ JOBS = {
     "refund_matches": RefundMatches,
 }
 
+# A live report keeps one state store per shuffle partition, and its first run fixes their number.
+# Its state is small whatever the number of trips, so many stores would only slow every batch.
+LIVE_REPORT_PROPERTIES = {"spark.sql.shuffle.partitions": 16}
+
 
 def add_commands(add: AddParser) -> None:
     parser = add_command(add, "stream", stream)
@@ -52,9 +61,11 @@ def stream(arguments: Namespace) -> None:
     needs_zones = arguments.job in JOBS_WITH_ZONES
     if needs_zones and not arguments.zones:
         raise SettingsError(f"{arguments.job} needs --zones")
-    spark = session_for(arguments)
+    kind = JOBS[arguments.job]
+    properties = LIVE_REPORT_PROPERTIES if issubclass(kind, LiveReport) else {}
+    spark = session_for(arguments, **properties)
     lookups = [read_zone_file(spark, arguments.zones)] if needs_zones else []
-    job = JOBS[arguments.job](spark, arguments.output, *lookups)
+    job = kind(spark, arguments.output, *lookups)
     trips = trip_stream(spark, arguments.landing, arguments.files_per_batch)
     job.start(trips, arguments.every).awaitTermination()
 

@@ -15,6 +15,7 @@ def circulation_areas(flows: DataFrame, one_in: int = 20) -> DataFrame:
     """Each zone's component, its size, and whether it `is_closed`: no main route leaves it.
 
     A main route leads to another zone and carries at least one in `one_in` of its origin's trips.
+    A component is named by its least id.
     """
     zones = materialize(zone_totals(flows))
     main_routes = materialize(
@@ -28,62 +29,69 @@ def circulation_areas(flows: DataFrame, one_in: int = 20) -> DataFrame:
     open_ones = exits.select(F.col("source_label").alias("label"), F.lit(False).alias("is_closed"))
     components = (
         members.groupBy("label")
-        .agg(F.count("*").alias("component_size"))
+        .agg(F.min("node").alias("component_id"), F.count("*").alias("component_size"))
         .join(open_ones.distinct(), "label", "left")
         .fillna(True, ["is_closed"])
     )
-    return members.join(components, "label").select(
-        F.col("node").alias("locationid"),
-        F.col("label").alias("component_id"),
-        "component_size",
-        "is_closed",
-    )
+    return members.join(components, "label").drop("label").withColumnRenamed("node", "locationid")
 
 
 def strong_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with its `label`, the least node of its strong component.
+    """Each integer `node` with its `label`, a node that stands for its strong component.
 
-    Every node learns the least node that reaches it and the least that it reaches. Nodes of one
-    component learn the same pair, so edges between different pairs are dropped and the search is
-    repeated, until the two agree at every node. The state is two numbers per node; the set of
-    reachable pairs is never built.
+    Every node learns the first node that reaches it and the first that it reaches. Where the two
+    are the same, that is its label. Nodes of one component learn the same pair, so the others
+    search again without the edges between different pairs. The state is two numbers per node;
+    the set of reachable pairs is never built.
     """
-    links = (
-        edges.select(F.lit(True), "source", "target")
-        .union(edges.select(F.lit(False), "target", "source"))
-        .union(nodes.select(F.explode(F.lit([True, False])), "node", "node"))
-        .toDF("forward", *EDGE)
-    )
-    while True:
-        links = materialize(links)
-        least = _least_in_reach(links)
-        if least.where(F.col("label.upstream") != F.col("label.downstream")).isEmpty():
-            return least.select("node", F.col("label.upstream").alias("label"))
-        alike = _label_ends(links, least).where(F.col("source_label") == F.col("target_label"))
-        links = alike.select(*links.columns)
+    upstream, downstream = F.col("label.upstream"), F.col("label.downstream")
+    found = nodes.select("node", F.lit(None).alias("label"))
+    while not (edges := materialize(_without_loose_ends(edges))).isEmpty():
+        labels = _first_in_reach(edges)
+        found = found.union(labels.where(upstream == downstream).select("node", upstream))
+        undecided = _label_ends(edges, labels.where(upstream != downstream))
+        edges = undecided.where(F.col("source_label") == F.col("target_label")).select(*EDGE)
+    label = F.coalesce(F.min("label"), "node").alias("label")
+    return materialize(found.groupBy("node").agg(label))
+
 
+def _without_loose_ends(edges: DataFrame) -> DataFrame:
+    """An edge from a node that nothing enters, or to one that nothing leaves, is on no cycle."""
+    entered = edges.select(F.col("target").alias("source")).distinct()
+    left = edges.select(F.col("source").alias("target")).distinct()
+    inner = edges.join(entered, "source", "left_semi").join(left, "target", "left_semi")
+    return inner.select(*EDGE)
 
-def _least_in_reach(links: DataFrame) -> DataFrame:
-    """Each node's `label`: the least node `upstream` of it and the least `downstream`.
 
-    What a node knows so far is also a link from that least node to itself. News travels along
-    these shortcuts as well, so a long chain takes far fewer hops than it has nodes.
+def _first_in_reach(edges: DataFrame) -> DataFrame:
+    """Each node's `label`: the first node `upstream` of it and the first `downstream`.
+
+    What a node knows so far is also a link from that first node to itself. News travels along
+    these shortcuts too, so a long chain takes far fewer hops than it has nodes. Ids that rise
+    along the chain would defeat that, so nodes are ranked by a hash, which no two integers share.
     """
-    forward, least, source = F.col("forward"), F.col("least"), F.col("source")
-    arrival = (forward, F.col("target").alias("source"))
-    knew = F.min(F.when(source == F.col("target"), least)).alias("knew")
-    known, ways = links.groupBy(*arrival).agg(F.min(source).alias("least")), links
+    forward, first, source, target = map(F.col, ("forward", "first", *EDGE))
+    both_ways = edges.select(F.lit(True).alias("forward"), source, target).union(
+        edges.select(F.lit(False), target, source)
+    )
+    ends = both_ways.select(forward, F.explode(F.array(*EDGE)).alias("source")).distinct()
+    ways = links = materialize(both_ways.union(ends.select(forward, source, source)))
+
+    arrival = (forward, target.alias("source"))
+    knows = F.min_by(first, F.xxhash64(first)).alias("first")
+    knew = F.min(F.when(source == target, first)).alias("knew")
+    known = links.withColumn("first", source).groupBy(*arrival).agg(knows)
     while True:
         for _ in range(_HOPS_PER_CHECK):
             told = ways.join(known.hint("shuffle_hash"), ["forward", "source"])
-            known = told.groupBy(*arrival).agg(F.min(least).alias("least"), knew)
+            known = told.groupBy(*arrival).agg(knows, knew)
         known = materialize(known)
-        if known.where(least < F.col("knew")).isEmpty():
+        if known.where(first != F.col("knew")).isEmpty():
             break
-        ways = links.union(known.select(forward, least, source))
+        ways = links.union(known.select(forward, first, source))
     label = F.struct(
-        F.min(F.when(forward, least)).alias("upstream"),
-        F.min(F.when(~forward, least)).alias("downstream"),
+        F.min(F.when(forward, first)).alias("upstream"),
+        F.min(F.when(~forward, first)).alias("downstream"),
     )
     return known.groupBy(source.alias("node")).agg(label.alias("label"))
 

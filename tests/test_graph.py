@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 from statistics import median_low
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,14 @@ def test_strong_components_of_long_rings_joined_one_way(spark):
     assert rows_of(found) == sorted(expected)
 
 
+def test_a_ring_of_rising_ids_takes_far_fewer_steps_than_it_has_nodes(spark, monkeypatch):
+    store = Mock(wraps=components.materialize)
+    monkeypatch.setattr(components, "materialize", store)
+    ring = edge_frame(spark, dict.fromkeys(pairwise([*range(200), 0]), 1))
+    assert rows_of(components.circulation_areas(ring)) == [(n, 0, 200, True) for n in range(200)]
+    assert store.call_count < 20
+
+
 def modularity(flows: Weights, home: dict) -> float:
     links = {pair: trips for pair, trips in flows.items() if pair[0] != pair[1]}
     total, volumes = sum(links.values()), Counter()
