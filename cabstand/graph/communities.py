@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import itertools
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.errors import ConvergenceError
 from cabstand.operators.joins import null_safe_join
 from cabstand.scratch import materialize
 
 # Gains below this are floating-point noise.
 _NOISE = 1e-12
 
+# The share of their summed gains that moves must achieve together, which keeps the search brisk.
+_MIN_YIELD = 0.25
+_LOT_BITS = 64
+
 
 class _Division(NamedTuple):
     """Zones divided into communities.
@@ -26,8 +32,7 @@ class _Division(NamedTuple):
 
     @property
     def members(self) -> DataFrame:
-        at_home = self.ties.where(F.col("home") == F.col("other"))
-        return at_home.select("node", "degree", "home", F.col("affinity").alias("home_affinity"))
+        return self.ties.where(F.col("home") == F.col("other")).select("node", "degree", "home")
 
 
 def service_areas(flows: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
@@ -45,8 +50,7 @@ def service_areas(flows: DataFrame, zones: DataFrame, min_gain: float = 1e-4) ->
     division = search.evaluate(_by_borough(nodes, zones))
     if division.modularity <= _NOISE:
         division = search.evaluate(nodes.withColumn("home", F.col("node")))
-    while better := search.move_zones(division) or search.merge_communities(division):
-        division = better
+    division = search.improve(division)
 
     names = division.members.groupBy("home").agg(F.min("node").alias("community_id"))
     return division.members.join(names, "home").select(
@@ -100,28 +104,57 @@ class _Search(NamedTuple):
         modularity = ties.where(at_home).agg(F.sum(weight - degree * volume)).first()[0]
         return _Division(ties, modularity or 0.0)
 
+    def improve(self, division: _Division) -> _Division:
+        """Move zones for as long as that gains, then merge communities likewise, and so on."""
+        steps, exhausted = itertools.cycle([self.move_zones, self.merge_communities]), 0
+        while exhausted < 2:
+            step = next(steps)
+            while better := step(division):
+                division, exhausted = better, 0
+            exhausted += 1
+        return division
+
     def move_zones(self, division: _Division) -> _Division | None:
         """Move zones to the community that suits each best; None if no move is worth it.
 
-        Moves made together can spoil each other. If they do, the better half is tried instead,
-        down to the single best move, which cannot fail.
+        Moves made together can spoil each other. If they yield too little of what they promise,
+        about half are drawn and tried instead, and so on. The best of them is always drawn, and
+        on its own it cannot fail.
         """
+        at_home = F.when(F.col("home") == F.col("other"), F.col("affinity"))
         gain = F.col("best.affinity") - F.col("home_affinity")
-        moves = materialize(
-            division.ties.groupBy("node")
-            .agg(F.max(F.struct("affinity", "other")).alias("best"))
-            .join(division.members, "node")
-            .select("node", F.col("best.other").alias("new_home"), gain.alias("gain"))
+        wishes = (
+            division.ties.groupBy("node", "home")
+            .agg(_best_other("affinity").alias("best"), F.max(at_home).alias("home_affinity"))
+            .select("node", "home", F.col("best.other").alias("new_home"), gain.alias("gain"))
             .where(F.col("gain") > self.min_gain)
+            .withColumn("lot", F.xxhash64("node", F.lit(division.modularity)))
         )
-        count, chosen = moves.count(), moves
-        while count:
-            tried = self.evaluate(_rehome(division.members, chosen, "node"))
-            if tried.modularity > division.modularity + _NOISE:
+        moves = materialize(self._without_clashes(wishes))
+        best_lot, promised = moves.agg(F.max_by("lot", "gain"), F.sum("gain")).first()
+        if promised is None:
+            return None
+        for bit in range(_LOT_BITS):
+            tried = self.evaluate(_rehome(division.members, moves, "node"))
+            if tried.modularity - division.modularity >= _MIN_YIELD * promised:
                 return tried
-            count //= 2
-            chosen = moves.orderBy(F.desc("gain"), "node").limit(count)
-        return None
+            moves = moves.where(F.getbit("lot", F.lit(bit)) == (best_lot >> bit) % 2)
+            promised = moves.agg(F.sum("gain")).first()[0]
+        raise ConvergenceError(f"a gain of {self.min_gain} is too small to tell from rounding")
+
+    def _without_clashes(self, moves: DataFrame) -> DataFrame:
+        """Where a zone would follow a neighbour that is itself leaving, the higher lot moves."""
+        rivals = moves.select("node", "home", "new_home", "lot").toDF(
+            "neighbour", "rival_home", "rival_new_home", "rival_lot"
+        )
+        follows = F.col("new_home") == F.col("rival_home")
+        is_followed = F.col("rival_new_home") == F.col("home")
+        losers = (
+            self.links.join(moves, "node")
+            .join(rivals, "neighbour")
+            .where((follows | is_followed) & (F.col("rival_lot") > F.col("lot")))
+        )
+        return moves.join(losers.select("node"), "node", "left_anti")
 
     def merge_communities(self, division: _Division) -> _Division | None:
         """Merge communities that are each other's best match; None if no merger gains.
@@ -140,7 +173,7 @@ class _Search(NamedTuple):
             .withColumn("gain", 2 * (weight - volume * home_volume))
             .where(F.col("gain") > _NOISE)
             .groupBy("home")
-            .agg(F.max(F.struct("gain", "other"))["other"].alias("other"))
+            .agg(_best_other("gain")["other"].alias("other"))
         )
         both = ("home", "other")
         pair = [F.greatest(*both).alias("home"), F.least(*both).alias("new_home")]
@@ -150,5 +183,14 @@ class _Search(NamedTuple):
         return self.evaluate(_rehome(division.members, mergers, "home"))
 
 
+def _best_other(measure: str) -> Column:
+    """Aggregate: the `other` with the greatest `measure`, and that measure.
+
+    Ties go by a hash. By id, each zone of a chain would follow the next and none would meet.
+    """
+    return F.max(F.struct(measure, F.xxhash64("other"), "other"))
+
+
 def _rehome(members: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    return members.join(changes, key, "left").withColumn("home", F.coalesce("new_home", "home"))
+    told = members.join(changes.select(key, "new_home"), key, "left")
+    return told.withColumn("home", F.coalesce("new_home", "home"))

@@ -148,3 +148,12 @@ def test_planted_service_areas_are_found_without_a_lookup(spark):
     areas = communities.service_areas(edge_frame(spark, flows), zones_frame(spark, [])).collect()
     assert assert_local_optimum(flows, areas) == {node: g[0] for g in groups for node in g}
     assert {row.trip_ends for row in areas} == {15, 16}
+
+
+def test_a_chain_of_ever_busier_zones_is_divided_in_few_steps(spark, monkeypatch):
+    store = Mock(wraps=communities.materialize)
+    monkeypatch.setattr(communities, "materialize", store)
+    flows = {(node, node + 1): 100 + node for node in range(80)}
+    areas = communities.service_areas(edge_frame(spark, flows), zones_frame(spark, [])).collect()
+    assert_local_optimum(flows, areas)
+    assert store.call_count < len(flows)
