@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -24,15 +25,21 @@ def require_table_name(name: str) -> None:
         raise SettingsError(f"{name!r} is not a table name; use letters, digits, '_' and '-'")
 
 
-def partitioned_writer(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
-    """A writer that gives each partition a few files of a good size.
+def file_writer(
+    rows: DataFrame, partition_by: Sequence[str] = (), rebalance: bool = True
+) -> DataFrameWriter:
+    """A writer that gives each partition a few files of a good size, and is safe to run again.
 
     Rebalancing gathers the rows of small partitions and splits a hot one over many tasks, where
     repartitioning would send it whole to one.
+
+    A write that is killed leaves its finished tasks' files under its attempt number, and a later
+    append with the same number would publish them as its own. Each write therefore draws one.
     """
-    if not columns:
-        return rows.write
-    return rows.hint("rebalance", *columns).write.partitionBy(*columns)
+    if partition_by and rebalance:
+        rows = rows.hint("rebalance", *partition_by)
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 @dataclass(frozen=True)
@@ -71,7 +78,7 @@ class TableStore(ABC):
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         # Under a session default of 'dynamic', an overwrite would leave old partitions behind.
-        return partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        return file_writer(rows, partition_by).option("partitionOverwriteMode", "static")
 
     @abstractmethod
     def _save(self, writer: DataFrameWriter, name: str) -> None: ...

@@ -14,7 +14,7 @@ from cabstand.files import Files, literal_pattern
 from cabstand.functions.clock import month_start
 from cabstand.schema import no_rows, quoted
 from cabstand.sinks.ledger import Ledger
-from cabstand.sinks.stores import partitioned_writer
+from cabstand.sinks.stores import file_writer
 
 Revision = Callable[[DataFrame], DataFrame]
 
@@ -108,7 +108,13 @@ class StoredTable:
         staging = self._files.make_folder(f"{self.path}/_changes", "rows")
         revise(self.read(partitions)).select(*self._columns).write.mode("append").parquet(staging)
         staged = staging.rsplit("/", 1)[-1]
-        self._pending.record(change, partitions=list(partitions), rows=staged, **facts)
+        filled = self.partitions_of(self._staged_rows(staged))
+        if strays := sorted(set(filled).difference(partitions)):
+            self._files.discard_folder(staging)
+            raise ValueError(f"{change} would replace partitions that it has not read: {strays}")
+        self._pending.record(
+            change, partitions=list(partitions), filled=filled, rows=staged, **facts
+        )
         self._finish(change)
         self._files.discard_folder(staging)
 
@@ -136,20 +142,22 @@ class StoredTable:
 
     def _finish(self, change: str) -> None:
         note = self._pending.facts(change)
-        staging = literal_pattern(f"{self.path}/_changes/{note['rows']}")
-        rows = self.spark.read.schema(self.schema).parquet(staging)
-        self.overwrite_partitions(rows)
+        self.overwrite_partitions(self._staged_rows(note["rows"]))
         # A dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
-        for emptied in set(note["partitions"]).difference(self.partitions_of(rows)):
+        for emptied in set(note["partitions"]).difference(note["filled"]):
             nothing = no_rows(self.spark, self.schema).drop(self._partitioning.name)
             nothing.write.mode("overwrite").parquet(self._folder_of(emptied))
         self._pending.hand_over(change, self.changes)
 
+    def _staged_rows(self, name: str) -> DataFrame:
+        folder = literal_pattern(f"{self.path}/_changes/{name}")
+        return self.spark.read.schema(self.schema).parquet(folder)
+
     def _folder_of(self, value: str) -> str:
         return f"{self.path}/{self._partitioning.name}={value}"
 
     def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
         name, value, grouped = self._partitioning
         rows = rows.select(*self._columns).withColumn(name, value)
-        writer = rows.write.partitionBy(name) if grouped else partitioned_writer(rows, [name])
+        writer = file_writer(rows, [name], rebalance=not grouped)
         writer.mode(mode).option("partitionOverwriteMode", scope).parquet(self.path)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,7 +12,7 @@ from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.stores import CatalogStore, ConnectorStore, FolderStore
 from cabstand.sinks.table import Partitioning, StoredTable
-from tests.builders import data_files, frame, trip, zones_frame
+from tests.builders import data_files, frame, trip, write_file, zones_frame
 from tests.comparison import assert_same_rows, rows_of
 from tests.stops import stopping
 
@@ -121,6 +122,26 @@ def test_a_stopped_update_is_finished_exactly_once(two_days, stop):
     assert days_in(two_days) == [1, 1, 2]
 
 
+def test_an_update_may_not_spill_into_other_partitions(spark, two_days):
+    strays = frame(spark, [trip("2023-03-02")] * 2)
+    with pytest.raises(ValueError, match="2023-03-02"):
+        two_days.update("stray", ["2023-03-01"], lambda rows: strays)
+    two_days.recover()
+    assert days_in(two_days) == [1, 2]
+
+
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, two_days, tmp_path):
+    finished_task = "_temporary/0/task_202301010000_0001_m_000000"
+    write_file(Path(two_days.path, finished_task, "pickup_date=2023-03-07/left.parquet"), [trip()])
+    two_days.append(frame(spark, [trip()]))
+    assert days_in(two_days) == [1, 2, 7]
+
+    write_file(tmp_path / "plain" / finished_task / "left.parquet", [trip()])
+    store = FolderStore(spark, str(tmp_path))
+    store.write(frame(spark, [trip()]), "plain", "append")
+    assert store.read("plain").count() == 1
+
+
 def test_compaction_merges_only_crowded_partitions(spark, two_days):
     for _ in range(2):
         two_days.append(frame(spark, [trip("2023-03-02")]))
