@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions.logic import all_of
-from cabstand.scratch import materialize
+from cabstand.scratch import cached, materialize
 
 # The keys of a stream cannot be counted in advance, so each is split this many ways.
 STREAM_SALTS = 16
@@ -27,15 +27,16 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left join on equal keys: the columns of `rows`, then the lookup's other columns.
 
     A lookup that passes the size check is broadcast, and `rows` is not shuffled. Any other goes
-    through `salted_join`, which also explains `spread_by`.
+    through `salted_join`, which also explains `spread_by` and `key_counts`.
     """
     if fits_broadcast(lookup):
         return _join(rows, F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how, spread_by)
+    return salted_join(rows, lookup, keys, how, spread_by, key_counts)
 
 
 def salted_join(
@@ -44,19 +45,23 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     spread_by: Sequence[str] = (),
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like `lookup_join`, but no machine holds the whole lookup and no task a whole hot key.
 
     A hot key is split in proportion to its share of the rows, and only the lookup rows of hot
     keys are repeated. A row's part follows from its input partition, which separates even
     identical rows, and from the `spread_by` columns. Both are the same when a task is retried.
+
+    Finding the hot keys runs `rows` once more. A caller that has a cheaper way to the `count` of
+    each key, such as the scan below a chain of joins, passes it as `key_counts`.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     if rows.isStreaming:
         rows, lookup = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup))
     else:
-        hot = F.broadcast(hot_keys(rows, keys))
+        hot = F.broadcast(hot_keys(rows, keys, key_counts))
         rows, lookup = (null_safe_join(side, hot, keys, "left") for side in (rows, lookup))
     salts = F.coalesce("_salts", F.lit(1))
     part = F.hash(*keys, *spread_by).cast("long") + F.spark_partition_id()
@@ -66,16 +71,17 @@ def salted_join(
     return joined.drop("_salt")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def hot_keys(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Keys that would fill over a quarter of a shuffle partition, with the `_salts` they need.
 
     Whatever the size of the data, there are fewer than four such keys per shuffle partition.
     """
     parts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = counts.agg(F.sum("_rows")).first()[0] or 1
-    salts = F.ceil(F.col("_rows") / total * parts).cast("int")
-    return counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1)
+    counts = rows.groupBy(*keys).count() if counts is None else counts.select(*keys, "count")
+    with cached(counts):
+        total = counts.agg(F.sum("count")).first()[0] or 1
+        salts = F.ceil(F.col("count") / total * parts).cast("int")
+        return materialize(counts.select(*keys, salts.alias("_salts")).where(F.col("_salts") > 1))
 
 
 def null_safe_join(
