@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,10 @@ from cabstand.scratch import materialize, scratch_path, scratch_space
 # Ids may be null or repeated, so a document is found again by its id and a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_key")
 
+# A screen is a Bloom filter of at most this many 64-bit cells, whatever the number of its keys.
+_MAX_SCREEN_CELLS = 1 << 21
+_KEYS_PER_CELL = _BITS_PER_KEY = 4
+
 
 def document_key(id_column: str, text_column: str) -> list[Column]:
     return [F.col(id_column).alias("doc_id"), F.xxhash64(or_empty(text_column)).alias("text_key")]
@@ -36,6 +41,29 @@ def result_of(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(result.schema).parquet(literal_pattern(path))
 
 
+def fetch(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows with a stored table on the document key, shuffling few that do not match."""
+    return null_safe_join(_screened(rows, wanted, passing=True), wanted, DOCUMENT_KEY, how)
+
+
+def _screened(rows: DataFrame, wanted: DataFrame, passing: bool) -> DataFrame:
+    """The rows that pass, or fail, a Bloom filter of the wanted keys. No wanted row fails it.
+
+    Past tens of millions of keys the filter fills up and lets more rows through, which costs a
+    larger shuffle and changes no result.
+    """
+    cells = min(wanted.count() // _KEYS_PER_CELL + 1, _MAX_SCREEN_CELLS)
+    hashed, one = F.xxhash64(*DOCUMENT_KEY), F.lit(1).cast("long")
+    places = (F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    cell = F.pmod(F.shiftright(hashed, 6 * _BITS_PER_KEY), cells).alias("cell")
+    screen = wanted.groupBy(cell).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.select("*", cell).join(F.broadcast(screen), "cell", "left")
+    passes = F.col("bits").bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes if passing else ~passes).select(*rows.columns)
+
+
 def kept_documents(
     docs: DataFrame, decisions: DataFrame, id_column: str, text_column: str
 ) -> DataFrame:
@@ -46,13 +74,12 @@ def kept_documents(
     """
     keyed = docs.select(*document_key(id_column, text_column), F.struct("*").alias("document"))
     dropped = materialize(decisions.where(~F.col("kept")).select(*DOCUMENT_KEY).distinct())
-    kept = null_safe_join(keyed, dropped, DOCUMENT_KEY, "anti")
+    kept = _screened(keyed, dropped, passing=False).union(fetch(keyed, dropped, "anti"))
     resent = null_safe_join(decisions.where("kept"), dropped, DOCUMENT_KEY, "semi")
     resent = materialize(resent.select(*DOCUMENT_KEY))
     if not resent.isEmpty():
         chosen = F.min_by("document", F.xxhash64(F.to_json("document"))).alias("document")
-        rows = null_safe_join(keyed, resent, DOCUMENT_KEY, "semi")
-        kept = kept.unionByName(rows.groupBy(*DOCUMENT_KEY).agg(chosen))
+        kept = kept.union(fetch(keyed, resent, "semi").groupBy(*DOCUMENT_KEY).agg(chosen))
     return kept.select("document.*")
 
 

@@ -36,8 +36,11 @@ def readable(text: Column | str) -> Column:
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Runs of whole texts, each within `max_bytes` but for its last text."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    """Runs of whole texts, each within `max_bytes` but for its last text.
+
+    Each text is charged 32 bytes more, which bounds the number of texts in a run too.
+    """
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 32
     firsts = run_starts((np.cumsum(sizes) - sizes) // max_bytes)
     for first, end in zip(firsts, [*firsts[1:], len(texts)]):
         yield texts[first:end]
