@@ -6,6 +6,8 @@ The folder holds `documents` (doc_id, text, source), `labels` (doc_id, quality),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ from cabstand.llm import recipe
 from cabstand.llm.credentials import GENERAL_DETECTORS, scan_secrets
 from cabstand.llm.decontamination import find_leaks
 from cabstand.llm.exact_dedup import group_copies
+from cabstand.llm.language import LanguageModel
 from cabstand.llm.licenses import scan_licenses
+from cabstand.llm.near_dedup import group_near_copies
 from cabstand.llm.quality import score_quality
 from cabstand.llm.recipe import read_table
+from cabstand.llm.tokens import count_tokens
 from cabstand.operators.joins import null_safe_join
 
 
@@ -89,6 +94,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with its class of near copies, which is named after the one that stays."""
+    classes = group_near_copies(read_table(spark, folder, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "kept")
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's chance of being good, learnt from the labels that are not held out."""
     docs = read_table(spark, folder, "documents")
@@ -100,5 +111,25 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability under a model of the documents that are not held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = recipe.is_language_holdout()
+    scores = LanguageModel.fit(docs.where(~held_out)).score(docs)
+    perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens")).alias("perplexity")
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:], perplexity)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's tokens, and where to cut it to fit the context window.
+
+    `tokenizers` is the folder of the model file, by default that in `TOKENIZER_DIR`.
+    """
+    model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], recipe.TOKENIZER_FILE)
+    counts = count_tokens(read_table(spark, folder, "documents"), model, recipe.TOKEN_LIMIT)
+    over_limit = (F.col("n_tokens") > recipe.TOKEN_LIMIT).alias("over_limit")
+    return counts.select("doc_id", "n_bytes", "n_tokens", over_limit, "fit_chars", "fit_tokens")
+
+
 def _listed(labels: Column) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
