@@ -6,7 +6,9 @@ from argparse import Namespace
 
 from cabstand.cli.arguments import AddParser, add_command, session_for
 from cabstand.maintenance.fact_table import FactTable
+from cabstand.maintenance.report_sync import SyncedReports
 from cabstand.plans.ingest import RawTable, ingest
+from cabstand.sinks.table import TARGET_FILE_BYTES
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.deliveries import Delivery
 from cabstand.sources.zone_csv import read_zone_file
@@ -35,6 +37,21 @@ def add_commands(add: AddParser) -> None:
     parser.add_argument("--zones", required=True, help=_ZONES)
     parser.add_argument("--built-with", required=True, help="the lookup of the batch run")
 
+    parser = add_command(add, "compact", compact)
+    parser.add_argument("fact_table", help=_FACT_TABLE)
+    parser.add_argument("--file-bytes", type=int, default=TARGET_FILE_BYTES, help="the target size")
+
+    parser = add_command(add, "history", history)
+    parser.add_argument("fact_table", help=_FACT_TABLE)
+
+    parser = add_command(add, "rollback", rollback)
+    parser.add_argument("fact_table", help=_FACT_TABLE)
+    parser.add_argument("version", type=int, help="the version to restore, as `history` shows it")
+
+    parser = add_command(add, "sync-reports", sync_reports)
+    parser.add_argument("fact_table", help=_FACT_TABLE)
+    parser.add_argument("output", help="the folder of the four reports")
+
 
 def load(arguments: Namespace) -> None:
     """Load each newly delivered trip file into the raw table, once."""
@@ -62,6 +79,31 @@ def relabel(arguments: Namespace) -> None:
     print(f"rewrote {len(FactTable(spark, arguments.fact_table).relabel(old, new))} dates")
 
 
+def compact(arguments: Namespace) -> None:
+    """Merge the small files of each date of the fact table."""
+    fact = FactTable(session_for(arguments), arguments.fact_table)
+    print(f"rewrote {len(fact.compact(arguments.file_bytes))} dates")
+
+
+def history(arguments: Namespace) -> None:
+    """List the versions of the fact table, with what made each and its deliveries."""
+    for version in FactTable(session_for(arguments), arguments.fact_table).history():
+        print(version.number, version.made_by, *version.delivery_ids)
+
+
+def rollback(arguments: Namespace) -> None:
+    """Restore an earlier version of the fact table, as a new version."""
+    fact = FactTable(session_for(arguments), arguments.fact_table)
+    print(f"rewrote {len(fact.roll_back(arguments.version))} dates")
+
+
+def sync_reports(arguments: Namespace) -> None:
+    """Bring the four reports in line with the fact table, reading only its changed dates."""
+    spark = session_for(arguments)
+    reports = SyncedReports(spark, FactTable(spark, arguments.fact_table), arguments.output)
+    print(f"read {len(reports.sync())} dates")
+
+
 def _report(verb: str, deliveries: list[Delivery]) -> None:
     print(f"{verb} {len(deliveries)} files")
     for delivery in deliveries:

@@ -57,6 +57,18 @@ class Files:
         """The visible entries of a folder; none if it does not exist."""
         return self.matching(f"{literal_pattern(folder)}/*")
 
+    def names(self, folder: str, prefix: str = "") -> list[str]:
+        """The sorted names of a folder's visible entries that begin with `prefix`."""
+        names = (status.getPath().getName() for status in self._beginning_with(folder, prefix))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def count(self, folder: str, prefix: str) -> int:
+        return len(self._beginning_with(folder, prefix))
+
+    def _beginning_with(self, folder: str, prefix: str):
+        system, location = self._resolve(literal_pattern(f"{folder}/{prefix}") + "*")
+        return system.globStatus(location) or ()
+
     def read_text(self, path: str) -> str:
         system, location = self._resolve(path)
         stream = system.open(location)

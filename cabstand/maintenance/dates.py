@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.table import Partitioning, StoredTable
@@ -15,14 +16,15 @@ def trips_by_date(spark: SparkSession, path: str) -> StoredTable:
 
 
 def refresh_dates(table: StoredTable, trips: DataFrame, is_new: Column) -> list[str]:
-    """Rebuild, from all of `trips`, each date on which a new row is valid. Returns those dates.
+    """Merge the valid new rows of `trips` into the stored dates that they touch, and return those.
 
-    A new file brings late rows for old dates. Writing the file alone would replace each such
-    date by its few late rows; rebuilding the date keeps the rest, and can safely be repeated.
+    A new file brings late rows for old dates. Writing the file alone would replace each such date
+    by its few late rows. The older rows come from the table, so no older raw file is read, and
+    stored rows that count as new give way, so the merge can safely be repeated.
     """
-    valid = keep_valid(trips)
-    dates = table.partitions_of(valid.where(is_new))
-    table.overwrite_partitions(valid.where(is_on_dates(F.to_date(PICKUP), dates)))
+    new = keep_valid(trips.where(is_new)).select(*TRIPS.names)
+    dates = table.partitions_of(new)
+    table.update(f"merge-{uuid.uuid4().hex}", dates, lambda stored: stored.where(~is_new).union(new))
     return dates
 
 

@@ -1,9 +1,11 @@
-"""Changes to the stored fact table: republished files and renamed zones."""
+"""Changes to the stored fact table: new trips, republished files, renamed zones and rollbacks."""
 
 from __future__ import annotations
 
-import itertools
+import hashlib
 import uuid
+from collections.abc import Collection, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +15,34 @@ from cabstand.errors import InputError
 from cabstand.files import Files, literal_pattern
 from cabstand.functions.logic import all_of
 from cabstand.operators.copies import thin_copies
-from cabstand.schema import FACT, REQUIRED_ZONE_COLUMNS, ROUTE_NAMES, quoted
+from cabstand.schema import FACT, REQUIRED_ZONE_COLUMNS, ROUTE_NAMES, no_rows, quoted
 from cabstand.scratch import materialize
 from cabstand.sinks.ledger import Ledger
-from cabstand.sinks.table import Partitioning, StoredTable
+from cabstand.sinks.table import TARGET_FILE_BYTES, Partitioning, Revision, StoredTable
 from cabstand.sources.deliveries import Delivery, delivered_rows, newest_editions
 from cabstand.trips.fact import FACT_PARTITION, build_fact
 from cabstand.trips.zones import ROLES, in_both_roles, with_zone_names
 
+_UPKEEP = "upkeep-"
+
+# What the note of each backfill, relabelling and rollback carries forward: the stored lookup in
+# force, the files that have given way to another edition, and the deliveries ever applied.
+_FIRST_STATE = {"lookup": None, "replaced_files": [], "deliveries": []}
+
+
+class Version(NamedTuple):
+    """A state of the table, the kind of change that made it, and the deliveries that it took in."""
+
+    number: int
+    made_by: str
+    delivery_ids: list[int]
+
 
 class FactTable:
-    """A fact table in Parquet, partitioned by pickup date, as the batch job stores it.
+    """A fact table in Parquet, partitioned by pickup date, as the batch job or a stream stores it.
 
-    Each change rewrites only the dates it affects, and can be rerun after a stop.
+    Each change rewrites only the dates it affects, makes a version, and can be rerun after a stop.
+    Once the table has been relabelled, new rows are named by that lookup, whatever `zones` says.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -33,17 +50,58 @@ class FactTable:
         self._path = path
         by_date = Partitioning.by_date(FACT_PARTITION)
         self._table = StoredTable(spark, path, _stored_layout(spark, path), by_date)
-        self._backfilled = Ledger(spark, f"{path}/_backfilled")
 
     def create(self, trips: DataFrame, zones: DataFrame) -> None:
-        """Build the table afresh."""
+        """Build the table afresh, as version 0."""
         fact = build_fact(trips, zones)
         by_date = Partitioning.by_date(FACT_PARTITION)
         self._table = StoredTable(self._spark, self._path, fact.schema, by_date)
         self._table.overwrite(fact)
 
-    def read(self) -> DataFrame:
-        return self._table.read()
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
+        return self._table.read(dates)
+
+    def read_version(self, version: int) -> DataFrame:
+        return self._table.read_version(version)
+
+    def dates(self) -> list[str]:
+        return self._table.partitions()
+
+    def file_counts(self) -> DataFrame:
+        """The number of data `files` of each `pickup_date`."""
+        counts = self._table.file_counts()
+        return counts.select(F.col("partition").cast("date").alias(FACT_PARTITION), "files")
+
+    def version(self) -> int:
+        self._require_table()
+        return self._table.version
+
+    def history(self) -> list[Version]:
+        """Every finished version, oldest first."""
+        self._require_table()
+        versions = [Version(0, "build", [])]
+        for note in self._table.notes_after(0):
+            if not note["is_pending"]:
+                made_by = note.get("made_by") or note["change"].split("-")[0]
+                versions.append(Version(note["version"], made_by, note.get("delivery_ids", [])))
+        return versions
+
+    def dates_changed_since(self, version: int) -> list[str]:
+        notes = self._table.notes_after(version)
+        return sorted({date for note in notes for date in note["partitions"]})
+
+    def reader_notes(self, reader: str) -> Ledger:
+        """A ledger for a job that follows the table. A rebuild clears it along with the versions."""
+        name = hashlib.sha256(reader.encode()).hexdigest()
+        return Ledger(self._spark, f"{self._path}/_changes/readers/{name}")
+
+    def append(self, change: str, trips: DataFrame, zones: DataFrame) -> None:
+        """Add raw trips once under the name `change`, but none of a file that has been replaced."""
+        self._table.recover()
+        current = trips.where(~F.col("source_file").isin(self._state()["replaced_files"]))
+        fact = build_fact(current, self._lookup_or(zones))
+        all_columns = no_rows(self._spark, self._table.schema)
+        self._table.append(change, all_columns.unionByName(fact, allowMissingColumns=True))
 
     def backfill(
         self, deliveries: DataFrame, landed_trips: DataFrame, zones: DataFrame
@@ -53,21 +111,30 @@ class FactTable:
         An edition replaces all of its file's rows, so older editions can be skipped and all
         files go in together: a date is rewritten once, however many deliveries touch it.
         """
+        return self.replace_files(newest_editions(deliveries), landed_trips, zones)
+
+    def replace_files(
+        self, editions: Sequence[Delivery], landed_trips: DataFrame, zones: DataFrame
+    ) -> list[Delivery]:
+        """Make one version of those editions, one per file, that are new, and return them."""
         self._open_for_change()
-        applied = set(self._backfilled.keys())
-        editions = [d for d in newest_editions(deliveries) if str(d.delivery_id) not in applied]
+        state = self._state()
+        editions = [new for new in editions if new.delivery_id not in state["deliveries"]]
         if not editions:
             return []
-        incoming = build_fact(delivered_rows(landed_trips, editions), zones)
-        outdated = F.col("source_file").isin([edition.source_file for edition in editions])
+        ids, names = map(list, zip(*editions))
+        incoming = build_fact(delivered_rows(landed_trips, editions), self._lookup_or(zones))
+        outdated = F.col("source_file").isin(names)
         affected = self.read().where(outdated).unionByName(incoming, allowMissingColumns=True)
-        self._table.update(
-            f"backfill-{uuid.uuid4().hex}",
+        state["deliveries"] = state["deliveries"] + ids
+        state["replaced_files"] = sorted({*state["replaced_files"], *names})
+        self._change(
             self._table.partitions_of(affected),
             lambda stored: stored.where(~outdated).unionByName(incoming, allowMissingColumns=True),
+            made_by="backfill",
+            state=state,
+            delivery_ids=ids,
         )
-        for edition in editions:
-            self._backfilled.record(str(edition.delivery_id), source_file=edition.source_file)
         return editions
 
     def relabel(self, built_with: DataFrame, zones: DataFrame) -> list[str]:
@@ -78,40 +145,70 @@ class FactTable:
         table remembers each later lookup, so relabelling to the same one again does nothing.
         """
         self._open_for_change()
-        version = next(n for n in itertools.count(1) if f"lookup-{n}" not in self._table.changes)
-        old = self._read_lookup(version - 1) if version > 1 else built_with
+        old = self._lookup_or(built_with)
         changed = materialize(_changed_ids(old, zones))
         if changed.isEmpty():
             return []
-        kept = zones.select(*REQUIRED_ZONE_COLUMNS)
-        kept.write.mode("overwrite").parquet(self._lookup_path(version))
-        new = self._read_lookup(version)
+        name = uuid.uuid4().hex
+        zones.select(*REQUIRED_ZONE_COLUMNS).write.parquet(f"{self._path}/_lookups/{name}")
         flagged = in_both_roles(self.read(), changed)
-        affected = flagged.where(F.col("pickup_changed") | F.col("dropoff_changed"))
-        dates = self._table.partitions_of(affected)
-        self._table.update(
-            f"lookup-{version}", dates, lambda rows: with_zone_names(_unlabel(rows, old), new)
+        dates = self._table.partitions_of(flagged.where("pickup_changed OR dropoff_changed"))
+        self._change(
+            dates,
+            lambda rows: with_zone_names(_unlabel(rows, old), self._read_lookup(name)),
+            made_by="relabel",
+            state=self._state() | {"lookup": name},
         )
         return dates
 
-    def _open_for_change(self) -> None:
+    def roll_back(self, version: int) -> list[str]:
+        """Make a new version with the rows and lookup of an earlier one; return the dates written.
+
+        Deliveries that are undone stay noted as applied, so the next backfill leaves them out.
+        """
+        self._open_for_change()
+        dates = self.dates_changed_since(version)
+        restored = self._table.read_version(version, dates)
+        state = self._state(version) | {"deliveries": self._state()["deliveries"]}
+        self._change(dates, lambda _: restored, made_by="rollback", state=state, restored=version)
+        return dates
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge each date's files into as few as its size calls for; return the dates rewritten."""
+        self._require_table()
+        return self._table.compact(target_bytes)
+
+    def _change(self, dates: Collection[str], revise: Revision, **facts: Any) -> None:
+        self._table.update(f"{_UPKEEP}{self._table.version + 1}", dates, revise, **facts)
+
+    def _state(self, version: int | None = None) -> dict[str, Any]:
+        """The state at a version, by default the last."""
+        made = [int(change.removeprefix(_UPKEEP)) for change in self._table.changes.keys(_UPKEEP)]
+        last = max((number for number in made if version is None or number <= version), default=0)
+        return self._table.changes.facts(f"{_UPKEEP}{last}")["state"] if last else {**_FIRST_STATE}
+
+    def _require_table(self) -> None:
         if not Files(self._spark).exists(self._path):
             raise InputError(f"there is no fact table at {self._path}")
+
+    def _open_for_change(self) -> None:
+        self._require_table()
         self._table.recover()
 
-    def _lookup_path(self, version: int) -> str:
-        return f"{self._path}/_lookups/{version}"
+    def _lookup_or(self, zones: DataFrame) -> DataFrame:
+        name = self._state()["lookup"]
+        return self._read_lookup(name) if name else zones
 
-    def _read_lookup(self, version: int) -> DataFrame:
-        return self._spark.read.parquet(literal_pattern(self._lookup_path(version)))
+    def _read_lookup(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(literal_pattern(f"{self._path}/_lookups/{name}"))
 
 
 def _stored_layout(spark: SparkSession, path: str) -> StructType:
     """The declared columns, and any others that the table holds, which a rewrite must not lose."""
-    dates = [entry for entry in Files(spark).children(path) if entry.is_folder]
+    dates = Files(spark).names(path, f"{FACT_PARTITION}=")
     if not dates:
         return FACT
-    stored = spark.read.parquet(literal_pattern(dates[0].path)).schema
+    stored = spark.read.parquet(literal_pattern(f"{path}/{dates[0]}")).schema
     return StructType([*FACT, *(column for column in stored if column.name not in FACT.names)])
 
 
@@ -136,7 +233,7 @@ def _unlabel(fact: DataFrame, zones: DataFrame) -> DataFrame:
     Of an id's listings only the least is kept, which is a plain filter. Only where that very
     listing is repeated do identical rows have to be counted and thinned.
     """
-    least_listing = (
+    least_listing = materialize(
         zones.groupBy("locationid", F.struct("borough", "zone").alias("listing"))
         .agg(F.count("*").alias("times"))
         .groupBy("locationid")
@@ -151,10 +248,12 @@ def _unlabel(fact: DataFrame, zones: DataFrame) -> DataFrame:
     repeats = F.coalesce("pickup_times", F.lit(1)) * F.coalesce("dropoff_times", F.lit(1))
     columns = [quoted(name) for name in fact.columns if name not in ROUTE_NAMES]
     rows = (
-        in_both_roles(fact, materialize(least_listing))
+        in_both_roles(fact, least_listing)
         .where(from_least_listing)
         .select(*columns, repeats.alias("_repeats"))
     )
+    if least_listing.where("times > 1").isEmpty():
+        return rows.drop("_repeats")
     repeated = F.col("_repeats") > 1
     thinned = thin_copies(rows.where(repeated), "_repeats")
     return rows.where(~repeated).union(thinned).drop("_repeats")

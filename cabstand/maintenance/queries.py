@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.maintenance import dates, stored_reports
 from cabstand.maintenance.fact_table import FactTable
 from cabstand.maintenance.lookup import StoredLookup, merge_edition
+from cabstand.maintenance.report_sync import SyncedReports
 from cabstand.schema import PICKUP, ROUTE_NAMES
 from cabstand.scratch import materialize
 from cabstand.sinks.stores import output_folder
 from cabstand.sources.dataset import Dataset
-from cabstand.sources.deliveries import is_in_newest_file
+from cabstand.sources.deliveries import all_editions, file_names, is_in_newest_file
 from cabstand.sources.zone_csv import parse_zone_lines
 from cabstand.trips.fact import FACT_TABLE
 from cabstand.trips.rules import keep_valid
@@ -55,19 +58,39 @@ def republished_file_backfill(
 ) -> DataFrame:
     """The fact table by file and date, after each file gave way to its newest edition."""
     data = Dataset(spark, data_dir)
-    zones = data.zones()
-    fact = FactTable(spark, f"{output_folder(spark, output)}/{FACT_TABLE}")
-    fact.create(data.trips(), zones)
-    fact.backfill(data.deliveries(), data.landed_trips(), zones)
-    return (
-        fact.read()
-        .groupBy("source_file", "pickup_date")
-        .agg(
-            F.count("*").alias("trip_count"),
-            F.sum("fare_amount").alias("total_fare"),
-            F.sum("total_amount_with_tip").alias("total_revenue"),
+    fact = _stored_fact(data, output_folder(spark, output))
+    fact.backfill(data.deliveries(), data.landed_trips(), data.zones())
+    return _takings(fact.read(), "source_file", "pickup_date")
+
+
+def report_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The rows of the four stored reports, brought in line with a backfill of the fact table."""
+    data, folder = Dataset(spark, data_dir), output_folder(spark, output)
+    fact = _stored_fact(data, folder)
+    reports = SyncedReports(spark, fact, folder)
+    reports.sync()
+    fact.backfill(data.deliveries(), data.landed_trips(), data.zones())
+    reports.sync()
+    return reports.read()
+
+
+def fact_table_rollback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every version of the fact table by date, after the first republication has been undone."""
+    data = Dataset(spark, data_dir)
+    fact = _stored_fact(data, output_folder(spark, output))
+    editions, landed, zones = all_editions(data.deliveries()), data.landed_trips(), data.zones()
+    for edition in editions:
+        fact.replace_files([edition], landed, zones)
+    first_files = set(file_names(data.trips()))
+    republished = (n for n, edition in enumerate(editions) if edition.source_file in first_files)
+    fact.roll_back(next(republished, 0))
+    versions = (
+        fact.read_version(number).withColumns(
+            {"version": F.lit(number), "delivery_id": F.lit(max(ids, default=None)).cast("long")}
         )
+        for number, _, ids in fact.history()
     )
+    return _takings(reduce(DataFrame.union, versions), "version", "delivery_id", "pickup_date")
 
 
 def zone_lookup_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -83,8 +106,7 @@ def zone_relabel_trips(spark: SparkSession, data_dir: str, output: str | None =
     """The fact table by route, after its zone names were brought up to the next edition."""
     data = Dataset(spark, data_dir)
     zones = data.zones()
-    fact = FactTable(spark, f"{output_folder(spark, output)}/{FACT_TABLE}")
-    fact.create(data.trips(), zones)
+    fact = _stored_fact(data, output_folder(spark, output))
     edition = parse_zone_lines(data.zone_lines())
     fact.relabel(zones, materialize(merge_edition(zones, edition.records)))
     return (
@@ -94,6 +116,20 @@ def zone_relabel_trips(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def _stored_fact(data: Dataset, folder: str) -> FactTable:
+    fact = FactTable(data.spark, f"{folder}/{FACT_TABLE}")
+    fact.create(data.trips(), data.zones())
+    return fact
+
+
+def _takings(fact: DataFrame, *keys: str) -> DataFrame:
+    return fact.groupBy(*keys).agg(
+        F.count("*").alias("trip_count"),
+        F.sum("fare_amount").alias("total_fare"),
+        F.sum("total_amount_with_tip").alias("total_revenue"),
+    )
+
+
 def _keep_current(
     kind: type[stored_reports.StoredReport], spark: SparkSession, data_dir: str, output: str | None
 ) -> DataFrame:

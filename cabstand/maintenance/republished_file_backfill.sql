@@ -1,16 +1,4 @@
-WITH newest AS (
-    SELECT source_file, delivery_id
-    FROM deliveries
-    WHERE status = 'complete' AND source_file GLOB 'yellow_tripdata_*.parquet'
-    QUALIFY row_number() OVER (
-        PARTITION BY source_file ORDER BY arrived_at DESC, delivery_id DESC
-    ) = 1
-),
-current_rows AS (
-    SELECT * FROM trips ANTI JOIN newest USING (source_file)
-    UNION ALL BY NAME
-    SELECT * FROM {{sources/delivered_trips}} SEMI JOIN newest USING (delivery_id)
-),
+WITH current_rows AS {{maintenance/newest_trips}},
 fact AS (WITH trips AS (FROM current_rows) FROM {{trips/trips_cleaned}})
 SELECT source_file, pickup_date, count(*) AS trip_count,
        sum(fare_amount) AS total_fare, sum(total_amount_with_tip) AS total_revenue

@@ -45,6 +45,21 @@ def median_and_spread(counted: DataFrame, keys: Sequence[str], count_as: str) ->
     return exact_quantiles(deviations, [*keys, "median"], {"spread": 50}, count_as)
 
 
+def thinned(counted: DataFrame, keys: Sequence[str], points: int) -> DataFrame:
+    """A `histogram` of at most `points` of each group's values, which can be merged with others.
+
+    Rare neighbours are counted under the least of them, so no position in a group of n moves by
+    more than n / `points`. Smaller groups are unchanged.
+    """
+    step = F.floor(F.col("_size") / points) + 1
+    return (
+        _with_positions(counted, keys)
+        .groupBy(*keys, F.ceil(F.col("_position") / step).alias("_point"))
+        .agg(F.min("value").alias("value"), F.sum("frequency").alias("frequency"))
+        .drop("_point")
+    )
+
+
 def _with_positions(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
     ascending = Window.partitionBy(*keys).orderBy("value")
     so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)

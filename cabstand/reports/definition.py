@@ -24,7 +24,11 @@ class Report:
 
     def build(self, fact: DataFrame) -> DataFrame:
         """The report over fact rows, in its order."""
-        return self.in_order(self.summarise(fact))
+        return self.in_order(self.rows(fact))
+
+    def rows(self, fact: DataFrame) -> DataFrame:
+        """The report over fact rows, in no order."""
+        return self.summarise(fact)
 
     def summarise(self, rows: DataFrame) -> DataFrame:
         measures = [measure.alias(name) for name, measure in self.measures().items()]
@@ -54,8 +58,8 @@ class AdditiveReport(Report):
     def grain(self) -> tuple[str, ...]:
         return (*self.keys, *self.detail)
 
-    def build(self, fact: DataFrame) -> DataFrame:
-        return super().build(self.totals(fact))
+    def rows(self, fact: DataFrame) -> DataFrame:
+        return self.summarise(self.totals(fact))
 
     def totals(self, fact: DataFrame) -> DataFrame:
         """Per grain: `trips`, `trips_with_tip`, and each summed column under its own name."""

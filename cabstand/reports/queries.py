@@ -43,5 +43,5 @@ def borough_avg_fare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(report: Report, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
-    rows = report.build(read_fact(spark, data_dir))
+    rows = report.rows(read_fact(spark, data_dir))
     return report.in_order(output_store(spark, output).replace(rows, report.name))

@@ -95,4 +95,18 @@ DRIVER_PATTERNS = Report(
     min_trips=50,
 )
 
+# All of that report but its medians, which do not add up.
+DRIVER_PATTERN_MEANS = AdditiveReport(
+    name=DRIVER_PATTERNS.name,
+    keys=DRIVER_PATTERNS.keys,
+    summed=("fare_amount", "tip_percentage", "trip_distance"),
+    measures=lambda: {
+        "trip_count": F.sum("trips"),
+        "avg_fare": mean_per_trip("fare_amount"),
+        "avg_tip_pct": mean_tip_percentage(),
+        "avg_distance": mean_per_trip("trip_distance"),
+    },
+    min_trips=DRIVER_PATTERNS.min_trips,
+)
+
 STANDARD_REPORTS = (HOURLY_STATS, ZONE_REVENUE, DAILY_SUMMARY, DRIVER_PATTERNS)

@@ -28,8 +28,11 @@ class Ledger:
     def __contains__(self, key: str) -> bool:
         return self._files.exists(self._path(key))
 
-    def keys(self) -> list[str]:
-        names = (entry.name for entry in self._files.children(self._folder))
+    def __len__(self) -> int:
+        return self._files.count(self._folder, _PREFIX)
+
+    def keys(self, prefix: str = "") -> list[str]:
+        names = self._files.names(self._folder, _PREFIX + quote(prefix, safe=""))
         return sorted(unquote(name.removeprefix(_PREFIX).removesuffix(_SUFFIX)) for name in names)
 
     def record(self, key: str, **facts: Any) -> None:

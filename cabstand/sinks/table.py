@@ -1,4 +1,10 @@
-"""A plain Parquet table whose partitions can be updated in place, each change exactly once."""
+"""A plain Parquet table whose partitions can be updated in place, each change exactly once.
+
+A change is written once, already partitioned, beside the table. It is then noted as pending, and
+carried out by renames alone, which a later run completes if this one stops. The folders that it
+replaces move to `_changes/retired`, where they keep the earlier versions readable. Nothing here
+deletes them: expire that folder as the table's retention policy says.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +12,11 @@ import uuid
 from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabstand.errors import InputError
 from cabstand.files import Files, literal_pattern
 from cabstand.functions.clock import month_start
 from cabstand.schema import no_rows, quoted
@@ -18,11 +25,11 @@ from cabstand.sinks.stores import file_writer
 
 Revision = Callable[[DataFrame], DataFrame]
 
-SMALL_FILE_BYTES = 4 * 1024**2
+TARGET_FILE_BYTES = 128 * 1024**2
 
 
 class Partitioning(NamedTuple):
-    """The name of a table's partition column, and its value for a row. The value is never null.
+    """The name of a table's partition column, and its value for a row: a date, number or digest.
 
     Rows are shuffled by that value before a write, unless they are known to arrive grouped by it.
     """
@@ -49,8 +56,9 @@ class StoredTable:
     """A partitioned Parquet folder with a known schema and one writer at a time.
 
     Any Parquet reader can use the folder: the bookkeeping lies in `_changes`, which readers skip.
-    Partitions are named by their values as text, as `partitions_of` returns them.
-    `changes` has a note for each finished update, with its `partitions` and the caller's facts.
+    Partitions are named by their values as text, as `partitions_of` returns them. `changes` has a
+    note for each finished change, with the `version` it made, its `partitions` and the caller's
+    facts. A change whose name has been applied before does nothing.
     """
 
     def __init__(
@@ -65,99 +73,197 @@ class StoredTable:
         self._pending = Ledger(spark, f"{path}/_changes/pending")
         self.changes = Ledger(spark, f"{path}/_changes/applied")
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or only the given partitions, without even listing the others."""
-        wanted = [self.path] if partitions is None else map(self._folder_of, partitions)
-        folders = [literal_pattern(folder) for folder in wanted if self._files.exists(folder)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self._columns)
+    @property
+    def version(self) -> int:
+        """The number of changes finished since the table was last overwritten."""
+        return len(self.changes)
+
+    def partitions(self) -> list[str]:
+        """The partitions that the table holds."""
+        return self._partitions_in(self.path)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that `rows` fall into."""
         values = rows.select(self._partitioning.value.alias("value")).distinct()
         return sorted(row.value for row in values.select(F.col("value").cast("string")).collect())
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or only the given partitions, without even listing the others.
+
+        While a change is half made, this is the version before it.
+        """
+        if len(self._pending):
+            return self.read_version(self.version, partitions)
+        if partitions is None:
+            folders = [self.path] if self._files.exists(self.path) else []
+        else:
+            folders = [self._folder_of(name) for name in self.partitions() if name in partitions]
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_pattern, folders)).select(*self._columns)
+
+    def read_version(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
+        """The table, or the given partitions, as they were after `version` changes."""
+        if not 0 <= version <= self.version:
+            raise InputError(f"{self.path} has the versions 0 to {self.version}, not {version}")
+        folders = {name: self._folder_of(name) for name in self.partitions()}
+        for note in reversed(self.notes_after(version)):
+            retired = self._retired_by(note["version"])
+            moved = self._partitions_in(retired) if note["is_pending"] else note["replaced"]
+            folders = {name: path for name, path in folders.items() if name not in note["new"]}
+            folders |= {name: self._folder_of(name, retired) for name in moved}
+        wanted = [path for name, path in folders.items() if partitions is None or name in partitions]
+        if not wanted:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        rows = reader.parquet(*map(literal_pattern, wanted))
+        rows = rows.where(F.col("_metadata.file_name") < _appended_prefix(version + 1))
+        name = self._partitioning.name
+        if name in self.schema.names:
+            value = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+            rows = rows.withColumn(name, value.cast(self.schema[name].dataType))
+        return rows.select(*self._columns)
+
+    def notes_after(self, version: int) -> list[dict[str, Any]]:
+        """The notes of the changes since a version, in order, with one that `is_pending` last."""
+        notes = [
+            {**ledger.facts(change), "change": change, "is_pending": ledger is self._pending}
+            for ledger in (self.changes, self._pending)
+            for change in ledger.keys()
+        ]
+        return sorted((n for n in notes if n["version"] > version), key=lambda n: n["version"])
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, and its record of changes, by rows that do not come from it."""
-        self._write(rows, "overwrite", "static")
+        self._overwrite(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into, and leave the others untouched."""
-        self._write(rows, "overwrite", "dynamic")
+        """Replace the partitions that `rows` fall into. This makes no version and leaves no note."""
+        self._overwrite(rows, "dynamic")
 
-    def append(self, rows: DataFrame) -> None:
-        self._write(rows, "append", "static")
+    def append(self, change: str, rows: DataFrame, **facts: Any) -> None:
+        """Add rows, in new files."""
+        if self._is_new(change):
+            self._commit(change, self._writer(rows), None, facts)
 
     def update(
         self, change: str, partitions: Collection[str], revise: Revision, **facts: Any
     ) -> None:
-        """Replace the given partitions by `revise` of their present rows.
+        """Replace the given partitions by `revise` of their present rows. Emptied ones go."""
+        if self._is_new(change):
+            writer = self._writer(revise(self.read(partitions))) if partitions else None
+            self._commit(change, writer, partitions, facts)
 
-        The new rows are first stored aside and noted as pending; only then is the table touched.
-        A run that stops half way is finished from those stored rows by the next `update` or
-        `recover`. A `change` whose name has been applied before does nothing.
+    def file_counts(self) -> DataFrame:
+        """Each `partition`, as text, with its number of data `files` and their `bytes`."""
+        if not self.partitions():
+            return no_rows(self.spark, "partition string, files long, bytes long")
+        listing = self.spark.read.format("binaryFile").load(literal_pattern(self.path))
+        partition = F.col(self._partitioning.name).cast("string").alias("partition")
+        counts = F.count("*").alias("files"), F.sum("length").alias("bytes")
+        return listing.groupBy(partition).agg(*counts)
+
+    def compact(self, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> list[str]:
+        """Rewrite the partitions that have more files than their bytes call for, and return them.
+
+        Merged files are smaller than their parts, which can call for fewer still, so this goes on
+        until no partition has more than `spare_files` too many.
         """
         self.recover()
-        if change in self.changes:
-            return
-        if not partitions:
-            self.changes.record(change, partitions=[], **facts)
-            return
+        allowance, rewritten = F.ceil(F.col("bytes") / target_bytes), set()
+        while True:
+            crowded = self.file_counts().where(F.col("files") > allowance + spare_files)
+            allowances = dict(crowded.select("partition", allowance).collect())
+            if not allowances:
+                return sorted(rewritten)
+            change = f"compaction-{uuid.uuid4().hex}"
+            self._commit(change, self._merging_writer(allowances), allowances, {})
+            rewritten.update(allowances)
+
+    def recover(self) -> None:
+        """Finish the change that an earlier run left pending, if there is one."""
+        for change in self._pending.keys():
+            self._finish(change)
+
+    def _is_new(self, change: str) -> bool:
+        self.recover()
+        return change not in self.changes
+
+    def _commit(
+        self,
+        change: str,
+        writer: DataFrameWriter | None,
+        replacing: Collection[str] | None,
+        facts: dict[str, Any],
+    ) -> None:
         staging = self._files.make_folder(f"{self.path}/_changes", "rows")
-        revise(self.read(partitions)).select(*self._columns).write.mode("append").parquet(staging)
-        staged = staging.rsplit("/", 1)[-1]
-        filled = self.partitions_of(self._staged_rows(staged))
-        if strays := sorted(set(filled).difference(partitions)):
+        if writer:
+            writer.mode("append").parquet(staging)
+        filled, present = self._partitions_in(staging), self.partitions()
+        partitions = set(filled if replacing is None else replacing)
+        if strays := sorted(set(filled) - partitions):
             self._files.discard_folder(staging)
             raise ValueError(f"{change} would replace partitions that it has not read: {strays}")
         self._pending.record(
-            change, partitions=list(partitions), filled=filled, rows=staged, **facts
+            change,
+            version=self.version + 1,
+            rows=staging.rsplit("/", 1)[-1],
+            is_append=replacing is None,
+            partitions=sorted(partitions),
+            new=sorted(partitions.difference(present)),
+            replaced=sorted(set(replacing or ()).intersection(present)),
+            **facts,
         )
         self._finish(change)
         self._files.discard_folder(staging)
 
-    def compact(self, max_small_files: int = 8) -> list[str]:
-        """Rewrite the partitions that appends have left with many small files, and return them."""
-        self.recover()
-        if not self._files.children(self.path):
-            return []
-        listing = self.spark.read.format("binaryFile").load(literal_pattern(self.path))
-        crowded = (
-            listing.where(F.col("length") < SMALL_FILE_BYTES)
-            .groupBy(F.col(self._partitioning.name).cast("string").alias("value"))
-            .count()
-            .where(F.col("count") > max_small_files)
-        )
-        partitions = sorted(row.value for row in crowded.collect())
-        if partitions:
-            self.update(f"compaction-{uuid.uuid4().hex}", partitions, lambda rows: rows)
-        return partitions
-
-    def recover(self) -> None:
-        """Finish the update that an earlier run left pending, if there is one."""
-        for change in self._pending.keys():
-            self._finish(change)
-
     def _finish(self, change: str) -> None:
+        """Each step takes what is left to do from the folders, so it can be repeated."""
         note = self._pending.facts(change)
-        self.overwrite_partitions(self._staged_rows(note["rows"]))
-        # A dynamic overwrite skips a partition that gets no rows, which would keep its old ones.
-        for emptied in set(note["partitions"]).difference(note["filled"]):
-            nothing = no_rows(self.spark, self.schema).drop(self._partitioning.name)
-            nothing.write.mode("overwrite").parquet(self._folder_of(emptied))
+        staging, retired = f"{self.path}/_changes/{note['rows']}", self._retired_by(note["version"])
+        for name in sorted(set(note["replaced"]).difference(self._partitions_in(retired))):
+            self._files.rename(self._folder_of(name), self._folder_of(name, retired))
+        for name in self._partitions_in(staging):
+            staged, target = self._folder_of(name, staging), self._folder_of(name)
+            if note["is_append"] and name not in note["new"]:
+                prefix = _appended_prefix(note["version"])
+                for file in self._files.names(staged):
+                    self._files.rename(f"{staged}/{file}", f"{target}/{prefix}{file}")
+            else:
+                self._files.rename(staged, target)
         self._pending.hand_over(change, self.changes)
 
-    def _staged_rows(self, name: str) -> DataFrame:
-        folder = literal_pattern(f"{self.path}/_changes/{name}")
-        return self.spark.read.schema(self.schema).parquet(folder)
-
-    def _folder_of(self, value: str) -> str:
-        return f"{self.path}/{self._partitioning.name}={value}"
-
-    def _write(self, rows: DataFrame, mode: str, scope: str) -> None:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         name, value, grouped = self._partitioning
         rows = rows.select(*self._columns).withColumn(name, value)
-        writer = file_writer(rows, [name], rebalance=not grouped)
-        writer.mode(mode).option("partitionOverwriteMode", scope).parquet(self.path)
+        return file_writer(rows, [name], rebalance=not grouped)
+
+    def _merging_writer(self, allowances: dict[str, int]) -> DataFrameWriter:
+        """Deals each partition's rows to as many tasks as it is allowed files."""
+        name, value, _ = self._partitioning
+        files = F.map_from_arrays(F.lit(list(allowances)), F.lit(list(allowances.values())))
+        spread = F.hash(*self._columns).cast("long") + F.spark_partition_id()
+        slot = F.pmod(spread, files[value.cast("string")])
+        rows = self.read(allowances).withColumns({name: value, "_slot": slot})
+        dealt = rows.repartition(name, "_slot").drop("_slot")
+        return file_writer(dealt, [name], rebalance=False).option("maxRecordsPerFile", 0)
+
+    def _overwrite(self, rows: DataFrame, scope: str) -> None:
+        writer = self._writer(rows).mode("overwrite")
+        writer.option("partitionOverwriteMode", scope).parquet(self.path)
+
+    def _partitions_in(self, folder: str) -> list[str]:
+        prefix = f"{self._partitioning.name}="
+        return [name[len(prefix) :] for name in self._files.names(folder, prefix)]
+
+    def _folder_of(self, partition: str, parent: str | None = None) -> str:
+        return f"{parent or self.path}/{self._partitioning.name}={partition}"
+
+    def _retired_by(self, version: int) -> str:
+        return f"{self.path}/_changes/retired/{version}"
+
+
+def _appended_prefix(version: int) -> str:
+    """Begins the names of the files that a version adds to a folder. It sorts after `part-`."""
+    return f"v{version:010d}-"

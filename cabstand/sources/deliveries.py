@@ -34,6 +34,13 @@ def is_trip_file() -> Column:
     return name.startswith(prefix) & name.endswith(suffix)
 
 
+def all_editions(deliveries: DataFrame) -> list[Delivery]:
+    """Every complete delivery of a trip file, in order of arrival."""
+    complete = deliveries.where(is_complete() & is_trip_file())
+    in_order = sorted(complete.select(*ARRIVAL_ORDER, "source_file").collect())
+    return [Delivery(row.delivery_id, row.source_file) for row in in_order]
+
+
 def first_editions(deliveries: DataFrame) -> list[Delivery]:
     """The first complete delivery of each trip file, in order of arrival."""
     return _one_per_file(deliveries, F.min(F.struct(*ARRIVAL_ORDER)))

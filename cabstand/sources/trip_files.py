@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -17,6 +18,9 @@ from cabstand.errors import InputError
 from cabstand.files import Entry, Files, literal_pattern
 from cabstand.parallel import run_together
 
+# The partition column of a raw table: a digest of `source_file`, which says nothing of a trip.
+FILE_KEY = "file_key"
+
 
 class _Layout(NamedTuple):
     """The columns of a match as stored, and how many levels below it its data files lie."""
@@ -52,6 +56,13 @@ def read_trip_files(
     them. A file that is cut off or lacks a required column is refused before any row is read.
     """
     paths = [entry.path for entry in list_trip_files(spark, *patterns)]
+    return read_listed_files(spark, paths, keep_stored_names)
+
+
+def read_listed_files(
+    spark: SparkSession, paths: Sequence[str], keep_stored_names: bool = True
+) -> DataFrame:
+    """`read_trip_files` for one or more fully qualified paths, which are not patterns."""
     layouts = run_together(spark, (partial(_layout_of, spark, path) for path in paths))
     groups: dict[_Layout, list[str]] = defaultdict(list)
     for path, layout in zip(paths, layouts):
@@ -93,6 +104,8 @@ def _depth(path: str) -> int:
 
 def _scan(spark: SparkSession, paths: list[str], layout: _Layout, keep_names: bool) -> DataFrame:
     rows = spark.read.schema(layout.columns).parquet(*map(literal_pattern, paths))
-    if not (keep_names and "source_file" in map(str.lower, layout.columns.names)):
-        rows = rows.withColumn("source_file", name_in_path(layout.nesting))
+    name = name_in_path(layout.nesting)
+    if keep_names and "source_file" in map(str.lower, layout.columns.names):
+        name = F.coalesce("source_file", name)
+    rows = rows.withColumn("source_file", name).drop(FILE_KEY)
     return schema.conform(rows, schema.TRIPS, paths[0], schema.REQUIRED_TRIP_COLUMNS)

@@ -1,7 +1,6 @@
 """Structured Streaming jobs whose results do not depend on arrival order, batch size or restarts.
 
 Meters report months late and with wrong clocks, so no job here sets a watermark: one pickup dated
-2041 would close every real hour. State stays small in two other ways. Aggregates whose keys are
-bounded by the calendar live in Spark's state store. Anything that grows with the trips lives in
-tables partitioned by pickup date, of which a batch reads only the dates it touches.
+2041 would close every real hour. Instead, what a job must remember lives in tables partitioned by
+date or month, of which a batch reads only those it touches, and each batch is committed once.
 """

@@ -1,5 +1,5 @@
-"""Live reports. Spark's state store keeps the running totals and emits the keys that changed;
-each batch then rewrites only the months of the stored report that hold those keys.
+"""Live reports. Each batch's counts and sums are added to stored totals, and the report is derived
+anew for the months that changed. No state is held in memory, so no row is ever too late.
 """
 
 from __future__ import annotations
@@ -9,57 +9,53 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.functions.clock import month_start
-from cabstand.operators.joins import lookup_join, null_safe_join
+from cabstand.operators.joins import lookup_join
 from cabstand.reports.standard import HOURLY_STATS
 from cabstand.schema import PICKUP, ROUTE, TRIPS, no_rows
 from cabstand.scratch import cached
 from cabstand.sinks.table import Partitioning, StoredTable
-from cabstand.streaming.job import StreamJob
+from cabstand.streaming.job import TripJob
 from cabstand.trips.fact import build_fact
 from cabstand.trips.rules import keep_valid
 
 
-class LiveReport(StreamJob):
-    """A streaming aggregate, upserted by `keys` into the table `name`. The first key is a time."""
+class LiveReport(TripJob):
+    """The table `name`, derived from totals by `keys`. The first key is a time."""
 
     name: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        layout = self._finish(self._rows(self._aggregate(no_rows(spark, TRIPS)))).schema
+        totals, path = self._totals_of(no_rows(spark, TRIPS)), f"{folder}/{self.name}"
         by_month = Partitioning.by_month(self.keys[0])
-        self._table = StoredTable(spark, f"{folder}/{self.name}", layout, by_month)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return self._aggregate(stream).writeStream.outputMode("update").foreachBatch(self._upsert)
+        self._totals = StoredTable(spark, f"{path}_totals", totals.schema, by_month)
+        self._table = StoredTable(spark, path, self._derive(totals).schema, by_month)
+
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        with cached(self._totals_of(trips)) as added:
+            months = self._totals.partitions_of(added)
+            sums = [F.sum(name).alias(name) for name in added.columns if name not in self.keys]
+            self._totals.update(
+                f"batch-{batch_id}",
+                months,
+                lambda stored: stored.union(added).groupBy(*self.keys).agg(*sums),
+            )
+        if months:
+            self._table.overwrite_partitions(self._derive(self._totals.read(months)))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
     @abstractmethod
-    def _aggregate(self, trips: DataFrame) -> DataFrame:
-        """The stateful aggregate over raw trips."""
-
-    def _rows(self, changed: DataFrame) -> DataFrame:
-        """Report rows for the aggregates that a batch changed."""
-        return changed
-
-    def _finish(self, rows: DataFrame) -> DataFrame:
-        """A last step over the upserted rows of whole months."""
-        return rows
+    def _totals_of(self, trips: DataFrame) -> DataFrame:
+        """The keys of some raw trips, with amounts that can be added up."""
 
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(self._rows(changed)) as rows:
-
-            def upserted(stored: DataFrame) -> DataFrame:
-                others = null_safe_join(stored, rows.select(*self.keys), self.keys, "left_anti")
-                return self._finish(others.select(*rows.columns).union(rows))
-
-            self._table.update(f"batch-{batch_id}", self._table.partitions_of(rows), upserted)
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        """The report rows for the totals of whole months."""
+        return totals
 
 
 class LiveHourlyStats(LiveReport):
@@ -75,18 +71,18 @@ class LiveHourlyStats(LiveReport):
     def read(self) -> DataFrame:
         return HOURLY_STATS.in_order(super().read())
 
-    def _aggregate(self, trips: DataFrame) -> DataFrame:
+    def _totals_of(self, trips: DataFrame) -> DataFrame:
         return HOURLY_STATS.totals(build_fact(trips, self._zones))
 
-    def _rows(self, changed: DataFrame) -> DataFrame:
-        return HOURLY_STATS.summarise(changed)
+    def _derive(self, totals: DataFrame) -> DataFrame:
+        return HOURLY_STATS.summarise(totals)
 
 
 class LiveBoroughDemand(LiveReport):
     """Pickups per borough over the last hour, advancing every quarter of an hour."""
 
     name = "sliding_demand"
-    keys = ("window_start", "pickup_borough")
+    keys = ("window_start", "window_end", "pickup_borough")
     window, slide = "60 minutes", "15 minutes"
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
@@ -94,7 +90,7 @@ class LiveBoroughDemand(LiveReport):
         self._boroughs = boroughs.toDF("pulocationid", "pickup_borough")
         super().__init__(spark, folder)
 
-    def _aggregate(self, trips: DataFrame) -> DataFrame:
+    def _totals_of(self, trips: DataFrame) -> DataFrame:
         pickups = lookup_join(keep_valid(trips), self._boroughs, ["pulocationid"], "left", [PICKUP])
         amounts = {
             "trip_count": F.count("*"),
@@ -110,27 +106,23 @@ class LiveBoroughDemand(LiveReport):
 
 
 class LiveTopRoutes(LiveReport):
-    """Each month's highest-earning routes.
-
-    Valid fares are positive, so totals only grow, and a route can enter the list only in a batch
-    that changes it. Ranking the old list together with the changed routes is therefore exact.
-    """
+    """Each month's highest-earning routes."""
 
     name = "top_routes"
     keys = ("month_start", *ROUTE)
     places = 10
 
-    def _aggregate(self, trips: DataFrame) -> DataFrame:
+    def _totals_of(self, trips: DataFrame) -> DataFrame:
         return (
             keep_valid(trips)
             .groupBy(month_start(PICKUP).alias("month_start"), *ROUTE)
             .agg(F.count("*").alias("trip_count"), F.sum("fare_amount").alias("total_fare"))
         )
 
-    def _finish(self, rows: DataFrame) -> DataFrame:
+    def _derive(self, totals: DataFrame) -> DataFrame:
         by_fare = Window.partitionBy("month_start").orderBy(F.round("total_fare", 2).desc(), *ROUTE)
         return (
-            rows.withColumn("route_rank", F.row_number().over(by_fare))
+            totals.withColumn("route_rank", F.row_number().over(by_fare))
             .where(F.col("route_rank") <= self.places)
             .select("month_start", "route_rank", *ROUTE, "trip_count", "total_fare")
         )

@@ -5,28 +5,38 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cabstand.schema import TRIPS
-from cabstand.sources.trip_files import name_in_path
+from cabstand.sources.trip_files import read_listed_files
+
+# The fixed columns of Spark's `binaryFile` source.
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def file_stream(
-    spark: SparkSession, folder: str, layout: StructType, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, layout: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land anywhere below `folder`, oldest first, in a declared schema."""
-    reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return _reader(spark, layout, files_per_batch).parquet(folder)
 
 
 def trip_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """A `file_stream` of trips. Rows without a `source_file` take the name of their file."""
-    trips = file_stream(spark, folder, TRIPS, files_per_batch)
-    return trips.withColumn("source_file", F.coalesce("source_file", name_in_path()))
+    """The `path` of each trip file that lands anywhere below `folder`, for a `TripJob` to read.
+
+    A stream of the rows themselves would need all files to have one physical schema, and would
+    read a missing column as nulls.
+    """
+    listing = _reader(spark, _LISTING, files_per_batch).format("binaryFile")
+    return listing.load(folder).select("path")
+
+
+def _reader(
+    spark: SparkSession, layout: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    reader = spark.readStream.schema(layout).option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class StreamJob(ABC):
@@ -53,3 +63,23 @@ class StreamJob(ABC):
     @abstractmethod
     def read(self) -> DataFrame:
         """The result as stored so far."""
+
+
+class TripJob(StreamJob):
+    """A job over a `trip_stream`, whose files are brought to the declared schema one by one.
+
+    Rows without a `source_file` take the name of their file. A file that is cut off or lacks a
+    required column stops the job with an error that names it, before anything of its batch is
+    stored. Once the file is mended or taken away, a restart goes on from there.
+    """
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.writeStream.foreachBatch(self._take_files)
+
+    @abstractmethod
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        """Take in a batch of raw trips. Taking the same batch again must change nothing."""
+
+    def _take_files(self, files: DataFrame, batch_id: int) -> None:
+        if paths := sorted(file.path for file in files.collect()):
+            self.take(read_listed_files(self.spark, paths).select(*TRIPS.names), batch_id)

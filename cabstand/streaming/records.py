@@ -6,116 +6,143 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
+from cabstand.maintenance.dates import is_on_dates
+from cabstand.maintenance.fact_table import FactTable
 from cabstand.parallel import run_together
-from cabstand.schema import FACT, METER_RECORD, PICKUP, RIDE
+from cabstand.schema import METER_RECORD, PICKUP, RIDE, no_rows
 from cabstand.scratch import cached
 from cabstand.sinks.table import Partitioning, StoredTable
-from cabstand.streaming.job import StreamJob
+from cabstand.streaming.job import TripJob
 from cabstand.trips import rules
-from cabstand.trips.fact import FACT_PARTITION, FACT_TABLE, build_fact
+from cabstand.trips.fact import FACT_TABLE
 
 BATCHES_PER_COMPACTION = 20
+_SPARE_FILES = 7
 
 _BILLING = StructType([METER_RECORD[name] for name in (*RIDE, "fare_amount")])
 
 
-class LiveFact(StreamJob):
+class LiveFact(TripJob):
     """Cleans and enriches trips as they land, and appends them to a fact table.
 
-    Spark's file sink lists the files of each finished batch, and its readers see only those.
+    That `table` can be relabelled, backfilled, compacted or rolled back whenever the job rests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, zones: DataFrame) -> None:
         super().__init__(spark, folder)
         self._zones = zones
-        by_date = Partitioning.by_date(FACT_PARTITION)
-        self._table = StoredTable(spark, f"{folder}/{FACT_TABLE}", FACT, by_date)
+        self.table = FactTable(spark, f"{folder}/{FACT_TABLE}")
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        # Without the rebalance, every task would write a small file for each late date it meets.
-        fact = build_fact(stream, self._zones).hint("rebalance", FACT_PARTITION)
-        writer = fact.writeStream.format("parquet").partitionBy(FACT_PARTITION)
-        return writer.option("path", self._table.path)
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        self.table.append(f"batch-{batch_id}", trips, self._zones)
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
 
-class DistinctRecords(StreamJob):
+class RecordSet:
+    """A growing table that can tell which of some records it holds.
+
+    Each record is stored with a hash. A lookup reads that column alone, and only of the partitions
+    that the records fall into. Whole records are read and compared only where a hash is found.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, layout: StructType, partitioning: Partitioning
+    ) -> None:
+        self._layout, self._partitioning = layout, partitioning
+        self._hash = F.xxhash64(*layout.names).alias("record_hash")
+        partition = no_rows(spark, layout).select(partitioning.value.alias(partitioning.name))
+        stored = StructType([*layout, StructField("record_hash", LongType()), *partition.schema])
+        self._table = StoredTable(spark, path, stored, partitioning)
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*self._layout.names)
+
+    def add(self, records: DataFrame, batch_id: int) -> None:
+        name, value, _ = self._partitioning
+        self._table.append(f"batch-{batch_id}", records.select("*", self._hash, value.alias(name)))
+
+    def tidy(self, batch_id: int) -> None:
+        """Finish a change that was cut short, and merge the small files now and then."""
+        self._table.recover()
+        if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
+            self._table.compact(spare_files=_SPARE_FILES)
+
+    def resembling(self, records: DataFrame) -> DataFrame:
+        """The stored records that have the hash of one of `records`, which is read thrice."""
+        name, value, _ = self._partitioning
+        stored = set(self._table.partitions())
+        shared = stored and sorted(stored.intersection(self._table.partitions_of(records)))
+        if not shared:
+            return no_rows(records.sparkSession, self._layout)
+        hashes = records.where(is_on_dates(value, shared)).select(self._hash)
+
+        def hits(partitions: list[str]) -> DataFrame:
+            return self._table.read(partitions).join(hashes, "record_hash", "left_semi")
+
+        found = hits(shared).select(F.col(name).cast("string")).distinct().collect()
+        return hits([partition for (partition,) in found]).select(*self._layout.names)
+
+
+class DistinctRecords(TripJob):
     """Passes each valid record on once, however much later its copies arrive.
 
-    The output table is also the memory of what was seen. Copies share a pickup date, so a batch
-    is checked only against its own dates, and a replayed batch finds its rows already there.
+    The output table is also the memory of what was seen.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         by_date = Partitioning.by_date(PICKUP)
-        self._table = StoredTable(spark, f"{folder}/distinct_trips", METER_RECORD, by_date)
+        self._seen = RecordSet(spark, f"{folder}/distinct_trips", METER_RECORD, by_date)
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        records = rules.keep_valid(stream).select(*METER_RECORD.names)
-        return records.writeStream.foreachBatch(self._append_unseen)
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        self._seen.tidy(batch_id)
+        with cached(rules.keep_valid(trips).select(*METER_RECORD.names)) as records:
+            self._seen.add(records.distinct().subtract(self._seen.resembling(records)), batch_id)
 
     def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _append_unseen(self, batch: DataFrame, batch_id: int) -> None:
-        _tidy(self._table, batch_id)
-        seen = self._table.read(self._table.partitions_of(batch))
-        self._table.append(batch.distinct().subtract(seen))
+        return self._seen.read()
 
 
-class RefundMatches(StreamJob):
+class RefundMatches(TripJob):
     """Announces a ride once both its charge and a refund of the whole fare have arrived.
 
-    Both sides are remembered in tables. A batch's charges are matched with the refunds of their
-    months, and older charges are read only for the dates of its refunds. Whatever has not been
-    announced yet is appended. A replay may remember a row twice, which changes no match.
+    Both sides are remembered, a refund as the charge that it reverses. Each side of a batch is
+    matched with the other side, new and stored; stored rows never meet each other again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         by_date, by_month = Partitioning.by_date(PICKUP), Partitioning.by_month(PICKUP)
-        self._charges = StoredTable(spark, f"{folder}/charges", _BILLING, by_date)
-        self._refunds = StoredTable(spark, f"{folder}/refunds", _BILLING, by_month)
-        self._matches = StoredTable(spark, f"{folder}/refunded_rides", _BILLING, by_month)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        dated_refund = rules.is_refund() & F.isnotnull(PICKUP)
-        billings = stream.where(rules.is_valid() | dated_refund).select(*_BILLING.names)
-        return billings.writeStream.foreachBatch(self._take_batch)
+        self._charges = RecordSet(spark, f"{folder}/charges", _BILLING, by_date)
+        self._refunds = RecordSet(spark, f"{folder}/refunds", _BILLING, by_month)
+        self._matches = RecordSet(spark, f"{folder}/refunded_rides", _BILLING, by_month)
+
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        for records in (self._charges, self._refunds, self._matches):
+            records.tidy(batch_id)
+        is_billing = rules.is_valid() | (rules.is_refund() & F.isnotnull(PICKUP))
+        with cached(trips.where(is_billing).select(*_BILLING.names)) as billings:
+            charges, refunds = billings.where(~rules.is_refund()), billings.where(rules.is_refund())
+            refunds = refunds.withColumn("fare_amount", -F.col("fare_amount"))
+            # The matches have listed the files that they read, so no write here affects another.
+            additions = [
+                partial(self._matches.add, self._new_matches(charges, refunds), batch_id),
+                partial(self._charges.add, charges.distinct(), batch_id),
+                partial(self._refunds.add, refunds.distinct(), batch_id),
+            ]
+            run_together(self.spark, additions)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        for table in (self._charges, self._refunds, self._matches):
-            _tidy(table, batch_id)
-        with cached(batch.distinct()) as billings:
-            charges, refunds = billings.where(~rules.is_refund()), billings.where(rules.is_refund())
-            # The matches have listed the files that they read, so no write here affects another.
-            appends = [
-                partial(self._matches.append, self._new_matches(charges, refunds)),
-                partial(self._charges.append, charges),
-                partial(self._refunds.append, refunds),
-            ]
-            run_together(self.spark, appends)
-
-    def _new_matches(self, new_charges: DataFrame, new_refunds: DataFrame) -> DataFrame:
-        months = self._refunds.partitions_of(new_charges.union(new_refunds))
-        charges = self._charges.read(self._charges.partitions_of(new_refunds)).union(new_charges)
-        refunds = self._refunds.read(months).union(new_refunds)
-        refunded = charges.intersect(refunds.withColumn("fare_amount", -F.col("fare_amount")))
-        return refunded.subtract(self._matches.read(months))
-
-
-def _tidy(table: StoredTable, batch_id: int) -> None:
-    """Merge a table's small files now and then, and finish such a merger that was cut short."""
-    if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-        table.compact()
-    else:
-        table.recover()
+    def _new_matches(self, charges: DataFrame, refunds: DataFrame) -> DataFrame:
+        """The rides that now have both sides, less those that had both before."""
+        old_refunds = self._refunds.resembling(charges.union(refunds))
+        all_refunds = refunds.union(old_refunds)
+        old_charges = self._charges.resembling(all_refunds)
+        matched = all_refunds.distinct().intersect(charges.union(old_charges).distinct())
+        return matched.subtract(old_refunds.intersect(old_charges))

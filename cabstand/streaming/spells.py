@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from cabstand.functions.clock import epoch_second, from_epoch_second, month_start
 from cabstand.schema import PICKUP, TRIPS, no_rows
 from cabstand.scratch import cached
+from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.table import Partitioning, StoredTable
-from cabstand.streaming.job import StreamJob
+from cabstand.streaming.job import TripJob
 from cabstand.trips.rules import keep_valid
 
 MAX_GAP_SECONDS = 600
@@ -54,11 +54,13 @@ def join_spells(spells: DataFrame) -> DataFrame:
     )
 
 
-class BusySpells(StreamJob):
+class BusySpells(TripJob):
     """Keeps every spell in a table, by the month in which it began.
 
     Spells under `MIN_TRIPS` are stored too, as a late row may yet lengthen them or join two.
     `session_window` cannot do this: it needs a watermark, or else re-emits all history each batch.
+    After each batch, the time that each month's spells span is noted, so the next one reads only
+    the months within its reach.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -66,30 +68,34 @@ class BusySpells(StreamJob):
         layout = short_spells(no_rows(spark, TRIPS)).schema
         by_month = Partitioning.by_month("first_pickup")
         self._table = StoredTable(spark, f"{folder}/spells", layout, by_month)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return keep_valid(stream).writeStream.foreachBatch(self._absorb)
+        self._spans = Ledger(spark, f"{folder}/spells/_spans")
+
+    def take(self, trips: DataFrame, batch_id: int) -> None:
+        if str(batch_id) in self._spans:
+            return
+        earlier = (str(number) for number in reversed(range(batch_id)))
+        spans = next((self._spans.facts(key) for key in earlier if key in self._spans), {})
+        with cached(short_spells(keep_valid(trips))) as new:
+            arriving = _month_spans(new)
+            months = set(arriving).union(
+                month
+                for month, (first, last) in spans.items()
+                for start, end in arriving.values()
+                if max(first, start) - min(last, end) <= MAX_GAP_SECONDS
+            )
+            self._table.update(
+                f"batch-{batch_id}", months, lambda stored: join_spells(stored.unionByName(new))
+            )
+        untouched = {month: span for month, span in spans.items() if month not in months}
+        self._spans.record(str(batch_id), **untouched, **_month_spans(self._table.read(months)))
 
     def read(self) -> DataFrame:
         return self._table.read().where(F.col("trip_count") >= MIN_TRIPS)
 
-    def _absorb(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.recover()
-        with cached(short_spells(batch)) as new:
-            self._table.update(
-                f"batch-{batch_id}",
-                self._table.partitions_of(self._within_reach(new).unionByName(new)),
-                lambda stored: join_spells(stored.unionByName(new)),
-            )
 
-    def _within_reach(self, new: DataFrame) -> DataFrame:
-        """The stored spells that run through, or come within a gap of, a month with new pickups."""
-        gap = F.make_dt_interval(secs=F.lit(MAX_GAP_SECONDS))
-        reach = F.sequence(
-            month_start(F.col("first_pickup") - gap),
-            month_start(F.col("last_pickup") + gap),
-            F.make_ym_interval(months=F.lit(1)),
-        )
-        months = new.select(month_start("first_pickup").alias("month")).distinct()
-        reaching = self._table.read().withColumn("month", F.explode(reach))
-        return reaching.join(months, "month", "left_semi").drop("month")
+def _month_spans(spells: DataFrame) -> dict[str, list[int]]:
+    """The first and last second of the spells that begin in each month."""
+    spans = spells.groupBy(month_start("first_pickup").cast("string")).agg(
+        F.min(epoch_second("first_pickup")), F.max(epoch_second("last_pickup"))
+    )
+    return {month: span for month, *span in spans.collect()}

@@ -75,6 +75,12 @@ def test_a_batch_run_and_the_upkeep_of_its_tables(spark, cabstand, properties, t
     cabstand("refresh", *job)
     assert "false" not in cabstand("reconcile", *job)
 
+    assert "rewrote 1 dates" in cabstand("rollback", fact, 0)
+    assert cabstand("history", fact) == "0 build\n1 backfill 1\n2 relabel\n3 rollback\n"
+    assert "rewrote 0 dates" in cabstand("compact", fact)
+    assert "read 1 dates" in cabstand("sync-reports", fact, tmp_path / "out")
+    assert "false" not in cabstand("reconcile", *job)
+
 
 def test_missing_or_unreadable_settings_are_explained(cabstand, tmp_path):
     assert "missing settings: trips, output" in cabstand("run", "--zones", "z.csv", status=1)

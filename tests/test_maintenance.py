@@ -6,16 +6,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabstand import schema
+from cabstand.definitions import expand
 from cabstand.errors import InputError
-from cabstand.maintenance import dates
+from cabstand.files import Files
+from cabstand.maintenance import dates, queries
 from cabstand.maintenance.fact_table import FactTable
 from cabstand.maintenance.lookup import StoredLookup
+from cabstand.maintenance.report_sync import SyncedReports
 from cabstand.maintenance.stored_reports import (
     StoredDailySummary,
     StoredHourlyStats,
     StoredZoneRevenue,
 )
+from cabstand.reports.standard import DRIVER_PATTERNS, STANDARD_REPORTS
+from cabstand.sinks.ledger import Ledger
+from cabstand.sinks.stores import FolderStore
 from cabstand.sinks.table import StoredTable
+from cabstand.sources.deliveries import Delivery
 from cabstand.sources.zone_csv import MALFORMED_LINES_TABLE
 from cabstand.trips.fact import build_fact
 from tests.builders import (
@@ -29,7 +36,7 @@ from tests.builders import (
     trip,
     zones_frame,
 )
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.stops import stopping
 
 MARCH, LATE, LATER = map(file_name, ("2023-03", "late", "later"))
@@ -42,12 +49,13 @@ def test_a_late_row_does_not_displace_the_older_rows_of_its_date(spark, tmp_path
     table.overwrite(trips.where(~is_new))
     other_date = data_files(tmp_path / "pickup_date=2023-03-01")
     for _ in range(2):
-        assert dates.refresh_dates(table, trips, is_new) == ["2023-03-07"]
+        assert dates.refresh_dates(table, trips.where(is_new), is_new) == ["2023-03-07"]
     assert_same_rows(table.read(), trips)
     assert other_date and other_date < data_files(tmp_path)
 
 
-def test_a_stopped_backfill_ends_as_if_built_from_the_newest_editions(spark, tmp_path):
+@pytest.mark.parametrize(("rename", "left"), [(1, [(7, MARCH)]), (4, [])], ids=["early", "late"])
+def test_a_stopped_backfill_ends_as_a_build_from_the_newest_editions(spark, tmp_path, rename, left):
     others = [trip(f"2023-03-0{day}", source_file=LATE) for day in (1, 2)]
     newest = [trip("2023-03-02", fare_amount=20.0), trip("2023-03-04")]
     log = [delivery(8, MARCH, "2023-08-01"), delivery(7, MARCH, "2023-08-02")]
@@ -58,12 +66,73 @@ def test_a_stopped_backfill_ends_as_if_built_from_the_newest_editions(spark, tmp
     FactTable(spark, path).create(first, zones)
     unaffected = data_files(tmp_path / "pickup_date=2023-03-01")
 
-    with stopping(StoredTable, "overwrite_partitions", "after"):
+    with stopping(Files, "rename", at_call=rename):
         FactTable(spark, path).backfill(*arrivals, zones)
-    assert FactTable(spark, path).backfill(*arrivals, zones) == [(7, MARCH)]
+    assert FactTable(spark, path).backfill(*arrivals, zones) == left
     assert FactTable(spark, path).backfill(*arrivals, zones) == []
     assert_same_rows(FactTable(spark, path).read(), fact_frame(spark, others + newest))
     assert unaffected and unaffected < data_files(tmp_path)
+    assert not (tmp_path / "pickup_date=2023-03-03").exists()
+
+
+def test_a_rollback_restores_rows_and_lookup_and_keeps_a_bad_delivery_out(spark, tmp_path):
+    fact, zones = FactTable(spark, str(tmp_path)), zones_frame(spark)
+    log = frame(spark, [delivery(1, MARCH, "2023-08-01")], schema.DELIVERIES)
+    landed = frame(spark, [trip("2023-03-09", delivery_id=1)], schema.LANDED_TRIPS)
+    fact.create(frame(spark, [trip()]), zones)
+    fact.relabel(zones, zones_frame(spark, [(1, "Harbour", "Quays", "Core")]))
+    fact.backfill(log, landed, zones)
+
+    assert fact.roll_back(0) == ["2023-03-07", "2023-03-09"]
+    assert fact.backfill(log, landed, zones) == []
+    fact.append("batch-0", frame(spark, [trip()]), zones)
+    assert_same_rows(fact.read(), fact_frame(spark, [trip()] * 2))
+    assert rows_of(fact.read_version(2), "pickup_date", "pickup_zone") == [(date(2023, 3, 9), "Quays")]
+    made_by = ["build", "relabel", "backfill", "rollback", "batch"]
+    assert fact.history() == [(n, kind, [1] * (n == 2)) for n, kind in enumerate(made_by)]
+
+
+def test_synced_reports_lose_withdrawn_rows_without_reading_other_dates(spark, tmp_path):
+    kept = [trip("2023-03-09", source_file=LATE, fare_amount=float(n)) for n in range(1, 60)]
+    edition = [trip("2023-03-05", delivery_id=1)]
+    fact, zones = FactTable(spark, str(tmp_path / "fact")), zones_frame(spark)
+    fact.create(frame(spark, kept + [trip()] * 50 + [trip("2023-01-01")]), zones)
+    reports = SyncedReports(spark, fact, str(tmp_path))
+    assert len(reports.sync()) == 3
+    fact.replace_files([Delivery(1, MARCH)], frame(spark, edition, schema.LANDED_TRIPS), zones)
+
+    # The unaffected date is corrupted for the test, so that reading it would fail.
+    for file in data_files(tmp_path / "fact" / "pickup_date=2023-03-09"):
+        file.write_bytes(b"unreadable")
+    with stopping(FolderStore, "_save", at_call=2):
+        reports.sync()
+    assert reports.sync() == ["2023-01-01", "2023-03-05", "2023-03-07"] and reports.sync() == []
+    for report in STANDARD_REPORTS:
+        stored = spark.read.parquet(str(tmp_path / report.name))
+        assert_same_rows(stored, report.build(fact_frame(spark, kept + edition)))
+
+
+def test_backfilled_reports_equal_those_of_the_newest_editions(spark, odd):
+    def over_newest(sql: str):
+        renamed = "WITH newest AS {{maintenance/newest_trips}} FROM (WITH trips AS (FROM newest) "
+        return run_sql(expand(f"{renamed}{sql})"), odd)
+
+    keys = ", ".join(DRIVER_PATTERNS.keys)
+    medians = (
+        f"SELECT {keys}, quantile_disc(fare_amount, 0.5) AS median_fare, "
+        "quantile_disc(tip_percentage, 0.5) AS median_tip_pct "
+        "FROM {{trips/trips_cleaned}} GROUP BY ALL HAVING count(*) >= 50"
+    )
+    rows = queries.report_backfill(spark, odd)
+    for report, sql in [
+        ("hourly_stats", "FROM {{reports/hourly_stats}}"),
+        ("zone_revenue", "FROM {{reports/zone_revenue}}"),
+        ("daily_summary", "FROM {{reports/daily_summary}}"),
+        ("driver_patterns", "FROM {{reports/payment_pattern_means}}"),
+        ("driver_patterns", medians),
+    ]:
+        expected = over_newest(sql)
+        assert_same_rows(rows.where(rows.report == report).select(expected.column_names), expected)
 
 
 def test_relabelling_undoes_repeats_from_the_lookup_but_keeps_true_copies(spark, tmp_path):
@@ -124,17 +193,21 @@ def test_a_late_trip_repairs_distinct_counts_and_rolls_into_the_next_month(spark
 
 
 @pytest.mark.parametrize(
-    ("when", "write"),
-    [("after", 1), ("before", 2), ("before", 3)],
+    "stop",
+    [
+        (Ledger, "hand_over"),
+        (StoredTable, "overwrite_partitions"),
+        (StoredTable, "_finish", "before", 2),
+    ],
     ids=["within the totals", "before the report rows", "at the second file"],
 )
-def test_a_stopped_catch_up_resumes_without_loss_or_doubling(spark, tmp_path, when, write):
+def test_a_stopped_catch_up_resumes_without_loss_or_doubling(spark, tmp_path, stop):
     log = [delivery(1, LATE, "2023-08-01"), delivery(2, LATER, "2023-08-02")]
     landed = [trip(delivery_id=1), trip("2023-05-02 09:00", delivery_id=2)]
     arrivals = frame(spark, log, schema.DELIVERIES), frame(spark, landed, schema.LANDED_TRIPS)
     report, zones = StoredHourlyStats(spark, str(tmp_path)), zones_frame(spark)
     report.start(frame(spark, [trip()]), zones)
-    with stopping(StoredTable, "overwrite_partitions", when, at_call=write):
+    with stopping(*stop):
         report.catch_up(*arrivals, zones, files_per_merge=1)
 
     restarted = StoredHourlyStats(spark, str(tmp_path))

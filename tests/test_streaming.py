@@ -10,15 +10,19 @@ from math import nan
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from cabstand import schema
 from cabstand.reports.standard import HOURLY_STATS
+from cabstand.sinks.table import StoredTable
+from cabstand.sources.deliveries import Delivery
 from cabstand.streaming import records
 from cabstand.streaming.aggregates import LiveBoroughDemand, LiveHourlyStats, LiveTopRoutes
 from cabstand.streaming.job import file_stream, trip_stream
 from cabstand.streaming.lateness import LatenessRouter
 from cabstand.streaming.spells import BusySpells
 from tests.builders import (
+    LANDED_AS_STORED,
     data_files,
     delivery,
     fact_frame,
@@ -82,6 +86,72 @@ def test_each_landed_record_is_appended_once_under_its_files_name(spark, tmp_pat
     assert (tmp_path / "job" / "trips_cleaned" / "pickup_date=2006-01-01").is_dir()
 
 
+def test_a_streamed_table_that_is_kept_up_equals_a_fresh_build(spark, tmp_path):
+    def stream(name, rows, layout=schema.METER_RECORD):
+        write_file(tmp_path / "landing" / name, rows, layout)
+        job = records.LiveFact(spark, str(tmp_path / "job"), zones)
+        job.catch_up(trip_stream(spark, str(tmp_path / "landing")))
+        return job.table
+
+    zones, renamed = zones_frame(spark), [(1, "Harbour", "Quays", "Core")]
+    revised = frame(spark, [trip(fare_amount=9.0, delivery_id=1)], schema.LANDED_TRIPS)
+    stream("a", [trip(), trip("2023-03-01")])
+    table = stream("b", [trip()])
+    table.relabel(zones, zones_frame(spark, renamed))
+    table.replace_files([Delivery(1, "a")], revised, zones)
+    drifted = [trip(passenger_count=2.0), trip(passenger_count=1.5)]
+    assert stream("c", drifted, LANDED_AS_STORED).compact() == ["2023-03-07"]
+    stream("stale/a", [trip()])
+
+    expected = [trip(source_file="a", fare_amount=9.0), trip(source_file="b")]
+    expected += [trip(source_file="c", passenger_count=2), trip(source_file="d")]
+    assert_same_rows(stream("d", [trip()]).read(), fact_frame(spark, expected, renamed))
+    assert table.dates() == ["2023-03-07"]
+
+
+def test_a_file_without_a_required_column_is_refused_by_name_until_it_is_mended(spark, tmp_path):
+    no_fare = StructType([column for column in schema.TRIPS if column.name != "fare_amount"])
+    write_file(tmp_path / "landing" / "short.parquet", [trip()], no_fare)
+    job = records.LiveFact(spark, str(tmp_path / "job"), zones_frame(spark))
+    with pytest.raises(StreamingQueryException, match="short.parquet lacks .*: fare_amount"):
+        job.catch_up(trip_stream(spark, str(tmp_path / "landing")))
+    write_file(tmp_path / "landing" / "short.parquet", [trip()])
+    job.catch_up(trip_stream(spark, str(tmp_path / "landing")))
+    assert job.read().count() == 1
+
+
+@pytest.fixture
+def partitions_read(monkeypatch) -> list:
+    """The partitions of each read of a stored table, or None for a read of them all."""
+    reads, read = [], StoredTable.read
+
+    def noted(table, partitions=None):
+        reads.append(partitions if partitions is None else sorted(partitions))
+        return read(table, partitions)
+
+    monkeypatch.setattr(StoredTable, "read", noted)
+    return reads
+
+
+@pytest.mark.parametrize(("kind", "fare"), [("DistinctRecords", 18.0), ("RefundMatches", -18.0)])
+def test_whole_records_are_read_only_where_a_hash_is_found(
+    spark, tmp_path, partitions_read, kind, fare
+):
+    job = getattr(records, kind)(spark, str(tmp_path))
+    job.take(frame(spark, [trip(f"2023-03-0{day}") for day in (1, 2, 3)]), 0)
+    late = [trip(at, fare_amount=fare) for at in ("2023-03-01", "2023-03-02 09:00", "2023-03-04")]
+    job.take(frame(spark, late), 1)
+    assert partitions_read == [["2023-03-01", "2023-03-02"], ["2023-03-01"]]
+
+
+def test_only_the_spells_within_reach_are_read(spark, tmp_path, partitions_read):
+    job = BusySpells(spark, str(tmp_path))
+    job.take(frame(spark, map(trip, ["2023-01-15", "2023-02-28 23:55", "2023-04-01"])), 0)
+    partitions_read.clear()
+    job.take(frame(spark, [trip("2023-03-01 00:05")]), 1)
+    assert partitions_read == [["2023-02-01", "2023-03-01"]] * 2
+
+
 def test_a_pickup_far_in_the_future_closes_no_earlier_hour(spark, replayed):
     first, second = [trip(), trip("2041-01-01")], [trip(tip_amount=None), trip("2023-03-08")]
     live = replayed(LiveHourlyStats, first, second, zones=zones_frame(spark))
@@ -115,7 +185,7 @@ def test_copies_are_suppressed_across_files_and_compactions(spark, replayed, tmp
     batches = [[odd, odd], *([other, odd | {"source_file": "again"}] for other in others)]
     distinct = replayed(records.DistinctRecords, *batches)
     assert_same_rows(distinct, frame(spark, [odd, *others], schema.METER_RECORD))
-    assert len(data_files(tmp_path / "job")) == 2
+    assert len(data_files(tmp_path / "job" / "distinct_trips" / "pickup_date=2023-03-07")) == 2
 
 
 def test_a_refund_is_announced_once_whichever_side_comes_first(replayed):
