@@ -2,10 +2,12 @@
 
 A file is one partition of the table, and is noted in a ledger after its rows are stored. If a
 run stops between the two, the next one writes the same partition again, so nothing is doubled.
+Both are keyed by a digest of the file's name, which may be empty or too long for a path.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Mapping
 from functools import partial
@@ -26,7 +28,7 @@ from cabstand.sources.deliveries import (
     file_names,
     first_editions,
 )
-from cabstand.sources.trip_files import fault_of, read_trip_files
+from cabstand.sources.trip_files import FILE_KEY, fault_of, read_trip_files
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,7 @@ class RawTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        by_file = Partitioning("source_file", F.col("source_file"), arrives_grouped=True)
+        by_file = Partitioning(FILE_KEY, F.sha2("source_file", 256), arrives_grouped=True)
         self._table = StoredTable(spark, path, TRIPS, by_file)
         self._loaded = Ledger(spark, f"{path}/_loaded")
 
@@ -45,7 +47,7 @@ class RawTable:
 
     def adopt(self, trips: DataFrame) -> None:
         """Take in files that were obtained before deliveries were logged, skipping known ones."""
-        unseen = [name for name in file_names(trips) if name not in self._loaded]
+        unseen = [name for name in file_names(trips) if _key(name) not in self._loaded]
         self._store(trips.where(F.col("source_file").isin(unseen)), dict.fromkeys(unseen))
 
     def load(self, deliveries: DataFrame, landed_trips: DataFrame) -> list[Delivery]:
@@ -54,7 +56,7 @@ class RawTable:
         A failed or interrupted fetch is never a candidate, so it cannot block a later good one.
         """
         known = set(self._loaded.keys())
-        unseen = [first for first in first_editions(deliveries) if first.source_file not in known]
+        unseen = [new for new in first_editions(deliveries) if _key(new.source_file) not in known]
         origins = {delivery.source_file: delivery.delivery_id for delivery in unseen}
         self._store(delivered_rows(landed_trips, unseen), origins)
         return unseen
@@ -66,7 +68,7 @@ class RawTable:
         """
         known = set(self._loaded.keys())
         landed = Files(self._spark).matching(f"{literal_pattern(landing)}/{TRIP_FILE_PATTERN}")
-        unseen = [entry for entry in landed if entry.name not in known]
+        unseen = [entry for entry in landed if _key(entry.name) not in known]
         checks = (partial(fault_of, self._spark, entry.path) for entry in unseen)
         sound = {}
         for entry, fault in zip(unseen, run_together(self._spark, checks)):
@@ -94,10 +96,14 @@ class RawTable:
         if origins:
             self._table.overwrite_partitions(rows)
         for name, delivery_id in origins.items():
-            self._loaded.record(name, source_file=name, delivery_id=delivery_id)
+            self._loaded.record(_key(name), source_file=name, delivery_id=delivery_id)
 
 
 def ingest(spark: SparkSession, landing: str, raw_table: str) -> list[Delivery]:
     """Load what is new in `landing`, a folder with the `deliveries` and `landed_trips` tables."""
     landed = Dataset(spark, landing)
     return RawTable(spark, raw_table).load(landed.deliveries(), landed.landed_trips())
+
+
+def _key(name: str) -> str:
+    return hashlib.sha256(name.encode()).hexdigest()

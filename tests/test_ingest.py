@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from cabstand.plans.ingest import RawTable, ingest
+from cabstand.plans.queries import ingest_incremental
 from cabstand.sinks.ledger import Ledger
 from cabstand.sources.trip_files import read_trip_files
 from tests.builders import (
@@ -51,6 +52,19 @@ def test_a_broken_fetch_neither_loads_nor_blocks_a_later_one(spark, landing, raw
     assert stored_fares(spark, raw) == LOADED
 
 
+def test_files_of_any_name_load_once_and_block_no_later_one(spark, tmp_path):
+    first, later = ["", "0123", "../a=b:*"], [file_name("é" * 40), file_name("x" * 300), JULY]
+    data = write_data_folder(
+        tmp_path / "data",
+        [trip(source_file=name) for name in first] * 3,
+        deliveries=[delivery(n, name, f"2023-08-0{n + 1}") for n, name in enumerate(later)],
+        landed=[trip(delivery_id=n) for n in range(3)] * 3,
+    )
+    for _ in range(2):
+        files = ingest_incremental(spark, data, str(tmp_path))
+        assert rows_of(files, "source_file", "row_count") == [(n, 3) for n in sorted(first + later)]
+
+
 def test_a_rerun_writes_nothing(spark, landing, raw):
     ingest(spark, landing, raw)
     files = data_files(raw)
