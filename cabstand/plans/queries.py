@@ -1,12 +1,15 @@
-"""Loading as a query over a data folder."""
+"""Loading and publishing as queries over a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.plans.ingest import RawTable, ingest
-from cabstand.sinks.stores import output_folder
+from cabstand.plans.warehouse import Warehouse
+from cabstand.sinks.stores import ConnectorStore, output_folder
 from cabstand.sources.dataset import Dataset
+from cabstand.trips.fact import FACT_TABLE
+from cabstand.trips.inputs import read_fact
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -16,3 +19,20 @@ def ingest_incremental(spark: SparkSession, data_dir: str, output: str | None =
     raw.adopt(Dataset(spark, data_dir).trips())
     ingest(spark, data_dir, path)
     return raw.inventory()
+
+
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Load the five tables through a file connector, and list the partitions that it records."""
+    store = ConnectorStore(
+        spark,
+        f"{output_folder(spark, output)}/taxi",
+        format,
+        options={"compression": "snappy"},
+        table_options={FACT_TABLE: {"compression": "zstd"}},
+        table_option="path",
+    )
+    warehouse = Warehouse(store)
+    warehouse.publish(read_fact(spark, data_dir))
+    return warehouse.partitions()

@@ -32,6 +32,9 @@ class BatchSettings:
     zones: the zone lookup, a CSV file with a header.
     output: a folder, a catalog namespace or a warehouse dataset, as `store` says.
     format, options: the Spark data source of the tables, and its options.
+    table_options: further options for any of the five tables, which win over the shared ones.
+    table_option, partition_option: the options by which a connector takes a table's name and, if
+        it needs one for that, the column by which the fact table is partitioned.
     tables: other names for any of the five tables.
     run_log: the folder in which runs note their progress; `<output>/_runs` for a folder store.
     """
@@ -42,6 +45,9 @@ class BatchSettings:
     store: str = "folder"
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    table_option: str = "table"
+    partition_option: str | None = None
     tables: Mapping[str, str] = field(default_factory=dict)
     limits: Limits = DEFAULT_LIMITS
     run_log: str | None = None
@@ -49,7 +55,7 @@ class BatchSettings:
     def __post_init__(self) -> None:
         needed = _REQUIRED if self.store == "folder" else (*_REQUIRED, "run_log")
         _refuse_unknown([self.store], STORES, "store")
-        _refuse_unknown(self.tables, TABLES, "table")
+        _refuse_unknown([*self.tables, *self.table_options], TABLES, "table")
         for name in self.tables.values():
             require_table_name(name)
         missing = [name for name in needed if not getattr(self, name)]
@@ -74,7 +80,9 @@ class BatchSettings:
         return self.run_log or f"{self.output}/_runs"
 
     def open_store(self, spark: SparkSession) -> TableStore:
-        return STORES[self.store](spark, self.output, self.format, self.options)
+        own = {self.tables.get(table, table): given for table, given in self.table_options.items()}
+        naming = (self.table_option, self.partition_option) if self.store == "connector" else ()
+        return STORES[self.store](spark, self.output, self.format, self.options, own, *naming)
 
 
 def _refuse_unknown(given: Iterable[str], known: Iterable[str], kind: str) -> None:

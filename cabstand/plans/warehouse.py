@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 
@@ -72,23 +72,41 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """Per stored table: its rows, and the trips and revenue that they stand for."""
-        lines = [_summary_line(FACT_TABLE, self.fact(), F.lit(1), F.col("fare_amount"))]
-        trips = F.col("trip_count")
-        for report in STANDARD_REPORTS:
-            rows = self.report(report)
-            has_revenue = "total_revenue" in rows.columns
-            revenue = F.col("total_revenue") if has_revenue else F.col("avg_fare") * trips
-            lines.append(_summary_line(report.name, rows, trips, revenue))
+        lines = (rows.agg(F.lit(table).alias("table_name"), *_amounts(rows)) for table, rows in self)
+        return reduce(DataFrame.union, lines)
+
+    def partitions(self) -> DataFrame:
+        """The `summary` of each partition that has rows, as the store records the partitioning."""
+        lines = []
+        for table, rows in self:
+            columns = self.store.partition_columns(self._stored_name(table), rows.schema)
+            date = F.col(columns[0]) if columns else F.lit(None)
+            place = {
+                "table_name": F.lit(table),
+                "partition_column": F.lit(",".join(columns) or None).cast("string"),
+                "partition_date": date.cast("date"),
+            }
+            lines.append(rows.withColumns(place).groupBy(*place).agg(*_amounts(rows)))
         return reduce(DataFrame.union, lines)
 
+    def __iter__(self) -> Iterator[tuple[str, DataFrame]]:
+        """The name and stored rows of each table."""
+        yield FACT_TABLE, self.fact()
+        for report in STANDARD_REPORTS:
+            yield report.name, self.report(report)
+
     def _stored_name(self, table: str) -> str:
         return self.names.get(table, table)
 
 
-def _summary_line(table: str, rows: DataFrame, trips: Column, revenue: Column) -> DataFrame:
-    return rows.agg(
-        F.lit(table).alias("table_name"),
+def _amounts(table: DataFrame) -> list[Column]:
+    trips, revenue = F.col("trip_count"), F.col("total_revenue")
+    if "trip_count" not in table.columns:
+        trips, revenue = F.lit(1), F.col("fare_amount")
+    elif "total_revenue" not in table.columns:
+        revenue = F.col("avg_fare") * trips
+    return [
         F.count("*").alias("row_count"),
         or_zero(F.sum(trips)).alias("trip_count"),
         or_zero(F.sum(revenue)).alias("revenue"),
-    )
+    ]

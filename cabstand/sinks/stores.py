@@ -7,6 +7,7 @@ import secrets
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -44,12 +45,16 @@ def file_writer(
 
 @dataclass(frozen=True)
 class TableStore(ABC):
-    """Writes and reads tables by name, in any format that Spark has a data source for."""
+    """Writes and reads tables by name, in any format that Spark has a data source for.
+
+    `options` reach every table. `table_options` reach the table they are listed under, and win.
+    """
 
     spark: SparkSession
     location: str
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
     def write(
         self, rows: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
@@ -63,11 +68,11 @@ class TableStore(ABC):
         if mode not in SAVE_MODES:
             raise SettingsError(f"the save mode is one of {', '.join(SAVE_MODES)}, not {mode!r}")
         writer = self._writer(rows, partition_by)
-        self._save(writer.format(self.format).options(**self.options).mode(mode), name)
+        self._save(writer.format(self.format).options(**self._options_of(name)).mode(mode), name)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. `schema` restores column order and types, and lets the table be empty."""
-        reader = self.spark.read.format(self.format).options(**self.options)
+        reader = self.spark.read.format(self.format).options(**self._options_of(name))
         table = self._load(reader, name, schema)
         return table if schema is None else table.select(*map(quoted, schema.names))
 
@@ -76,6 +81,16 @@ class TableStore(ABC):
         self.write(rows, name, partition_by=partition_by)
         return self.read(name, rows.schema)
 
+    def partition_columns(self, name: str, schema: StructType | None = None) -> list[str]:
+        """The columns by which a table's files are laid out; none if its source shows no files."""
+        table = self.read(name, schema)
+        folders = next(iter(table.inputFiles()), "").split("/")[:-1]
+        levels = takewhile(lambda folder: "=" in folder, reversed(folders))
+        return [level.split("=")[0] for level in levels][::-1]
+
+    def _options_of(self, name: str) -> dict[str, str]:
+        return {**self.options, **self.table_options.get(name, {})}
+
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
         # Under a session default of 'dynamic', an overwrite would leave old partitions behind.
         return file_writer(rows, partition_by).option("partitionOverwriteMode", "static")
@@ -111,19 +126,27 @@ class CatalogStore(TableStore):
 class ConnectorStore(TableStore):
     """Each table is `<location>.<name>`, passed to a warehouse connector as `table_option`.
 
-    Warehouses lay out their own storage, so partitioning is left to the connector's `options`.
+    The connector is told the partitioning in Spark's usual way, or, if it wants that as an option
+    of its own, under the name `partition_option`.
     """
 
     table_option: str = "table"
+    partition_option: str | None = None
 
     def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-        return rows.write
+        if not partition_by:
+            return rows.write
+        if self.partition_option:
+            return rows.write.option(self.partition_option, ",".join(partition_by))
+        return super()._writer(rows, partition_by)
 
     def _save(self, writer: DataFrameWriter, name: str) -> None:
         writer.option(self.table_option, f"{self.location}.{name}").save()
 
     def _load(self, reader: DataFrameReader, name: str, schema: StructType | None) -> DataFrame:
-        return reader.option(self.table_option, f"{self.location}.{name}").load()
+        # Warehouses know their tables' schemas, and many refuse to be given one. Files need it.
+        schema = schema if self.table_option == "path" else None
+        return reader.option(self.table_option, f"{self.location}.{name}").load(schema=schema)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

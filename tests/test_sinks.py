@@ -7,10 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from cabstand.errors import SettingsError
+from cabstand.errors import InputError, SettingsError
+from cabstand.files import Files
+from cabstand.plans.settings import BatchSettings
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
-from cabstand.sinks.stores import CatalogStore, ConnectorStore, FolderStore
+from cabstand.sinks.stores import CatalogStore, FolderStore
 from cabstand.sinks.table import Partitioning, StoredTable
 from tests.builders import data_files, frame, trip, write_file, zones_frame
 from tests.comparison import assert_same_rows, rows_of
@@ -66,10 +68,25 @@ def test_a_connector_is_given_the_table_its_options_and_the_mode(spark, tmp_path
             return Writer()
 
     spark.dataSource.register(MadeUpWarehouse)
-    store = ConnectorStore(spark, "city.taxis", "MadeUpWarehouse", {"staging": "somewhere"})
-    store.write(zones_frame(spark), "zones", partition_by=["borough"])
-    expected = {"table": "city.taxis.zones", "staging": "somewhere", "overwrite": True}
-    assert json.loads(receipt.read_text()) == expected
+    settings = BatchSettings(
+        ("trips",),
+        "zones",
+        "city.taxis",
+        "connector",
+        "MadeUpWarehouse",
+        options={"staging": "somewhere", "expiry": "never"},
+        table_options={"trips_cleaned": {"expiry": "5y"}},
+        partition_option="split",
+        tables={"trips_cleaned": "fact"},
+        run_log="runs",
+    )
+    store, shared = settings.open_store(spark), {"staging": "somewhere", "overwrite": True}
+    store.write(zones_frame(spark), "fact", partition_by=["borough"])
+    expected = {"table": "city.taxis.fact", "expiry": "5y", "split": "borough"}
+    assert json.loads(receipt.read_text()) == shared | expected
+    store.write(zones_frame(spark), "zone_revenue")
+    expected = {"table": "city.taxis.zone_revenue", "expiry": "never"}
+    assert json.loads(receipt.read_text()) == shared | expected
 
 
 def test_a_ledger_keeps_each_note_once_under_any_key(spark, tmp_path):
@@ -97,29 +114,62 @@ def days_in(stored: StoredTable) -> list[int]:
 
 
 def test_an_update_applies_once_and_touches_only_its_partitions(two_days):
-    other_day = data_files(f"{two_days.path}/pickup_date=2023-03-02")
+    day, other_day = (data_files(f"{two_days.path}/pickup_date=2023-03-0{n}") for n in (1, 2))
     for _ in range(2):
         two_days.update("double", ["2023-03-01"], doubled)
     assert days_in(two_days) == [1, 1, 2]
     assert other_day and other_day < data_files(two_days.path)
-    assert not data_files(f"{two_days.path}/_changes")
+    assert [file.name for file in data_files(f"{two_days.path}/_changes")] == [day.pop().name]
+
+
+def test_an_update_writes_its_rows_once(two_days):
+    with stopping(StoredTable, "_finish"):
+        two_days.update("double", ["2023-03-01"], doubled)
+    (staged,) = data_files(f"{two_days.path}/_changes")
+    two_days.recover()
+    (published,) = data_files(f"{two_days.path}/pickup_date=2023-03-01")
+    assert published.name == staged.name
 
 
 def test_an_update_can_empty_a_partition(two_days):
     two_days.update("clear", ["2023-03-01"], lambda rows: rows.where("fare_amount < 0"))
     assert days_in(two_days) == [2]
+    assert not Path(two_days.path, "pickup_date=2023-03-01").exists()
 
 
-@pytest.mark.parametrize(
-    "stop",
-    [(Ledger, "record"), (StoredTable, "overwrite_partitions"), (Ledger, "hand_over")],
-    ids=lambda stop: stop[1],
-)
-def test_a_stopped_update_is_finished_exactly_once(two_days, stop):
-    with stopping(*stop):
-        two_days.update("double", ["2023-03-01"], doubled)
-    two_days.update("double", ["2023-03-01"], doubled)
-    assert days_in(two_days) == [1, 1, 2]
+@pytest.mark.parametrize("rename", range(1, 7))
+def test_a_stopped_update_is_unseen_until_it_is_finished_exactly_once(spark, two_days, rename):
+    def update():
+        dates, third = ["2023-03-01", "2023-03-02", "2023-03-03"], frame(spark, [trip("2023-03-03")])
+        two_days.update("mix", dates, lambda r: doubled(r.where(f"day({PICKUP}) = 1")).union(third))
+
+    with stopping(Files, "rename", at_call=rename):
+        update()
+    assert days_in(two_days) == [1, 2]
+    update()
+    assert days_in(two_days) == [1, 1, 3] and two_days.version == 1
+
+
+@pytest.mark.parametrize("rename", range(1, 5))
+def test_a_stopped_append_is_unseen_until_it_is_finished_exactly_once(spark, two_days, rename):
+    rows = frame(spark, [trip("2023-03-02"), trip("2023-03-03")])
+    with stopping(Files, "rename", at_call=rename):
+        two_days.append("more", rows)
+    assert days_in(two_days) == [1, 2]
+    two_days.append("more", rows)
+    assert days_in(two_days) == [1, 2, 2, 3]
+
+
+def test_every_earlier_version_stays_readable(spark, two_days):
+    two_days.append("a", frame(spark, [trip("2023-03-02"), trip("2023-03-03")]))
+    two_days.update("b", ["2023-03-01", "2023-03-02"], lambda r: r.where(f"day({PICKUP}) = 2"))
+    two_days.append("c", frame(spark, [trip("2023-03-01"), trip("2023-03-02")]))
+    two_days.compact()
+    versions = [rows_of(two_days.read_version(version), PICKUP) for version in range(5)]
+    days = ["".join(str(pickup.day) for (pickup,) in rows) for rows in versions]
+    assert days == ["12", "1223", "223", "12223", "12223"]
+    with pytest.raises(InputError, match="versions 0 to 4"):
+        two_days.read_version(5)
 
 
 def test_an_update_may_not_spill_into_other_partitions(spark, two_days):
@@ -133,7 +183,7 @@ def test_an_update_may_not_spill_into_other_partitions(spark, two_days):
 def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, two_days, tmp_path):
     finished_task = "_temporary/0/task_202301010000_0001_m_000000"
     write_file(Path(two_days.path, finished_task, "pickup_date=2023-03-07/left.parquet"), [trip()])
-    two_days.append(frame(spark, [trip()]))
+    two_days.append("more", frame(spark, [trip()]))
     assert days_in(two_days) == [1, 2, 7]
 
     write_file(tmp_path / "plain" / finished_task / "left.parquet", [trip()])
@@ -143,9 +193,11 @@ def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, two_day
 
 
 def test_compaction_merges_only_crowded_partitions(spark, two_days):
-    for _ in range(2):
-        two_days.append(frame(spark, [trip("2023-03-02")]))
-    assert two_days.compact(max_small_files=2) == ["2023-03-02"]
-    assert len(data_files(two_days.path)) == 2
-    assert days_in(two_days) == [1, 2, 2, 2]
-    assert two_days.compact(max_small_files=2) == []
+    first_day = data_files(f"{two_days.path}/pickup_date=2023-03-01")
+    for name in "ab":
+        two_days.append(name, frame(spark, [trip("2023-03-02")]))
+    assert two_days.compact(spare_files=2) == two_days.compact(target_bytes=100) == []
+    assert two_days.compact() == ["2023-03-02"]
+    assert rows_of(two_days.file_counts(), "files") == [(1,), (1,)]
+    assert days_in(two_days) == [1, 2, 2, 2] and first_day < data_files(two_days.path)
+    assert two_days.compact() == []
