@@ -16,6 +16,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cabstand import schema
 from cabstand.errors import InputError
+from cabstand.sources.inference import with_inferred_types
 
 MALFORMED_LINES_TABLE = "malformed_zone_lines"
 
@@ -38,7 +39,10 @@ _RECORD = rf"\A{_ID_FIELD},{_TEXT_FIELD},{_TEXT_FIELD},{_TEXT_FIELD}\z"
 
 
 def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a lookup file whose header names its columns, in any order and case."""
+    """Read a lookup file whose header names its columns, in any order and case.
+
+    Declared columns have their declared types, and any others the types that their contents show.
+    """
     header = spark.read.options(**_READ_OPTIONS).csv(path).columns
     declared = {field.name: field.dataType for field in schema.ZONES}
     layout = StructType(
@@ -46,6 +50,7 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     )
     schema.require_columns(header, schema.REQUIRED_ZONE_COLUMNS, path)
     zones = spark.read.options(**_READ_OPTIONS).schema(layout).csv(path)
+    zones = with_inferred_types(zones, [name for name in header if name.lower() not in declared])
     return schema.conform(zones, schema.ZONES, path, schema.REQUIRED_ZONE_COLUMNS)
 
 

@@ -117,3 +117,24 @@ def test_editions_go_by_arrival_and_then_by_id(spark):
     log = frame(spark, odd_city.DELIVERIES, schema.DELIVERIES)
     assert [first.delivery_id for first in deliveries.first_editions(log)] == [9, 2, 4, 7]
     assert [last.delivery_id for last in deliveries.newest_editions(log)] == [3, 4, 6, 7]
+
+
+def test_undeclared_lookup_columns_take_the_first_type_that_fits_all_their_fields(spark, tmp_path):
+    fields = {
+        "int": ("1", '""'),
+        "bigint": ("-1", "3000000000"),
+        "double": ("1", "2.0"),
+        "date": ("2023-01-31", ""),
+        "timestamp_ntz": ("2023-01-31", "2023-02-01 10:30:00"),
+        "boolean": ("true", "FALSE"),
+        "string.mixed": ("2023-01-31", "2023"),
+        "string.padded": ("1", " 2"),
+        "string.no_date": ("2023-02-31", ""),
+        "string.empty": ("", ""),
+    }
+    lines = [",".join(["LocationID,Borough,Zone", *fields])]
+    lines += [",".join(["7,007,1.5", *values]) for values in zip(*fields.values())]
+    (tmp_path / "zones.csv").write_text("\n".join(lines))
+    zones = read_zone_file(spark, str(tmp_path / "zones.csv"))
+    assert zones.dtypes[4:] == [(name, name.split(".")[0]) for name in fields]
+    assert zones.collect()[1][:7] == (7, "007", "1.5", None, None, 3_000_000_000, 2.0)
