@@ -2,17 +2,18 @@
 
 A trip can pass every fixed rule and still be wrong: nine miles on a two-mile route, or the fare
 of an airport run for a ride of two blocks. Each aspect of a trip is therefore compared with
-trips that are alike in what should determine it.
+trips that are alike in what should determine it. Its route and hour are judged by their rarity.
 """
 
 from __future__ import annotations
 
+import sys
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.numbers import or_zero
+from cabstand.functions.numbers import is_finite, or_zero
 from cabstand.operators.joins import lookup_join
 from cabstand.operators.quantiles import histogram, median_and_spread
 from cabstand.schema import PICKUP, RIDE, ROUTE
@@ -21,7 +22,8 @@ from cabstand.trips.zones import in_both_roles
 
 MIN_PEERS = 20
 
-# Aspects are measured in whole hundredths within this range, which bounds every histogram.
+# Aspects are measured in whole hundredths. For the norms alone, values beyond this range are
+# counted at its ends, which bounds every histogram.
 _STEPS_PER_UNIT = 100
 _MAX_UNITS = 20
 _MIN_SPREAD_STEPS = 5
@@ -30,6 +32,7 @@ _NORM = ("median", "spread")
 _DISTANCE_BANDS_PER_LOG = 8
 _FEES = ("extra", "tolls_amount", "congestion_surcharge", "airport_fee")
 _FEES_PER_UNIT = 20
+_BOROUGHS = ("pickup_borough", "dropoff_borough")
 
 
 class Peers(NamedTuple):
@@ -41,45 +44,51 @@ class Peers(NamedTuple):
 
 
 PEERS = {
-    "route_peers": Peers(("distance", "fees"), ROUTE, ("pickup_borough", "dropoff_borough")),
+    "route_peers": Peers(("distance", "fees", "route"), ROUTE, _BOROUGHS),
     "traffic_peers": Peers(("speed",), ("distance_band", "is_weekend", "pickup_hour")),
     "tariff_peers": Peers(("fare",), ("distance_band", "ratecodeid")),
     "payment_peers": Peers(("tip", "total"), ("payment_type", "vendorid")),
+    "hour_peers": Peers(("hour",), ("is_weekend", "pickup_hour")),
 }
 ASPECTS = tuple(aspect for peers in PEERS.values() for aspect in peers.aspects)
 
+# These have no value to compare. They are unusual in that a trip has few close peers at all.
+_RARITIES = ("route", "hour")
+
 
 def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     """Every valid trip with its `anomaly_score`, its `main_reason` and a deviation per aspect.
 
-    A deviation is the distance from the peers' median in median absolute deviations, or 0 if the
-    aspect is unknown or has too few peers. The score sums ln(1 + deviation²), so several odd
-    aspects outweigh a single extreme one. The trips are scanned twice: for the peers' histograms,
-    and to be scored.
+    A deviation is the distance from the peers' median in median absolute deviations. With too few
+    peers it is taken from wider ones, and at last from the whole city. It is 0 for an unknown
+    amount and the greatest number for one that is not finite. For the route and the hour it is by
+    how much the logarithm of their share of trips falls short of its mean over all trips.
+
+    The score sums ln(1 + deviation²), so several odd aspects outweigh a single extreme one. The
+    trips are scanned twice: for the peers' histograms, and to be scored.
     """
-    trips = _measure(valid)
-    norms = materialize(_norms(trips, zones))
+    trips = measured = _measure(valid)
+    norms = materialize(_norms(measured, zones))
     for key, peers in PEERS.items():
-        names = [f"{aspect}_{measure}" for aspect in peers.aspects for measure in _NORM]
+        names = [f"{aspect}_{measure}" for aspect in peers.aspects for measure in _measures(aspect)]
         own = norms.select(F.col("peers").alias(key), *names).dropna("all", subset=names)
-        trips = lookup_join(trips, own, [key], "left", [PICKUP])
+        trips = lookup_join(trips, own, [key], "left", [PICKUP], measured.groupBy(key).count())
 
     # Higher-order functions keep these steps out of the joins' generated method, which would
     # otherwise grow past the size that the JVM compiles.
-    deviations = F.transform(F.array(*map(_deviation, ASPECTS)), or_zero)
-    squares = F.transform("deviations", lambda deviation: deviation * deviation)
-    product = F.aggregate("squares", F.lit(1.0), lambda so_far, square: so_far * (1 + square))
-    largest = F.array_max("squares")
-    reason = F.lit(list(ASPECTS))[F.array_position("squares", largest) - 1]
+    deviations = F.transform(F.array(*map(_deviation, ASPECTS)), _as_number)
+    score = F.aggregate("sizes", F.lit(0.0), lambda total, size: total + 2 * F.log(F.hypot(size, 1)))
+    largest = F.array_max("sizes")
+    reason = F.lit(list(ASPECTS))[F.array_position("sizes", largest) - 1]
     return (
         trips.withColumn("deviations", deviations)
-        .withColumn("squares", squares)
+        .withColumn("sizes", F.transform("deviations", lambda deviation: F.abs(deviation)))
         .select(
             *RIDE,
             "trip_distance",
             "fare_amount",
             "total_amount",
-            F.log(product).alias("anomaly_score"),
+            score.alias("anomaly_score"),
             F.when(largest > 0, reason).alias("main_reason"),
             *(F.get("deviations", n).alias(f"{name}_deviation") for n, name in enumerate(ASPECTS)),
         )
@@ -98,19 +107,24 @@ def _measure(valid: DataFrame) -> DataFrame:
         "tip": F.try_divide(tip, fare),
         "fees": fees / _FEES_PER_UNIT,
         "total": F.try_divide(F.col("total_amount") - fare - or_zero(tip) - fees, fare),
+        **dict.fromkeys(_RARITIES, F.lit(0.0)),
     }
     return (
         valid.withColumns(values)
         .withColumn("distance_band", F.floor(F.col("distance") * _DISTANCE_BANDS_PER_LOG))
-        .withColumns({f"{aspect}_steps": _in_steps(F.col(aspect)) for aspect in ASPECTS})
+        .withColumns({f"{name}_steps": F.rint(F.col(name) * _STEPS_PER_UNIT) for name in ASPECTS})
         .withColumns({key: _key(peers.close) for key, peers in PEERS.items()})
     )
 
 
-def _in_steps(value: Column) -> Column:
+def _within_range(steps: Column) -> Column:
     """Null stays null. NaN, which sorts above every number, becomes the greatest value."""
-    bounded = F.when(value > _MAX_UNITS, _MAX_UNITS).when(value < -_MAX_UNITS, -_MAX_UNITS)
-    return F.floor(bounded.otherwise(value) * _STEPS_PER_UNIT + 0.5)
+    end = _MAX_UNITS * _STEPS_PER_UNIT
+    return F.when(steps > end, end).when(steps < -end, -end).otherwise(steps).cast("int")
+
+
+def _measures(aspect: str) -> tuple[str, ...]:
+    return ("rarity",) if aspect in _RARITIES else _NORM
 
 
 def _key(columns: tuple[str, ...]) -> Column:
@@ -119,14 +133,14 @@ def _key(columns: tuple[str, ...]) -> Column:
 
 
 def _norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Per key of close `peers`: each aspect's median and spread, or else their wide peers'."""
+    """Per key of close `peers`: the `_measures` of each of their aspects."""
     boroughs = zones.groupBy("locationid").agg(F.xxhash64(F.min("borough")).alias("borough"))
     observations = [
         F.struct(
             F.lit(ASPECTS.index(aspect)).alias("aspect"),
             _key(peers.wide).alias("wide"),
             F.col(key).alias("peers"),
-            F.col(f"{aspect}_steps").alias("steps"),
+            _within_range(F.col(f"{aspect}_steps")).alias("steps"),
         )
         for key, peers in PEERS.items()
         for aspect in peers.aspects
@@ -135,26 +149,33 @@ def _norms(trips: DataFrame, zones: DataFrame) -> DataFrame:
     wide_keys = ["aspect", "wide"]
     close_keys = [*wide_keys, "peers"]
     close = materialize(histogram(observed.dropna(subset=["steps"]), close_keys, F.col("steps")))
-    wide = close.groupBy(*wide_keys, "value").agg(F.sum("frequency").alias("frequency"))
-    norm = F.coalesce("close_norm", "wide_norm")
+    city = _norm(close, ["aspect"]).select("aspect", F.struct(*_NORM).alias("city_norm"))
+    reliable = F.when(F.col("trips") >= MIN_PEERS, F.struct(*_NORM))
+    wide = _norm(close, wide_keys).select(*wide_keys, reliable.alias("wide_norm"))
+    groups, size = materialize(median_and_spread(close, close_keys, "trips")), F.col("trips")
+    usual = groups.groupBy("aspect").agg((F.sum(size * F.log(size)) / F.sum(size)).alias("usual"))
+    rarity = F.greatest(F.round(F.col("usual") - F.log(size), 9), F.lit(0.0))
+    norm = F.coalesce(reliable, "wide_norm", "city_norm").withField("rarity", rarity)
     side_by_side = [
         F.max(F.when(F.col("aspect") == number, norm[measure])).alias(f"{aspect}_{measure}")
         for number, aspect in enumerate(ASPECTS)
-        for measure in _NORM
+        for measure in _measures(aspect)
     ]
-    return (
-        _reliable_norm(close, close_keys, "close_norm")
-        .join(_reliable_norm(wide, wide_keys, "wide_norm"), wide_keys)
-        .groupBy("peers")
-        .agg(*side_by_side)
-    )
+    wider = wide.join(city, "aspect").join(usual, "aspect")
+    return groups.join(wider, wide_keys).groupBy("peers").agg(*side_by_side)
 
 
-def _reliable_norm(counted: DataFrame, keys: list[str], name: str) -> DataFrame:
-    reliable = F.when(F.col("trips") >= MIN_PEERS, F.struct(*_NORM))
-    return median_and_spread(counted, keys, "trips").select(*keys, reliable.alias(name))
+def _norm(counted: DataFrame, keys: list[str]) -> DataFrame:
+    merged = counted.groupBy(*keys, "value").agg(F.sum("frequency").alias("frequency"))
+    return median_and_spread(merged, keys, "trips")
 
 
 def _deviation(aspect: str) -> Column:
+    if aspect in _RARITIES:
+        return F.col(f"{aspect}_rarity")
     spread = F.greatest(f"{aspect}_spread", F.lit(_MIN_SPREAD_STEPS))
     return (F.col(f"{aspect}_steps") - F.col(f"{aspect}_median")) / spread
+
+
+def _as_number(deviation: Column) -> Column:
+    return F.when(~is_finite(deviation), sys.float_info.max).otherwise(or_zero(deviation))

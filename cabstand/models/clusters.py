@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.operators.kmeans import rough_centres, settle, with_nearest_centre
+from cabstand.operators.kmeans import rough_centres, settle, weighted_seeds, with_nearest_centre
 from cabstand.scratch import materialize
 
 _SEGMENT_AXES = ("trip_distance", "trip_duration_min", "fare_amount")
@@ -58,8 +58,9 @@ def segment_trips(valid: DataFrame, k: int = 6, tolerance: float = 0.02) -> Data
         .agg(*(F.avg(axis).alias(axis) for axis in _SEGMENT_AXES), F.count("*").alias("trips"))
         .select(*_SEGMENT_AXES, "trips")
     )
-    start = rough_centres(cells, _SEGMENT_AXES, k, weight="trips")
-    clusters = settle(points, _SEGMENT_AXES, start, k, tolerance)
+    seeds = weighted_seeds(cells, _SEGMENT_AXES, k, "trips")
+    rough = settle(cells, _SEGMENT_AXES, seeds, k, tolerance * 0.75, weight="trips")
+    clusters = settle(points, _SEGMENT_AXES, [cluster.centre for cluster in rough], k, tolerance)
     total = sum(cluster.size for cluster in clusters)
     segments = [
         (number, *map(math.exp, cluster.centre), cluster.size, total)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cabstand.models.linear import LinearScore, fit_linear
 from cabstand.schema import PICKUP, ROUTE
-from cabstand.trips.rules import DEFAULT_LIMITS
 
 _NUMBERS = ("log_miles", "log_miles_squared")
 _CATEGORIES = (*ROUTE, "traffic_hour")
@@ -19,8 +18,8 @@ _CATEGORIES = (*ROUTE, "traffic_hour")
 # With nothing to learn from, assume five minutes a mile.
 _UNTRAINED = LinearScore(intercept=math.log(5))
 
-# Odometer readings under this are a meter that did not run, and say nothing about the pace.
-_LEAST_MILES = 0.1
+# Setting off and pulling up count as this much distance, so the shortest trip still takes time.
+_STARTING_MILES = 0.1
 _DISTANCE_CELLS_PER_LOG = 5
 
 
@@ -52,14 +51,12 @@ class DurationModel:
     def predict(self, valid: DataFrame) -> DataFrame:
         """Each trip's inputs, `actual_minutes` and `predicted_minutes`."""
         minutes = F.exp(F.col("score") + F.col("log_miles"))
-        shortest, longest = F.lit(1 / 60), F.lit(DEFAULT_LIMITS.duration_minutes)
-        believable = F.least(F.greatest(minutes, shortest), longest)
         return self.log_pace.apply(_with_inputs(valid)).select(
             PICKUP,
             *ROUTE,
             "trip_distance",
             F.col("trip_duration_min").alias("actual_minutes"),
-            believable.alias("predicted_minutes"),
+            minutes.alias("predicted_minutes"),
         )
 
 
@@ -75,7 +72,7 @@ def errors(predictions: DataFrame, training: DataFrame) -> DataFrame:
 
 
 def _with_inputs(valid: DataFrame) -> DataFrame:
-    log_miles = F.log(F.greatest("trip_distance", F.lit(_LEAST_MILES)))
+    log_miles = F.log(F.col("trip_distance") + _STARTING_MILES)
     return valid.withColumns(
         {
             "log_miles": log_miles,

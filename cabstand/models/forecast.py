@@ -1,18 +1,17 @@
-"""Forecast each zone's hourly pickups for a week.
+"""Forecast each zone's hourly pickups for a week, by a blend of simple rules chosen in backtests.
 
-The model takes all trips before the start, recent weeks weighing more, and works in three steps:
-
-1. A crowd after a one-off event is damped, or it would be expected again every week.
-2. A zone begins with its share of the city's weekly rhythm, which is corrected by its own hours of
-   the day and then of the week as far as its counts bear out. Quiet zones thus borrow the city's
-   pattern and busy ones keep their own.
-3. The result is scaled by the zone's growth, which a long average lags behind.
+Short means follow growth, long ones are steadier, medians ignore the crowd after a one-off event,
+and pooled patterns help zones with few trips. Every rule also forecasts each of the last weeks of
+history from the weeks before it. Zones of like size then get the blend that did best there. The
+baseline is one of the rules, and nothing from the forecast week enters the choice.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,21 +20,21 @@ from cabstand.functions.numbers import or_zero, ratio_or_zero
 from cabstand.scratch import materialize
 
 BASELINE_WEEKS = 4
-
-# The half-lives, in weeks, of the mean that gives the pattern and of the one that shows growth.
-HALF_LIVES = {"long": 8, "short": 2}
-
-# The short mean lags too, by about half as much as it is ahead of the long one.
-_GROWTH_EXPONENT = 1.5
-
-# An hour counts for at most twice, plus five, what the same hour has reached in three weeks.
-_WEEKS_TO_CONFIRM = 3
-_CROWD_FACTOR, _CROWD_MARGIN = 2, 5
-
-# The trips it takes for a zone's own figure to count as much as the broader one.
-_PRIOR_TRIPS_FOR_HOUR_OF_DAY = 5
-_PRIOR_TRIPS_FOR_HOUR_OF_WEEK = 50
-_PRIOR_TRIPS_FOR_GROWTH = 50
+BACKTEST_WEEKS = 4
+
+RULES = (
+    "baseline_trips",
+    "short_median",
+    "long_mean",
+    "long_median",
+    "mean_at_city_growth",
+    "by_hour_of_day",
+    "by_city_rhythm",
+)
+
+# The long rules look back about a quarter. The half-lives of the weighted means are in weeks.
+_QUARTER_WEEKS = 12
+_HALF_LIVES = {"long": 8, "short": 2}
 
 _WEEK_HOURS = 7 * 24
 _CELL = ["pulocationid", "day", "hour"]
@@ -46,24 +45,29 @@ def forecast_week(valid: DataFrame, start: date) -> DataFrame:
 
     The baseline is the mean of the same hour in the last four weeks.
     """
+    hours = valid.groupBy("pulocationid", "pickup_date", "pickup_hour")
+    return forecast_from_counts(hours.agg(F.count("*").alias("trips")), start)
+
+
+def forecast_from_counts(hourly: DataFrame, start: date) -> DataFrame:
+    """`forecast_week` over the `trips` of each `pulocationid`, `pickup_date` and `pickup_hour`."""
     day = F.datediff("pickup_date", F.lit(start))
     counts = materialize(
-        valid.where(day < 7)
-        .groupBy(
+        hourly.where(day < 7).select(
             "pulocationid",
             F.floor(day / 7).alias("week"),
             F.pmod(day, F.lit(7)).alias("day"),
             F.col("pickup_hour").alias("hour"),
+            "trips",
         )
-        .agg(F.count("*").alias("trips"))
-    )
-    return _with_smoothed_counts(materialize(_cells(counts, start))).select(
-        "pulocationid",
-        "hour_start",
-        "actual_trips",
-        (F.col("recent") / BASELINE_WEEKS).alias("baseline_trips"),
-        (ratio_or_zero("smoothed", "long_days") * _growth()).alias("forecast_trips"),
     )
+    ruled = materialize(_with_rules(materialize(_cells(counts, start))))
+    blend = F.col("baseline_trips")
+    for size, weights in _backtested_weights(ruled).items():
+        mixed = sum(F.col(rule) * weight for rule, weight in zip(RULES, weights) if weight)
+        blend = F.when(F.col("size") == size, mixed).otherwise(blend)
+    known = "pulocationid", "hour_start", "actual_trips", "baseline_trips"
+    return ruled.where("origin = 0").select(*known, blend.alias("forecast_trips"))
 
 
 def errors(forecast: DataFrame) -> DataFrame:
@@ -79,47 +83,51 @@ def errors(forecast: DataFrame) -> DataFrame:
     )
 
 
+def best_blend(products: np.ndarray) -> list[float]:
+    """The weights, none negative and summing to 1, with the least squared error.
+
+    `products` has the summed products of every two rules' errors. Of equally good blends, that
+    with the fewest and earliest rules wins.
+    """
+    rules = range(len(products))
+    scaled = products / (np.trace(products) or 1)
+    best, least = None, np.inf
+    for used in (list(used) for size in rules for used in combinations(rules, size + 1)):
+        steadied = scaled[np.ix_(used, used)] + 1e-12 * np.eye(len(used))
+        weights = np.zeros(len(rules))
+        weights[used] = np.linalg.solve(steadied, np.ones(len(used)))
+        weights /= weights.sum()
+        if weights.min() >= 0 and (error := weights @ scaled @ weights) < least - 1e-12:
+            best, least = weights, error
+    return best.tolist()
+
+
 def _cells(counts: DataFrame, start: date) -> DataFrame:
-    """Every hour of the week for every zone with history, with its sums over the weeks.
+    """Every zone with history and hour of the week, as seen at the start of each `origin` week.
 
-    For each of the `HALF_LIVES` these are the weighted trips, and the weighted days on which the
-    city had any trip, so that a day missing from the data does not count as a quiet one.
+    The weighted means count only days on which the city had any trip, so that a day missing from
+    the data does not pass for a quiet one.
     """
-    week, trips = F.col("week"), F.col("trips")
-    history = counts.where(week < 0)
-    weights = {span: F.when(week < 0, F.pow(2.0, week / half)) for span, half in HALF_LIVES.items()}
+    origins = F.explode(F.sequence(F.lit(-BACKTEST_WEEKS), F.lit(0)))
+    age, trips = F.col("age"), F.col("trips")
+    aged = counts.withColumn("origin", origins).withColumn("age", F.col("origin") - F.col("week"))
+    weights = {span: F.when(age > 0, F.pow(0.5, age / half)) for span, half in _HALF_LIVES.items()}
     days = [F.sum(weight).alias(f"{span}_days") for span, weight in weights.items()]
-    served = history.select("week", "day").distinct()
-    service = materialize(served.groupBy("day").agg(F.count("*").alias("weeks"), *days))
-    sums = {
-        "actual_trips": F.when(week == 0, trips),
-        "recent": F.when(week.between(-BASELINE_WEEKS, -1), trips),
-        **{f"{span}_trips": F.col("regular") * weight for span, weight in weights.items()},
-    }
-    seen = (
-        counts.join(service, "day", "left")
-        .withColumn("regular", _without_crowds())
-        .groupBy(*_CELL)
-        .agg(*(F.sum(amount).alias(name) for name, amount in sums.items()))
-    )
+    served = aged.select("origin", "age", "day").distinct().groupBy("origin", "day")
+    service = materialize(served.agg(F.bool_or(age == 0).alias("is_served"), *days))
+    sums = {f"ago_{weeks}": F.when(age == weeks, trips) for weeks in range(_QUARTER_WEEKS + 1)}
+    sums |= {span: trips * weight for span, weight in weights.items()}
+    seen = aged.groupBy("origin", *_CELL).agg(*(F.sum(c).alias(name) for name, c in sums.items()))
     return (
-        _week_of_hours(history.select("pulocationid").distinct(), start)
-        .join(seen, _CELL, "left")
+        _week_of_hours(counts.where("week < 0").select("pulocationid").distinct(), start)
+        .withColumn("origin", origins)
+        .join(seen, ["origin", *_CELL], "left")
         .fillna(0, list(sums))
-        .join(service, "day", "left")
+        .join(service, ["origin", "day"], "left")
+        .withColumns({span: ratio_or_zero(span, f"{span}_days") for span in weights})
     )
 
 
-def _without_crowds() -> Column:
-    """A past hour's `trips`, damped if they are far above what its cell has seen in other weeks."""
-    past = F.when(F.col("week") < 0, F.col("trips"))
-    busiest_first = Window.partitionBy(*_CELL).orderBy(past.desc())
-    all_weeks = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    confirmed = or_zero(F.nth_value(past, _WEEKS_TO_CONFIRM).over(all_weeks))
-    ceiling = F.when(F.col("weeks") >= _WEEKS_TO_CONFIRM, _CROWD_FACTOR * confirmed + _CROWD_MARGIN)
-    return F.least("trips", ceiling)
-
-
 def _week_of_hours(zones: DataFrame, start: date) -> DataFrame:
     offset, offsets = F.col("offset"), F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))
     return zones.withColumn("offset", F.explode(offsets)).select(
@@ -130,38 +138,52 @@ def _week_of_hours(zones: DataFrame, start: date) -> DataFrame:
     )
 
 
-def _with_smoothed_counts(cells: DataFrame) -> DataFrame:
-    """Add `smoothed`: each cell's weighted trips, shrunk towards the broader patterns."""
-    weighted, smoothed = F.col("long_trips"), F.col("smoothed")
-    city = cells.groupBy("day", "hour").agg(F.sum(weighted).alias("city"))
-    zone = Window.partitionBy("pulocationid")
-    like_hours = Window.partitionBy("pulocationid", weekend_flag("hour_start"), "hour")
-    zone_share = ratio_or_zero(F.sum(weighted).over(zone), F.sum("city").over(zone))
-    for_hour_of_day = _cautious_ratio(
-        F.sum(weighted).over(like_hours),
-        F.sum(smoothed).over(like_hours),
-        _PRIOR_TRIPS_FOR_HOUR_OF_DAY,
-    )
-    for_hour_of_week = _cautious_ratio(weighted, smoothed, _PRIOR_TRIPS_FOR_HOUR_OF_WEEK)
-    return (
-        cells.join(city, ["day", "hour"])
-        .withColumn("smoothed", zone_share * F.col("city"))
-        .withColumn("smoothed", smoothed * for_hour_of_day)
-        .withColumn("smoothed", smoothed * for_hour_of_week)
+def _with_rules(cells: DataFrame) -> DataFrame:
+    """Each cell's actual trips, the forecasts of the `RULES`, and its zone's order of `size`."""
+
+    def latest(weeks: int) -> list[Column]:
+        return [F.col(f"ago_{back + 1}") for back in range(weeks)]
+
+    def median(weeks: int) -> Column:
+        ordered = F.sort_array(F.array(*latest(weeks)))
+        return (ordered[(weeks - 1) // 2] + ordered[weeks // 2]) / 2
+
+    def rescaled(name: str, to: str, *within: Column | str) -> Column:
+        group = Window.partitionBy("pulocationid", "origin", *within)
+        return F.col(name) * ratio_or_zero(F.sum(to).over(group), F.sum(name).over(group))
+
+    hours = ["origin", "day", "hour"]
+    city = cells.groupBy(*hours).agg(*(F.sum(span).alias(f"city_{span}") for span in _HALF_LIVES))
+    zone, week = Window.partitionBy("pulocationid"), Window.partitionBy("pulocationid", "origin")
+    weekly = F.sum(F.when(F.col("origin") == 0, F.col("long"))).over(zone)
+    growth = ratio_or_zero(F.sum("city_short").over(week), F.sum("city_long").over(week))
+    plain = {
+        "size": F.floor(F.log(4.0, weekly + 1)),
+        "actual_trips": F.col("ago_0"),
+        "baseline_trips": sum(latest(BASELINE_WEEKS)) / BASELINE_WEEKS,
+        "short_median": median(BASELINE_WEEKS),
+        "quarter_median": median(_QUARTER_WEEKS),
+        "mean_at_city_growth": F.col("long") * growth,
+    }
+    like_hours = weekend_flag("hour_start"), "hour"
+    scaled = {
+        "long_mean": rescaled("long", "short"),
+        "long_median": rescaled("quarter_median", "short_median"),
+        "by_hour_of_day": rescaled("city_long", "mean_at_city_growth", *like_hours),
+        "by_city_rhythm": rescaled("city_long", "mean_at_city_growth"),
+    }
+    ruled = cells.join(city, hours).withColumns(plain).withColumns(scaled)
+    return ruled.select(
+        "origin", "pulocationid", "hour_start", "is_served", "size", "actual_trips", *RULES
     )
 
 
-def _growth() -> Column:
-    """A zone's trips in the coming week, as a multiple of their long mean."""
-
-    def per_week(span: str) -> Column:
-        per_hour = ratio_or_zero(f"{span}_trips", f"{span}_days")
-        return F.sum(per_hour).over(Window.partitionBy("pulocationid"))
-
-    lately = _cautious_ratio(per_week("short"), per_week("long"), _PRIOR_TRIPS_FOR_GROWTH)
-    return lately**_GROWTH_EXPONENT
-
-
-def _cautious_ratio(observed: Column, expected: Column, prior_trips: float) -> Column:
-    """Observed over expected trips, pulled towards 1 where both are few."""
-    return (observed + prior_trips) / (expected + prior_trips)
+def _backtested_weights(ruled: DataFrame) -> dict[int, list[float]]:
+    """The best blend for each order of size, of which there are at most 32."""
+    misses = [f"({rule} - actual_trips)" for rule in RULES]
+    products = ", ".join(f"sum({one} * {other})" for one in misses for other in misses)
+    tested = ruled.where("origin < 0 AND is_served").groupBy("size")
+    return {
+        size: best_blend(np.reshape(sums, (len(RULES), len(RULES))))
+        for size, sums in tested.agg(F.expr(f"array({products})")).collect()
+    }

@@ -24,7 +24,7 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tariff_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date on which each rate code's prices stepped up or down, and by how much."""
+    """Every date on which a rate code's prices stepped up or down, and by how much."""
     return tariffs.tariff_changes(read_valid_trips(spark, data_dir))
 
 

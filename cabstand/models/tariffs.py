@@ -1,10 +1,11 @@
-"""Recover each rate code's tariff, and the day it changed, from the fares that were charged."""
+"""Recover each rate code's tariff, and the days it changed, from the fares that were charged."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabstand.operators.joins import lookup_join
@@ -15,9 +16,12 @@ from cabstand.scratch import materialize
 # Variance under this fraction of a column's mean square is rounding error, not variation.
 _NEGLIGIBLE = 1e-12
 
-# A fare under half or over twice its tariff is a fault. The rest are counted in thousandths of it.
-_USUAL_LEVELS = (0.5, 2.0)
+# A fare under half or over twice what is usual on its own date would tilt the fitted tariff.
+_FAULT_FACTOR = 2.0
+
+# Logarithms of price levels are counted in thousandths, which bounds each date's histogram.
 _LEVEL_STEPS = 1000
+_CENT = 0.01
 
 
 def fit_tariffs(
@@ -62,68 +66,82 @@ def fit_tariffs(
     )
 
 
-def tariff_changes(valid: DataFrame, min_days: int = 7, min_explained: float = 0.5) -> DataFrame:
-    """The date on which each rate code's prices stepped up or down, if they did.
+def tariff_changes(
+    valid: DataFrame, min_days: int = 7, min_explained: float = 0.8, min_change: float = 0.02
+) -> DataFrame:
+    """Every date on which a rate code's prices stepped up or down by `min_change` or more.
 
-    The date is the one that best splits the daily price levels in two, with at least `min_days`
-    on either side. It is reported if that step accounts for `min_explained` of their variance.
+    A step must account for `min_explained` of the variance of the daily price levels over the
+    `min_days` dates on either side of it, and for more than a step on any of those dates would.
+    The trips and the `price_ratio` are those of the whole periods between the steps.
     """
     by_date = Window.partitionBy("ratecodeid").orderBy("pickup_date")
-    earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
-    whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    trips, level = F.col("trips"), F.col("level")
-    sides = {}
-    for name, amount in {"days": F.lit(1), "trips": trips, "weight": trips * level}.items():
-        sides[f"{name}_before"] = F.sum(amount).over(earlier)
-        sides[f"{name}_after"] = F.sum(amount).over(whole) - F.sum(amount).over(earlier)
-
-    trips_before, trips_after = F.col("trips_before"), F.col("trips_after")
-    all_trips = trips_before + trips_after
-    before = F.try_divide("weight_before", trips_before)
-    after = F.try_divide("weight_after", trips_after)
-    variation = F.col("squares") - (F.col("weight_before") + F.col("weight_after")) ** 2 / all_trips
-    step = (after - before) ** 2 * trips_before * trips_after / all_trips
-    explained = F.when(variation > _NEGLIGIBLE * F.col("squares"), step / variation)
-    best_first = Window.partitionBy("ratecodeid").orderBy(F.desc("explained_share"), "changed_on")
-    return (
+    before, after = by_date.rowsBetween(-min_days, -1), by_date.rowsBetween(0, min_days - 1)
+    around = by_date.rowsBetween(-min_days, min_days - 1)
+    trips, level, share = F.col("trips"), F.col("log_level"), F.col("explained_share")
+
+    def mean(value: Column, dates: WindowSpec) -> Column:
+        return F.sum(trips * value).over(dates) / F.sum(trips).over(dates)
+
+    jump = mean(level, after) - mean(level, before)
+    earlier = F.sum(trips).over(before) / F.sum(trips).over(around)
+    variance = mean(level * level, around) - mean(level, around) ** 2
+    is_tested = (F.count("*").over(around) == 2 * min_days) & (F.abs(jump) >= math.log1p(min_change))
+    explained = F.when(is_tested, F.try_divide(jump * jump * earlier * (1 - earlier), variance))
+    rivals = by_date.rowsBetween(1 - min_days, min_days - 1)
+    is_best = F.max_by("pickup_date", share).over(rivals) == F.col("pickup_date")
+    periods = (
         daily_price_levels(valid)
-        .withColumns({**sides, "squares": F.sum(trips * level * level).over(whole)})
-        .where((F.col("days_before") >= min_days) & (F.col("days_after") >= min_days))
-        .select(
-            "ratecodeid",
-            F.col("pickup_date").alias("changed_on"),
-            trips_before,
-            trips_after,
-            F.try_divide(after, before).alias("price_ratio"),
-            explained.alias("explained_share"),
+        .withColumn("explained_share", explained)
+        .withColumn("is_step", is_best & (share >= min_explained))
+        .withColumn("period", F.count_if("is_step").over(by_date))
+        .groupBy("ratecodeid", "period")
+        .agg(
+            F.min("pickup_date").alias("pickup_date"),
+            F.sum(trips).alias("trips"),
+            (F.sum(trips * level) / F.sum(trips)).alias("log_level"),
+            F.min_by(share, "pickup_date").alias("explained_share"),
         )
-        .withColumn("place", F.row_number().over(best_first))
-        .where((F.col("place") == 1) & (F.col("explained_share") >= min_explained))
-        .drop("place")
     )
+    return periods.select(
+        "ratecodeid",
+        F.col("pickup_date").alias("changed_on"),
+        F.lag(trips).over(by_date).alias("trips_before"),
+        trips.alias("trips_after"),
+        F.exp(level - F.lag(level).over(by_date)).alias("price_ratio"),
+        share,
+    ).where(F.isnotnull("trips_before"))
 
 
 def daily_price_levels(valid: DataFrame) -> DataFrame:
-    """Per known rate code and date: its `trips`, and its median fare as a `level` of the tariff.
+    """Per known rate code and date: all its `trips`, and their median `log_level` over the tariff.
 
-    Dividing by the tariff takes out the mix of short and long trips. Faulty fares would tilt a
-    least-squares tariff and let that mix back in, so it is fitted a second time without them.
+    Dividing by the tariff takes out the mix of short and long trips. Price changes and faulty
+    fares would tilt a least-squares tariff and let that mix back in. It is therefore fitted a
+    second time, to fares brought to one level and without those that are far from their date's.
     """
-    usual = _near_tariff(valid, fit_tariffs(valid))
-    priced = _near_tariff(valid, fit_tariffs(usual))
-    keys = ["ratecodeid", "pickup_date"]
-    counted = histogram(priced, keys, F.rint(F.col("level") * _LEVEL_STEPS) / _LEVEL_STEPS)
-    return exact_quantiles(counted, keys, {"level": 50}, count_as="trips")
+    roughly = _against(valid, fit_tariffs(valid, min_trips=1))
+    usual = _daily_medians(roughly).withColumnRenamed("log_level", "usual_level")
+    levelled = (
+        lookup_join(roughly, materialize(usual), ["ratecodeid", "pickup_date"], spread_by=[PICKUP])
+        .where(F.abs(F.col("log_level") - F.col("usual_level")) <= math.log(_FAULT_FACTOR))
+        .withColumn("fare_amount", F.col("fare_amount") * F.exp(-F.col("usual_level")))
+    )
+    return _daily_medians(_against(valid, fit_tariffs(levelled, min_trips=1)))
 
 
-def _near_tariff(valid: DataFrame, tariffs: DataFrame) -> DataFrame:
+def _against(valid: DataFrame, tariffs: DataFrame) -> DataFrame:
     by_tariff = (
         F.col("base_fare")
         + F.col("per_mile") * F.col("trip_distance")
         + F.col("per_minute") * F.col("trip_duration_min")
     )
-    return (
-        lookup_join(valid, materialize(tariffs), ["ratecodeid"], spread_by=[PICKUP])
-        .withColumn("level", F.try_divide("fare_amount", by_tariff))
-        .where(F.col("level").between(*_USUAL_LEVELS))
-    )
+    level = F.log("fare_amount") - F.log(F.greatest(by_tariff, F.lit(_CENT)))
+    priced = lookup_join(valid, materialize(tariffs), ["ratecodeid"], spread_by=[PICKUP])
+    return priced.withColumn("log_level", level)
+
+
+def _daily_medians(priced: DataFrame) -> DataFrame:
+    keys = ["ratecodeid", "pickup_date"]
+    counted = histogram(priced, keys, F.rint(F.col("log_level") * _LEVEL_STEPS) / _LEVEL_STEPS)
+    return exact_quantiles(counted, keys, {"log_level": 50}, count_as="trips")

@@ -60,7 +60,9 @@ class TipModel:
 
 def quality(predictions: DataFrame) -> DataFrame:
     """How well the predictions rank the trips (`auc`), and how near their mean is to the truth."""
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="generous")
+    ranking = BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="generous", numBins=0
+    )
     return predictions.agg(
         F.count("*").alias("test_trips"),
         F.lit(ranking.evaluate(predictions)).alias("auc"),

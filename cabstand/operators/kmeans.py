@@ -18,37 +18,40 @@ Point = tuple[float, ...]
 # With more axes than this, a distance spelled out term by term is too much code to compile.
 _MAX_UNROLLED_AXES = 6
 
-_STARTING_POINTS = 50_000
-
 
 class Cluster(NamedTuple):
     centre: Point
     size: int
 
 
-def rough_centres(
-    points: DataFrame, axes: Sequence[str], k: int, weight: str | None = None, seed: int = 1
-) -> list[Point]:
+def rough_centres(points: DataFrame, axes: Sequence[str], k: int, seed: int = 1) -> list[Point]:
     """Up to `k` centres from MLlib's k-means, as a start for `settle`."""
     if points.isEmpty():
         return []
-    if weight:
-        points = _in_proportion(points, axes, weight)
     vectors = points.select(array_to_vector(F.array(*axes)).alias("features"))
     # The block solver fails when there are fewer distinct points than centres.
     kmeans = KMeans(k=k, solver="row", maxIter=50, tol=0.005, seed=seed)
     return [tuple(map(float, centre)) for centre in kmeans.fit(vectors).clusterCenters()]
 
 
-def _in_proportion(points: DataFrame, axes: Sequence[str], weight: str) -> DataFrame:
-    """About `_STARTING_POINTS` rows, in which each point recurs in proportion to its weight.
+def weighted_seeds(
+    points: DataFrame, axes: Sequence[str], k: int, weight: str, seed: int = 1
+) -> list[Point]:
+    """Up to `k` centres by k-means++ over all points, which MLlib cannot do with weights.
 
-    MLlib ignores weights when it picks its first centres, and would spend them on rare outliers.
+    Each is drawn in proportion to a point's weight times its squared distance from the centres
+    so far: of exponential waiting times at those rates, the shortest wins.
     """
-    share = F.col(weight) / points.agg(F.sum(weight)).first()[0]
-    rounding = F.pmod(F.xxhash64(*axes), F.lit(2**30)) / 2**30
-    copies = F.floor(share * _STARTING_POINTS + rounding).cast("int")
-    return points.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    centres: list[Point] = []
+    for draw in range(k):
+        rate = F.col(weight) * (F.col("distance") ** 2 if centres else 1)
+        uniform = (F.pmod(F.xxhash64(F.lit(seed), F.lit(draw), *axes), 2**52) + 0.5) / 2**52
+        winner = F.min_by(F.array(*axes), F.try_divide(-F.log(uniform), rate))
+        (centre,) = with_nearest_centre(points, axes, centres).agg(winner).first()
+        if centre is None:
+            break
+        centres.append(tuple(centre))
+    return centres
 
 
 def settle(
@@ -58,6 +61,7 @@ def settle(
     k: int,
     tolerance: float,
     max_steps: int = 300,
+    weight: str | None = None,
 ) -> list[Cluster]:
     """Run Lloyd's steps until each centre is within `tolerance` of the mean of its points.
 
@@ -68,7 +72,8 @@ def settle(
         return []
     for _ in range(max_steps):
         centres = sorted(centres)
-        found = sorted(_summarise(with_nearest_centre(points, axes, centres), axes).collect())
+        assigned = with_nearest_centre(points, axes, centres)
+        found = sorted(_summarise(assigned, axes, weight).collect())
         means = [tuple(cluster.mean) for cluster in found]
         divisible = [cluster for cluster in found if cluster.low != cluster.high]
         if len(found) < k and divisible:
@@ -102,15 +107,16 @@ def _squared_distance(axes: Sequence[str], centre: Point) -> Column:
     return F.expr(f"aggregate({squares}, 0D, (total, square) -> total + square)")
 
 
-def _summarise(assigned: DataFrame, axes: Sequence[str]) -> DataFrame:
-    def per_axis(aggregate: str) -> str:
-        return "array(" + ", ".join(f"{aggregate}(`{axis}`)" for axis in axes) + ")"
+def _summarise(assigned: DataFrame, axes: Sequence[str], weight: str | None) -> DataFrame:
+    def per_axis(aggregate: str) -> Column:
+        return F.expr("array(" + ", ".join(aggregate.format(f"`{a}`") for a in axes) + ")")
 
+    times = f"`{weight}`" if weight else "1"
     return assigned.groupBy("cluster").agg(
-        F.count("*").alias("size"),
-        F.expr(per_axis("avg")).alias("mean"),
-        F.expr(per_axis("min")).alias("low"),
-        F.expr(per_axis("max")).alias("high"),
+        F.expr(f"sum({times})").alias("size"),
+        per_axis(f"sum({{}} * {times}) / sum({times})").alias("mean"),
+        per_axis("min({})").alias("low"),
+        per_axis("max({})").alias("high"),
     )
 
 

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cabstand.models import anomalies, clusters, durations, forecast, queries, tariffs, tips
@@ -62,6 +63,22 @@ def test_a_rise_in_one_tariff_is_dated_despite_typos_and_longer_trips(spark):
     assert change.price_ratio == pytest.approx(1.1, abs=0.01)
 
 
+def test_every_step_is_found_however_large_and_however_many(spark):
+    steps = {1: {50: 3.0}, 2: {50: 0.4}, 3: {20: 1.2, 40: 1 / 1.2}, 4: {20: 1.2, 40: 1.2}, 5: {}}
+    chance, trips = random.Random(5), []
+    for day, code in [(day, code) for day in range(60) for code in steps] * 9:
+        miles, level = chance.uniform(1, 6), np.prod([r for d, r in steps[code].items() if d <= day])
+        fare = (3 + 2 * miles) * level * chance.uniform(0.99, 1.01)
+        at, seconds = TUESDAY_NOON + timedelta(days=day), chance.randrange(600, 900)
+        trips.append(trip(at, seconds, ratecodeid=code, trip_distance=miles, fare_amount=fare))
+    changes = tariffs.tariff_changes(valid_frame(spark, trips))
+    assert rows_of(changes, "ratecodeid", "changed_on", "price_ratio") == [
+        (code, TUESDAY_NOON.date() + timedelta(days=day), pytest.approx(ratio, rel=0.01))
+        for code in steps
+        for day, ratio in steps[code].items()
+    ]
+
+
 def test_durations_of_the_newest_file_beat_the_median(spark, city, tmp_path):
     predicted = as_table(queries.duration_model(spark, city, str(tmp_path)))
     valid = valid_table(city)
@@ -118,6 +135,21 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, city):
     assert week.forecast_trips.sum() == pytest.approx(week.baseline_trips.sum(), rel=0.25)
 
 
+@pytest.mark.parametrize(("start_day", "hourly_trips"), [(70, 40), (111, 40), (150, 40), (150, 0.4)])
+def test_the_forecast_keeps_up_with_the_baseline_at_any_volume(spark, start_day, hourly_trips):
+    chance, first = np.random.default_rng(7), np.datetime64("2023-01-01")
+    zone, day, hour = np.indices((30, 160, 24))
+    rhythm = chance.gamma(2, 0.5, (30, 7, 24))[zone, day % 7, hour] * chance.pareto(2, 30)[zone]
+    growth = np.exp(chance.normal(0.002, 0.002, 30)[zone] * day) * chance.normal(1, 0.03, 160)[day]
+    crowds = 1 + 6 * (chance.random(day.shape) < 0.001)
+    trips = chance.poisson(hourly_trips * rhythm * growth * crowds * (day // 2 != 47))
+    columns = {"pulocationid": zone, "pickup_date": first + day, "pickup_hour": hour, "trips": trips}
+    hourly = spark.createDataFrame(pa.table({name: c[trips > 0] for name, c in columns.items()}))
+    week = forecast.forecast_from_counts(hourly, (first + start_day).item())
+    errors = forecast.errors(week).first()
+    assert errors.model_rmse <= 1.05 * errors.baseline_rmse
+
+
 def test_a_forecast_ignores_the_week_that_it_predicts(spark):
     history = [trip(TUESDAY_NOON - timedelta(weeks=back)) for back in (1, 2, 3, 4)] * 3
     week = forecast.forecast_week(valid_frame(spark, history + [trip()] * 90), date(2023, 3, 6))
@@ -130,7 +162,7 @@ def test_a_one_off_crowd_is_not_expected_again_but_a_weekly_one_is(spark):
     once = [trip(TUESDAY_NOON - timedelta(weeks=5), pulocationid=7)] * 300
     week = forecast.forecast_week(valid_frame(spark, weekly + once), date(2023, 3, 6))
     expected = dict(rows_of(week.where("forecast_trips > 0"), "pulocationid", "forecast_trips"))
-    assert expected[1] == pytest.approx(300) and expected[7] < 1
+    assert expected[1] == pytest.approx(300) and expected.get(7, 0) < 1
 
 
 def test_each_zone_is_nearest_to_its_own_clusters_centre(spark, data_dir):
@@ -197,6 +229,17 @@ def test_planted_frauds_score_highest_and_for_the_right_reason(spark):
     assert sorted(row[1:] for row in ranked[-6:]) == list(enumerate(frauds, start=100))
 
 
+def test_a_lone_night_trip_stands_out_and_larger_fees_score_higher(spark):
+    lone = trip("2023-03-07 03:00", pulocationid=8, dolocationid=9, vendorid=2)
+    tolls = {3: 400.0, 4: 40_000.0, 5: float("nan")}
+    dear = [trip(vendorid=n, tolls_amount=t, total_amount=22.5 + t) for n, t in tolls.items()]
+    valid = valid_frame(spark, [*[trip()] * 300, lone, *dear])
+    scored = anomalies.score_trips(valid, zones_frame(spark))
+    ranked = sorted(set(rows_of(scored, "anomaly_score", "vendorid", "main_reason")))
+    assert [row[1:] for row in ranked] == [(1, None), (2, "route"), *((n, "fees") for n in tolls)]
+    assert len({score for score, *_ in ranked}) == 5
+
+
 def test_every_valid_odd_trip_gets_one_finite_score(spark, odd):
     scores = as_table(queries.trip_anomaly_scores(spark, odd)).anomaly_score
     assert len(scores) == len(valid_table(odd))

@@ -138,10 +138,23 @@ def test_kmeans_splits_clusters_until_there_are_k_or_one_per_point(spark):
 def test_kmeans_does_not_spend_its_centres_on_rare_outliers(spark):
     rare = [float(at) for at in range(100, 300)]
     points = columns(spark, x=[0.0, 5.0, 10.0, *rare], trips=[10**9] * 3 + [1] * len(rare))
-    centres = sorted(x for (x,) in kmeans.rough_centres(points, ["x"], 3, weight="trips"))
+    centres = sorted(x for (x,) in kmeans.weighted_seeds(points, ["x"], 3, "trips"))
     assert centres == pytest.approx([0, 5, 10], abs=0.1)
 
 
+def test_the_lightest_point_can_become_a_seed(spark):
+    points = columns(spark, x=[0.0, 1.0], trips=[10**12, 1])
+    assert kmeans.weighted_seeds(points, ["x"], 3, "trips") == [(0.0,), (1.0,)]
+
+
+def test_thinning_a_histogram_moves_no_position_far(spark):
+    frequencies = [1 + 300 * (value % 97 == 0) for value in range(1000)]
+    counted = columns(spark, key=[0] * 1000, value=list(range(1000)), frequency=frequencies)
+    thin = rows_of(quantiles.thinned(counted, ["key"], 50), "value", "frequency")
+    assert len(thin) <= 50 and sum(frequency for _, frequency in thin) == sum(frequencies)
+    assert all(0 <= moved - frequencies[value] <= sum(frequencies) / 50 for value, moved in thin)
+
+
 def test_kmeans_does_not_pass_off_unsettled_centres(spark):
     with pytest.raises(ConvergenceError):
         kmeans.settle(columns(spark, x=[0.0, 1.0]), ["x"], [(9.0,)], 1, tolerance=0.1, max_steps=1)
