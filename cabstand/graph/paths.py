@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,48 +27,53 @@ def reliable_legs(valid: DataFrame, min_trips: int = 5) -> DataFrame:
     return medians.where(F.col("trips") >= min_trips).drop("trips").toDF(*_PAIR, "seconds")
 
 
-def fastest_paths(legs: DataFrame, doubling_budget: int = 20_000_000) -> DataFrame:
+def fastest_paths(legs: DataFrame) -> DataFrame:
     """For each connected pair: the least `total_seconds`, and the fewest `legs` that achieve it.
 
     A best chain of more than n legs begins with a best chain of exactly n. Only those are
-    extended, and once there are none the search is over. They are extended by one leg, or, where
-    that gives at most `doubling_budget` candidates, by every known chain, which doubles n. The
-    result is exact either way: the first suits a wide graph and the second a long, thin one.
+    extended, by every known chain, which doubles n; once there are none the search is over.
+    Each step stores just the pairs that it improved.
     """
     seconds, cost = F.col("seconds").cast("long"), F.col("cost")
-    best = materialize(
-        legs.select(
-            *_PAIR,
-            (F.shiftleft(seconds, _LEG_BITS) + 1).alias("cost"),
-            seconds.alias("direct_seconds"),
-        )
-    )
-    single_legs, destinations = best, best.select("to_id").distinct().count()
     length = (cost % 2**_LEG_BITS).cast("int")
-    covered = 1
-    while frontier_size := (frontier := best.where(length == covered)).count():
-        doubling = frontier_size * destinations <= doubling_budget
-        longer = _chain(frontier, best if doubling else single_legs)
-        best = materialize(
-            best.unionByName(longer, allowMissingColumns=True)
+    known = materialize(legs.select(*_PAIR, (F.shiftleft(seconds, _LEG_BITS) + 1).alias("cost")))
+    frontier, covered = known, 1
+    while not frontier.isEmpty():
+        offers = chains(frontier, known).withColumn("was", F.lit(None))
+        improved = materialize(
+            offers.union(known.withColumn("was", cost))
             .groupBy(*_PAIR)
-            .agg(F.min(cost).alias("cost"), F.min("direct_seconds").alias("direct_seconds"))
+            .agg(F.min(cost).alias("cost"), F.min("was").alias("was"))
+            .where(~cost.eqNullSafe(F.col("was")))
+            .drop("was")
         )
-        covered += covered if doubling else 1
-    total_seconds = F.shiftright(cost, _LEG_BITS).alias("total_seconds")
-    return best.select(*_PAIR, total_seconds, length.alias("legs"), "direct_seconds")
+        covered *= 2
+        known, frontier = known.union(improved), improved.where(length == covered)
+    total_seconds = F.shiftright(cost, _LEG_BITS)
+    direct = F.min(F.when(length == 1, total_seconds)).alias("direct_seconds")
+    best = known.groupBy(*_PAIR).agg(F.min(cost).alias("cost"), direct)
+    return best.select(
+        *_PAIR, total_seconds.alias("total_seconds"), length.alias("legs"), "direct_seconds"
+    )
+
 
+def chains(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Every way to join a pair by a chain of `first` and then one of `then`, with its cost.
 
-def _chain(first: DataFrame, then: DataFrame) -> DataFrame:
-    """The cheapest way to join each pair by a chain of `first` and then one of `then`."""
-    onward = then.select(*_PAIR, "cost").toDF("via", "to_id", "onward_cost")
-    # The join yields far more rows than it reads, so its tasks must not be sized by its input.
-    tasks = int(first.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    The origins are dealt into blocks, so the ways through a hub are listed by many tasks. The join
+    yields far more rows than it reads, so those tasks must not be sized by its input.
+    """
+    tasks = first.sparkSession.sparkContext.defaultParallelism
+    blocks = math.isqrt(tasks) + 1
+    arriving = first.select(
+        "from_id", F.col("to_id").alias("via"), "cost", F.pmod(F.xxhash64("from_id"), blocks)
+    ).toDF("from_id", "via", "cost", "block")
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+    onward = then.select(*_PAIR, "cost", every_block).toDF("via", "to_id", "onward_cost", "block")
+    keys = ["via", "block"]
     return (
-        first.select("from_id", F.col("to_id").alias("via"), "cost")
-        .repartition(tasks, "from_id")
-        .join(onward, "via")
+        arriving.repartition(tasks, *keys)
+        .join(onward.repartition(tasks, *keys), keys)
         .where(F.col("from_id") != F.col("to_id"))
-        .groupBy(*_PAIR)
-        .agg(F.min(F.col("cost") + F.col("onward_cost")).alias("cost"))
+        .select(*_PAIR, (F.col("cost") + F.col("onward_cost")).alias("cost"))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabstand.graph import balancing, communities, components, pagerank, paths
+from cabstand.graph import balancing, communities, components, pagerank, paths, rebalancing
 from cabstand.graph.flows import route_flows
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.deliveries import is_in_newest_file
@@ -22,6 +22,12 @@ def zone_fastest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.fastest_paths(paths.reliable_legs(read_valid_trips(spark, data_dir)))
 
 
+def empty_cab_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's moves of empty cabs from surplus to shortfall, in the least driving time."""
+    valid = read_valid_trips(spark, data_dir)
+    return rebalancing.rebalance_cabs(valid, paths.fastest_paths(paths.reliable_legs(valid)))
+
+
 def zone_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of zones within which cabs circulate on main routes."""
     return components.circulation_areas(route_flows(read_valid_trips(spark, data_dir)))

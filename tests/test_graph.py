@@ -13,10 +13,11 @@ import pyarrow as pa
 import pytest
 
 from cabstand.errors import ConvergenceError
-from cabstand.graph import communities, components, pagerank, paths, queries
+from cabstand.graph import balancing, communities, components, pagerank, paths, queries, rebalancing
+from cabstand.operators.transport import cheapest_flow
 from tests import odd_city
-from tests.builders import zones_frame
-from tests.comparison import defined, rows_of
+from tests.builders import trip, valid_frame, zones_frame
+from tests.comparison import defined, partition_sizes, rows_of
 
 Weights = dict[tuple[int, int], int]
 
@@ -85,13 +86,53 @@ def test_fastest_paths_of_odd_trips(spark, odd, odd_durations):
     assert rows_of(queries.zone_fastest_paths(spark, odd)) == floyd_warshall(legs)
 
 
-@pytest.mark.parametrize(("ring", "budget"), [(40, 10**6), (9, 0)], ids=["doubling", "leg by leg"])
-def test_fastest_paths_on_a_ring_with_slow_and_equal_shortcuts(spark, ring, budget):
-    legs = dict.fromkeys(pairwise([*range(ring), 0]), 60) | {(0, 3): 180, (1, 7): 999, (-1, 0): 5}
-    found = paths.fastest_paths(edge_frame(spark, legs, ("from_id", "to_id", "seconds")), budget)
+def test_fastest_paths_on_a_ring_with_slow_and_equal_shortcuts(spark):
+    legs = dict.fromkeys(pairwise([*range(40), 0]), 60) | {(0, 3): 180, (1, 7): 999, (-1, 0): 5}
+    found = paths.fastest_paths(edge_frame(spark, legs, ("from_id", "to_id", "seconds")))
     assert rows_of(found) == floyd_warshall(legs)
 
 
+def test_the_chains_through_a_hub_are_listed_by_several_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 16)
+    spokes = {pair: 1 for zone in range(1, 60) for pair in ((0, zone), (zone, 0))}
+    legs = edge_frame(spark, spokes, ("from_id", "to_id", "cost"))
+    shares = partition_sizes(paths.chains(legs, legs))
+    assert sum(shares) == 59 * 58 and len(shares) >= 3
+
+
+def test_balancing_meets_both_margins_and_keeps_historys_odds(spark):
+    old = {(1, 1): 1, (1, 2): 1, (2, 1): 1, (2, 2): 1, (9, 1): 5}
+    trips = [trip(pulocationid=a, dolocationid=b) for (a, b), n in old.items() for _ in range(n)]
+    trips += [trip(pulocationid=zone, dolocationid=zone, source_file="z") for zone in (1, 2)] * 3
+    valid = valid_frame(spark, trips)
+    balanced = rows_of(balancing.balance_routes(valid, valid.source_file == "z"))
+    assert np.allclose(balanced, [(1, 1, 4, 2.4), (1, 2, 1, 0.6), (2, 1, 1, 0.6), (2, 2, 4, 2.4)])
+
+
+def test_a_flow_is_the_largest_and_of_those_the_cheapest():
+    chance = np.random.default_rng(3)
+    plans = np.array(list(product(range(3), repeat=9))).reshape(-1, 3, 3)
+    for _ in range(200):
+        prices, linked = chance.integers(1, 6, (3, 3)), chance.random((3, 3)) < 0.7
+        supply, demand = chance.integers(1, 3, (2, 3))
+        within = (plans.sum(axis=2) <= supply) & (plans.sum(axis=1) <= demand)
+        allowed = plans[within.all(axis=1) & ~plans[:, ~linked].any(axis=1)]
+        flow = cheapest_flow(np.where(linked, prices, np.inf), supply, demand)
+        assert (allowed == flow).all(axis=(1, 2)).any()
+        best = min((-plan.sum(), (plan * prices).sum()) for plan in allowed)
+        assert (-flow.sum(), (flow * prices).sum()) == best
+
+
+def test_a_cab_takes_the_longer_drive_if_that_lets_another_move_too(spark):
+    routes = [(3, 1), (4, 2), (5, 6)]
+    valid = valid_frame(spark, [trip(pulocationid=a, dolocationid=b) for a, b in routes])
+    drives = {(1, 3): 60, (1, 4): 500, (2, 3): 70, (3, 1): 5}
+    drives = edge_frame(spark, drives, ("from_id", "to_id", "total_seconds"))
+    moves = rebalancing.rebalance_cabs(valid, drives).drop("pickup_date")
+    assert rows_of(moves) == [(1, 4, 1, 500, 1), (2, 3, 1, 70, 1)]
+
+
 def test_strong_components_of_long_rings_joined_one_way(spark):
     nodes = random.Random(5).sample(range(-50, 50), 63)
     first, bridge, second = nodes[:40], nodes[40:43], nodes[43:]
