@@ -65,6 +65,11 @@ def zone_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_growth(read_valid_trips(spark, data_dir))
 
 
+def revenue_change_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in fares, split into volume, route mix and like-for-like fares."""
+    return revenue.change_factors(read_fact(spark, data_dir))
+
+
 def top_routes_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes that earn most in each pickup borough."""
     return revenue.top_routes(read_fact(spark, data_dir))

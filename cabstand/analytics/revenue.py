@@ -9,7 +9,7 @@ from cabstand.functions.clock import month_start
 from cabstand.functions.logic import first_label
 from cabstand.functions.numbers import finite_or_zero
 from cabstand.operators.windows import in_previous_month, share_of
-from cabstand.schema import ROUTE_NAMES
+from cabstand.schema import ROUTE, ROUTE_NAMES
 
 
 def _with_month(trips: DataFrame) -> DataFrame:
@@ -39,6 +39,47 @@ def monthly_growth(valid: DataFrame) -> DataFrame:
     )
 
 
+def change_factors(fact: DataFrame) -> DataFrame:
+    """Split each month's growth in fares into three factors, for the city and each borough.
+
+    `volume_factor` is the growth in trips. `fare_factor` compares the fares with what the same
+    trips would have paid at their route's mean fare of the month before; `matched_share` of them
+    have such a fare, and the others keep their own. `mix_factor` is the rest: the shift between
+    cheap and dear routes.
+    """
+    area = ("scope", "pickup_borough")
+    trips, revenue, earlier_fare = F.col("trips"), F.col("revenue"), F.col("earlier_fare")
+    scopes = F.explode(F.lit(["city", "borough"]))
+    borough = F.when(F.col("scope") == "borough", F.col("pickup_borough")).alias("pickup_borough")
+    months = (
+        _with_month(fact)
+        .withColumn("scope", scopes)
+        .groupBy("month_start", "scope", borough, *ROUTE)
+        .agg(F.count("*").alias("trips"), F.sum("fare_amount").alias("revenue"))
+        .withColumn("mean_fare", revenue / trips)
+        .withColumn("earlier_fare", in_previous_month("mean_fare", "month_start", *area, *ROUTE))
+        .groupBy("month_start", *area)
+        .agg(
+            F.sum(trips).alias("trips"),
+            F.sum(revenue).alias("revenue"),
+            F.sum(F.coalesce(trips * earlier_fare, revenue)).alias("at_earlier_fares"),
+            F.sum(F.when(earlier_fare.isNotNull(), trips).otherwise(0)).alias("matched"),
+        )
+    )
+    previous = in_previous_month("revenue", "month_start", *area)
+    volume = trips / in_previous_month("trips", "month_start", *area)
+    return months.select(
+        "month_start",
+        *area,
+        revenue,
+        previous.alias("previous_revenue"),
+        volume.alias("volume_factor"),
+        (F.col("at_earlier_fares") / previous / volume).alias("mix_factor"),
+        (revenue / F.col("at_earlier_fares")).alias("fare_factor"),
+        (F.col("matched") / trips).alias("matched_share"),
+    ).where(F.isnotnull("previous_revenue"))
+
+
 def top_routes(fact: DataFrame, places: int = 10) -> DataFrame:
     """The routes that earn most in each pickup borough, tips and tolls included. Ties all stay."""
     paid = F.col("fare_amount") + finite_or_zero("tip_amount") + finite_or_zero("tolls_amount")

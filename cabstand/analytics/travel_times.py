@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import NIGHT
+from cabstand.functions.logic import holds
 from cabstand.operators.quantiles import exact_quantiles, histogram
 from cabstand.schema import ROUTE
+from cabstand.scratch import materialize
 from cabstand.trips.features import duration_seconds
 
+_TOTALS = ("trips", "minutes", "miles")
+
 
 def route_quantiles(valid: DataFrame) -> DataFrame:
     """Exact median, 90th and 95th percentile durations per route and time of day.
@@ -50,36 +54,63 @@ def congestion(valid: DataFrame, min_night_trips: int = 5) -> DataFrame:
     )
 
 
-def daily_slowdown(valid: DataFrame, min_other_trips: int = 10) -> DataFrame:
+def daily_slowdown(valid: DataFrame, min_other_trips: int = 10, slow_by: float = 1.1) -> DataFrame:
     """Per date: minutes driven against those that like trips need on all other dates.
 
     Like trips share the pickup zone, the weekend flag and the time of day, so a `slowdown` well
-    above 1 points to weather or closures and not to a different mix of trips. Trips with fewer
-    than `min_other_trips` to compare with are left out.
-    """
-    kind = ("pulocationid", "is_weekend", "time_of_day")
+    above 1 points to weather or closures and not to a different mix of trips. With fewer than
+    `min_other_trips` of them the zone is disregarded, and with none at all a trip counts as usual.
 
-    def on_other_dates(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy(*kind)) - F.col(name)
+    A date `is_slow` if its slowdown exceeds `slow_by` by three times its `standard_error`, and it
+    has a tenth of the trips of the median trip's date: a few wrong clocks are not the whole city.
+    """
+    shift, minutes, miles = ("is_weekend", "time_of_day"), F.col("minutes"), F.col("miles")
 
-    usual_pace = F.try_divide(on_other_dates("minutes"), on_other_dates("miles"))
-    return (
-        _driving_totals(valid, *kind, "pickup_date")
-        .withColumns({"other_trips": on_other_dates("trips"), "usual_pace": usual_pace})
-        .where(F.col("other_trips") >= min_other_trips)
+    def pace_on_other_dates(least_trips: int, *kind: str) -> Column:
+        trips, time, distance = (
+            F.sum(name).over(Window.partitionBy(*kind)) - F.col(name) for name in _TOTALS
+        )
+        return F.when(trips >= least_trips, F.try_divide(time, distance))
+
+    zones = materialize(_driving_totals(valid, "pulocationid", *shift, "pickup_date"))
+    city = zones.groupBy(*shift, "pickup_date").agg(*(F.sum(n).alias(n) for n in _TOTALS))
+    city = city.select(*shift, "pickup_date", pace_on_other_dates(1, *shift).alias("city_pace"))
+    zone_pace = pace_on_other_dates(min_other_trips, "pulocationid", *shift)
+    pace, count, slowdown = F.col("pace"), F.col("trip_count"), F.col("slowdown")
+    days = materialize(
+        zones.join(city, [*shift, "pickup_date"])
+        .withColumn("pace", F.coalesce(zone_pace, "city_pace", minutes / miles))
         .groupBy("pickup_date")
         .agg(
             F.sum("trips").alias("trip_count"),
-            F.sum("minutes").alias("actual_minutes"),
-            F.sum(F.col("miles") * F.col("usual_pace")).alias("usual_minutes"),
+            F.sum(minutes).alias("actual_minutes"),
+            F.sum(miles * pace).alias("usual_minutes"),
+            F.sum("minutes_squared").alias("actual_squares"),
+            F.sum(F.col("minute_miles") * pace).alias("products"),
+            F.sum(F.col("miles_squared") * pace * pace).alias("usual_squares"),
         )
         .withColumn("slowdown", F.try_divide("actual_minutes", "usual_minutes"))
     )
+    (usual_count,) = days.agg(F.percentile(count, 0.5, count)).first()
+    misfit = F.col("actual_squares") - 2 * slowdown * F.col("products")
+    misfit = F.greatest(misfit + slowdown * slowdown * F.col("usual_squares"), F.lit(0.0))
+    error = F.try_divide(F.sqrt(F.try_divide(misfit * count, count - 1)), "usual_minutes")
+    is_slow = (slowdown - 3 * error > slow_by) & (count * 10 >= F.lit(usual_count))
+    return days.select(
+        *days.columns[:4],
+        slowdown,
+        F.round(error, 6).alias("standard_error"),
+        holds(is_slow).alias("is_slow"),
+    )
 
 
 def _driving_totals(valid: DataFrame, *keys: str) -> DataFrame:
+    minutes, miles = F.col("trip_duration_min"), F.col("trip_distance")
     return valid.groupBy(*keys).agg(
         F.count("*").alias("trips"),
-        F.sum("trip_duration_min").alias("minutes"),
-        F.sum("trip_distance").alias("miles"),
+        F.sum(minutes).alias("minutes"),
+        F.sum(miles).alias("miles"),
+        F.sum(minutes * minutes).alias("minutes_squared"),
+        F.sum(minutes * miles).alias("minute_miles"),
+        F.sum(miles * miles).alias("miles_squared"),
     )

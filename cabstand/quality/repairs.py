@@ -12,43 +12,58 @@ from cabstand.schema import PICKUP, ROUTE, quoted
 from cabstand.scratch import materialize
 from cabstand.trips import rules
 
+# The groups whose medians can stand in for a bad value, from the most to the least alike.
+_GROUPS = {"route": ROUTE, "zone": ROUTE[:1], "city": ()}
+
 
 def repair_trips(trips: DataFrame, min_trips: int = 5) -> DataFrame:
-    """The records that are valid once a bad distance or party size takes its route's median.
+    """The records that are valid once a bad distance or party size takes a median's place.
 
-    `repaired_rules` names the rules that the record broke. A median needs `min_trips` valid
-    trips, and the repaired record must pass every rule, the speed cap included.
+    The median is that of the record's 'route' if it has `min_trips` valid trips, else likewise of
+    its pickup 'zone', else of the 'city'; `repaired_from` says which. `repaired_rules` names the
+    rules that the record broke. The repaired record must pass every rule, the speed cap included.
     """
     failed = rules.failures()
     bad_distance, bad_party = failed["distance"], failed["passengers"]
-    usual_distance = F.col("usual_hundredths") / 100
+    usual_distance = F.col("usual.hundredths") / 100
     repaired = {
         "trip_distance": F.when(bad_distance, usual_distance).otherwise(F.col("trip_distance")),
-        "passenger_count": F.when(bad_party, F.col("usual_party")).otherwise(
+        "passenger_count": F.when(bad_party, F.col("usual.party")).otherwise(
             F.col("passenger_count")
         ),
         "repaired_rules": F.concat_ws(
             ",", F.when(bad_distance, "distance"), F.when(bad_party, "passengers")
         ),
+        "repaired_from": F.col("usual.group"),
     }
-    usual = materialize(_route_medians(rules.keep_valid(trips), min_trips))
-    candidates = lookup_join(trips.where(bad_distance | bad_party), usual, ROUTE, "inner", [PICKUP])
-    columns = [*map(quoted, trips.columns), "repaired_rules"]
+    counted = materialize(_route_histograms(rules.keep_valid(trips)))
+    candidates = faulty = trips.where(bad_distance | bad_party).withColumn("_city", F.lit(0))
+    for group, columns in _GROUPS.items():
+        keys = ["_city", *columns]
+        medians = materialize(_medians(counted, keys, group, min_trips if columns else 1))
+        counts = faulty.groupBy(*keys).count()
+        candidates = lookup_join(candidates, medians, keys, "left", [PICKUP], counts)
+    candidates = candidates.withColumn("usual", F.coalesce(*(f"_by_{group}" for group in _GROUPS)))
+    columns = [*map(quoted, trips.columns), "repaired_rules", "repaired_from"]
     return rules.keep_valid(candidates.withColumns(repaired).select(*columns))
 
 
-def _route_medians(valid: DataFrame, min_trips: int) -> DataFrame:
-    """Per route: the lower medians of the distance in hundredths of a mile and of the party."""
-    measures = {"usual_hundredths": cents("trip_distance"), "usual_party": F.col("passenger_count")}
+def _route_histograms(valid: DataFrame) -> DataFrame:
+    """Per route and `measure`: the distances in hundredths of a mile, or the party sizes."""
+    measures = {"hundredths": cents("trip_distance"), "party": F.col("passenger_count")}
     amounts = valid.withColumns(measures).unpivot(list(ROUTE), list(measures), "measure", "amount")
-    keys = [*ROUTE, "measure"]
-    counted = histogram(amounts, keys, F.col("amount"))
+    return histogram(amounts, [*ROUTE, "measure"], F.col("amount")).withColumn("_city", F.lit(0))
+
+
+def _medians(counted: DataFrame, keys: list[str], group: str, min_trips: int) -> DataFrame:
+    merged = counted.groupBy(*keys, "measure", "value").agg(F.sum("frequency").alias("frequency"))
     medians = (
-        F.min(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in measures
+        F.min(F.when(F.col("measure") == name, F.col("median"))).alias(name)
+        for name in ("hundredths", "party")
     )
     return (
-        exact_quantiles(counted, keys, {"median": 50}, count_as="trips")
+        exact_quantiles(merged, [*keys, "measure"], {"median": 50}, count_as="trips")
         .where(F.col("trips") >= min_trips)
-        .groupBy(*ROUTE)
-        .agg(*medians)
+        .groupBy(*keys)
+        .agg(F.struct(*medians, F.lit(group).alias("group")).alias(f"_by_{group}"))
     )

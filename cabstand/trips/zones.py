@@ -19,10 +19,12 @@ ROLES = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 def in_both_roles(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add the lookup's columns twice, as `pickup_<name>` and `dropoff_<name>`, losing no trip."""
     attributes = [name for name in lookup.columns if name != "locationid"]
+    joined = trips
     for role, key in ROLES.items():
         names = {"locationid": key} | {name: f"{role}_{name}" for name in attributes}
-        trips = lookup_join(trips, lookup.withColumnsRenamed(names), [key], "left", [PICKUP])
-    return trips
+        renamed, counts = lookup.withColumnsRenamed(names), trips.groupBy(key).count()
+        joined = lookup_join(joined, renamed, [key], "left", [PICKUP], counts)
+    return joined
 
 
 def with_zone_names(trips: DataFrame, zones: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from datetime import date, datetime
 
 import pytest
 
 from cabstand import catalog
-from cabstand.analytics import fleet, pricing, revenue, travel_times
+from cabstand.analytics import demand, fleet, pricing, revenue, travel_times
 from tests.builders import fact_frame, trip, valid_frame
 from tests.comparison import plan_of, rows_of
 
@@ -58,6 +59,68 @@ def test_a_slow_day_is_measured_against_the_other_days_only(spark):
     assert [slowdown for _, slowdown in rows_of(days, "pickup_date", "slowdown")] == [0.5, 2.0]
 
 
+def test_a_slow_day_is_flagged_but_a_noisy_or_a_stray_one_is_not(spark):
+    chance = random.Random(1)
+    trips = [
+        trip(f"2023-03-{day} 12:00", chance.uniform(500, 900) * (1.3 if day == 15 else 1))
+        for day in [13, 14, 15, 16, 17] * 150
+    ]
+    trips += [trip("2023-03-20 12:00", seconds) for seconds in [700] * 18 + [9000] * 2]
+    trips += [trip("2011-12-30 12:00", 1400, pulocationid=zone) for zone in range(50, 60)]
+    days = travel_times.daily_slowdown(valid_frame(spark, trips)).collect()
+    assert sum(day.trip_count for day in days) == len(trips)
+    assert sorted(day.pickup_date.day for day in days if day.slowdown > 1.2) == [15, 20, 30]
+    assert [day.pickup_date.day for day in days if day.is_slow] == [15]
+
+
+def test_a_spike_is_measured_against_served_dates_only(spark):
+    earlier = [trip("2023-02-28 12:00")] * 2 + [trip("2023-02-14 03:00", pulocationid=7)]
+    today = [trip()] * 7 + [trip(pulocationid=2)] * 4
+    assert rows_of(demand.spikes(valid_frame(spark, earlier + today))) == [
+        (1, date(2023, 3, 7), 12, 7, 2, 1.0)
+    ]
+
+
+def test_delay_is_measured_against_the_same_routes_night_pace(spark):
+    night = [trip("2023-03-07 02:00", 360)] * 5 + [trip("2023-03-07 02:00", dolocationid=9)] * 4
+    noon = [trip(seconds=1800, trip_distance=6.0), trip(dolocationid=9)]
+    hours = rows_of(travel_times.congestion(valid_frame(spark, night + noon)))
+    assert hours == [(0, 2, 5, 30.0, 30.0, 1.0), (0, 12, 1, 30.0, 12.0, 2.5)]
+
+
+def test_payment_shares_are_compared_with_the_month_just_before(spark):
+    paid = [("01", 1, 30.0), ("01", None, 10.0), ("02", None, 5.0), ("04", None, 5.0)]
+    trips = [trip(f"2023-{m}-09", payment_type=kind, fare_amount=fare) for m, kind, fare in paid]
+    assert rows_of(revenue.payment_mix(fact_frame(spark, trips))) == [
+        (date(2023, 1, 1), "Harbour", None, 1, 0.5, 0.25, None),
+        (date(2023, 1, 1), "Harbour", 1, 1, 0.5, 0.75, None),
+        (date(2023, 2, 1), "Harbour", None, 1, 1.0, 1.0, 0.5),
+        (date(2023, 4, 1), "Harbour", None, 1, 1.0, 1.0, None),
+    ]
+
+
+def test_zones_that_tie_share_a_rank_and_growth_skips_no_month(spark):
+    paid = [("01", 1, 10.0), ("01", 2, 10.0), ("02", 1, 15.0), ("02", 3, 45.0), ("03", 2, 8.0)]
+    trips = [trip(f"2023-{m}-09", pulocationid=zone, fare_amount=fare) for m, zone, fare in paid]
+    assert rows_of(revenue.monthly_growth(valid_frame(spark, trips))) == [
+        (1, date(2023, 1, 1), 1, 10.0, 0.5, 1, None, None),
+        (1, date(2023, 2, 1), 1, 15.0, 0.25, 2, 1.5, 1),
+        (2, date(2023, 1, 1), 1, 10.0, 0.5, 1, None, None),
+        (2, date(2023, 3, 1), 1, 8.0, 1.0, 1, None, None),
+        (3, date(2023, 2, 1), 1, 45.0, 0.75, 1, None, None),
+    ]
+
+
+def test_growth_splits_into_volume_mix_and_fares(spark):
+    paid = [("01", 1, 10.0), ("01", 2, 30.0), *[("02", 2, 36.0)] * 3, ("02", 3, 10.0)]
+    trips = [trip(f"2023-{m}-09", dolocationid=zone, fare_amount=fare) for m, zone, fare in paid]
+    factors = 118.0, 40.0, 2.0, 1.25, 1.18, 0.75
+    assert rows_of(revenue.change_factors(fact_frame(spark, trips))) == [
+        (date(2023, 2, 1), "borough", "Harbour", *factors),
+        (date(2023, 2, 1), "city", None, *factors),
+    ]
+
+
 def test_equal_distances_share_a_decile(spark):
     trips = [trip(trip_distance=miles) for miles in [1.0] * 7 + [2.0, 3.0, 3.0]]
     deciles = pricing.costs_by_distance_decile(valid_frame(spark, trips))

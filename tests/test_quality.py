@@ -2,14 +2,23 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import timedelta
-from math import nan
+from math import log, nan
 
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand import schema
 from cabstand.errors import CheckError
-from cabstand.quality import billing, editions, gate, outages, queries, rejections, repairs
+from cabstand.quality import (
+    billing,
+    editions,
+    gate,
+    outages,
+    profiles,
+    queries,
+    rejections,
+    repairs,
+)
 from cabstand.quality.reconciliation import reconcile
 from cabstand.reports.standard import HOURLY_STATS, ZONE_REVENUE
 from cabstand.sinks.stores import FolderStore
@@ -109,16 +118,24 @@ def test_a_report_that_does_not_add_up_is_flagged(spark):
     ]
 
 
-def test_a_repair_takes_the_routes_median_and_must_leave_a_valid_trip(spark):
+def test_a_repair_takes_the_nearest_groups_median_and_must_leave_a_valid_trip(spark):
     usual = [trip(trip_distance=miles, passenger_count=2) for miles in (1.0, 2.0, 2.5, 4.0, 9.0)]
+    usual += [trip(trip_distance=7.0, dolocationid=3), trip(trip_distance=7.0, pulocationid=3)] * 2
     repairable = [trip(trip_distance=0.0), trip(trip_distance=nan, passenger_count=None)]
-    hopeless = [
-        trip(trip_distance=0.0, seconds=30),
-        trip(trip_distance=0.0, fare_amount=-5.0),
-        trip(trip_distance=0.0, dolocationid=9),
-    ]
+    repairable += [trip(trip_distance=0.0, dolocationid=9), trip(trip_distance=0.0, pulocationid=3)]
+    hopeless = [trip(trip_distance=0.0, seconds=30), trip(trip_distance=0.0, fare_amount=-5.0)]
     repaired = repairs.repair_trips(frame(spark, usual + repairable + hopeless))
-    assert rows_of(repaired, "trip_distance", "passenger_count", "repaired_rules") == [
-        (2.5, 1, "distance"),
-        (2.5, 2, "distance,passengers"),
+    assert rows_of(repaired, "trip_distance", "passenger_count", *repaired.columns[-2:]) == [
+        (2.5, 1, "distance", "route"),
+        (2.5, 2, "distance,passengers", "route"),
+        (4.0, 1, "distance", "zone"),
+        (7.0, 1, "distance", "city"),
     ]
+
+
+def test_drift_compares_smoothed_bin_shares_with_those_of_the_file_before(spark):
+    trips = [trip(source_file="a")] * 4 + [trip(source_file="b", fare_amount=20.0)] * 4
+    drift = profiles.drift_between_files(valid_frame(spark, trips))
+    moved = pytest.approx(2 * (5 - 1) / 24 * log(5))
+    indexes = {"distance": 0, "fare": moved, "minutes": 0}
+    assert rows_of(drift) == [("b", measure, "a", 4, index) for measure, index in indexes.items()]
