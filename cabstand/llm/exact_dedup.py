@@ -21,7 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.files import literal_pattern
-from cabstand.llm.frames import DOCUMENT_KEY, document_key, kept_documents, numbered, result_of
+from cabstand.llm.frames import (
+    DOCUMENT_KEY,
+    document_key,
+    fetch,
+    kept_documents,
+    numbered,
+    result_of,
+)
 from cabstand.llm.fuse import FuseFilter
 from cabstand.llm.text import or_empty
 from cabstand.operators.joins import lookup_join, null_safe_join
@@ -210,8 +217,7 @@ def _decide(entries: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFr
         .agg(F.max(rank).alias("rank"), F.count("*").alias("rows"))
     )
     folded = F.translate("text", _UPPER, _UPPER.lower()).cast("binary")
-    fetched = null_safe_join(texts, documents, DOCUMENT_KEY).distinct()
-    fetched = materialize(fetched.withColumn("text", folded))
+    fetched = materialize(fetch(texts, documents).distinct().withColumn("text", folded))
     groups = materialize(
         fetched.groupBy("digest", "text").agg(
             F.max("rank").alias("keeper"), F.sum("rows").alias("group_size")
