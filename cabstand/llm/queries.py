@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm import recipe
+from cabstand.llm.chat import prefix_examples
 from cabstand.llm.credentials import GENERAL_DETECTORS, scan_secrets
 from cabstand.llm.decontamination import find_leaks
 from cabstand.llm.exact_dedup import group_copies
@@ -41,6 +42,11 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def chat_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """One formatted example per assistant reply, with the span of that reply as its loss mask."""
+    return prefix_examples(read_table(spark, folder, "conversations"))
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's secrets, taking it as a repository and its source as the owner.
 

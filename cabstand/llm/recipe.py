@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.files import literal_pattern
 from cabstand.llm.mixing import Mixer, cyclic_weights
+from cabstand.scratch import scratch_space
+from cabstand.session import build_session
 
 QUALITY_THRESHOLD = 0.3
 MIX_WEIGHTS, MIX_BUDGET, MIX_PASSES = (3, 1, 2), 1.5, 2
@@ -36,6 +41,19 @@ def mixer(docs: DataFrame) -> Mixer:
     return Mixer(docs, cyclic_weights(docs, MIX_WEIGHTS), [MIX_BUDGET], MIX_PASSES)
 
 
+def add_folders(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("data", help="the folder of the input tables")
+    parser.add_argument("output", help="a new folder for the result")
+    return parser
+
+
+def store(query: Callable[[SparkSession, str], DataFrame], folder: str, output: str) -> None:
+    """Run a query as a job of its own, which leaves nothing behind but the result."""
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_space():
+        query(spark, folder).write.parquet(output)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether `doc_id` falls in one of some folds. A null id falls in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)

@@ -6,6 +6,7 @@ holds the `labels` and `benchmark` tables. All but the last return the columns t
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,3 +59,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = result_of(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    arguments = recipe.add_folders(ArgumentParser(description=__doc__)).parse_args()
+    recipe.store(run, arguments.data, arguments.output)

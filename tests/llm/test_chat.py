@@ -8,6 +8,7 @@ from hashlib import sha256
 
 from pyspark.sql import functions as F
 
+from cabstand.llm.__main__ import main
 from cabstand.llm.chat import parse_turns, prefix_examples, read_back
 from tests.comparison import partition_sizes, plan_of, rows_of
 from tests.llm.corpus import stored_rows
@@ -71,3 +72,9 @@ def test_the_examples_of_a_long_conversation_are_spread_over_tasks(spark, settin
 def test_no_turns_give_no_examples_and_no_python_runs(spark):
     audited = read_back(prefix_examples(turns_frame(spark, [])))
     assert audited.collect() == [] and "EvalPython" not in plan_of(audited)
+
+
+def test_the_command_stores_an_example_per_reply(spark, library, tmp_path):
+    main(["chat_examples", library, str(tmp_path / "examples")])
+    replies = stored_rows(library, "conversations", "role").count(("assistant",))
+    assert spark.read.parquet(str(tmp_path / "examples")).count() == replies

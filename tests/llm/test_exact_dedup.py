@@ -3,14 +3,16 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabstand.definitions import definition
 from cabstand.llm import exact_dedup, queries
 from cabstand.llm.exact_dedup import Snapshot, drop_copies, find_copies, group_copies
 from cabstand.llm.fuse import FuseFilter
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, folded, stored_rows, write_documents
 
 
@@ -41,6 +43,9 @@ def test_groups_are_those_of_equal_folded_texts(spark, library, tmp_path, settin
     rows = stored_rows(library, "documents", "doc_id", "text") + hot + ODD_ROWS
     found = queries.exact_copies(spark, write_documents(tmp_path, rows))
     assert bag(found) == Counter(by_brute_force(rows))
+    with duckdb.connect() as connection:
+        connection.read_parquet(str(tmp_path / "documents.parquet")).create_view("documents")
+        assert_same_rows(found, connection.sql(definition("llm/exact_copies")).to_arrow_table())
 
 
 def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
