@@ -133,6 +133,7 @@ class _PieceIndex:
     """The pieces of some items, by hash. A long piece is looked up by its first words."""
 
     KEY_WORDS = 8
+    HITS_AT_ONCE = 100_000
 
     def __init__(self, items: pa.Table, error_rate: float) -> None:
         words = _words(items["text"].combine_chunks())
@@ -174,22 +175,31 @@ class _PieceIndex:
         )
         return lists_of(leaks, text, len(texts))
 
-    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> list[list[int]]:
-        """The text, item, start and end of each stretch around intact pieces, overlaps merged."""
+    def _windows(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+        """The text, item, start and end of each stretch around intact pieces.
+
+        Many items may share a piece, so the hits are expanded a bounded number at a time.
+        """
         hits = [self.keys.find(hashes) for _, hashes in _run_hashes(symbols, self.lengths)]
         if not any(len(places) for places, _ in hits):
-            return []
+            return
         places, keys = map(np.concatenate, zip(*hits))
-        sharing = self.key_offsets[keys + 1] - self.key_offsets[keys]
-        places, piece = np.repeat(places, sharing), ranges(self.key_offsets[keys], sharing)
+        firsts = self.key_offsets[keys]
+        sharing = self.key_offsets[keys + 1] - firsts
+        cuts = run_starts(np.cumsum(sharing) // self.HITS_AT_ONCE)[1:]
+        for part in np.split(np.arange(len(keys)), cuts):
+            pieces = ranges(firsts[part], sharing[part])
+            yield from self._merged(np.repeat(places[part], sharing[part]), pieces, offsets)
+
+    def _merged(self, places: np.ndarray, piece: np.ndarray, offsets: np.ndarray) -> list:
+        """The windows of some hits, with those that overlap joined."""
         item, text = self.piece_item[piece], np.searchsorted(offsets, places, "right") - 1
         aligned = places - self.piece_start[piece]
         start = np.maximum(aligned - self.budgets[item], offsets[text])
         end = np.minimum(aligned + self.sizes[item] + self.budgets[item], offsets[text + 1])
 
-        text, item, start, end = np.stack([text, item, start, end])[
-            :, np.lexsort((aligned, text, item))
-        ]
+        order = np.lexsort((aligned, text, item))
+        text, item, start, end = text[order], item[order], start[order], end[order]
         apart = np.flatnonzero((item[1:] != item[:-1]) | (start[1:] >= end[:-1]))
         first, last = np.append(0, apart + 1), np.append(apart, len(item) - 1)
         return np.column_stack([text[first], item[first], start[first], end[last]]).tolist()

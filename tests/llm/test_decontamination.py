@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from cabstand.llm import queries
 from cabstand.llm.decontamination import closest_passage, drop_contaminated, find_leaks
+from cabstand.llm.recipe import read_table
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, stored_rows
 
@@ -23,7 +24,8 @@ def by_table(pattern, text) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            swapped = before[row] + (wanted != symbol)
+            column.append(min(swapped, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -67,11 +69,18 @@ def test_reformatted_and_edited_items_go_and_odd_rows_stay(spark, no_docs):
     assert find_leaks(no_docs, items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
 
 
+def test_a_piece_that_all_items_share_finds_only_the_item_that_is_there(spark):
+    opening = "which of the following is"
+    items = items_frame(spark, [(n, f"{opening} {prose(n, 24)}") for n in range(300)])
+    text = f"{opening} " * 400 + prose(7, 24)
+    assert bag(find_leaks(documents(spark, [(1, text)]), items)) == {(1, 7, 29, 0, 2024): 1}
+
+
 def test_the_documents_that_quote_the_benchmark_are_flagged(spark, library):
     items = [text for (text,) in stored_rows(library, "benchmark", "text")]
     docs = stored_rows(library, "documents", "doc_id", "text")
     expected = Counter((doc_id, any(item in text for item in items)) for doc_id, text in docs)
     assert bag(queries.benchmark_leaks(spark, library), "doc_id", "contaminated") == expected
 
-    tables = (spark.read.parquet(f"{library}/{name}.parquet") for name in ("documents", "benchmark"))
+    tables = (read_table(spark, library, name) for name in ("documents", "benchmark"))
     assert "Exchange" not in plan_of(drop_contaminated(*tables))
