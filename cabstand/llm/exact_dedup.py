@@ -32,7 +32,8 @@ from cabstand.llm.frames import (
 from cabstand.llm.fuse import FuseFilter
 from cabstand.llm.text import or_empty
 from cabstand.operators.joins import lookup_join, null_safe_join
-from cabstand.scratch import materialize
+from cabstand.scratch import materialize, scratch_space
+from cabstand.sinks.stores import file_writer
 
 KEYS_PER_BUCKET = 1_000_000
 
@@ -57,10 +58,11 @@ class Snapshot:
         text_column: str = "text",
     ) -> Snapshot:
         """Index `docs` in `folder`, which must not hold an index yet."""
-        texts = _texts(docs, id_column, text_column)
-        _entries(texts).write.parquet(f"{folder}/entries")
-        entries = docs.sparkSession.read.parquet(literal_pattern(f"{folder}/entries"))
-        _filters(entries, keys_per_bucket).write.parquet(f"{folder}/filters")
+        with scratch_space():
+            entries = materialize(_entries(_texts(docs, id_column, text_column)))
+            entries, filters = _index(entries, keys_per_bucket)
+            file_writer(entries, ["bucket"]).parquet(f"{folder}/entries")
+            filters.write.parquet(f"{folder}/filters")
         return cls.open(docs, folder, id_column, text_column)
 
     @classmethod
@@ -68,32 +70,37 @@ class Snapshot:
         cls, docs: DataFrame, folder: str, id_column: str = "doc_id", text_column: str = "text"
     ) -> Snapshot:
         """The snapshot that `seal` made of these same documents."""
-        read = docs.sparkSession.read.parquet
-        tables = (read(literal_pattern(f"{folder}/{name}")) for name in ("entries", "filters"))
-        return cls(_texts(docs, id_column, text_column), *tables)
+        spark, texts = docs.sparkSession, _texts(docs, id_column, text_column)
+        layout = _entries(texts).withColumn("bucket", _bucket(1)).schema
+        entries = spark.read.schema(layout).parquet(literal_pattern(f"{folder}/entries"))
+        return cls(texts, entries, spark.read.parquet(literal_pattern(f"{folder}/filters")))
 
     def screen(self, digests: DataFrame) -> DataFrame:
-        """Those of some distinct digests that pass the filter of their bucket."""
+        """Those of some distinct digests that pass the filter of their `bucket`."""
         buckets = self.filters.agg(F.max("buckets")).first()[0] or 1
 
         def passing(probes, filters):
             if not len(probes) or not len(filters):
-                return pa.table({"digest": pa.array([], pa.binary())})
+                return pa.schema({"bucket": pa.int64(), "digest": pa.binary()}).empty_table()
             (stored,) = filters.to_pylist()
             cells = np.frombuffer(stored["cells"], np.uint16)
             fuse = FuseFilter(stored["seed"], stored["segment_bits"], cells)
-            return probes.filter(fuse.may_contain(_keys_of(probes))).select(["digest"])
+            return probes.filter(fuse.may_contain(_keys_of(probes))).select(["bucket", "digest"])
 
         # A batch far larger than the snapshot meets each filter in several shares.
         shares = math.ceil(digests.count() / (buckets * KEYS_PER_BUCKET)) or 1
-        probes = _bucketed(digests, buckets).withColumn("share", F.pmod(F.hash("digest"), shares))
+        share = F.pmod(F.hash("digest"), shares).alias("share")
+        probes = digests.select("digest", _key(), _bucket(buckets), share)
         filters = self.filters.withColumn("share", F.explode(F.lit(list(range(shares)))))
         paired = probes.groupBy("bucket", "share").cogroup(filters.groupBy("bucket", "share"))
-        return paired.applyInArrow(passing, "digest binary")
+        return paired.applyInArrow(passing, "bucket long, digest binary")
 
     def entries_with(self, digests: DataFrame) -> DataFrame:
-        """The snapshot's entries that have one of some distinct digests."""
-        return lookup_join(self.entries, materialize(self.screen(digests)), ["digest"])
+        """The entries with one of some distinct digests. Only buckets with a positive are read."""
+        positives = materialize(self.screen(digests))
+        buckets = [row.bucket for row in positives.select("bucket").distinct().collect()]
+        entries = self.entries.where(F.col("bucket").isin(buckets)).drop("bucket")
+        return fetch(entries, positives, "semi", ["digest"])
 
 
 def find_copies(
@@ -141,8 +148,8 @@ def group_copies(
             digests = counts.where(F.col("batch") == batch).select("digest")
             suspects += [snapshot.entries_with(digests) for snapshot in snapshots]
             if batch < batches - 1:
-                filters = materialize(_filters(digests, KEYS_PER_BUCKET))
-                snapshots.append(Snapshot(texts, digests, filters))
+                bucketed, filters = _index(digests, KEYS_PER_BUCKET)
+                snapshots.append(Snapshot(texts, bucketed, materialize(filters)))
         digests = reduce(DataFrame.union, (found.select("digest") for found in suspects))
         return _decide(entries, digests, texts)
 
@@ -155,7 +162,7 @@ def drop_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """One row of `docs` for each text that none of the snapshots holds: that with the largest id."""
+    """One row of `docs` for each text that no snapshot holds: that with the largest id."""
     columns = {"id_column": id_column, "text_column": text_column}
     found = find_copies(docs, snapshots, **columns) if snapshots else group_copies(docs, **columns)
     return kept_documents(docs, found, **columns)
@@ -179,17 +186,20 @@ def _entries(texts: DataFrame) -> DataFrame:
     return texts.select(*DOCUMENT_KEY, text_digest(F.col("text")).alias("digest"))
 
 
-def _bucketed(digests: DataFrame, buckets: int) -> DataFrame:
-    key = F.xxhash64("digest")
-    return digests.select("digest", key.alias("key"), F.pmod(key, buckets).alias("bucket"))
+def _key() -> Column:
+    return F.xxhash64("digest").alias("key")
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(_key(), buckets).alias("bucket")
 
 
 def _keys_of(rows: pa.Table) -> np.ndarray:
     return rows["key"].to_numpy().view(np.uint64)
 
 
-def _filters(entries: DataFrame, keys_per_bucket: int) -> DataFrame:
-    """A filter for each bucket of distinct digests, so copies cannot make a bucket large."""
+def _index(entries: DataFrame, keys_per_bucket: int) -> tuple[DataFrame, DataFrame]:
+    """The entries with their `bucket`, and each bucket's filter, built from its distinct keys."""
     buckets = math.ceil(entries.count() / keys_per_bucket) or 1
 
     def build(keys):
@@ -198,9 +208,9 @@ def _filters(entries: DataFrame, keys_per_bucket: int) -> DataFrame:
         place = {"bucket": keys["bucket"][0].as_py(), "buckets": buckets}
         return pa.Table.from_pylist([place | stored])
 
-    keys = _bucketed(entries, buckets).select("bucket", "key").distinct()
+    keys = entries.select(_bucket(buckets), _key()).distinct()
     layout = "bucket long, buckets long, seed long, segment_bits long, cells binary"
-    return keys.groupBy("bucket").applyInArrow(build, layout)
+    return entries.select("*", _bucket(buckets)), keys.groupBy("bucket").applyInArrow(build, layout)
 
 
 def _decide(entries: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFrame:

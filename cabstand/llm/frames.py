@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -41,19 +41,23 @@ def result_of(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
     return spark.read.schema(result.schema).parquet(literal_pattern(path))
 
 
-def fetch(rows: DataFrame, wanted: DataFrame, how: str = "inner") -> DataFrame:
-    """Join wide rows with a stored table on the document key, shuffling few that do not match."""
-    return null_safe_join(_screened(rows, wanted, passing=True), wanted, DOCUMENT_KEY, how)
+def fetch(
+    rows: DataFrame, wanted: DataFrame, how: str = "inner", keys: Sequence[str] = DOCUMENT_KEY
+) -> DataFrame:
+    """Join many rows with a stored table, shuffling few of those that do not match."""
+    return null_safe_join(_screened(rows, wanted, True, keys), wanted, keys, how)
 
 
-def _screened(rows: DataFrame, wanted: DataFrame, passing: bool) -> DataFrame:
+def _screened(
+    rows: DataFrame, wanted: DataFrame, passing: bool, keys: Sequence[str] = DOCUMENT_KEY
+) -> DataFrame:
     """The rows that pass, or fail, a Bloom filter of the wanted keys. No wanted row fails it.
 
     Past tens of millions of keys the filter fills up and lets more rows through, which costs a
     larger shuffle and changes no result.
     """
     cells = min(wanted.count() // _KEYS_PER_CELL + 1, _MAX_SCREEN_CELLS)
-    hashed, one = F.xxhash64(*DOCUMENT_KEY), F.lit(1).cast("long")
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
     places = (F.pmod(F.shiftright(hashed, 6 * n), 64).cast("int") for n in range(_BITS_PER_KEY))
     bits = (F.call_function("shiftleft", one, place) for place in places)
     mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
