@@ -1,6 +1,6 @@
 """Mixing sources to target weights, by a hash threshold per source.
 
-A source's target is some whole passes over it, plus the documents whose hash lies below a threshold.
+A source's target is some whole passes over it, plus the documents whose hash is below a threshold.
 The threshold is read from a histogram of words by hash bucket, and only the bucket that the budget
 ends in is split further. No documents are sorted. The hashes are fixed, so reruns agree and the mix
 for a smaller budget is contained in that for a larger one.
@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.errors import SettingsError

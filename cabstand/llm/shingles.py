@@ -151,7 +151,9 @@ def _draw(hashes: np.ndarray, log_weights: np.ndarray) -> np.ndarray:
     return a.view(np.uint32).astype(np.uint64) << 32 | name
 
 
-def _shingle_sets(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray]]:
+def _shingle_sets(
+    batches: Iterable[pa.RecordBatch], width: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """For each slice of the batches, its number of texts and the distinct shingles of each."""
     for batch in batches:
         for part in text_slices(batch["text"]):

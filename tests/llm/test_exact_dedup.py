@@ -77,7 +77,8 @@ def test_a_batch_gives_way_to_the_snapshots_that_hold_its_texts(spark, no_docs,
 def test_one_whole_row_of_each_odd_text_stays(odd_docs):
     kept = drop_copies(odd_docs)
     assert kept.columns == odd_docs.columns
-    found = Counter((row.doc_id, sha256(folded(row.text).encode()).hexdigest()) for row in kept.collect())
+    texts = [(row.doc_id, folded(row.text).encode()) for row in kept.collect()]
+    found = Counter((doc_id, sha256(text).hexdigest()) for doc_id, text in texts)
     assert found == Counter((row[0], row[4]) for row in by_brute_force(ODD_ROWS) if row[3])
 
 

@@ -22,7 +22,8 @@ def phrase_summary(doc_id, text) -> tuple:
         (place, label)
         for label, phrase in PHRASES
         for place, word in enumerate(words)
-        if phrase.startswith(word) and words[place : place + phrase.count(" ") + 1] == phrase.split()
+        if phrase.startswith(word)
+        and words[place : place + phrase.count(" ") + 1] == phrase.split()
     ]
     places, labels = [place for place, _ in found], sorted({label for _, label in found})
     ends = min(places, default=None), max(places, default=None)
@@ -66,7 +67,7 @@ def test_the_filters_lose_no_pair_that_brute_force_finds(spark, threshold):
 
 
 def test_a_wrapped_notice_is_one_block_but_scattered_words_are_not(spark):
-    notice = dict(TEMPLATES)["bsd"].replace("binary ", "object\r\n * ").replace("that ", "that\n * ")
+    notice = dict(TEMPLATES)["bsd"].replace("binary ", "object\r\n* ").replace("that ", "that\n* ")
     scattered = "All is well.\r\nRights vary\r\n\r\nSeats are reserved"
     scanned = scan_licenses(documents(spark, [(1, f"Intro.\n{notice}:\n\nMore"), (2, scattered)]))
     found = {row.doc_id: [n[:3] for n in row.notices] for row in scanned.collect()}

@@ -56,7 +56,7 @@ def test_boundary_buckets_are_refined_to_the_word_and_budgets_nest(spark, settin
     docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("w").alias("text"), source)
     weights = spark.createDataFrame([("small", 1.0), (None, 1.0)], "source string, weight double")
     mixer = Mixer(docs, weights, budgets=[0.1, 1.25], max_passes=2)
-    small, large = (mixer.decisions(budget).toPandas().set_index("doc_id") for budget in (0.1, 1.25))
+    small, large = (mixer.decisions(size).toPandas().set_index("doc_id") for size in (0.1, 1.25))
     assert small.groupby("source", dropna=False).taken.sum().tolist() == [2000, 2000]
     assert large.groupby("source", dropna=False).taken.sum().tolist() == [20_000, 30_000]
     assert (large.copies - small.copies).min() >= 0

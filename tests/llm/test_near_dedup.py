@@ -12,7 +12,7 @@ import pytest
 from cabstand.llm import shingles
 from cabstand.llm.components import connected_components
 from cabstand.llm.near_dedup import Likeness, drop_near_copies, group_near_copies
-from cabstand.llm.shingles import Vectors, fit_weighting, term_frequencies, weighted_samples
+from cabstand.llm.shingles import Vectors, fit_weighting, weighted_samples
 from tests.comparison import rows_of
 from tests.llm.corpus import bag, documents, edited, folded, prose, spaced_words
 

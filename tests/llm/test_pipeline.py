@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_ROWS, documents, edited, prose, spaced_words
+from tests.llm.corpus import ODD_ROWS, documents, prose, spaced_words
 
 ITEM = prose(999, 30)
 CLEAN = [(100 + n, prose(n), f"source {n % 3}") for n in range(90)]

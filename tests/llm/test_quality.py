@@ -57,7 +57,7 @@ def test_held_out_labels_are_predicted_and_never_trained_on(spark, library):
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     labels = stored_rows(library, "labels", "doc_id", "quality")
-    hits = [scores[doc_id].predicted == label for doc_id, label in labels if scores[doc_id].held_out]
+    hits = [scores[key].predicted == label for key, label in labels if scores[key].held_out]
     assert len(hits) > 50 and np.mean(hits) >= 0.95
     trained = recipe.training_labels(spark, library).collect()
     assert not any(scores[row.doc_id].held_out for row in trained)

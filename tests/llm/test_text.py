@@ -52,7 +52,8 @@ def test_a_lookup_finds_its_members_and_no_others():
 def test_broken_utf8_reaches_a_task_as_the_replacement_character(spark):
     # A corrupted text, made up for the test.
     broken = F.lit(b"a\xffb").cast("string")
-    assert spark.range(1).select(per_text(lambda texts: texts, "string", broken)).first()[0] == "a�b"
+    received = per_text(lambda texts: texts, "string", broken)
+    assert spark.range(1).select(received).first()[0] == "a�b"
 
 
 def test_matrices_are_summed_over_all_partitions(spark):
@@ -64,7 +65,7 @@ def test_matrices_are_summed_over_all_partitions(spark):
 
 
 def test_a_fetch_shuffles_few_unwanted_rows_and_is_exact_with_a_full_screen(spark, monkeypatch):
-    rows = spark.range(4000).select(F.nullif("id", F.lit(0)).alias("doc_id"), F.lit(1).alias("text_key"))
+    rows = spark.range(4000).selectExpr("nullif(id, 0) AS doc_id", "1 AS text_key")
     wanted = rows.where("doc_id IS NULL OR doc_id % 10 = 0")
     assert 400 <= frames._screened(rows, wanted, passing=True).count() < 450
     monkeypatch.setattr(frames, "_MAX_SCREEN_CELLS", 1)
