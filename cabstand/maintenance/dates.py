@@ -24,7 +24,7 @@ def refresh_dates(table: StoredTable, trips: DataFrame, is_new: Column) -> list[
     """
     new = keep_valid(trips.where(is_new)).select(*TRIPS.names)
     dates = table.partitions_of(new)
-    table.update(f"merge-{uuid.uuid4().hex}", dates, lambda stored: stored.where(~is_new).union(new))
+    table.update(f"merge-{uuid.uuid4().hex}", dates, lambda old: old.where(~is_new).union(new))
     return dates
 
 

@@ -91,7 +91,7 @@ class FactTable:
         return sorted({date for note in notes for date in note["partitions"]})
 
     def reader_notes(self, reader: str) -> Ledger:
-        """A ledger for a job that follows the table. A rebuild clears it along with the versions."""
+        """A ledger for a job that follows the table. A rebuild clears it with the versions."""
         name = hashlib.sha256(reader.encode()).hexdigest()
         return Ledger(self._spark, f"{self._path}/_changes/readers/{name}")
 

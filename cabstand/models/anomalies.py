@@ -77,7 +77,7 @@ def score_trips(valid: DataFrame, zones: DataFrame) -> DataFrame:
     # Higher-order functions keep these steps out of the joins' generated method, which would
     # otherwise grow past the size that the JVM compiles.
     deviations = F.transform(F.array(*map(_deviation, ASPECTS)), _as_number)
-    score = F.aggregate("sizes", F.lit(0.0), lambda total, size: total + 2 * F.log(F.hypot(size, 1)))
+    score = F.aggregate("sizes", F.lit(0.0), lambda sum_, size: sum_ + 2 * F.log(F.hypot(size, 1)))
     largest = F.array_max("sizes")
     reason = F.lit(list(ASPECTS))[F.array_position("sizes", largest) - 1]
     return (

@@ -86,7 +86,8 @@ def tariff_changes(
     jump = mean(level, after) - mean(level, before)
     earlier = F.sum(trips).over(before) / F.sum(trips).over(around)
     variance = mean(level * level, around) - mean(level, around) ** 2
-    is_tested = (F.count("*").over(around) == 2 * min_days) & (F.abs(jump) >= math.log1p(min_change))
+    has_room = F.count("*").over(around) == 2 * min_days
+    is_tested = has_room & (F.abs(jump) >= math.log1p(min_change))
     explained = F.when(is_tested, F.try_divide(jump * jump * earlier * (1 - earlier), variance))
     rivals = by_date.rowsBetween(1 - min_days, min_days - 1)
     is_best = F.max_by("pickup_date", share).over(rivals) == F.col("pickup_date")

@@ -72,7 +72,7 @@ class Warehouse:
 
     def summary(self) -> DataFrame:
         """Per stored table: its rows, and the trips and revenue that they stand for."""
-        lines = (rows.agg(F.lit(table).alias("table_name"), *_amounts(rows)) for table, rows in self)
+        lines = (rows.agg(F.lit(name).alias("table_name"), *_amounts(rows)) for name, rows in self)
         return reduce(DataFrame.union, lines)
 
     def partitions(self) -> DataFrame:

@@ -113,7 +113,7 @@ class StoredTable:
             moved = self._partitions_in(retired) if note["is_pending"] else note["replaced"]
             folders = {name: path for name, path in folders.items() if name not in note["new"]}
             folders |= {name: self._folder_of(name, retired) for name in moved}
-        wanted = [path for name, path in folders.items() if partitions is None or name in partitions]
+        wanted = [folders[name] for name in folders if partitions is None or name in partitions]
         if not wanted:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -139,7 +139,7 @@ class StoredTable:
         self._overwrite(rows, "static")
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. This makes no version and leaves no note."""
+        """Replace the partitions that `rows` fall into. This makes no version."""
         self._overwrite(rows, "dynamic")
 
     def append(self, change: str, rows: DataFrame, **facts: Any) -> None:

@@ -87,7 +87,8 @@ def test_a_rollback_restores_rows_and_lookup_and_keeps_a_bad_delivery_out(spark,
     assert fact.backfill(log, landed, zones) == []
     fact.append("batch-0", frame(spark, [trip()]), zones)
     assert_same_rows(fact.read(), fact_frame(spark, [trip()] * 2))
-    assert rows_of(fact.read_version(2), "pickup_date", "pickup_zone") == [(date(2023, 3, 9), "Quays")]
+    undone = rows_of(fact.read_version(2), "pickup_date", "pickup_zone")
+    assert undone == [(date(2023, 3, 9), "Quays")]
     made_by = ["build", "relabel", "backfill", "rollback", "batch"]
     assert fact.history() == [(n, kind, [1] * (n == 2)) for n, kind in enumerate(made_by)]
 

@@ -67,7 +67,8 @@ def test_every_step_is_found_however_large_and_however_many(spark):
     steps = {1: {50: 3.0}, 2: {50: 0.4}, 3: {20: 1.2, 40: 1 / 1.2}, 4: {20: 1.2, 40: 1.2}, 5: {}}
     chance, trips = random.Random(5), []
     for day, code in [(day, code) for day in range(60) for code in steps] * 9:
-        miles, level = chance.uniform(1, 6), np.prod([r for d, r in steps[code].items() if d <= day])
+        miles = chance.uniform(1, 6)
+        level = np.prod([ratio for since, ratio in steps[code].items() if since <= day])
         fare = (3 + 2 * miles) * level * chance.uniform(0.99, 1.01)
         at, seconds = TUESDAY_NOON + timedelta(days=day), chance.randrange(600, 900)
         trips.append(trip(at, seconds, ratecodeid=code, trip_distance=miles, fare_amount=fare))
@@ -135,15 +136,15 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, city):
     assert week.forecast_trips.sum() == pytest.approx(week.baseline_trips.sum(), rel=0.25)
 
 
-@pytest.mark.parametrize(("start_day", "hourly_trips"), [(70, 40), (111, 40), (150, 40), (150, 0.4)])
-def test_the_forecast_keeps_up_with_the_baseline_at_any_volume(spark, start_day, hourly_trips):
+@pytest.mark.parametrize(("start_day", "volume"), [(70, 40), (111, 40), (150, 40), (150, 0.4)])
+def test_the_forecast_keeps_up_with_the_baseline_at_any_volume(spark, start_day, volume):
     chance, first = np.random.default_rng(7), np.datetime64("2023-01-01")
     zone, day, hour = np.indices((30, 160, 24))
     rhythm = chance.gamma(2, 0.5, (30, 7, 24))[zone, day % 7, hour] * chance.pareto(2, 30)[zone]
     growth = np.exp(chance.normal(0.002, 0.002, 30)[zone] * day) * chance.normal(1, 0.03, 160)[day]
     crowds = 1 + 6 * (chance.random(day.shape) < 0.001)
-    trips = chance.poisson(hourly_trips * rhythm * growth * crowds * (day // 2 != 47))
-    columns = {"pulocationid": zone, "pickup_date": first + day, "pickup_hour": hour, "trips": trips}
+    trips = chance.poisson(volume * rhythm * growth * crowds * (day // 2 != 47))
+    columns = dict(pulocationid=zone, pickup_date=first + day, pickup_hour=hour, trips=trips)
     hourly = spark.createDataFrame(pa.table({name: c[trips > 0] for name, c in columns.items()}))
     week = forecast.forecast_from_counts(hourly, (first + start_day).item())
     errors = forecast.errors(week).first()

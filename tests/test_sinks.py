@@ -140,7 +140,8 @@ def test_an_update_can_empty_a_partition(two_days):
 @pytest.mark.parametrize("rename", range(1, 7))
 def test_a_stopped_update_is_unseen_until_it_is_finished_exactly_once(spark, two_days, rename):
     def update():
-        dates, third = ["2023-03-01", "2023-03-02", "2023-03-03"], frame(spark, [trip("2023-03-03")])
+        dates = ["2023-03-01", "2023-03-02", "2023-03-03"]
+        third = frame(spark, [trip(dates[2])])
         two_days.update("mix", dates, lambda r: doubled(r.where(f"day({PICKUP}) = 1")).union(third))
 
     with stopping(Files, "rename", at_call=rename):
