@@ -48,14 +48,12 @@ class FactTable:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        by_date = Partitioning.by_date(FACT_PARTITION)
-        self._table = StoredTable(spark, path, _stored_layout(spark, path), by_date)
+        self._table = self._with_layout(_stored_layout(spark, path))
 
     def create(self, trips: DataFrame, zones: DataFrame) -> None:
         """Build the table afresh, as version 0."""
         fact = build_fact(trips, zones)
-        by_date = Partitioning.by_date(FACT_PARTITION)
-        self._table = StoredTable(self._spark, self._path, fact.schema, by_date)
+        self._table = self._with_layout(fact.schema)
         self._table.overwrite(fact)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
@@ -97,7 +95,7 @@ class FactTable:
 
     def append(self, change: str, trips: DataFrame, zones: DataFrame) -> None:
         """Add raw trips once under the name `change`, but none of a file that has been replaced."""
-        self._table.recover()
+        self._recover()
         current = trips.where(~F.col("source_file").isin(self._state()["replaced_files"]))
         fact = build_fact(current, self._lookup_or(zones))
         all_columns = no_rows(self._spark, self._table.schema)
@@ -193,7 +191,15 @@ class FactTable:
 
     def _open_for_change(self) -> None:
         self._require_table()
-        self._table.recover()
+        self._recover()
+
+    def _recover(self) -> None:
+        # In the middle of a swap there may have been no date to take the columns from.
+        if self._table.recover():
+            self._table = self._with_layout(_stored_layout(self._spark, self._path))
+
+    def _with_layout(self, layout: StructType) -> StoredTable:
+        return StoredTable(self._spark, self._path, layout, Partitioning.by_date(FACT_PARTITION))
 
     def _lookup_or(self, zones: DataFrame) -> DataFrame:
         name = self._state()["lookup"]

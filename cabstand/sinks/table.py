@@ -181,10 +181,12 @@ class StoredTable:
             self._commit(change, self._merging_writer(allowances), allowances, {})
             rewritten.update(allowances)
 
-    def recover(self) -> None:
-        """Finish the change that an earlier run left pending, if there is one."""
-        for change in self._pending.keys():
+    def recover(self) -> bool:
+        """Finish the change that an earlier run left pending, and say whether there was one."""
+        pending = self._pending.keys()
+        for change in pending:
             self._finish(change)
+        return bool(pending)
 
     def _is_new(self, change: str) -> bool:
         self.recover()
@@ -222,15 +224,17 @@ class StoredTable:
         """Each step takes what is left to do from the folders, so it can be repeated."""
         note = self._pending.facts(change)
         staging, retired = f"{self.path}/_changes/{note['rows']}", self._retired_by(note["version"])
-        for name in sorted(set(note["replaced"]).difference(self._partitions_in(retired))):
-            self._files.rename(self._folder_of(name), self._folder_of(name, retired))
-        for name in self._partitions_in(staging):
+        outgoing = set(note["replaced"]).difference(self._partitions_in(retired))
+        incoming = set(self._partitions_in(staging))
+        for name in note["partitions"]:
             staged, target = self._folder_of(name, staging), self._folder_of(name)
+            if name in outgoing:
+                self._files.rename(target, self._folder_of(name, retired))
             if note["is_append"] and name not in note["new"]:
                 prefix = _appended_prefix(note["version"])
                 for file in self._files.names(staged):
                     self._files.rename(f"{staged}/{file}", f"{target}/{prefix}{file}")
-            else:
+            elif name in incoming:
                 self._files.rename(staged, target)
         self._pending.hand_over(change, self.changes)
 

@@ -153,6 +153,16 @@ def test_relabelling_undoes_repeats_from_the_lookup_but_keeps_true_copies(spark,
     assert fact.relabel(old, old) == []
 
 
+def test_undeclared_columns_survive_a_stop_that_leaves_no_date_in_place(spark, tmp_path):
+    trips, old = frame(spark, [trip()]).withColumn("booking_fee", F.lit(2.0)), zones_frame(spark)
+    FactTable(spark, str(tmp_path)).create(trips, old)
+    with stopping(Files, "rename", at_call=3):
+        FactTable(spark, str(tmp_path)).relabel(old, zones_frame(spark, ZONE_ROWS[1:]))
+    assert FactTable(spark, str(tmp_path)).relabel(old, old) == ["2023-03-07"]
+    stored = spark.read.parquet(str(tmp_path))
+    assert rows_of(stored, "pickup_zone", "booking_fee") == [("Docks", 2.0)]
+
+
 def test_merging_a_lookup_edition_twice_leaves_the_same_names(spark, tmp_path):
     text = [ZONE_HEADER, "1,Harbour,First,Core", "1,Harbour,Quays,Core", "3,Marsh,Reeds,", "3,cut"]
     lines = frame(spark, enumerate(text), schema.TEXT_LINES)
