@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.errors import SettingsError
+from cabstand.llm.frames import DOCUMENT_KEY, document_key
 from cabstand.llm.text import (
     ALPHANUMERIC,
     GOLDEN,
@@ -34,6 +35,7 @@ from cabstand.llm.text import (
     run_starts,
     structs_of,
 )
+from cabstand.operators.joins import null_safe_join
 from cabstand.scratch import materialize
 
 ERROR_RATE = 0.2
@@ -55,11 +57,28 @@ def find_leaks(
     words match nothing, on either side. A repeated item counts once, a repeated document each
     time, and null ids are carried along. An empty table on either side gives an empty result.
     """
-    found = [
-        materialize(docs.select(F.col(id_column).alias("doc_id"), F.inline(leaks)))
-        for leaks in _leaks_by_shard(items, error_rate, shard_bytes, text_column)
-    ]
-    return reduce(DataFrame.unionByName, found)
+    passes = _passes(docs, items, error_rate, shard_bytes, id_column, text_column)
+    return reduce(DataFrame.union, passes).select("doc_id", F.inline("leaks"))
+
+
+def count_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float = ERROR_RATE,
+    shard_bytes: int = SHARD_BYTES,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """One row per input row: `doc_id`, the `n_leaks` that `find_leaks` finds in its own text, and
+    their least `distance`, which is null if there are none."""
+    passes = _passes(docs, items, error_rate, shard_bytes, id_column, text_column)
+    leaks = reduce(DataFrame.union, passes).select(*DOCUMENT_KEY, F.inline("leaks")).distinct()
+    found = leaks.groupBy(*DOCUMENT_KEY).agg(
+        F.count("*").alias("n_leaks"), F.min("distance").alias("distance")
+    )
+    return null_safe_join(passes[0], found, DOCUMENT_KEY, "left").select(
+        "doc_id", F.coalesce("n_leaks", F.lit(0)).alias("n_leaks"), "distance"
+    )
 
 
 def drop_contaminated(
@@ -99,6 +118,21 @@ def closest_passage(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, i
     return best
 
 
+def _passes(
+    docs: DataFrame,
+    items: DataFrame,
+    error_rate: float,
+    shard_bytes: int,
+    id_column: str,
+    text_column: str,
+) -> list[DataFrame]:
+    """For each shard of items, a stored table of every row's document key and `leaks`."""
+    return [
+        materialize(docs.select(*document_key(id_column, text_column), leaks.alias("leaks")))
+        for leaks in _leaks_by_shard(items, error_rate, shard_bytes, text_column)
+    ]
+
+
 def _leaks_by_shard(
     items: DataFrame, error_rate: float, shard_bytes: int, text_column: str
 ) -> Iterator[Column]:

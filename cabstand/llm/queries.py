@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cabstand.llm import recipe
 from cabstand.llm.chat import prefix_examples
 from cabstand.llm.credentials import GENERAL_DETECTORS, scan_secrets
-from cabstand.llm.decontamination import find_leaks
+from cabstand.llm.decontamination import count_leaks
 from cabstand.llm.exact_dedup import group_copies
 from cabstand.llm.language import LanguageModel
 from cabstand.llm.licenses import scan_licenses
@@ -22,7 +22,6 @@ from cabstand.llm.near_dedup import group_near_copies
 from cabstand.llm.quality import score_quality
 from cabstand.llm.recipe import read_table
 from cabstand.llm.tokens import count_tokens
-from cabstand.operators.joins import null_safe_join
 
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,17 +74,9 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds benchmark items, how many, and the least edit distance."""
-    docs = read_table(spark, folder, "documents")
-    leaks = find_leaks(docs, read_table(spark, folder, "benchmark"))
-    found = leaks.groupBy("doc_id").agg(
-        F.count("*").alias("n_leaks"), F.min("distance").alias("distance")
-    )
-    return null_safe_join(docs.select("doc_id"), found, ["doc_id"], "left").select(
-        "doc_id",
-        F.col("n_leaks").isNotNull().alias("contaminated"),
-        F.coalesce("n_leaks", F.lit(0)).alias("n_leaks"),
-        "distance",
-    )
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    contaminated = (F.col("n_leaks") > 0).alias("contaminated")
+    return count_leaks(docs, items).select("doc_id", contaminated, "n_leaks", "distance")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -46,8 +46,8 @@ ODD_ROWS = [
     (4, "Sent twice, word for word", "b"),
     (5, "One id", "a"),
     (5, "with two texts", "É"),
-    (6, "ÉCOLE İ K ß 漢字 😀 a b c \x00\x1c\x85 end", "É"),
-    (7, "école İ K ß 漢字 😀 a b c \x00\x1c\x85 end", ""),
+    (6, "ÉCOLE İ K ß 漢字 😀 a\u00a0b\u2003c \x00\x1c\x85 end", "É"),
+    (7, "école İ K ß 漢字 😀 a\u00a0b\u2003c \x00\x1c\x85 end", ""),
     (8, prose(8, 220_000), "a"),
     (9, "z" * 70_000, "b"),
     (-(2**63), "least", "b"),

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabstand.llm import queries
-from cabstand.llm.decontamination import closest_passage, drop_contaminated, find_leaks
+from cabstand.llm.decontamination import closest_passage, count_leaks, drop_contaminated, find_leaks
 from cabstand.llm.recipe import read_table
 from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, edited, prose, stored_rows
@@ -66,6 +66,8 @@ def test_reformatted_and_edited_items_go_and_odd_rows_stay(spark, no_docs):
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text", "source") == Counter(clean)
     found = bag(find_leaks(docs, items), "doc_id", "item_id", "distance")
     assert found == Counter([(10, None, 0), (None, None, 0), (4, None, 8)])
+    counts = Counter([(row[0], 1) for row in leaks] + [(row[0], 0) for row in clean])
+    assert bag(count_leaks(docs, items, shard_bytes=400), "doc_id", "n_leaks") == counts
     assert find_leaks(no_docs, items).isEmpty() and find_leaks(docs, items.limit(0)).isEmpty()
 
 

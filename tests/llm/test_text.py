@@ -53,7 +53,7 @@ def test_broken_utf8_reaches_a_task_as_the_replacement_character(spark):
     # A corrupted text, made up for the test.
     broken = F.lit(b"a\xffb").cast("string")
     received = per_text(lambda texts: texts, "string", broken)
-    assert spark.range(1).select(received).first()[0] == "a�b"
+    assert spark.range(1).select(received).first()[0] == "a\ufffdb"
 
 
 def test_matrices_are_summed_over_all_partitions(spark):

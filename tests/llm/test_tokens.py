@@ -23,7 +23,8 @@ from cabstand.llm.tokens import (
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored_rows
 
 PARTS = [" ", " " * 7, "▁", "\n", "\r", "\t", "a", "aaa", "in", "ter", "The", "-", "=", "*", ");"]
-PARTS += ["<s>", "</s>", "<unk>", "<0x41>", "12", "é", "ст", "漢", "😀", "\U000f0000", "\x00", "�"]
+PARTS += ["<s>", "</s>", "<unk>", "<0x41>", "12"]
+PARTS += ["é", "ст", "漢", "😀", "\U000f0000", "\x00", "\ufffd"]
 TEXTS = st.one_of(st.text(max_size=30), st.lists(st.sampled_from(PARTS), max_size=25).map("".join))
 
 
