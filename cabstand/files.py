@@ -31,8 +31,8 @@ class Files:
     """The Hadoop file systems of a session, with its credentials and settings."""
 
     def __init__(self, spark: SparkSession) -> None:
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._made_here: set[str] = set()
 
@@ -59,7 +59,13 @@ class Files:
 
     def names(self, folder: str, prefix: str = "") -> list[str]:
         """The sorted names of a folder's visible entries that begin with `prefix`."""
-        names = (status.getPath().getName() for status in self._beginning_with(folder, prefix))
+        statuses = self._beginning_with(folder, prefix)
+        if not statuses:
+            return []
+        # The paths cross from the JVM as one string, as a call for each would cost far more.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        names = (path.rsplit("/", 1)[-1] for path in joined.split("\0"))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def count(self, folder: str, prefix: str) -> int:
