@@ -32,7 +32,7 @@ class LogBilinear:
 
     @classmethod
     def untrained(cls, prior: np.ndarray, context: int, width: int, seed: int) -> LogBilinear:
-        """A model that is close to its prior."""
+        """A model that is close to its prior. `width` must be even."""
         rows = len(prior) + 1 + int(np.sqrt(len(prior) - 1)) + 1 + context * width
         table = np.random.default_rng(seed).normal(0, 0.1, (rows, width)).astype(np.float32)
         table[:, -1] = 0
@@ -53,7 +53,7 @@ class LogBilinear:
         outputs[:, -1] += np.log(np.concatenate([self.prior, [1], class_prior]))
 
         order = np.argsort(class_of[symbols].astype(np.uint16), kind="stable")
-        contexts, symbols, logs = contexts[order], symbols[order], np.empty(len(symbols))
+        contexts, symbols, logs = contexts.take(order, axis=0), symbols[order], np.empty(len(order))
         bounds = np.searchsorted(class_of[symbols], np.arange(len(class_prior) + 1))
         classes = outputs[len(self.prior) + 1 :]
         for number, (first, end) in enumerate(zip(bounds, bounds[1:])):
@@ -77,6 +77,7 @@ class LogBilinear:
         """Go once over the examples with AdaGrad, changing `table` and its summed `squares`."""
         steps = -(-len(symbols) // _TOKENS_PER_STEP)
         class_row, cumulative = self._class_of() + len(self.prior) + 1, np.cumsum(self.prior)[:-1]
+        spare = np.empty_like(squares)
         for step in range(steps):
             chosen = np.arange(step, len(symbols), steps)
             groups = -(-len(chosen) // _TOKENS_SHARING_NOISE)
@@ -84,9 +85,11 @@ class LogBilinear:
             targets = symbols[chosen]
             noise = np.searchsorted(cumulative, random.random((groups, _NOISE_DRAWS)))
             contrasts = (targets, noise), (class_row[targets], class_row[noise])
-            gradient = self._gradient(contexts[chosen], contrasts)
-            squares += gradient * gradient
-            self.table[:] += rate * gradient / np.sqrt(squares)
+            gradient = self._gradient(contexts.take(chosen, axis=0), contrasts)
+            squares += np.square(gradient, out=spare)
+            gradient /= np.sqrt(squares, out=spare)
+            gradient *= rate
+            np.add(self.table, gradient, out=self.table)
 
     def _class_of(self) -> np.ndarray:
         return np.sqrt(np.arange(len(self.prior))).astype(np.int64)
@@ -104,11 +107,14 @@ class LogBilinear:
 
         The noise comes from the prior, which therefore cancels out of the odds.
         """
-        width, gradient = self.table.shape[1], np.zeros_like(self.table)
-        cells = np.arange(self.table.size).reshape(self.table.shape)
+        width, gradient = self.table.shape[1], np.zeros(self.table.shape, np.float32)
+        # `add.at` costs per element, so two floats go as one complex number. The views also give
+        # both sides the very same dtype, which its fast loop demands and unpickling does not keep.
+        pairs = gradient.view(np.complex64).ravel()
+        cells = np.arange(len(pairs)).reshape(len(gradient), -1)
 
         def add(rows, slopes):
-            np.add.at(gradient.ravel(), cells.take(rows, axis=0).ravel(), slopes.ravel())
+            np.add.at(pairs, cells.take(rows, axis=0).ravel(), slopes.ravel().view(np.complex64))
 
         inputs, predictions = self._predict(contexts)
         slope = np.zeros_like(predictions)
@@ -117,8 +123,9 @@ class LogBilinear:
             grouped = predictions.reshape(len(noise), -1, width)
             pull = 1 - _is_data(np.einsum("ij,ij->i", predictions, true))[:, None]
             push = _is_data(grouped @ false.transpose(0, 2, 1))
-            slope += pull * true - (push @ false).reshape(-1, width)
-            add(targets, pull * predictions)
+            slope += np.multiply(true, pull, out=true)
+            slope -= (push @ false).reshape(-1, width)
+            add(targets, np.multiply(predictions, pull, out=true))
             add(noise, -(push.transpose(0, 2, 1) @ grouped))
         slope[:, -1] = 0
         add(contexts, slope @ self.table[-inputs.shape[1] :].T)
