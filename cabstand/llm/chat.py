@@ -60,17 +60,23 @@ def prefix_examples(
 
     written = ordered.select(
         "conv_id",
+        (F.size("turns") > 2 * examples_per_task).alias("is_long"),
         F.transform("turns", _written).alias("written"),
         F.filter(F.transform("turns", cut_after), is_example).alias("cuts"),
     )
     firsts = F.sequence(F.lit(1), F.greatest(F.size("cuts"), F.lit(1)), F.lit(examples_per_task))
     shares = (
-        written.withColumn("first", F.explode(firsts))
+        written.where("is_long")
+        .withColumn("first", F.explode(firsts))
         .withColumn("cuts", F.slice("cuts", F.col("first"), examples_per_task))
         .repartition("conv_id", "first")
+        .drop("first")
     )
-    examples = shares.select("conv_id", "written", F.inline("cuts")).withColumn(
-        "text", F.array_join(F.slice("written", 1, F.col("n_turns")), "")
+    examples = (
+        written.where("NOT is_long")
+        .union(shares)
+        .select("conv_id", "written", F.inline("cuts"))
+        .withColumn("text", F.array_join(F.slice("written", 1, F.col("n_turns")), ""))
     )
     loss_end = F.length("text").cast("long") - len(CLOSE)
     return examples.select(
