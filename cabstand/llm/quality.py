@@ -21,10 +21,10 @@ from cabstand.llm.text import (
     Words,
     byte_class,
     lists_as_rows,
+    offsets_of,
     owners_of,
     per_text,
     rows_as_lists,
-    run_starts,
     text_bytes,
 )
 from cabstand.operators.joins import lookup_join
@@ -50,6 +50,10 @@ _BYTE_KINDS = np.column_stack(
 STATISTICS = _BYTE_KINDS.shape[1] + 7
 _CALIBRATION_STEPS = 1000
 
+# Repeats are counted within stretches of this many words, and length levels off around it. A book
+# then resembles the labelled pages, where a kernel would otherwise know nothing about it.
+_STRETCH_WORDS = 1000
+
 
 def text_statistics(text: Column | str) -> Column:
     """`STATISTICS` numbers about a whole text: its shares of each kind of byte, their entropy, its
@@ -212,20 +216,24 @@ def _statistics(texts: pa.Array) -> pa.Array:
     def per_word(chosen, weights=None):
         return np.bincount(chosen, weights, len(texts)) / np.maximum(words.counts, 1)
 
-    def repeated(holders, keys):
-        pairs = np.sort(holders << 40 | (keys >> 24).view(np.int64))
-        return per_word(holders) - per_word(pairs[run_starts(pairs)] >> 40)
+    stretches = -(-words.counts // _STRETCH_WORDS)
+    place = np.arange(len(owners)) - words.offsets[owners]
+    stretch_of = offsets_of(stretches)[owners] + place // _STRETCH_WORDS
+
+    def repeated(stretch, keys):
+        pairs = np.sort(stretch << 36 | (keys >> 28).view(np.int64))
+        return per_word(owners_of(stretches)[pairs[1:][pairs[1:] == pairs[:-1]] >> 36])
 
     whole = owners[2:] == owners[:-2]
     triples = (hashes[:-2] * GOLDEN + hashes[1:-1]) * GOLDEN + hashes[2:]
     columns = [
         np.sqrt(shares @ _BYTE_KINDS),
         -(shares * np.log(np.maximum(shares, 1e-12))).sum(axis=1),
-        np.log1p(words.counts),
+        np.log((words.counts + 1) / (words.counts + _STRETCH_WORDS)),
         np.log1p(per_word(owners, lengths)),
         per_word(owners[lengths == 1]),
         per_word(owners[(lengths > 1) & (lengths <= 3)]),
-        repeated(owners, hashes),
-        repeated(owners[2:][whole], triples[whole]),
+        repeated(stretch_of, hashes),
+        repeated(stretch_of[2:][whole], triples[whole]),
     ]
     return rows_as_lists(np.column_stack(columns))

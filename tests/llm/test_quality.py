@@ -63,6 +63,14 @@ def test_held_out_labels_are_predicted_and_never_trained_on(spark, library):
     assert not any(scores[row.doc_id].held_out for row in trained)
 
 
+def test_a_book_of_good_pages_is_good(spark, library):
+    rows = stored_rows(library, "documents", "doc_id", "text")
+    good = {key for key, label in stored_rows(library, "labels", "doc_id", "quality") if label}
+    book = "\n".join([text for doc_id, text in rows if doc_id in good] * 8)
+    docs, labels = documents(spark, [*rows, (-1, book)]), recipe.training_labels(spark, library)
+    assert score_quality(docs, labels).where("doc_id = -1").first().score > 0.9
+
+
 def test_odd_rows_are_scored_by_their_text_alone(spark):
     good = [(100 + n, prose(n), "a") for n in range(40)]
     junk = [(200 + n, prose(n).replace(" ", "$$$ "), "a") for n in range(40)]
