@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import sys
+from array import array
 from functools import cached_property
 from pathlib import Path
 
@@ -27,7 +28,7 @@ from cabstand.llm.text import offsets_of, or_empty, per_text, text_bytes
 
 _SPACE_MARK = "▁"
 _REMEMBERED, _LONGEST_REMEMBERED = 500_000, 64
-_PROBE = " Unreasonably  ﬁne\tcafés, Ａ \U000f0000\U000f0000 internationalisation\n"
+_PROBE = " Unreasonably  ﬁne\tcafés, Ａ\u00a0\U000f0000\U000f0000 internationalisation\n"
 
 
 def count_tokens(
@@ -98,7 +99,7 @@ def _binaries(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.Array:
 
 
 class _Vocabulary:
-    """A model's ordinary pieces, with spaces as such, and which characters they put side by side."""
+    """A model's ordinary pieces, with spaces as such, and the characters adjacent in them."""
 
     def __init__(self, model: bytes) -> None:
         self.encoder = encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -106,7 +107,8 @@ class _Vocabulary:
         is_special = np.any([is_kind(list(range(len(encoder)))) for is_kind in special], axis=0)
         ids = np.flatnonzero(~is_special).tolist()
         pieces = (piece.replace(_SPACE_MARK, " ") for piece in encoder.id_to_piece(ids))
-        self.ids = dict(zip(pieces, ids))
+        self.pieces = dict(zip(ids, pieces))
+        self.ids = {piece: number for number, piece in self.pieces.items()}
         self.beginnings = {piece[: n + 1] for piece in self.ids for n in range(len(piece))}
         pairs = {piece[-2:] for piece in self.beginnings if len(piece) > 1}
         codes = np.array([list(map(ord, pair)) for pair in pairs])
@@ -115,21 +117,56 @@ class _Vocabulary:
         self.letters[alphabet] = np.arange(1, len(alphabet) + 1)
         self.adjacent = np.zeros((len(alphabet) + 1,) * 2, bool)
         self.adjacent[tuple(self.letters[codes].T)] = True
-        self._pairs: dict[tuple[str, str], bool] = {}
+        self._pairs: dict[int, bool] = {}
 
-    def follows(self, left: str, right: str) -> bool:
-        """Whether two pieces encode their own concatenation. `left` is empty at the start."""
-        answer = self._pairs.get((left, right))
+    def follows(self, left: int, right: int) -> bool:
+        """Whether two pieces encode their own concatenation. `left` is -1 at the start."""
+        answer = self._pairs.get(left << 24 | right)
         if answer is None:
             if len(self._pairs) >= _REMEMBERED:
                 self._pairs.clear()
+            pair = [right] if left < 0 else [left, right]
             # No piece holds a line feed, so it shields the pair from the encoder's leading space.
-            encoded = self.encoder.encode(f"\n{left}{right}")[2:]
-            answer = encoded == [self.ids[piece] for piece in (left, right) if piece]
-            self._pairs[sys.intern(left), sys.intern(right)] = answer
+            text = "\n" + "".join(map(self.pieces.get, pair))
+            answer = self._pairs[left << 24 | right] = self.encoder.encode(text)[2:] == pair
         return answer
 
 
+class _Prefixes:
+    """The recurrence's table for one segment after another, keeping the rows that they share.
+
+    For each prefix it has the `last` piece, the `count` of pieces, that count's `step` as a byte,
+    and the `reach`: the length of its longest ending that begins a piece.
+    """
+
+    def __init__(self, vocabulary: _Vocabulary) -> None:
+        self._vocabulary, self._segment = vocabulary, ""
+        self._columns = [-1], array("q", [0]), bytearray(1), bytearray(1)
+
+    def steps(self, segment: str) -> bytes:
+        """A character that is no piece is a segment of its own, and takes a token per byte."""
+        vocabulary = self._vocabulary
+        id_of, beginnings, follows = vocabulary.ids.get, vocabulary.beginnings, vocabulary.follows
+        if segment[0] not in beginnings:
+            return bytes([len(segment.encode())])
+        shared, self._segment = len(os.path.commonprefix((self._segment, segment))), segment
+        last, count, step, reach = self._columns
+        del last[shared + 1 :], count[shared + 1 :], step[shared + 1 :], reach[shared + 1 :]
+        earliest = shared - reach[-1]
+        for end in range(shared + 1, len(segment) + 1):
+            while segment[earliest:end] not in beginnings:
+                earliest += 1
+            for start in range(earliest, end):
+                piece = id_of(segment[start:end])
+                if piece is not None and follows(last[start], piece):
+                    break
+            last.append(piece)
+            step.append((count[start] + 1 - count[-1]) & 0xFF)
+            count.append(count[start] + 1)
+            reach.append(end - earliest)
+        return bytes(step[1:])
+
+
 class PrefixCounter:
     """Runs the recurrence once per distinct segment: a stretch that no piece can reach out of."""
 
@@ -174,31 +211,9 @@ class PrefixCounter:
         if len(self._solved) >= _REMEMBERED:
             self._solved.clear()
         answers = list(map(self._solved.get, segments))
-        previous, states = "", [("", 0, 0, 0)]
+        prefixes = _Prefixes(self._vocabulary)
         for raw, place in sorted((segments[n], n) for n, old in enumerate(answers) if old is None):
-            segment = raw.decode("utf-32-le")
-            if len(segment) == 1 and segment not in self._vocabulary.ids:
-                answers[place] = bytes([len(segment.encode())])
-                continue
-            del states[len(os.path.commonprefix((previous, segment))) + 1 :]
-            self._extend(states, segment)
-            previous, answers[place] = segment, bytes([state[2] for state in states[1:]])
-            if len(segment) <= _LONGEST_REMEMBERED:
+            answers[place] = prefixes.steps(raw.decode("utf-32-le"))
+            if len(answers[place]) <= _LONGEST_REMEMBERED:
                 self._solved[raw] = answers[place]
         return answers
-
-    def _extend(self, states: list[tuple[str, int, int, int]], segment: str) -> None:
-        """Add a state for each further prefix: its last piece, its count, its step as a byte, and
-        the earliest place at which a piece that reaches its end can start."""
-        vocabulary = self._vocabulary
-        pieces, beginnings, follows = vocabulary.ids, vocabulary.beginnings, vocabulary.follows
-        _, count, _, earliest = states[-1]
-        for end in range(len(states), len(segment) + 1):
-            while segment[earliest:end] not in beginnings:
-                earliest += 1
-            for start in range(earliest, end):
-                piece = segment[start:end]
-                if piece in pieces and follows(states[start][0], piece):
-                    break
-            before, count = count, states[start][1] + 1
-            states.append((piece, count, (count - before) & 0xFF, earliest))
