@@ -45,10 +45,10 @@ def fetch(
     rows: DataFrame, wanted: DataFrame, how: str = "inner", keys: Sequence[str] = DOCUMENT_KEY
 ) -> DataFrame:
     """Join many rows with a stored table, shuffling few of those that do not match."""
-    return null_safe_join(_screened(rows, wanted, True, keys), wanted, keys, how)
+    return null_safe_join(screened(rows, wanted, True, keys), wanted, keys, how)
 
 
-def _screened(
+def screened(
     rows: DataFrame, wanted: DataFrame, passing: bool, keys: Sequence[str] = DOCUMENT_KEY
 ) -> DataFrame:
     """The rows that pass, or fail, a Bloom filter of the wanted keys. No wanted row fails it.
@@ -78,7 +78,7 @@ def kept_documents(
     """
     keyed = docs.select(*document_key(id_column, text_column), F.struct("*").alias("document"))
     dropped = materialize(decisions.where(~F.col("kept")).select(*DOCUMENT_KEY).distinct())
-    kept = _screened(keyed, dropped, passing=False).union(fetch(keyed, dropped, "anti"))
+    kept = screened(keyed, dropped, passing=False).union(fetch(keyed, dropped, "anti"))
     resent = null_safe_join(decisions.where("kept"), dropped, DOCUMENT_KEY, "semi")
     resent = materialize(resent.select(*DOCUMENT_KEY))
     if not resent.isEmpty():

@@ -33,6 +33,7 @@ from cabstand.llm.frames import (
     kept_documents,
     numbered,
     result_of,
+    screened,
 )
 from cabstand.llm.shingles import Weighting, fit_weighting, weighted_samples
 from cabstand.llm.text import (
@@ -86,7 +87,7 @@ def group_near_copies(
         raise SettingsError(f"sizes and shares must be positive, and shares at most 1: {likeness}")
 
     def work() -> DataFrame:
-        text = readable(text_column).alias("text")
+        text = F.col(text_column).alias("text")
         texts = docs.select(*document_key(id_column, text_column), text)
         weighting = fit_weighting(texts, likeness.shingle_words, likeness.floor_share)
         bands = per_text(partial(band_keys, weighting, likeness), "array<long>", "text")
@@ -150,6 +151,7 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The nodes that share buckets, with those `buckets` and the sum of their sizes."""
     places = nodes.select("node", "bytes", F.explode("bands").alias("bucket"))
     sizes = materialize(places.groupBy("bucket").count().where("count > 1"))
+    places = screened(places, sizes, passing=True, keys=["bucket"])
     shared = lookup_join(places, sizes, ["bucket"], spread_by=["node"], key_counts=sizes)
     return materialize(
         shared.groupBy("node", "bytes").agg(
@@ -160,7 +162,8 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     wanted = materialize(nodes.select(*DOCUMENT_KEY, "node", "bands"))
-    found = materialize(fetch(texts, wanted).drop(*DOCUMENT_KEY))
+    found = fetch(texts, wanted).select("node", "bands", readable("text").alias("text"))
+    found = materialize(found)
     # Only rows that were sent twice are found twice, and without them the texts need no shuffle.
     return found if found.count() == wanted.count() else materialize(found.distinct())
 

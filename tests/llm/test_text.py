@@ -67,7 +67,7 @@ def test_matrices_are_summed_over_all_partitions(spark):
 def test_a_fetch_shuffles_few_unwanted_rows_and_is_exact_with_a_full_screen(spark, monkeypatch):
     rows = spark.range(4000).selectExpr("nullif(id, 0) AS doc_id", "1 AS text_key")
     wanted = rows.where("doc_id IS NULL OR doc_id % 10 = 0")
-    assert 400 <= frames._screened(rows, wanted, passing=True).count() < 450
+    assert 400 <= frames.screened(rows, wanted, passing=True).count() < 450
     monkeypatch.setattr(frames, "_MAX_SCREEN_CELLS", 1)
     assert bag(frames.fetch(rows, wanted)) == bag(wanted)
-    assert rows_of(frames._screened(rows, wanted, passing=False)) == []
+    assert rows_of(frames.screened(rows, wanted, passing=False)) == []
