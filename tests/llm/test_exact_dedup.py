@@ -37,7 +37,9 @@ def test_a_fuse_filter_has_no_false_negatives_and_few_false_positives(size):
     assert fuse.cells.nbytes <= 2.4 * size + 5000
 
 
-def test_groups_are_those_of_equal_folded_texts(spark, library, tmp_path, setting):
+def test_groups_are_those_of_equal_folded_texts(spark, library, tmp_path, setting, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "KEYS_PER_BUCKET", 100)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     hot = [(5000 + n, "Same old" if n % 2 else "SAME OLD") for n in range(500)]
     rows = stored_rows(library, "documents", "doc_id", "text") + hot + ODD_ROWS
@@ -55,7 +57,8 @@ def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
     assert found == Counter(row[:4] for row in by_brute_force(rows))
 
 
-def test_a_batch_gives_way_to_the_snapshots_that_hold_its_texts(spark, no_docs, tmp_path):
+def test_a_batch_gives_way_to_snapshots_that_hold_its_texts(spark, no_docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "KEYS_PER_BUCKET", 100)
     old = documents(spark, [(n, f"text {n}") for n in range(300)])
     Snapshot.seal(old, str(tmp_path / "old"), keys_per_bucket=50)
     snapshot = Snapshot.open(old, str(tmp_path / "old"))

@@ -1,14 +1,17 @@
 from __future__ import annotations
 
 import re
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from cabstand.llm import frames
+from cabstand.llm import decontamination, frames, language, licenses, near_dedup, quality, tokens
 from cabstand.llm.text import ALPHANUMERIC, HashLookup, Words, per_text, text_slices
 from tests.comparison import rows_of
 from tests.llm.corpus import bag, spaced_words
@@ -71,3 +74,23 @@ def test_a_fetch_shuffles_few_unwanted_rows_and_is_exact_with_a_full_screen(spar
     monkeypatch.setattr(frames, "_MAX_SCREEN_CELLS", 1)
     assert bag(frames.fetch(rows, wanted)) == bag(wanted)
     assert rows_of(frames.screened(rows, wanted, passing=False)) == []
+
+
+def test_task_code_needs_no_installed_package():
+    in_tasks = [
+        decontamination._PieceIndex,
+        language._learn,
+        language._read,
+        language.Head,
+        language.LogBilinear,
+        licenses._read,
+        near_dedup._Verifier,
+        near_dedup.band_keys,
+        near_dedup.Likeness,
+        near_dedup.Weighting,
+        quality._statistics,
+        quality.QualityModel,
+        tokens.PrefixCounter,
+    ]
+    load = "import pickle, sys; sys.modules['cabstand'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(in_tasks), check=True)
