@@ -17,11 +17,22 @@ QUALITY_THRESHOLD = 0.3
 MIX_WEIGHTS, MIX_BUDGET, MIX_PASSES = (3, 1, 2), 1.5, 2
 TOKENIZER_FILE, TOKEN_LIMIT = "piece_bpe_32k.model", 4096
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(literal_pattern(f"{folder}/{name}.parquet"))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    A batch is held in the heap, outside it and in the worker, all at once.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def is_quality_holdout() -> Column:
     """The fifth of the documents whose labels the quality classifier never sees."""
     return _in_fold(0, of=5)

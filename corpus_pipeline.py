@@ -21,21 +21,25 @@ from cabstand.llm.quality import drop_poor
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier, fitted to the labelled documents, rejects."""
+    recipe.use_small_batches(spark)
     return drop_poor(docs, recipe.training_labels(spark, sf_dir), recipe.QUALITY_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
+    recipe.use_small_batches(spark)
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each class of near copies."""
+    recipe.use_small_batches(spark)
     return drop_near_copies(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    recipe.use_small_batches(spark)
     return drop_contaminated(docs, recipe.read_table(spark, sf_dir, "benchmark"))
 
 

@@ -39,6 +39,7 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, monkeypatch
     monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
     mixed = corpus_pipeline.run(spark, folder)
 
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(8 << 20)
     planted = [{row.doc_id for row in rows if (row.doc_id or 0) >= 20} for rows in inputs]
     removed = [before - after for before, after in zip(planted, planted[1:])]
     assert removed == [{doc_id for doc_id, *_ in JUNK}, {20}, {21}, {22}]
