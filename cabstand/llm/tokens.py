@@ -14,7 +14,9 @@ from __future__ import annotations
 import os
 import sys
 from array import array
+from collections.abc import Iterable
 from functools import cached_property
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,7 @@ from cabstand.errors import SettingsError
 from cabstand.llm.text import offsets_of, or_empty, per_text, text_bytes
 
 _SPACE_MARK = "▁"
+_FIT_FIELDS = "n_tokens", "fit_chars", "fit_tokens"
 _REMEMBERED, _LONGEST_REMEMBERED = 500_000, 64
 _PROBE = " Unreasonably  ﬁne\tcafés, Ａ\u00a0\U000f0000\U000f0000 internationalisation\n"
 
@@ -47,7 +50,7 @@ def count_tokens(
     return docs.select(
         F.col(id_column).alias("doc_id"),
         F.octet_length(or_empty(text_column)).cast("long").alias("n_bytes"),
-        fit_budget(prefix_steps(text_column, model_path), F.lit(budget)).alias("fit"),
+        fit_budget(prefix_steps(text_column, model_path), budget).alias("fit"),
     ).select("doc_id", "n_bytes", "fit.*")
 
 
@@ -73,20 +76,29 @@ def tokens_in_prefix(steps: Column | str, chars: Column | str) -> Column:
     return F.arrow_udf(answer, "long")(steps, F.coalesce(chars).cast("long"))
 
 
-def fit_budget(steps: Column | str, budget: Column | str) -> Column:
+def fit_budget(steps: Column | str, budget: Column | str | int) -> Column:
     """The text's `n_tokens`, and the `fit_chars` and `fit_tokens` of its longest prefix that is
     within `budget` tokens. A null budget is no limit, and a negative one is 0."""
 
-    def answer(indexes, budgets):
-        answers = []
-        for counts, most in zip(map(_counts, indexes), budgets.fill_null(sys.maxsize).to_pylist()):
-            fit = len(counts) - 1 - np.argmax(counts[::-1] <= max(most, 0))
-            answers.append({"n_tokens": counts[-1], "fit_chars": fit, "fit_tokens": counts[fit]})
-        return pa.array(answers, pa.struct(dict.fromkeys(fields, pa.int64())))
+    def for_each(indexes, budgets):
+        return _fits(indexes, budgets.fill_null(sys.maxsize).to_pylist())
 
-    fields = "n_tokens", "fit_chars", "fit_tokens"
-    layout = ", ".join(f"{name} long" for name in fields)
-    return F.arrow_udf(answer, layout)(steps, F.coalesce(budget).cast("long"))
+    def for_all(indexes):
+        return _fits(indexes, repeat(budget))
+
+    layout = ", ".join(f"{name} long" for name in _FIT_FIELDS)
+    if isinstance(budget, int):
+        # Spark runs a function of one argument in the worker that computes that argument.
+        return F.arrow_udf(for_all, layout)(steps)
+    return F.arrow_udf(for_each, layout)(steps, F.coalesce(budget).cast("long"))
+
+
+def _fits(indexes: pa.Array, budgets: Iterable[int]) -> pa.Array:
+    answers = []
+    for counts, most in zip(map(_counts, indexes), budgets):
+        chars = len(counts) - 1 - np.argmax(counts[::-1] <= max(most, 0))
+        answers.append((counts[-1], chars, counts[chars]))
+    return pa.array(answers, pa.struct(dict.fromkeys(_FIT_FIELDS, pa.int64())))
 
 
 def _counts(index: pa.BinaryScalar) -> np.ndarray:

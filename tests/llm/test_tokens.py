@@ -20,6 +20,7 @@ from cabstand.llm.tokens import (
     prefix_steps,
     tokens_in_prefix,
 )
+from tests.comparison import plan_of
 from tests.llm.corpus import ODD_ROWS, bag, documents, stored_rows
 
 PARTS = [" ", " " * 7, "▁", "\n", "\r", "\t", "a", "aaa", "in", "ter", "The", "-", "=", "*", ");"]
@@ -83,3 +84,11 @@ def test_odd_rows_and_an_empty_table(odd_docs, no_docs, model, length):
     expected = Counter((n, len((text or "").encode()), length(text)) for n, text, _ in ODD_ROWS)
     assert bag(count_tokens(odd_docs, model, 5), "doc_id", "n_bytes", "n_tokens") == expected
     assert count_tokens(no_docs, model, 5).collect() == []
+
+
+def test_a_fixed_budget_is_answered_in_the_worker_that_counts(spark, library, model):
+    docs = recipe.read_table(spark, library, "documents")
+    steps = prefix_steps("text", model)
+    fixed, per_row = (docs.select("doc_id", fit_budget(steps, n)) for n in (100, F.lit(100)))
+    assert plan_of(fixed).count("ArrowEvalPython") < plan_of(per_row).count("ArrowEvalPython")
+    assert bag(fixed) == bag(per_row)
