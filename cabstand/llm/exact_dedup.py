@@ -218,23 +218,13 @@ def _decide(entries: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFr
 
     Entries without a `row` are a snapshot's. They win their groups and are not returned.
     """
-    flags = materialize(suspects.distinct()).withColumn("is_suspect", F.lit(True))
-    entries = materialize(lookup_join(entries, flags, ["digest"], "left", spread_by=["row"]))
     rank = F.struct(F.col("row").isNull().alias("is_published"), "doc_id", "row")
     documents = materialize(
-        entries.where("is_suspect")
+        lookup_join(entries, materialize(suspects.distinct()), ["digest"], spread_by=["row"])
         .groupBy(*DOCUMENT_KEY, "digest")
-        .agg(F.max(rank).alias("rank"), F.count("*").alias("rows"))
+        .agg(F.max(rank).alias("rank"))
     )
-    folded = F.translate("text", _UPPER, _UPPER.lower()).cast("binary")
-    fetched = materialize(fetch(texts, documents).distinct().withColumn("text", folded))
-    groups = materialize(
-        fetched.groupBy("digest", "text").agg(
-            F.max("rank").alias("keeper"), F.sum("rows").alias("group_size")
-        )
-    )
-    members = lookup_join(fetched, groups, ["digest", "text"], spread_by=DOCUMENT_KEY)
-    members = members.select(*DOCUMENT_KEY, "keeper", "group_size")
+    members = _with_groups(documents, texts).select(*DOCUMENT_KEY, "keeper", "group_size")
     keeper = F.coalesce("keeper", rank)
     return null_safe_join(entries.where("row IS NOT NULL"), members, DOCUMENT_KEY, "left").select(
         *DOCUMENT_KEY,
@@ -243,3 +233,34 @@ def _decide(entries: DataFrame, suspects: DataFrame, texts: DataFrame) -> DataFr
         keeper["row"].eqNullSafe(F.col("row")).alias("kept"),
         "digest",
     )
+
+
+def _with_groups(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each document with the `keeper` and `group_size` of the rows that have the same bytes.
+
+    A digest that turns out to have one text behind it stands for that text. Only the documents of
+    any other are fetched again, and joined with their groups by their bytes.
+    """
+    groups = materialize(_groups(_with_bytes(documents, texts)).drop("text"))
+    collided = materialize(groups.groupBy("digest").count().where("count > 1").drop("count"))
+    if collided.isEmpty():
+        return lookup_join(documents, groups, ["digest"], spread_by=DOCUMENT_KEY)
+    sound = materialize(groups.join(collided, "digest", "anti"))
+    doubtful = materialize(lookup_join(documents, collided, ["digest"], spread_by=DOCUMENT_KEY))
+    doubtful = materialize(_with_bytes(doubtful, texts))
+    by_digest = lookup_join(documents, sound, ["digest"], spread_by=DOCUMENT_KEY)
+    by_bytes = lookup_join(
+        doubtful, materialize(_groups(doubtful)), ["digest", "text"], spread_by=DOCUMENT_KEY
+    )
+    return by_digest.unionByName(by_bytes.drop("text").distinct())
+
+
+def _with_bytes(documents: DataFrame, texts: DataFrame) -> DataFrame:
+    folded = F.translate("text", _UPPER, _UPPER.lower()).cast("binary")
+    return fetch(texts, documents).withColumn("text", folded)
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest", "text").agg(
+        F.max("rank").alias("keeper"), F.count("*").alias("group_size")
+    )

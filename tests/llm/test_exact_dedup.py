@@ -57,6 +57,14 @@ def test_texts_whose_digests_collide_stay_apart(spark, monkeypatch):
     assert found == Counter(row[:4] for row in by_brute_force(rows))
 
 
+def test_a_collision_leaves_the_groups_of_other_digests_whole(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "text_digest", lambda text: F.unhex(F.hex(F.length(text))))
+    rows = [(1, "one"), (2, "ONE"), (3, "two"), (3, "two"), (4, "three"), (5, "Three"), (6, "four")]
+    rows += [(5, "Three"), (None, "two"), (None, None), (7, "")]
+    found = bag(group_copies(documents(spark, rows)), "doc_id", "keep_id", "group_size", "kept")
+    assert found == Counter(row[:4] for row in by_brute_force(rows))
+
+
 def test_a_batch_gives_way_to_snapshots_that_hold_its_texts(spark, no_docs, tmp_path, monkeypatch):
     monkeypatch.setattr(exact_dedup, "KEYS_PER_BUCKET", 100)
     old = documents(spark, [(n, f"text {n}") for n in range(300)])
