@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.llm.frames import sum_over_partitions
+from cabstand.llm.frames import screened, sum_over_partitions
 from cabstand.llm.text import (
     GOLDEN,
     Words,
@@ -147,7 +147,7 @@ def score_quality(
     A score depends on the text alone. Null and empty texts share one score, rows with null or
     repeated ids are scored like any other, and an empty table gives an empty result.
     """
-    described = _described(docs, id_column, text_column)
+    described = _described(_texts(docs, id_column, text_column))
     score = fit_quality(described, labels).probability("statistics")
     return described.select("doc_id", score.alias("score"))
 
@@ -159,8 +159,14 @@ def drop_poor(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """The rows of `docs` to which `score_quality` gives at least `threshold`, without a shuffle."""
-    model = fit_quality(_described(docs, id_column, text_column), labels)
+    """The rows of `docs` to which `score_quality` gives at least `threshold`, without a shuffle.
+
+    For the fit, statistics are computed only of the documents whose id may have a label.
+    """
+    texts = _texts(docs, id_column, text_column)
+    labelled = labels.select(F.col("doc_id").try_cast(texts.schema["doc_id"].dataType))
+    candidates = screened(texts, labelled, passing=True, keys=["doc_id"])
+    model = fit_quality(_described(candidates), labels)
     return docs.where(model.probability(text_statistics(text_column)) >= threshold)
 
 
@@ -179,9 +185,12 @@ def isotonic_curve(points: Iterable[tuple[float, float, float]]) -> tuple[np.nda
     return np.array(xs), np.concatenate([np.full(int(n), y / weight) for y, weight, n in pools])
 
 
-def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    statistics = text_statistics(text_column).alias("statistics")
-    return materialize(docs.select(F.col(id_column).alias("doc_id"), statistics))
+def _texts(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+
+
+def _described(texts: DataFrame) -> DataFrame:
+    return materialize(texts.select("doc_id", text_statistics("text").alias("statistics")))
 
 
 def _calibration(

@@ -87,6 +87,14 @@ def test_odd_rows_are_scored_by_their_text_alone(spark):
     assert kept.columns == docs.columns and bag(kept, "doc_id", "text", "source") == Counter(good)
 
 
+def test_the_filter_keeps_what_scores_enough_whatever_the_width_of_the_ids(spark, library):
+    docs = recipe.read_table(spark, library, "documents")
+    labels = recipe.training_labels(spark, library).selectExpr("int(doc_id) AS doc_id", "label")
+    expected = bag(score_quality(docs, labels).where("score >= 0.3"), "doc_id")
+    assert 0 < len(expected) < docs.count()
+    assert bag(drop_poor(docs, labels, 0.3), "doc_id") == expected
+
+
 def test_without_labels_every_score_is_a_half(spark, odd_docs, no_docs):
     no_labels = labels_frame(spark, [])
     assert bag(score_quality(odd_docs, no_labels), "score") == {(0.5,): len(ODD_ROWS)}
