@@ -15,12 +15,13 @@ from cabstand.errors import InputError
 from cabstand.files import Files, literal_pattern
 from cabstand.functions.logic import all_of
 from cabstand.operators.copies import thin_copies
+from cabstand.operators.joins import fits_broadcast
 from cabstand.schema import FACT, REQUIRED_ZONE_COLUMNS, ROUTE_NAMES, no_rows, quoted
 from cabstand.scratch import materialize
 from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.table import TARGET_FILE_BYTES, Partitioning, Revision, StoredTable
 from cabstand.sources.deliveries import Delivery, delivered_rows, newest_editions
-from cabstand.trips.fact import FACT_PARTITION, build_fact
+from cabstand.trips.fact import FACT_PARTITION, build_fact_by_date, group_by_date
 from cabstand.trips.zones import ROLES, in_both_roles, with_zone_names
 
 _UPKEEP = "upkeep-"
@@ -43,6 +44,7 @@ class FactTable:
 
     Each change rewrites only the dates it affects, makes a version, and can be rerun after a stop.
     Once the table has been relabelled, new rows are named by that lookup, whatever `zones` says.
+    New trips are shuffled by date once. Stored rows are read grouped, and rewritten as they come.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -52,7 +54,7 @@ class FactTable:
 
     def create(self, trips: DataFrame, zones: DataFrame) -> None:
         """Build the table afresh, as version 0."""
-        fact = build_fact(trips, zones)
+        fact = build_fact_by_date(trips, zones)
         self._table = self._with_layout(fact.schema)
         self._table.overwrite(fact)
 
@@ -97,7 +99,7 @@ class FactTable:
         """Add raw trips once under the name `change`, but none of a file that has been replaced."""
         self._recover()
         current = trips.where(~F.col("source_file").isin(self._state()["replaced_files"]))
-        fact = build_fact(current, self._lookup_or(zones))
+        fact = build_fact_by_date(current, self._lookup_or(zones))
         all_columns = no_rows(self._spark, self._table.schema)
         self._table.append(change, all_columns.unionByName(fact, allowMissingColumns=True))
 
@@ -121,7 +123,8 @@ class FactTable:
         if not editions:
             return []
         ids, names = map(list, zip(*editions))
-        incoming = build_fact(delivered_rows(landed_trips, editions), self._lookup_or(zones))
+        delivered = delivered_rows(landed_trips, editions)
+        incoming = build_fact_by_date(delivered, self._lookup_or(zones))
         outdated = F.col("source_file").isin(names)
         affected = self.read().where(outdated).unionByName(incoming, allowMissingColumns=True)
         state["deliveries"] = state["deliveries"] + ids
@@ -153,7 +156,7 @@ class FactTable:
         dates = self._table.partitions_of(flagged.where("pickup_changed OR dropoff_changed"))
         self._change(
             dates,
-            lambda rows: with_zone_names(_unlabel(rows, old), self._read_lookup(name)),
+            lambda rows: _relabel(rows, old, self._read_lookup(name)),
             made_by="relabel",
             state=self._state() | {"lookup": name},
         )
@@ -199,7 +202,8 @@ class FactTable:
             self._table = self._with_layout(_stored_layout(self._spark, self._path))
 
     def _with_layout(self, layout: StructType) -> StoredTable:
-        return StoredTable(self._spark, self._path, layout, Partitioning.by_date(FACT_PARTITION))
+        by_date = Partitioning(FACT_PARTITION, F.col(FACT_PARTITION), arrives_grouped=True)
+        return StoredTable(self._spark, self._path, layout, by_date)
 
     def _lookup_or(self, zones: DataFrame) -> DataFrame:
         name = self._state()["lookup"]
@@ -233,19 +237,25 @@ def _changed_ids(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _unlabel(fact: DataFrame, zones: DataFrame) -> DataFrame:
-    """Undo `with_zone_names`: each trip as often as before the lookup, and without the names.
-
-    Of an id's listings only the least is kept, which is a plain filter. Only where that very
-    listing is repeated do identical rows have to be counted and thinned.
-    """
+def _relabel(fact: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored rows under a new lookup, still grouped by date. Only a large lookup scatters them."""
     least_listing = materialize(
-        zones.groupBy("locationid", F.struct("borough", "zone").alias("listing"))
+        old.groupBy("locationid", F.struct("borough", "zone").alias("listing"))
         .agg(F.count("*").alias("times"))
         .groupBy("locationid")
         .agg(F.min(F.struct("listing", "times")).alias("least"))
         .select("locationid", "least.*")
     )
+    rows = with_zone_names(_unlabel(fact, least_listing), new)
+    return rows if fits_broadcast(least_listing) and fits_broadcast(new) else group_by_date(rows)
+
+
+def _unlabel(fact: DataFrame, least_listing: DataFrame) -> DataFrame:
+    """Undo `with_zone_names`: each trip as often as before the lookup, and without the names.
+
+    Of an id's listings only the least is kept, which is a plain filter. Only where that very
+    listing is repeated do identical rows have to be counted and thinned.
+    """
     from_least_listing = all_of(
         F.isnull(f"{role}_listing")
         | F.equal_null(F.struct(f"{role}_borough", f"{role}_zone"), f"{role}_listing")
@@ -261,5 +271,5 @@ def _unlabel(fact: DataFrame, zones: DataFrame) -> DataFrame:
     if least_listing.where("times > 1").isEmpty():
         return rows.drop("_repeats")
     repeated = F.col("_repeats") > 1
-    thinned = thin_copies(rows.where(repeated), "_repeats")
+    thinned = group_by_date(thin_copies(rows.where(repeated), "_repeats"))
     return rows.where(~repeated).union(thinned).drop("_repeats")

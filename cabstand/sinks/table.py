@@ -21,12 +21,16 @@ from cabstand.files import Files, literal_pattern
 from cabstand.functions.clock import month_start
 from cabstand.schema import no_rows, quoted
 from cabstand.sinks.ledger import Ledger
+from cabstand.sinks.open_files import unsorted_writes
 from cabstand.sinks.stores import file_writer
 
 Revision = Callable[[DataFrame], DataFrame]
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# Replaced files are kept for the earlier versions, so every byte written stays in storage.
+_COMPRESSION = "zstd"
+
 
 class Partitioning(NamedTuple):
     """The name of a table's partition column, and its value for a row: a date, number or digest.
@@ -201,7 +205,7 @@ class StoredTable:
     ) -> None:
         staging = self._files.make_folder(f"{self.path}/_changes", "rows")
         if writer:
-            writer.mode("append").parquet(staging)
+            self._write(writer.mode("append"), staging)
         filled, present = self._partitions_in(staging), self.partitions()
         partitions = set(filled if replacing is None else replacing)
         if strays := sorted(set(filled) - partitions):
@@ -255,7 +259,11 @@ class StoredTable:
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).mode("overwrite")
-        writer.option("partitionOverwriteMode", scope).parquet(self.path)
+        self._write(writer.option("partitionOverwriteMode", scope), self.path)
+
+    def _write(self, writer: DataFrameWriter, folder: str) -> None:
+        with unsorted_writes(self.spark):
+            writer.parquet(folder, compression=_COMPRESSION)
 
     def _partitions_in(self, folder: str) -> list[str]:
         prefix = f"{self._partitioning.name}="

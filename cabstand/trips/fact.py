@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cabstand import schema
+from cabstand.operators.joins import fits_broadcast
 from cabstand.trips.features import with_calendar, with_metrics
 from cabstand.trips.rules import DEFAULT_LIMITS, Limits, keep_valid
 from cabstand.trips.zones import with_zone_names
@@ -23,3 +25,24 @@ def build_fact(trips: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_LIMI
     """`valid_trips` with zone names. With a small lookup this is one stage and no shuffle."""
     schema.require_columns(zones.columns, schema.REQUIRED_ZONE_COLUMNS, "the zone lookup")
     return with_zone_names(valid_trips(trips, limits), zones)
+
+
+def build_fact_by_date(
+    trips: DataFrame, zones: DataFrame, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """`build_fact` with the rows grouped by date, ready to be written without another shuffle.
+
+    Features and names more than double the size of a row, so they are added after the shuffle,
+    unless the lookup is so large that its join would scatter the dates again.
+    """
+    schema.require_columns(zones.columns, schema.REQUIRED_ZONE_COLUMNS, "the zone lookup")
+    schema.require_columns(trips.columns, schema.REQUIRED_TRIP_COLUMNS, "the trips table")
+    if fits_broadcast(zones.select(*schema.REQUIRED_ZONE_COLUMNS)):
+        return build_fact(group_by_date(trips), zones, limits)
+    return group_by_date(build_fact(trips, zones, limits))
+
+
+def group_by_date(trips: DataFrame) -> DataFrame:
+    """Gather the trips of a quiet date in one task, and split those of a hot date over many."""
+    dated = trips.withColumn("_date", F.to_date(schema.PICKUP))
+    return dated.hint("rebalance", "_date").drop("_date")

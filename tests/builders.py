@@ -55,6 +55,20 @@ def trip(at: datetime | str = TUESDAY_NOON, seconds: float = 720, **changes) ->
     return record | changes
 
 
+def varied_trips(count: int, **changes) -> list[dict]:
+    """Valid trips that all differ, on the first three days of March in turn."""
+    return [
+        trip(
+            datetime(2023, 3, 1 + n % 3) + timedelta(seconds=n),
+            600 + n % 997,
+            trip_distance=1 + n % 701 / 100,
+            fare_amount=5 + n % 1009 / 20,
+            **changes,
+        )
+        for n in range(count)
+    ]
+
+
 def delivery(delivery_id: int, source_file: str, arrived_at: str, status="complete") -> tuple:
     return delivery_id, source_file, datetime.fromisoformat(arrived_at), status
 

@@ -34,9 +34,12 @@ from tests.builders import (
     file_name,
     frame,
     trip,
+    varied_trips,
+    write_file,
     zones_frame,
 )
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.costs import measured
 from tests.stops import stopping
 
 MARCH, LATE, LATER = map(file_name, ("2023-03", "late", "later"))
@@ -230,3 +233,37 @@ def test_a_stopped_catch_up_resumes_without_loss_or_doubling(spark, tmp_path, st
 def test_nothing_is_merged_into_a_report_that_was_never_started(spark, tmp_path):
     with pytest.raises(InputError, match="has not been started"):
         StoredHourlyStats(spark, str(tmp_path)).merge([LATE], frame(spark, []), zones_frame(spark))
+
+
+@pytest.fixture
+def many_trips(spark, tmp_path):
+    return spark.read.parquet(write_file(tmp_path / "trips.parquet", varied_trips(3000)))
+
+
+@pytest.fixture
+def filled(spark, tmp_path, many_trips) -> FactTable:
+    fact = FactTable(spark, str(tmp_path / "fact"))
+    fact.create(many_trips, zones_frame(spark))
+    return fact
+
+
+def test_new_trips_are_shuffled_before_they_gain_features_and_names(spark, tmp_path, many_trips):
+    fact, zones = FactTable(spark, str(tmp_path / "fact")), zones_frame(spark)
+    built = build_fact(many_trips, zones)
+    with measured(spark) as enriched:
+        FolderStore(spark, str(tmp_path)).write(built, "enriched", partition_by=["pickup_date"])
+    with measured(spark) as cost:
+        fact.append("batch-0", many_trips, zones)
+    assert cost.shuffled_bytes < 0.6 * enriched.shuffled_bytes
+    assert_same_rows(fact.read(), built)
+
+
+def test_a_lookup_too_large_to_broadcast_still_leaves_one_file_a_date(spark, tmp_path, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "1")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    fact, zones, rows = FactTable(spark, str(tmp_path)), zones_frame(spark), varied_trips(30)
+    fact.create(frame(spark, rows), zones)
+    assert len(data_files(tmp_path)) == 3
+    fact.relabel(zones, zones_frame(spark, ZONE_ROWS[1:]))
+    assert rows_of(fact.file_counts(), "files") == [(1,)] * 3
+    assert rows_of(fact.read(), "pickup_zone", "dropoff_zone") == [(None, "Airfield")] * 30

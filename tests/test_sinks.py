@@ -12,6 +12,7 @@ from cabstand.files import Files
 from cabstand.plans.settings import BatchSettings
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
+from cabstand.sinks.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
 from cabstand.sinks.stores import CatalogStore, FolderStore
 from cabstand.sinks.table import Partitioning, StoredTable
 from tests.builders import data_files, frame, trip, write_file, zones_frame
@@ -202,3 +203,13 @@ def test_compaction_merges_only_crowded_partitions(spark, two_days):
     assert rows_of(two_days.file_counts(), "files") == [(1,), (1,)]
     assert days_in(two_days) == [1, 2, 2, 2] and first_day < data_files(two_days.path)
     assert two_days.compact() == []
+
+
+@pytest.mark.parametrize(("own", "within"), [(0, MAX_OPEN_FILES), (3, 3)])
+def test_the_last_write_to_end_leaves_the_session_as_it_was(spark, setting, own, within):
+    setting(OPEN_FILES_SETTING, own)
+    with unsorted_writes(spark):
+        with unsorted_writes(spark):
+            assert int(spark.conf.get(OPEN_FILES_SETTING)) == within
+        assert int(spark.conf.get(OPEN_FILES_SETTING)) == within
+    assert int(spark.conf.get(OPEN_FILES_SETTING)) == own
