@@ -125,13 +125,12 @@ class FactTable:
         ids, names = map(list, zip(*editions))
         delivered = delivered_rows(landed_trips, editions)
         incoming = build_fact_by_date(delivered, self._lookup_or(zones))
-        outdated = F.col("source_file").isin(names)
-        affected = self.read().where(outdated).unionByName(incoming, allowMissingColumns=True)
         state["deliveries"] = state["deliveries"] + ids
         state["replaced_files"] = sorted({*state["replaced_files"], *names})
-        self._change(
-            self._table.partitions_of(affected),
-            lambda stored: stored.where(~outdated).unionByName(incoming, allowMissingColumns=True),
+        self._table.replace_rows(
+            self._next_change(),
+            F.col("source_file").isin(names),
+            incoming,
             made_by="backfill",
             state=state,
             delivery_ids=ids,
@@ -180,7 +179,10 @@ class FactTable:
         return self._table.compact(target_bytes)
 
     def _change(self, dates: Collection[str], revise: Revision, **facts: Any) -> None:
-        self._table.update(f"{_UPKEEP}{self._table.version + 1}", dates, revise, **facts)
+        self._table.update(self._next_change(), dates, revise, **facts)
+
+    def _next_change(self) -> str:
+        return f"{_UPKEEP}{self._table.version + 1}"
 
     def _state(self, version: int | None = None) -> dict[str, Any]:
         """The state at a version, by default the last."""

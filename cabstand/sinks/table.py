@@ -1,7 +1,7 @@
 """A plain Parquet table whose partitions can be updated in place, each change exactly once.
 
 A change is written once, already partitioned, beside the table. It is then noted as pending, and
-carried out by renames alone, which a later run completes if this one stops. The folders that it
+carried out by renames alone, which a later run completes if this one stops. The files that it
 replaces move to `_changes/retired`, where they keep the earlier versions readable. Nothing here
 deletes them: expire that folder as the table's retention policy says.
 """
@@ -9,7 +9,7 @@ deletes them: expire that folder as the table's retention policy says.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from cabstand.errors import InputError
 from cabstand.files import Files, literal_pattern
 from cabstand.functions.clock import month_start
+from cabstand.functions.logic import holds
 from cabstand.schema import no_rows, quoted
 from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.open_files import unsorted_writes
@@ -102,22 +103,22 @@ class StoredTable:
             folders = [self.path] if self._files.exists(self.path) else []
         else:
             folders = [self._folder_of(name) for name in self.partitions() if name in partitions]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*map(literal_pattern, folders)).select(*self._columns)
+        return self._read_paths(folders)
 
     def read_version(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
         """The table, or the given partitions, as they were after `version` changes."""
         if not 0 <= version <= self.version:
             raise InputError(f"{self.path} has the versions 0 to {self.version}, not {version}")
-        folders = {name: self._folder_of(name) for name in self.partitions()}
+        folders = {name: [self._folder_of(name)] for name in self.partitions()}
         for note in reversed(self.notes_after(version)):
             retired = self._retired_by(note["version"])
-            moved = self._partitions_in(retired) if note["is_pending"] else note["replaced"]
-            folders = {name: path for name, path in folders.items() if name not in note["new"]}
-            folders |= {name: self._folder_of(name, retired) for name in moved}
-        wanted = [folders[name] for name in folders if partitions is None or name in partitions]
+            outgoing = [*note["replaced"], *note.get("withdrawn", {})]
+            folders = {name: paths for name, paths in folders.items() if name not in note["new"]}
+            for name in self._partitions_in(retired) if note["is_pending"] else outgoing:
+                stayed = [] if name in note["replaced"] else folders[name]
+                folders[name] = [*stayed, self._folder_of(name, retired)]
+        names = [name for name in folders if partitions is None or name in partitions]
+        wanted = [path for name in names for path in folders[name]]
         if not wanted:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
@@ -159,6 +160,15 @@ class StoredTable:
             writer = self._writer(revise(self.read(partitions))) if partitions else None
             self._commit(change, writer, partitions, facts)
 
+    def replace_rows(self, change: str, outdated: Column, rows: DataFrame, **facts: Any) -> None:
+        """Add rows in place of the `outdated` ones. Only files that hold any are rewritten."""
+        if self._is_new(change):
+            files = self._files_with(outdated)
+            paths = [f"{self._folder_of(name)}/{file}" for name in files for file in files[name]]
+            kept = self._read_paths(paths).where(~holds(outdated))
+            writer = self._writer(kept.unionByName(rows, allowMissingColumns=True))
+            self._commit(change, writer, None, facts, files)
+
     def file_counts(self) -> DataFrame:
         """Each `partition`, as text, with its number of data `files` and their `bytes`."""
         if not self.partitions():
@@ -196,29 +206,46 @@ class StoredTable:
         self.recover()
         return change not in self.changes
 
+    def _read_paths(self, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*map(literal_pattern, paths)).select(*self._columns)
+
+    def _files_with(self, condition: Column) -> dict[str, list[str]]:
+        """By partition, the sorted names of the files in which a row meets the condition."""
+        partition = self._partitioning.value.cast("string").alias("partition")
+        files = self.read().where(condition).select(partition, "_metadata.file_name")
+        found = files.distinct().groupBy("partition").agg(F.collect_list("file_name"))
+        return {name: sorted(names) for name, names in found.collect()}
+
     def _commit(
         self,
         change: str,
         writer: DataFrameWriter | None,
         replacing: Collection[str] | None,
         facts: dict[str, Any],
+        withdrawn: Mapping[str, list[str]] | None = None,
     ) -> None:
+        """Swap the rows for the partitions in `replacing`, or else for the `withdrawn` files."""
+        withdrawn = withdrawn or {}
         staging = self._files.make_folder(f"{self.path}/_changes", "rows")
         if writer:
             self._write(writer.mode("append"), staging)
         filled, present = self._partitions_in(staging), self.partitions()
-        partitions = set(filled if replacing is None else replacing)
+        partitions = set([*filled, *withdrawn] if replacing is None else replacing)
         if strays := sorted(set(filled) - partitions):
             self._files.discard_folder(staging)
             raise ValueError(f"{change} would replace partitions that it has not read: {strays}")
+        whole = {n for n in withdrawn if withdrawn[n] == self._files.names(self._folder_of(n))}
         self._pending.record(
             change,
             version=self.version + 1,
             rows=staging.rsplit("/", 1)[-1],
-            is_append=replacing is None,
             partitions=sorted(partitions),
             new=sorted(partitions.difference(present)),
-            replaced=sorted(set(replacing or ()).intersection(present)),
+            replaced=sorted(set(replacing or whole).intersection(present)),
+            withdrawn={name: files for name, files in withdrawn.items() if name not in whole},
             **facts,
         )
         self._finish(change)
@@ -232,9 +259,13 @@ class StoredTable:
         incoming = set(self._partitions_in(staging))
         for name in note["partitions"]:
             staged, target = self._folder_of(name, staging), self._folder_of(name)
+            shelved = self._folder_of(name, retired)
             if name in outgoing:
-                self._files.rename(target, self._folder_of(name, retired))
-            if note["is_append"] and name not in note["new"]:
+                self._files.rename(target, shelved)
+            if files := note.get("withdrawn", {}).get(name):
+                for file in sorted(set(files).intersection(self._files.names(target))):
+                    self._files.rename(f"{target}/{file}", f"{shelved}/{file}")
+            if name not in note["new"] and name not in note["replaced"]:
                 prefix = _appended_prefix(note["version"])
                 for file in self._files.names(staged):
                     self._files.rename(f"{staged}/{file}", f"{target}/{prefix}{file}")

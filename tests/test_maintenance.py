@@ -267,3 +267,15 @@ def test_a_lookup_too_large_to_broadcast_still_leaves_one_file_a_date(spark, tmp
     fact.relabel(zones, zones_frame(spark, ZONE_ROWS[1:]))
     assert rows_of(fact.file_counts(), "files") == [(1,)] * 3
     assert rows_of(fact.read(), "pickup_zone", "dropoff_zone") == [(None, "Airfield")] * 30
+
+
+def test_editions_of_a_late_file_and_their_rollback_shuffle_no_stored_row(spark, filled):
+    late = [*varied_trips(3, delivery_id=1), *varied_trips(2, delivery_id=2)]
+    landed, zones = frame(spark, late, schema.LANDED_TRIPS), zones_frame(spark)
+    with measured(spark) as editions:
+        for number in (1, 2):
+            filled.replace_files([Delivery(number, LATE)], landed, zones)
+    with measured(spark) as rollback:
+        filled.roll_back(1)
+    assert editions.written_rows == 5 and rollback.shuffled_rows == 0
+    assert [filled.read_version(n).count() for n in range(4)] == [3000, 3003, 3002, 3003]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
 from cabstand.errors import InputError, SettingsError
@@ -213,3 +214,18 @@ def test_the_last_write_to_end_leaves_the_session_as_it_was(spark, setting, own,
             assert int(spark.conf.get(OPEN_FILES_SETTING)) == within
         assert int(spark.conf.get(OPEN_FILES_SETTING)) == within
     assert int(spark.conf.get(OPEN_FILES_SETTING)) == own
+
+
+@pytest.mark.parametrize("rename", range(1, 7))
+def test_a_stopped_replacement_is_unseen_until_it_is_finished_exactly_once(spark, two_days, rename):
+    def replace():
+        two_days.replace_rows("swap", F.col("vendorid") == 2, frame(spark, [trip("2023-03-04")]))
+
+    outdated = [trip(f"2023-03-0{day}", vendorid=2) for day in (2, 3)]
+    two_days.append("more", frame(spark, [*outdated, trip("2023-03-02", vendorid=None)]))
+    with stopping(Files, "rename", at_call=rename):
+        replace()
+    assert days_in(two_days) == [1, 2, 2, 2, 3]
+    replace()
+    assert days_in(two_days) == [1, 2, 2, 4] and two_days.version == 2
+    assert [at.day for (at,) in rows_of(two_days.read_version(1), PICKUP)] == [1, 2, 2, 2, 3]
