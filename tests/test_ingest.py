@@ -16,6 +16,7 @@ from tests.builders import (
     write_file,
 )
 from tests.comparison import rows_of
+from tests.costs import measured
 from tests.stops import stopping
 
 JULY, AUGUST = file_name("2023-07"), file_name("2023-08")
@@ -90,3 +91,9 @@ def test_plain_files_load_once_and_a_cut_off_one_waits_until_it_is_whole(spark,
     assert RawTable(spark, raw).load_files(str(tmp_path)) == [AUGUST]
     assert RawTable(spark, raw).load_files(str(tmp_path)) == []
     assert rows_of(read_trip_files(spark, raw), "source_file", "fare_amount") == LOADED
+
+
+def test_files_are_loaded_without_gathering_their_rows_in_memory(spark, landing, raw):
+    with measured(spark) as cost:
+        ingest(spark, landing, raw)
+    assert (cost.written_rows, cost.writer_memory) == (len(LOADED), 0)
