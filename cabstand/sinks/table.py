@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from itertools import accumulate
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -279,13 +280,17 @@ class StoredTable:
         return file_writer(rows, [name], rebalance=not grouped)
 
     def _merging_writer(self, allowances: dict[str, int]) -> DataFrameWriter:
-        """Deals each partition's rows to as many tasks as it is allowed files."""
+        """Deals each partition's rows to a task of its own for each file that it is allowed."""
         name, value, _ = self._partitioning
-        files = F.map_from_arrays(F.lit(list(allowances)), F.lit(list(allowances.values())))
+        *firsts, tasks = accumulate(allowances.values(), initial=0)
+        files, first_slot = (
+            F.map_from_arrays(F.lit(list(allowances)), F.lit(numbers))[value.cast("string")]
+            for numbers in (list(allowances.values()), firsts)
+        )
         spread = F.hash(*self._columns).cast("long") + F.spark_partition_id()
-        slot = F.pmod(spread, files[value.cast("string")])
+        slot = (first_slot + F.pmod(spread, files)).cast("int")
         rows = self.read(allowances).withColumns({name: value, "_slot": slot})
-        dealt = rows.repartition(name, "_slot").drop("_slot")
+        dealt = rows.repartitionById(tasks, "_slot").drop("_slot")
         return file_writer(dealt, [name], rebalance=False).option("maxRecordsPerFile", 0)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:

@@ -14,6 +14,7 @@ class Cost:
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_rows: int = 0
+    writers: int = 0
     writer_memory: int = 0
 
 
@@ -42,4 +43,5 @@ def measured(spark):
         cost.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         if written := task["Output Metrics"]["Records Written"]:
             cost.written_rows += written
+            cost.writers += 1
             cost.writer_memory = max(cost.writer_memory, task["Peak Execution Memory"])

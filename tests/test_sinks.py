@@ -16,8 +16,9 @@ from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
 from cabstand.sinks.stores import CatalogStore, FolderStore
 from cabstand.sinks.table import Partitioning, StoredTable
-from tests.builders import data_files, frame, trip, write_file, zones_frame
+from tests.builders import data_files, frame, trip, varied_trips, write_file, zones_frame
 from tests.comparison import assert_same_rows, rows_of
+from tests.costs import measured
 from tests.stops import stopping
 
 
@@ -229,3 +230,21 @@ def test_a_stopped_replacement_is_unseen_until_it_is_finished_exactly_once(spark
     replace()
     assert days_in(two_days) == [1, 2, 2, 4] and two_days.version == 2
     assert [at.day for (at,) in rows_of(two_days.read_version(1), PICKUP)] == [1, 2, 2, 2, 3]
+
+
+def test_compaction_gives_each_merged_file_a_task_that_does_not_sort(spark, two_days):
+    for name in "ab":
+        two_days.append(name, frame(spark, [trip(f"2023-04-{day}") for day in range(10, 30)]))
+    with measured(spark) as cost:
+        assert len(two_days.compact()) == 20
+    assert (cost.written_rows, cost.writers, cost.writer_memory) == (40, 20, 0)
+
+
+def test_a_partition_larger_than_the_target_is_merged_into_several_files(spark, two_days):
+    rows = varied_trips(9000)[2::3]
+    for part in range(4):
+        two_days.append(f"part-{part}", frame(spark, rows[part::4]))
+    folder = f"{two_days.path}/pickup_date=2023-03-03"
+    target = sum(file.stat().st_size for file in data_files(folder)) * 51 // 100
+    assert two_days.compact(target) == ["2023-03-03"] and len(data_files(folder)) == 2
+    assert_same_rows(two_days.read(["2023-03-03"]), frame(spark, rows))
