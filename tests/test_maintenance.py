@@ -279,3 +279,14 @@ def test_editions_of_a_late_file_and_their_rollback_shuffle_no_stored_row(spark,
         filled.roll_back(1)
     assert editions.written_rows == 5 and rollback.shuffled_rows == 0
     assert [filled.read_version(n).count() for n in range(4)] == [3000, 3003, 3002, 3003]
+
+
+def test_reports_follow_a_backfill_that_rewrites_no_stored_file(spark, tmp_path, filled):
+    stored, reports = data_files(tmp_path / "fact"), SyncedReports(spark, filled, str(tmp_path))
+    reports.sync()
+    landed = frame(spark, varied_trips(2, delivery_id=1), schema.LANDED_TRIPS)
+    filled.replace_files([Delivery(1, LATE)], landed, zones_frame(spark))
+    assert stored < data_files(tmp_path / "fact")
+    assert reports.sync() == ["2023-03-01", "2023-03-02"]
+    days = spark.read.parquet(str(tmp_path / "daily_summary"))
+    assert [count for _, count in rows_of(days, "pickup_date", "trip_count")] == [1001, 1001, 1000]
