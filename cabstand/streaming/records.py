@@ -12,7 +12,7 @@ from cabstand.maintenance.dates import is_on_dates
 from cabstand.maintenance.fact_table import FactTable
 from cabstand.parallel import run_together
 from cabstand.schema import METER_RECORD, PICKUP, RIDE, no_rows
-from cabstand.scratch import cached
+from cabstand.scratch import cached, materialize
 from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.streaming.job import TripJob
 from cabstand.trips import rules
@@ -72,19 +72,27 @@ class RecordSet:
             self._table.compact(spare_files=_SPARE_FILES)
 
     def resembling(self, records: DataFrame) -> DataFrame:
-        """The stored records that have the hash of one of `records`, which is read thrice."""
+        """The stored records that have the hash of one of `records`, which is read twice."""
         name, value, _ = self._partitioning
         stored = set(self._table.partitions())
         shared = stored and sorted(stored.intersection(self._table.partitions_of(records)))
         if not shared:
             return no_rows(records.sparkSession, self._layout)
         hashes = records.where(is_on_dates(value, shared)).select(self._hash)
-
-        def hits(partitions: list[str]) -> DataFrame:
-            return self._table.read(partitions).join(hashes, "record_hash", "left_semi")
-
-        found = hits(shared).select(F.col(name).cast("string")).distinct().collect()
-        return hits([partition for (partition,) in found]).select(*self._layout.names)
+        known = self._table.read(shared).select("record_hash", name)
+        # With their true size known, few hits are broadcast and no stored record is shuffled.
+        hits = materialize(known.join(hashes, "record_hash", "left_semi"))
+        found = hits.select(F.col(name).cast("string")).distinct().collect()
+        candidates = self._table.read([partition for (partition,) in found])
+        return candidates.join(hits, "record_hash", "left_semi").select(*self._layout.names)
+
+    def unseen(self, records: DataFrame) -> DataFrame:
+        """Those of `records` that are not stored, each once. One grouping settles both."""
+        flagged = records.withColumn("_is_new", F.lit(True)).unionByName(
+            self.resembling(records).withColumn("_is_new", F.lit(False))
+        )
+        distinct = flagged.groupBy(*self._layout.names).agg(F.every("_is_new").alias("_is_new"))
+        return distinct.where("_is_new").drop("_is_new")
 
 
 class DistinctRecords(TripJob):
@@ -101,7 +109,7 @@ class DistinctRecords(TripJob):
     def take(self, trips: DataFrame, batch_id: int) -> None:
         self._seen.tidy(batch_id)
         with cached(rules.keep_valid(trips).select(*METER_RECORD.names)) as records:
-            self._seen.add(records.distinct().subtract(self._seen.resembling(records)), batch_id)
+            self._seen.add(self._seen.unseen(records), batch_id)
 
     def read(self) -> DataFrame:
         return self._seen.read()

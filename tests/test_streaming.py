@@ -28,11 +28,13 @@ from tests.builders import (
     fact_frame,
     frame,
     trip,
+    varied_trips,
     write_data_folder,
     write_file,
     zones_frame,
 )
 from tests.comparison import assert_same_rows, rows_of
+from tests.costs import measured
 from tests.stops import Stop
 
 
@@ -239,3 +241,16 @@ def test_trips_are_routed_by_a_cutoff_that_wrong_clocks_do_not_move(spark, tmp_p
         "late": [date(2023, 7, 12)] * 2,
         "future": [date(2041, 1, 1)],
     }
+
+
+def test_a_batch_too_large_to_broadcast_is_shuffled_twice_and_stored_records_never(
+    spark, tmp_path, setting
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", "4k")
+    rows, job = varied_trips(4000), records.DistinctRecords(spark, str(tmp_path / "job"))
+    job.take(spark.read.parquet(write_file(tmp_path / "first", rows[:2003])), 0)
+    with measured(spark) as cost:
+        job.take(spark.read.parquet(write_file(tmp_path / "second", rows[2000:])), 1)
+    hashes, whole_records = 2003 + 2000, 2 * 2000
+    assert cost.shuffled_rows < hashes + whole_records + 50
+    assert_same_rows(job.read(), frame(spark, rows, schema.METER_RECORD))
