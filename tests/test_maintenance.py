@@ -290,3 +290,11 @@ def test_reports_follow_a_backfill_that_rewrites_no_stored_file(spark, tmp_path,
     assert reports.sync() == ["2023-03-01", "2023-03-02"]
     days = spark.read.parquet(str(tmp_path / "daily_summary"))
     assert [count for _, count in rows_of(days, "pickup_date", "trip_count")] == [1001, 1001, 1000]
+
+
+def test_relabelling_shuffles_no_stored_row(spark, filled, many_trips):
+    renamed = zones_frame(spark, [(1, "Harbour", "Quays", "Core")])
+    with measured(spark) as cost:
+        assert len(filled.relabel(zones_frame(spark), renamed)) == 3
+    assert cost.shuffled_rows < 100
+    assert_same_rows(filled.read(), build_fact(many_trips, renamed))
