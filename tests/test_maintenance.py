@@ -298,3 +298,14 @@ def test_relabelling_shuffles_no_stored_row(spark, filled, many_trips):
         assert len(filled.relabel(zones_frame(spark), renamed)) == 3
     assert cost.shuffled_rows < 100
     assert_same_rows(filled.read(), build_fact(many_trips, renamed))
+
+
+def test_a_backfill_rewrites_only_the_files_that_hold_an_older_edition(spark, filled, many_trips):
+    zones, neighbours = zones_frame(spark), varied_trips(3, source_file=LATER)
+    filled.append("batch-0", frame(spark, neighbours + varied_trips(2, source_file=LATE)), zones)
+    log = frame(spark, [delivery(1, LATE, "2023-08-01")], schema.DELIVERIES)
+    with measured(spark) as cost:
+        filled.backfill(log, frame(spark, [trip(delivery_id=1)], schema.LANDED_TRIPS), zones)
+    assert cost.written_rows == 3
+    others = frame(spark, [*neighbours, trip(source_file=LATE)])
+    assert_same_rows(filled.read(), build_fact(many_trips.union(others), zones))
