@@ -25,7 +25,7 @@ from cabstand.sinks.ledger import Ledger
 from cabstand.sinks.stores import TableStore
 from cabstand.sources.trip_files import list_trip_files, read_trip_files
 from cabstand.sources.zone_csv import read_zone_file
-from cabstand.trips.fact import build_fact
+from cabstand.trips.fact import build_fact, build_fact_by_date
 
 log = logging.getLogger(__name__)
 
@@ -94,8 +94,10 @@ class BatchJob:
             notes.record(table)
             log.info("run %d: stored %s", number, table)
 
-        fact = build_fact(trips, zones, self.settings.limits)
-        self.warehouse.publish(fact, skip=notes.keys(), on_stored=note_table)
+        by_date = self.warehouse.store.needs_grouped_rows
+        build = build_fact_by_date if by_date else build_fact
+        fact = build(trips, zones, self.settings.limits)
+        self.warehouse.publish(fact, skip=notes.keys(), on_stored=note_table, by_date=by_date)
         notes.record(_FINISHED, **notes.facts(_STARTED)["row_counts"])
         return self.status()
 

@@ -35,11 +35,19 @@ class Warehouse:
     names: Mapping[str, str] = field(default_factory=dict)
 
     def publish(
-        self, fact: DataFrame, skip: Collection[str] = (), on_stored: Listener = _ignore
+        self,
+        fact: DataFrame,
+        skip: Collection[str] = (),
+        on_stored: Listener = _ignore,
+        by_date: bool = False,
     ) -> None:
-        """Overwrite the tables that are not in `skip`, and tell `on_stored` of each when done."""
+        """Overwrite the tables that are not in `skip`, and tell `on_stored` of each when done.
+
+        A `fact` that is already grouped `by_date` is not shuffled again.
+        """
         if FACT_TABLE not in skip:
-            self.store.write(fact, self._stored_name(FACT_TABLE), partition_by=[FACT_PARTITION])
+            name = self._stored_name(FACT_TABLE)
+            self.store.write(fact, name, partition_by=[FACT_PARTITION], arrives_grouped=by_date)
             on_stored(FACT_TABLE)
         self.publish_reports(skip, on_stored)
 

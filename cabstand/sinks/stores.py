@@ -16,6 +16,7 @@ from cabstand.errors import SettingsError
 from cabstand.files import literal_pattern
 from cabstand.schema import quoted
 from cabstand.scratch import scratch_path
+from cabstand.sinks.open_files import unsorted_writes
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error")
 
@@ -56,10 +57,20 @@ class TableStore(ABC):
     options: Mapping[str, str] = field(default_factory=dict)
     table_options: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
 
+    @property
+    def needs_grouped_rows(self) -> bool:
+        """Whether rows have to be grouped by partition before they are written."""
+        return True
+
     def write(
-        self, rows: DataFrame, name: str, mode: str = "overwrite", partition_by: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        name: str,
+        mode: str = "overwrite",
+        partition_by: Sequence[str] = (),
+        arrives_grouped: bool = False,
     ) -> None:
-        """Write `rows` to a table.
+        """Write `rows` to a table, shuffling them by partition unless they arrive grouped by it.
 
         If the table exists, 'overwrite' replaces all of it, 'append' adds to it, 'ignore' does
         nothing and 'error' raises Spark's `AnalysisException` and leaves it intact.
@@ -67,8 +78,9 @@ class TableStore(ABC):
         require_table_name(name)
         if mode not in SAVE_MODES:
             raise SettingsError(f"the save mode is one of {', '.join(SAVE_MODES)}, not {mode!r}")
-        writer = self._writer(rows, partition_by)
-        self._save(writer.format(self.format).options(**self._options_of(name)).mode(mode), name)
+        writer = self._writer(rows, partition_by, not arrives_grouped).format(self.format)
+        with unsorted_writes(self.spark):
+            self._save(writer.options(**self._options_of(name)).mode(mode), name)
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """Read a table. `schema` restores column order and types, and lets the table be empty."""
@@ -91,9 +103,11 @@ class TableStore(ABC):
     def _options_of(self, name: str) -> dict[str, str]:
         return {**self.options, **self.table_options.get(name, {})}
 
-    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    def _writer(
+        self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool
+    ) -> DataFrameWriter:
         # Under a session default of 'dynamic', an overwrite would leave old partitions behind.
-        return file_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        return file_writer(rows, partition_by, rebalance).option("partitionOverwriteMode", "static")
 
     @abstractmethod
     def _save(self, writer: DataFrameWriter, name: str) -> None: ...
@@ -133,12 +147,18 @@ class ConnectorStore(TableStore):
     table_option: str = "table"
     partition_option: str | None = None
 
-    def _writer(self, rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    @property
+    def needs_grouped_rows(self) -> bool:
+        return not self.partition_option
+
+    def _writer(
+        self, rows: DataFrame, partition_by: Sequence[str], rebalance: bool
+    ) -> DataFrameWriter:
         if not partition_by:
             return rows.write
         if self.partition_option:
             return rows.write.option(self.partition_option, ",".join(partition_by))
-        return super()._writer(rows, partition_by)
+        return super()._writer(rows, partition_by, rebalance)
 
     def _save(self, writer: DataFrameWriter, name: str) -> None:
         writer.option(self.table_option, f"{self.location}.{name}").save()

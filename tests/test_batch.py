@@ -7,12 +7,21 @@ import pytest
 from cabstand.errors import CheckError, InputError, SettingsError
 from cabstand.plans.batch import BatchJob
 from cabstand.plans.settings import BatchSettings
-from cabstand.plans.warehouse import TABLES
+from cabstand.plans.warehouse import TABLES, Warehouse
 from cabstand.schema import METER_RECORD, ZONES
 from cabstand.sinks.stores import FolderStore
-from tests.builders import ZONE_ROWS, data_files, file_name, trip, write_file, write_zone_csv
+from tests.builders import (
+    ZONE_ROWS,
+    data_files,
+    file_name,
+    trip,
+    varied_trips,
+    write_file,
+    write_zone_csv,
+)
 from tests.comparison import rows_of
-from tests.stops import Stop
+from tests.costs import measured
+from tests.stops import Stop, stopping
 
 MARCH = [trip()] * 100 + [trip(fare_amount=0.0), trip(seconds=18_000)]
 APRIL = [trip("2023-04-04 12:00")] * 50
@@ -116,3 +125,14 @@ def test_a_faulty_input_stops_the_run_before_any_write(spark, settings, tmp_path
 def test_faulty_settings_are_refused(changes, message):
     with pytest.raises(SettingsError, match=message):
         BatchSettings.from_mapping({"trips": "t", "zones": "z", "output": "o"} | changes)
+
+
+def test_a_run_shuffles_its_trips_before_they_gain_features_and_names(spark, settings, tmp_path):
+    write_file(tmp_path / file_name("varied"), varied_trips(3000), METER_RECORD)
+    job = BatchJob(spark, settings)
+    with measured(spark) as cost, stopping(Warehouse, "publish_reports"):
+        job.run()
+    with measured(spark) as enriched:
+        job.warehouse.store.write(job.warehouse.fact(), "copy", partition_by=["pickup_date"])
+    assert enriched.written_rows == 3100
+    assert cost.shuffled_bytes < 0.6 * enriched.shuffled_bytes
