@@ -10,7 +10,8 @@ import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -34,6 +35,20 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
         _count_block(spark, -1)
 
 
+def regroup_if_mixed(rows: DataFrame, column: str, partitions: int) -> DataFrame:
+    """Ready `rows` for a write into `partitions` partitions, one for each value of `column`.
+
+    A task that meets too many to keep their files open would sort its whole input split. If there
+    is such a task, the rows are rebalanced by `column`, which holds every writer to the advisory
+    size of a shuffle partition. Otherwise they stay where they are.
+    """
+    if partitions < MAX_OPEN_FILES:
+        return rows
+    met = rows.select(F.spark_partition_id().alias("_task"), column).distinct()
+    mixed = met.groupBy("_task").count().where(F.col("count") >= MAX_OPEN_FILES)
+    return rows if mixed.isEmpty() else rows.hint("rebalance", column)
+
+
 def _count_block(spark: SparkSession, step: int) -> None:
     with _lock:
         blocks = int(spark.conf.get(_OPEN_BLOCKS, "0"))

@@ -69,6 +69,12 @@ def varied_trips(count: int, **changes) -> list[dict]:
     ]
 
 
+def mixed_trips(files: int, each: int) -> list[dict]:
+    """`each` trips of each of so many files, which take turns row by row."""
+    trips = enumerate(varied_trips(files * each))
+    return [row | {"source_file": file_name(f"{n % files:02d}")} for n, row in trips]
+
+
 def delivery(delivery_id: int, source_file: str, arrived_at: str, status="complete") -> tuple:
     return delivery_id, source_file, datetime.fromisoformat(arrived_at), status
 

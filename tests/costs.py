@@ -16,11 +16,15 @@ class Cost:
     written_rows: int = 0
     writers: int = 0
     writer_memory: int = 0
+    writer_heap: int = 0
 
 
 @contextmanager
 def measured(spark):
-    """A `Cost` that is filled in when the block ends. `writer_memory` is one task's peak."""
+    """A `Cost` that is filled in when the block ends. `writer_memory` is one task's peak.
+
+    `writer_heap` also counts the sort that a writer falls back on when too many files are open.
+    """
     context, jvm, cost = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm, Cost()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -45,3 +49,4 @@ def measured(spark):
             cost.written_rows += written
             cost.writers += 1
             cost.writer_memory = max(cost.writer_memory, task["Peak Execution Memory"])
+            cost.writer_heap = max(cost.writer_heap, task["Peak On Heap Execution Memory"])

@@ -13,7 +13,12 @@ from cabstand.files import Files
 from cabstand.plans.settings import BatchSettings
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
-from cabstand.sinks.open_files import MAX_OPEN_FILES, OPEN_FILES_SETTING, unsorted_writes
+from cabstand.sinks.open_files import (
+    MAX_OPEN_FILES,
+    OPEN_FILES_SETTING,
+    regroup_if_mixed,
+    unsorted_writes,
+)
 from cabstand.sinks.stores import CatalogStore, FolderStore
 from cabstand.sinks.table import Partitioning, StoredTable
 from tests.builders import data_files, frame, trip, varied_trips, write_file, zones_frame
@@ -248,3 +253,9 @@ def test_a_partition_larger_than_the_target_is_merged_into_several_files(spark,
     target = sum(file.stat().st_size for file in data_files(folder)) * 51 // 100
     assert two_days.compact(target) == ["2023-03-03"] and len(data_files(folder)) == 2
     assert_same_rows(two_days.read(["2023-03-03"]), frame(spark, rows))
+
+
+@pytest.mark.parametrize(("met", "stays"), [(MAX_OPEN_FILES - 1, True), (MAX_OPEN_FILES, False)])
+def test_rows_are_regrouped_only_if_one_task_meets_too_many_partitions(spark, met, stays):
+    rows = spark.range(0, 3 * met, numPartitions=3)
+    assert (regroup_if_mixed(rows, "id", 3 * met) is rows) == stays
