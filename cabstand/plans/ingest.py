@@ -19,6 +19,7 @@ from cabstand.files import Files, literal_pattern
 from cabstand.parallel import run_together
 from cabstand.schema import PICKUP, TRIPS
 from cabstand.sinks.ledger import Ledger
+from cabstand.sinks.open_files import regroup_if_mixed
 from cabstand.sinks.table import Partitioning, StoredTable
 from cabstand.sources.dataset import Dataset
 from cabstand.sources.deliveries import (
@@ -94,7 +95,7 @@ class RawTable:
 
     def _store(self, rows: DataFrame, origins: Mapping[str, int | None]) -> None:
         if origins:
-            self._table.overwrite_partitions(rows)
+            self._table.overwrite_partitions(regroup_if_mixed(rows, "source_file", len(origins)))
         for name, delivery_id in origins.items():
             self._loaded.record(_key(name), source_file=name, delivery_id=delivery_id)
 

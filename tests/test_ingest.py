@@ -11,11 +11,12 @@ from tests.builders import (
     data_files,
     delivery,
     file_name,
+    mixed_trips,
     trip,
     write_data_folder,
     write_file,
 )
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.costs import measured
 from tests.stops import stopping
 
@@ -97,3 +98,13 @@ def test_files_are_loaded_without_gathering_their_rows_in_memory(spark, landing,
     with measured(spark) as cost:
         ingest(spark, landing, raw)
     assert (cost.written_rows, cost.writer_memory) == (len(LOADED), 0)
+
+
+def test_many_mixed_files_are_adopted_without_a_sort(spark, tmp_path, raw, setting):
+    # As on a large table, where every shuffle partition is worth a task.
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    trips = spark.read.parquet(write_file(tmp_path / "mixed.parquet", mixed_trips(20, each=5)))
+    with measured(spark) as cost:
+        RawTable(spark, raw).adopt(trips)
+    assert (cost.written_rows, cost.writer_heap) == (100, 0)
+    assert_same_rows(RawTable(spark, raw).read(), trips)
