@@ -78,6 +78,11 @@ def file_names(trips: DataFrame) -> list[str]:
     return sorted(row.source_file for row in trips.select("source_file").distinct().collect())
 
 
+def is_in_delivered_file(chosen: Sequence[Delivery]) -> Column:
+    """A condition for the rows of any edition of these files. It reaches the scan as a filter."""
+    return F.col("source_file").isin(sorted({delivery.source_file for delivery in chosen}))
+
+
 def is_in_newest_file(trips: DataFrame) -> Column:
     """A condition for the rows of the greatest `source_file`. It reaches the scan as a filter."""
     newest = trips.select("source_file").distinct().agg(F.max("source_file")).first()[0]

@@ -11,6 +11,7 @@ from tempfile import TemporaryDirectory
 
 @dataclass
 class Cost:
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_rows: int = 0
@@ -43,6 +44,7 @@ def measured(spark):
             log.stop()
         events = [json.loads(line) for line in Path(folder, "events").read_bytes().splitlines()]
     for task in (event["Task Metrics"] for event in events if "Task Metrics" in event):
+        cost.read_rows += task["Input Metrics"]["Records Read"]
         cost.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
         cost.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
         if written := task["Output Metrics"]["Records Written"]:
