fact_table_rollback: read all versions in one scan

Symptom: An audit listed and scanned the table once for each version, although versions share most of their files.
Evidence: On 0.01 GB, the 11 versions took 11 listings and 11 scans of 4,445,059 rows; in all 6,914,259 rows read, 84 stages and 7,253 tasks.
Fix: read_version takes a range, reads each file once and gives its rows to every version that holds it. The raw trips are searched only for the delivered file names.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2279 -> 1854 s, shuffle 2.59 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.03 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9468 -> 6772 s, shuffle 15.51 -> 15.51 GB, spill 0.00 -> 0.00 GB, read 23.09 -> 17.15 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 2207 -> 1614 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 4.17 -> 3.02 GB, longest task 32 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -61,8 +61,9 @@ class FactTable:
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         return self._table.read(dates)
 
-    def read_version(self, version: int) -> DataFrame:
-        return self._table.read_version(version)
+    def read_version(self, version: int, until: int | None = None) -> DataFrame:
+        """The trips of a version, or those of all up to `until`, each with its `version`."""
+        return self._table.read_version(version, until=until)
 
     def dates(self) -> list[str]:
         return self._table.partitions()

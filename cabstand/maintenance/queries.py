@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,12 @@ from cabstand.schema import PICKUP, ROUTE_NAMES
 from cabstand.scratch import materialize
 from cabstand.sinks.stores import output_folder
 from cabstand.sources.dataset import Dataset
-from cabstand.sources.deliveries import all_editions, file_names, is_in_newest_file
+from cabstand.sources.deliveries import (
+    all_editions,
+    file_names,
+    is_in_delivered_file,
+    is_in_newest_file,
+)
 from cabstand.sources.zone_csv import parse_zone_lines
 from cabstand.trips.fact import FACT_TABLE
 from cabstand.trips.rules import keep_valid
@@ -81,16 +84,14 @@ def fact_table_rollback(spark: SparkSession, data_dir: str, output: str | None =
     editions, landed, zones = all_editions(data.deliveries()), data.landed_trips(), data.zones()
     for edition in editions:
         fact.replace_files([edition], landed, zones)
-    first_files = set(file_names(data.trips()))
+    first_files = set(file_names(data.trips().where(is_in_delivered_file(editions))))
     republished = (n for n, edition in enumerate(editions) if edition.source_file in first_files)
     fact.roll_back(next(republished, 0))
-    versions = (
-        fact.read_version(number).withColumns(
-            {"version": F.lit(number), "delivery_id": F.lit(max(ids, default=None)).cast("long")}
-        )
-        for number, _, ids in fact.history()
-    )
-    return _takings(reduce(DataFrame.union, versions), "version", "delivery_id", "pickup_date")
+    history = fact.history()
+    made_by = F.lit([max(ids, default=None) for _, _, ids in history]).cast("array<long>")
+    versions = fact.read_version(0, until=history[-1].number)
+    versions = versions.withColumn("delivery_id", made_by[F.col("version")])
+    return _takings(versions, "version", "delivery_id", "pickup_date")
 
 
 def zone_lookup_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -106,30 +106,41 @@ class StoredTable:
             folders = [self._folder_of(name) for name in self.partitions() if name in partitions]
         return self._read_paths(folders)
 
-    def read_version(self, version: int, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or the given partitions, as they were after `version` changes."""
-        if not 0 <= version <= self.version:
-            raise InputError(f"{self.path} has the versions 0 to {self.version}, not {version}")
+    def read_version(
+        self, version: int, partitions: Collection[str] | None = None, until: int | None = None
+    ) -> DataFrame:
+        """The table, or the given partitions, as they were after `version` changes.
+
+        With `until`, the later versions up to that one follow, and each row has its `version`.
+        A file is read once, however many of them share it.
+        """
+        last, notes = version if until is None else until, self.notes_after(version)
+        if not 0 <= version <= last <= self.version:
+            asked = version if until is None else f"{version} to {until}"
+            raise InputError(f"{self.path} has the versions 0 to {self.version}, not {asked}")
         folders = {name: [self._folder_of(name)] for name in self.partitions()}
-        for note in reversed(self.notes_after(version)):
-            retired = self._retired_by(note["version"])
+        for note in reversed(notes):
+            retired, undo = self._retired_by(note["version"]), note["version"] > last
             outgoing = [*note["replaced"], *note.get("withdrawn", {})]
-            folders = {name: paths for name, paths in folders.items() if name not in note["new"]}
+            if undo:
+                folders = {name: folders[name] for name in folders if name not in note["new"]}
             for name in self._partitions_in(retired) if note["is_pending"] else outgoing:
-                stayed = [] if name in note["replaced"] else folders[name]
+                stayed = [] if undo and name in note["replaced"] else folders.get(name, [])
                 folders[name] = [*stayed, self._folder_of(name, retired)]
         names = [name for name in folders if partitions is None or name in partitions]
         wanted = [path for name in names for path in folders[name]]
         if not wanted:
-            return no_rows(self.spark, self.schema)
+            rows = no_rows(self.spark, self.schema)
+            return rows if until is None else rows.withColumn("version", F.lit(version))
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         rows = reader.parquet(*map(literal_pattern, wanted))
-        rows = rows.where(F.col("_metadata.file_name") < _appended_prefix(version + 1))
+        rows = rows.where(F.col("_metadata.file_name") < _appended_prefix(last + 1))
         name = self._partitioning.name
         if name in self.schema.names:
-            value = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
-            rows = rows.withColumn(name, value.cast(self.schema[name].dataType))
-        return rows.select(*self._columns)
+            rows = rows.withColumn(name, _partition_in_path().cast(self.schema[name].dataType))
+        if until is None:
+            return rows.select(*self._columns)
+        return _in_each_version(rows, version, until, notes).select(*self._columns, "version")
 
     def notes_after(self, version: int) -> list[dict[str, Any]]:
         """The notes of the changes since a version, in order, with one that `is_pending` last."""
@@ -315,3 +326,37 @@ class StoredTable:
 def _appended_prefix(version: int) -> str:
     """Begins the names of the files that a version adds to a folder. It sorts after `part-`."""
     return f"v{version:010d}-"
+
+
+def _folder_in_path(levels_up: int) -> Column:
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -1 - levels_up), "/", 1)
+
+
+def _partition_in_path() -> Column:
+    return F.substring_index(_folder_in_path(1), "=", -1)
+
+
+def _in_each_version(
+    rows: DataFrame, first: int, last: int, notes: list[dict[str, Any]]
+) -> DataFrame:
+    """Repeat each stored row for every `version` from `first` to `last` that holds its file.
+
+    A file came with the version in its name, or else with the last to begin its partition anew.
+    It stayed until the version under which it is retired.
+    """
+    file = F.col("_metadata.file_name")
+    is_retired = (_folder_in_path(3) == "retired") & (_folder_in_path(4) == "_changes")
+    placed = rows.withColumns(
+        {
+            "_partition": _partition_in_path(),
+            "_appended": F.when(file.startswith("v"), file.substr(2, 10).try_cast("int")),
+            "_last": F.least(F.lit(last), F.when(is_retired, _folder_in_path(2).cast("int") - 1)),
+        }
+    )
+    begun = {note["version"]: note["new"] + note["replaced"] for note in notes}
+    beginnings = (
+        F.when(F.col("_partition").isin(names) & (F.col("_last") >= version), version)
+        for version, names in begun.items()
+    )
+    came = F.greatest(F.lit(first), "_appended", *beginnings)
+    return placed.withColumn("version", F.explode(F.sequence(came, "_last")))

@@ -2,11 +2,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cabstand import schema
-from cabstand.definitions import expand
+from cabstand.definitions import definition, expand
 from cabstand.errors import InputError
 from cabstand.files import Files
 from cabstand.maintenance import dates, queries
@@ -35,6 +36,7 @@ from tests.builders import (
     frame,
     trip,
     varied_trips,
+    write_data_folder,
     write_file,
     zones_frame,
 )
@@ -96,6 +98,21 @@ def test_a_rollback_restores_rows_and_lookup_and_keeps_a_bad_delivery_out(spark,
     assert fact.history() == [(n, kind, [1] * (n == 2)) for n, kind in enumerate(made_by)]
 
 
+@pytest.mark.parametrize("shared", [0, 300])
+def test_an_audit_reads_the_rows_that_versions_share_once(spark, tmp_path, shared):
+    # The late file has copies and a null tip, and then comes again without any row.
+    log = [delivery(1, LATE, "2023-08-01"), delivery(2, LATE, "2023-08-02")]
+    landed = [trip("2023-03-01", delivery_id=1, tip_amount=None, dolocationid=3)] * 2
+    zones = [*ZONE_ROWS, *[(3, None, None, None)] * 2, (None, "Marsh", "Reeds", None)]
+    folder = write_data_folder(tmp_path, varied_trips(shared), zones, deliveries=log, landed=landed)
+    audit = queries.fact_table_rollback(spark, folder, str(tmp_path / "output"))
+    with measured(spark) as cost:
+        audit.collect()
+    stored = sum(pq.read_metadata(file).num_rows for file in data_files(tmp_path / "output"))
+    assert cost.read_rows == stored
+    assert_same_rows(audit, run_sql(definition("maintenance/fact_table_rollback"), folder))
+
+
 def test_synced_reports_lose_withdrawn_rows_without_reading_other_dates(spark, tmp_path):
     kept = [trip("2023-03-09", source_file=LATE, fare_amount=float(n)) for n in range(1, 60)]
     edition = [trip("2023-03-05", delivery_id=1)]

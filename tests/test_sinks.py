@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -181,6 +182,31 @@ def test_every_earlier_version_stays_readable(spark, two_days):
         two_days.read_version(5)
 
 
+def test_a_range_of_versions_is_read_with_each_file_once(spark, two_days):
+    def days(*numbers, **changes):
+        return frame(spark, [trip(f"2023-03-0{number}", **changes) for number in numbers])
+
+    two_days.append("a", days(2, 3, 3, vendorid=None))
+    two_days.replace_rows("b", F.col("vendorid") == 1, days(2, 4, vendorid=2))
+    two_days.append("c", days(1, 4, vendorid=3))
+    two_days.compact()
+    with stopping(Files, "rename", at_call=4):
+        two_days.update("d", ["2023-03-01", "2023-03-02"], doubled)
+    each = [
+        (number, *row)
+        for number in range(5)
+        for row in two_days.read_version(number).select(PICKUP, "vendorid").collect()
+    ]
+    for first, last, stored in [(0, 4, 13), (1, 3, 9), (2, 2, 5)]:
+        with measured(spark) as cost:
+            versions = two_days.read_version(first, until=last)
+            rows = versions.select("version", PICKUP, "vendorid").collect()
+        assert Counter(rows) == Counter(row for row in each if first <= row[0] <= last)
+        assert cost.read_rows == stored
+    with pytest.raises(InputError, match="not 3 to 5"):
+        two_days.read_version(3, until=5)
+
+
 def test_an_update_may_not_spill_into_other_partitions(spark, two_days):
     strays = frame(spark, [trip("2023-03-02")] * 2)
     with pytest.raises(ValueError, match="2023-03-02"):
