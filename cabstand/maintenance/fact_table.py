@@ -69,9 +69,9 @@ class FactTable:
         return self._table.partitions()
 
     def file_counts(self) -> DataFrame:
-        """The number of data `files` of each `pickup_date`."""
-        counts = self._table.file_counts()
-        return counts.select(F.col("partition").cast("date").alias(FACT_PARTITION), "files")
+        """The number of data `files` of each `pickup_date`, and their `bytes`."""
+        date = F.col("partition").cast("date").alias(FACT_PARTITION)
+        return self._table.file_counts().select(date, "files", "bytes")
 
     def version(self) -> int:
         self._require_table()
@@ -174,10 +174,17 @@ class FactTable:
         self._change(dates, lambda _: restored, made_by="rollback", state=state, restored=version)
         return dates
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-        """Merge each date's files into as few as its size calls for; return the dates rewritten."""
+    def compact(
+        self, target_bytes: int = TARGET_FILE_BYTES, counts: DataFrame | None = None
+    ) -> list[str]:
+        """Merge each date's files into as few as its size calls for; return the dates rewritten.
+
+        `counts` are the table's present `file_counts`, if the caller has computed them already.
+        """
         self._require_table()
-        return self._table.compact(target_bytes)
+        if counts is not None:
+            counts = counts.withColumn("partition", F.col(FACT_PARTITION).cast("string"))
+        return self._table.compact(target_bytes, counts=counts)
 
     def _change(self, dates: Collection[str], revise: Revision, **facts: Any) -> None:
         self._table.update(self._next_change(), dates, revise, **facts)

@@ -190,22 +190,32 @@ class StoredTable:
         counts = F.count("*").alias("files"), F.sum("length").alias("bytes")
         return listing.groupBy(partition).agg(*counts)
 
-    def compact(self, target_bytes: int = TARGET_FILE_BYTES, spare_files: int = 0) -> list[str]:
+    def compact(
+        self,
+        target_bytes: int = TARGET_FILE_BYTES,
+        spare_files: int = 0,
+        counts: DataFrame | None = None,
+    ) -> list[str]:
         """Rewrite the partitions that have more files than their bytes call for, and return them.
 
         Merged files are smaller than their parts, which can call for fewer still, so this goes on
-        until no partition has more than `spare_files` too many.
+        until no partition has more than `spare_files` too many. A caller that has just computed
+        `file_counts` passes them as `counts`, which saves listing the table again.
         """
-        self.recover()
+        if self.recover() or counts is None:
+            counts = self.file_counts()
         allowance, rewritten = F.ceil(F.col("bytes") / target_bytes), set()
         while True:
-            crowded = self.file_counts().where(F.col("files") > allowance + spare_files)
+            crowded = counts.where(F.col("files") > allowance + spare_files)
             allowances = dict(crowded.select("partition", allowance).collect())
-            if not allowances:
+            if allowances:
+                change = f"compaction-{uuid.uuid4().hex}"
+                self._commit(change, self._merging_writer(allowances), allowances, {})
+                rewritten.update(allowances)
+            # Only a partition that was merged into several files can still have too many.
+            if all(files == 1 for files in allowances.values()):
                 return sorted(rewritten)
-            change = f"compaction-{uuid.uuid4().hex}"
-            self._commit(change, self._merging_writer(allowances), allowances, {})
-            rewritten.update(allowances)
+            counts = self.file_counts()
 
     def recover(self) -> bool:
         """Finish the change that an earlier run left pending, and say whether there was one."""

@@ -238,6 +238,22 @@ def test_compaction_merges_only_crowded_partitions(spark, two_days):
     assert two_days.compact() == []
 
 
+def test_compaction_counts_anew_after_finishing_a_stopped_change(spark, two_days):
+    counts = two_days.file_counts()
+    with stopping(StoredTable, "_finish"):
+        two_days.append("more", frame(spark, [trip("2023-03-02")]))
+    assert two_days.compact(counts=counts) == ["2023-03-02"]
+    assert days_in(two_days) == [1, 2, 2]
+
+
+def test_compaction_goes_on_while_the_merged_files_call_for_fewer(spark, two_days):
+    for part in range(4):
+        two_days.append(f"part-{part}", frame(spark, [trip(extra=part + n / 4) for n in range(3)]))
+    folder = f"{two_days.path}/pickup_date=2023-03-07"
+    target = sum(file.stat().st_size for file in data_files(folder)) - 1
+    assert two_days.compact(target) == ["2023-03-07"] and len(data_files(folder)) == 1
+
+
 @pytest.mark.parametrize(("own", "within"), [(0, MAX_OPEN_FILES), (3, 3)])
 def test_the_last_write_to_end_leaves_the_session_as_it_was(spark, setting, own, within):
     setting(OPEN_FILES_SETTING, own)
